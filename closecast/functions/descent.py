@@ -1,0 +1,97 @@
+"""Mini-batch gradient descent on the samples that one task holds."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from closecast.functions.architectures import Network, Shapes
+from closecast.functions.layers import Layers, Tensors
+
+# Adam's decay rates and its guard against dividing by zero, as published by Kingma and Ba.
+MEAN_DECAY = 0.9
+SQUARE_DECAY = 0.999
+EPSILON = 1e-8
+
+# Ticker-samples per forward pass. A larger batch is taken in pieces, whose gradients add up.
+_CELLS_PER_PASS = 1024
+
+
+class Samples(NamedTuple):
+    """Overlapping samples as [step, ticker, value] steps, the last value being the target."""
+
+    steps: np.ndarray
+    length: int
+
+    @property
+    def count(self) -> int:
+        return max(len(self.steps) - self.length, 0)
+
+    def pieces(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbered samples as [step, ticker, feature, sample] inputs and [sample, ticker] labels."""
+        per_piece = max(_CELLS_PER_PASS // self.steps.shape[1], 1)
+        for start in range(0, len(numbers), per_piece):
+            piece = numbers[start : start + per_piece]
+            inputs = self.steps[np.add.outer(np.arange(self.length), piece), :, :-1]
+            yield np.moveaxis(inputs, 1, -1), self.steps[piece + self.length, :, -1]
+
+
+def as_tensors(flat: np.ndarray, shapes: Shapes) -> Tensors:
+    """Named views into one vector of parameters."""
+    ends = np.cumsum([math.prod(shape) for shape in shapes.values()])
+    return {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(flat, ends[:-1]))}
+
+
+def initial_state(shapes: Shapes, random: np.random.Generator) -> Tensors:
+    """Zero biases, weights that are uniform within one over the root of their inputs, and a fresh optimizer."""
+    parameters = np.zeros(sum(map(math.prod, shapes.values())), np.float32)
+    for name, tensor in as_tensors(parameters, shapes).items():
+        if name.startswith("w_"):
+            tensor[...] = random.uniform(-1, 1, tensor.shape) / math.sqrt(tensor.shape[-1])
+    zeros = np.zeros_like(parameters)
+    return {"parameters": parameters, "mean": zeros, "square": zeros.copy(), "updates": np.zeros(1, np.float32)}
+
+
+class Learner:
+    """A network and its Adam optimizer. Training changes ``state`` in place; states can be averaged."""
+
+    def __init__(self, network: Network, shapes: Shapes, state: Tensors):
+        self.network = network
+        self.state = state
+        self.tensors = as_tensors(state["parameters"], shapes)
+        self.gradient = np.zeros_like(state["parameters"])
+        self.gradients = as_tensors(self.gradient, shapes)
+
+    def total_loss(self, samples: Samples) -> float:
+        """The sum of the samples' mean squared errors."""
+        pieces = samples.pieces(np.arange(samples.count)) if samples.count else ()
+        errors = (self.network.forward(Layers(self.tensors), inputs) - labels for inputs, labels in pieces)
+        return float(sum(np.square(error, dtype=float).mean(axis=1).sum() for error in errors))
+
+    def run_epoch(
+        self, samples: Samples, batch_size: int, learning_rate: float, dropout_rate: float, random: np.random.Generator
+    ) -> float:
+        """Learn from every sample once, in random order. Returns the sum of the losses on the way."""
+        order, total = random.permutation(samples.count), 0.0
+        for start in range(0, samples.count, batch_size):
+            batch = order[start : start + batch_size]
+            self.gradient.fill(0)
+            for inputs, labels in samples.pieces(batch):
+                layers = Layers(self.tensors, self.gradients, dropout_rate, random)
+                error = self.network.forward(layers, inputs) - labels
+                layers.backward(error * (2 / (len(batch) * error.shape[1])))
+                total += float(np.square(error).mean(axis=1).sum())
+            self._update(learning_rate)
+        return total
+
+    def _update(self, learning_rate: float) -> None:
+        state = self.state
+        state["updates"] += 1
+        state["mean"] += (1 - MEAN_DECAY) * (self.gradient - state["mean"])
+        state["square"] += (1 - SQUARE_DECAY) * (self.gradient**2 - state["square"])
+        mean = state["mean"] / (1 - MEAN_DECAY ** state["updates"])
+        square = state["square"] / (1 - SQUARE_DECAY ** state["updates"])
+        state["parameters"] -= learning_rate * mean / (np.sqrt(square) + EPSILON)
