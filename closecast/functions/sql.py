@@ -6,7 +6,8 @@ chained ``Column`` calls, and it reaches the JVM in one call per expression inst
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,20 @@ def derive(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr(*(name if sql == name else f"{sql} AS {name}" for name, sql in columns.items()))
 
 
+def derive_layers(rows: DataFrame, layers: Sequence[Mapping[str, str]], wanted: Sequence[str]) -> DataFrame:
+    """Select the ``wanted`` columns from layers of definitions, each of which may use those before it.
+
+    Definitions that nothing wanted depends on are left out, which spares Spark from analyzing them.
+    """
+    if not layers:
+        return rows.selectExpr(*wanted)
+    *earlier, last = layers
+    available = set(rows.columns).union(*earlier)
+    words = (word for name in wanted for word in re.findall(r"\w+", last.get(name, name)))
+    below = derive_layers(rows, earlier, [word for word in dict.fromkeys(words) if word in available])
+    return below.selectExpr(*(f"{last[name]} AS {name}" if name in last else name for name in wanted))
+
+
 def literal(value: str | float | date | datetime) -> str:
     """A Python value as a SQL literal. Timestamps carry no time zone."""
     if isinstance(value, datetime):

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from closecast.functions.numeric import finite_columns, percentage_error
 from closecast.functions.sql import derive, named
-from closecast.operators.series import DAILY, closes
+from closecast.operators.series import DAILY, by_ticker, closes
 from closecast.operators.training_sets import Split
 
 
 def _pairs(bars: DataFrame) -> DataFrame:
     """Each close ``y`` with the close ``x`` before it. A ticker's first row, ``pair_no`` 0, has no ``x``."""
     return derive(
-        closes(bars),
+        by_ticker(closes(bars)),
         x=f"lag(close_price) {DAILY.ordered}",
         y="close_price",
         pair_no=f"row_number() {DAILY.ordered} - 1",

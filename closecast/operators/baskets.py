@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from closecast.columns import BAR_KEY
 from closecast.functions.sql import derive, named
-from closecast.operators.skew import fan_out, number_rows
+from closecast.operators.series import BAR_PLACE
+from closecast.operators.skew import FanOut, number_rows
 
-# How many list positions of one basket are numbered by one task.
-_POSITIONS_PER_SEGMENT = 65_536
+# The most members of one basket that a task numbers or hands a calendar to.
+_MEMBERS_PER_TASK = 4096
 
 
 def members(watchlist: DataFrame) -> DataFrame:
@@ -32,62 +32,63 @@ def only_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
 
 def per_basket(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each ticker's rows once for every basket that lists it."""
-    return fan_out(rows, members(watchlist).drop("list_pos"), "ticker", spread_by="basket_id")
-
-
-def usable_members(watchlist: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The members that are among ``tickers``, except in baskets where one of them is not ``is_complete``."""
-    present = members(watchlist).join(tickers.select("ticker", "is_complete"), "ticker")
-    return present.join(present.where("NOT is_complete"), "basket_id", "left_anti").drop("is_complete")
+    return FanOut(watchlist).join(rows, members(watchlist).drop("list_pos"))
 
 
 def number_members(listed: DataFrame) -> DataFrame:
     """Replace ``list_pos`` by ``ticker_idx``, which counts a basket's members from 0 without gaps."""
-    segments = derive(listed, segment=f"floor(list_pos / {_POSITIONS_PER_SEGMENT})")
+    segments = derive(listed, segment=f"floor(list_pos / {_MEMBERS_PER_TASK})")
     numbered = number_rows(segments, "ticker_idx", ["basket_id"], "list_pos")
     return numbered.selectExpr("basket_id", "ticker", "int(ticker_idx) AS ticker_idx")
 
 
-def calendars(bars: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per basket, the ascending ``calendar`` of dates on which any member has a bar."""
-    dates = fan_out(bars.select(*BAR_KEY), listed.select("basket_id", "ticker"), "ticker", spread_by="basket_id")
-    return dates.groupBy("basket_id").agg(*named(calendar="sort_array(collect_set(bar_date))"))
+def calendars(member_bars: DataFrame, **summaries: str) -> DataFrame:
+    """Per basket: the ascending ``calendar`` of its members' dates, and any further aggregates over their bars."""
+    return member_bars.groupBy("basket_id").agg(*named(calendar="sort_array(collect_set(bar_date))", **summaries))
 
 
-def align(bars: DataFrame, listed: DataFrame, basket_calendars: DataFrame) -> DataFrame:
-    """One row per member of ``listed`` and date of its basket's calendar.
+def schedule(numbered_members: DataFrame, basket_calendars: DataFrame) -> DataFrame:
+    """Give each member its basket's ``calendar`` and ``n_tickers``; members of other baskets drop out.
 
-    ``bars`` must be numbered by ``series.number_bars``. Each bar stands for the dates from its own up to
-    its successor's; a ticker's first bar also for those before, and its last for those after. So a bar
-    is simply repeated over a slice of the calendar, with no grid to join and no window to sort. Adds
-    ``step_no``, ``n_steps`` and ``observed``, which is false on the copies.
+    Entry k of ``steps_before`` counts the calendar's dates before the day that comes k days after its first, so
+    that a date's step can be looked up without a search.
     """
-    # Entry k counts the calendar's dates before the day that comes k days after its first date.
     steps_before = """
         flatten(transform(calendar, (day, step) ->
             array_repeat(step, coalesce(datediff(day, get(calendar, step - 1)), 1))))"""
-    scheduled = fan_out(
-        derive(basket_calendars, n_steps="size(calendar)", steps_before=steps_before),
-        listed,
+    copies = derive(basket_calendars, steps_before=steps_before).selectExpr(
         "basket_id",
-        spread_by="ticker",
+        "n_tickers",
+        "calendar",
+        "steps_before",
+        f"explode(sequence(0, (n_tickers - 1) DIV {_MEMBERS_PER_TASK})) AS part",
     )
+    parts = derive(numbered_members, part=f"ticker_idx DIV {_MEMBERS_PER_TASK}")
+    return parts.join(copies, ["basket_id", "part"]).drop("part")
+
+
+def align(member_bars: DataFrame) -> DataFrame:
+    """One row per member and date of its basket's calendar, from numbered bars joined to scheduled members.
+
+    Each bar stands for the dates from its own up to its successor's; a ticker's first bar also for those before,
+    and its last for those after. So a bar is simply repeated over a slice of the calendar, with no grid to join
+    and no window to sort. Adds ``step_no``, ``n_steps`` and ``observed``, which is false on the copies.
+    """
 
     def step_of(day: str) -> str:
-        return f"coalesce(get(steps_before, greatest(datediff({day}, calendar[0]), 0)), n_steps)"
+        return f"coalesce(get(steps_before, greatest(datediff({day}, calendar[0]), 0)), size(calendar))"
 
     spans = derive(
-        fan_out(bars, scheduled, "ticker", spread_by="basket_id"),
+        member_bars,
+        n_steps="size(calendar)",
         first_step=f"IF(bar_no = 0, 0, {step_of('bar_date')})",
-        end_step=f"IF(bars_after = 0, n_steps, {step_of('next_date')})",
+        end_step=f"IF(bars_after = 0, size(calendar), {step_of('next_date')})",
     )
-    values = [name for name in bars.columns if name not in (*BAR_KEY, "bar_no", "bars_after", "next_date")]
     days = "posexplode(slice(calendar, first_step + 1, end_step - first_step)) AS (copy_no, day)"
     return spans.selectExpr("*", days).selectExpr(
-        *listed.columns,
+        *(name for name in member_bars.columns if name not in ("bar_date", "calendar", "steps_before", *BAR_PLACE)),
         "day AS bar_date",
         "first_step + copy_no AS step_no",
         "n_steps",
         "day = bar_date AS observed",
-        *values,
     )

@@ -11,7 +11,7 @@ from closecast.functions.arrays import finite_array, to_vector
 from closecast.functions.sql import array_of, derive, literal, named, ordered_list, text_array
 from closecast.operators.baskets import members
 from closecast.operators.series import Series
-from closecast.operators.skew import fan_out
+from closecast.operators.skew import FanOut, fan_out
 from closecast.runtime import task_count
 
 # The feature that is forecast, and so never dropped.
@@ -74,7 +74,7 @@ def ticker_correlations(features: DataFrame) -> DataFrame:
 
 def for_baskets(per_ticker: DataFrame, leads: DataFrame) -> DataFrame:
     """Hand each lead ticker's results to the baskets that it leads."""
-    return fan_out(per_ticker, leads, "ticker", spread_by="basket_id")
+    return fan_out(per_ticker, leads)
 
 
 def strongest_pairs(correlations: DataFrame, threshold: float, n_pairs: int = 10) -> DataFrame:
@@ -106,6 +106,7 @@ def prune(features: DataFrame, watchlist: DataFrame, kept: DataFrame) -> DataFra
     """Every member's rows with ``feature_values``, the values of its basket's kept features."""
     readers = members(watchlist).join(kept, "basket_id").select("basket_id", "ticker", "positions")
     packed = features.select("ticker", "bar_date", *named(all_values=array_of(FEATURES)))
-    return fan_out(packed, readers, "ticker", spread_by="basket_id").selectExpr(
+    copies = FanOut(watchlist).join(packed, readers)
+    return copies.selectExpr(
         "basket_id", "ticker", "bar_date", "transform(positions, p -> all_values[p]) AS feature_values"
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -11,76 +10,81 @@ from closecast.columns import BAR_KEY, BAR_VALUES, FEATURES, TARGET
 from closecast.functions.sql import all_present, derive, named, ordered_list, text_array
 from closecast.operators import baskets
 from closecast.operators.indicators import with_indicators
-from closecast.operators.series import DAILY, fill_gaps, finite_bars, number_bars
-from closecast.runtime import materialize
+from closecast.operators.series import BAR_PLACE, DAILY, fill_gaps, histories, number_bars
+from closecast.operators.skew import FanOut
+from closecast.runtime import in_parallel, materialize
 
 # A dataset ends this many bars before a ticker's history does, so the newest close is never a target.
 DROPPED_BARS = 2
 
-_PLACE = ("bar_no", "bars_after", "next_date")
 
-
-@dataclass(frozen=True)
 class Panel:
-    """Filled bars per ticker, and the basket members that can use them.
+    """Filled bars per ticker, and the scheduled members of the baskets that can use them.
 
-    Bars are prepared once per ticker, however many baskets list it. They are only copied to the baskets
-    when :meth:`steps` is computed.
+    Bars are prepared once per ticker, however many baskets list it, and only copied to the baskets when
+    :meth:`steps` is computed. A basket is left out if any member that has bars never has a ``required`` value.
     """
 
-    bars: DataFrame
-    members: DataFrame
-    tickers: DataFrame
-
-    def calendars(self) -> DataFrame:
-        return baskets.calendars(self.bars, self.members)
+    def __init__(
+        self,
+        watchlist: DataFrame,
+        filled_bars: DataFrame,
+        required: Sequence[str],
+        columns: Sequence[str],
+        dropped_bars: int = 0,
+    ):
+        self.watchlist = watchlist
+        flagged = filled_bars.selectExpr(*BAR_KEY, *BAR_PLACE, *columns, f"{all_present(required)} AS is_complete")
+        stored, self._fan_out = in_parallel(
+            watchlist.sparkSession, lambda: materialize(flagged), lambda: FanOut(watchlist)
+        )
+        # After filling, a column is null on all of a ticker's bars or on none, so its first bar tells.
+        self.tickers = stored.where("bar_no = 0").select("ticker", "is_complete")
+        self._bars = derive(stored, bars_after=f"bars_after - {dropped_bars}")
+
+        listed = baskets.members(watchlist)
+        dates = self._bars.selectExpr("ticker", "bar_no", "is_complete", "IF(bars_after < 0, NULL, bar_date) AS bar_date")
+        calendars = baskets.calendars(
+            self._fan_out.join(dates, listed), n_tickers="count_if(bar_no = 0)", is_complete="bool_and(is_complete)"
+        )
+        numbered = baskets.number_members(listed.join(self.tickers, "ticker", "left_semi"))
+        self.members = materialize(baskets.schedule(numbered, calendars.where("is_complete")))
 
     def steps(self) -> DataFrame:
         """One row per member and date of its basket's calendar."""
-        return baskets.align(self.bars, self.members, self.calendars())
+        remaining = self._bars.where("bars_after >= 0").drop("is_complete")
+        return baskets.align(self._fan_out.join(remaining, self.members))
 
-    def findings(self, watchlist: DataFrame) -> DataFrame:
+    def findings(self) -> DataFrame:
         """The listed tickers that have no bars or incomplete ones, and the baskets left without rows."""
         tickers = (
-            baskets.members(watchlist)
+            baskets.members(self.watchlist)
             .join(self.tickers, "ticker", "left")
             .where("is_complete IS NOT TRUE")
             .select("basket_id", "ticker", *named(finding="IF(is_complete IS NULL, 'no_bars', 'incomplete')"))
         )
-        empty = baskets.basket_ids(watchlist).join(self.members, "basket_id", "left_anti")
+        empty = baskets.basket_ids(self.watchlist).join(self.members.where("ticker_idx = 0"), "basket_id", "left_anti")
         return tickers.unionByName(derive(empty, finding="'no_rows'"), allowMissingColumns=True)
 
 
 def _listed_bars(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
-    return number_bars(finite_bars(baskets.only_listed(bars, watchlist)))
-
-
-def _freeze(filled: DataFrame, required: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Store filled bars with ``columns``, and tell which tickers have a value in every required column.
-
-    After filling, a column is null on all of a ticker's bars or on none, so its first bar tells.
-    """
-    stored = materialize(filled.select(*BAR_KEY, *_PLACE, *columns, *named(is_complete=all_present(required))))
-    return stored.drop("is_complete"), stored.where("bar_no = 0").select("ticker", "is_complete")
+    return number_bars(histories(baskets.only_listed(bars, watchlist)))
 
 
 def bar_panel(watchlist: DataFrame, bars: DataFrame) -> Panel:
-    """The seven bar values. A value that one member never has leaves its basket without rows."""
-    filled, tickers = _freeze(fill_gaps(_listed_bars(watchlist, bars), BAR_VALUES), BAR_VALUES, BAR_VALUES)
-    return Panel(filled, materialize(baskets.usable_members(watchlist, tickers).drop("list_pos")), tickers)
+    """The seven bar values."""
+    return Panel(watchlist, fill_gaps(_listed_bars(watchlist, bars), BAR_VALUES), BAR_VALUES, BAR_VALUES)
 
 
 def feature_panel(watchlist: DataFrame, bars: DataFrame, columns: Sequence[str] = (*FEATURES, TARGET)) -> Panel:
-    """The features with the next close as target, and members numbered by ``ticker_idx``.
+    """The features, with the next close as target. All features are required, which takes 200 closes.
 
-    A feature that one member never has, as with fewer than 200 closes, leaves its basket without rows.
     Asking for fewer ``columns`` makes the rows narrower but does not change which rows there are.
     """
     # Where the next close is missing, its filled value is this close, or what this close is filled with.
-    labelled = derive(_listed_bars(watchlist, bars), target=f"coalesce(lead(close_price) {DAILY.ordered}, close_price)")
-    filled, tickers = _freeze(with_indicators(labelled, fill=True), FEATURES, columns)
-    remaining = derive(filled, bars_after=f"bars_after - {DROPPED_BARS}").where("bars_after >= 0")
-    return Panel(remaining, materialize(baskets.number_members(baskets.usable_members(watchlist, tickers))), tickers)
+    next_close = f"coalesce(lead(close_price) {DAILY.ordered}, close_price)"
+    filled = with_indicators(derive(_listed_bars(watchlist, bars), target=next_close), fill=True)
+    return Panel(watchlist, filled, FEATURES, columns, DROPPED_BARS)
 
 
 def ordered_lists(members: DataFrame) -> DataFrame:

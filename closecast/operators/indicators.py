@@ -15,10 +15,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from closecast.columns import BAR_KEY, BAR_VALUES, FEATURES, INDICATORS
 from closecast.functions.arrays import finite_array, key_runs, to_vector, whole_runs
-from closecast.functions.numeric import finite_columns
+from closecast.functions.numeric import finite
 from closecast.functions.recurrences import trackers_for
-from closecast.functions.sql import array_of, derive, named
-from closecast.operators.series import DAILY, Series, finite_bars, number_bars
+from closecast.functions.sql import derive_layers, named, text_array
+from closecast.operators.series import DAILY, Series, by_ticker, finite_bars, histories, number_bars
 
 RECURSIVE = (
     "ema_50",
@@ -36,66 +36,76 @@ RECURSIVE = (
 # Indicators that remember every earlier bar, so that they change when the history is cut short.
 LONG_MEMORY = (*RECURSIVE, "obv")
 
-
-def _with_rolling(bars: DataFrame, names: Sequence[str], series: Series) -> DataFrame:
-    """Add window-based indicators. The optimizer drops the intermediate columns that none of them uses."""
-
-    def rolling(aggregate: str, column: str, n_bars: int) -> str:
-        frame = series.last(n_bars)
-        return f"IF(count({column}) {frame} = {n_bars}, {aggregate}({column}) {frame}, NULL)"
-
-    typical = "(high_price + low_price + close_price) / 3"
-    location = "((close_price - low_price) - (high_price - close_price)) / (high_price - low_price)"
-    per_bar = {
-        "typical": typical,
-        "turnover": f"{typical} * volume",
-        "money_flow": f"{typical} * volume * coalesce(sign({typical} - lag({typical}) {series.ordered}), 0)",
-        "located_volume": f"IF(high_price = low_price, 0 * close_price, {location}) * volume",
-        "upper_line": "(4 * high_price - 2 * low_price + close_price) / 3",
-        "lower_line": "(4 * low_price - 2 * high_price + close_price) / 3",
-        "previous_close": f"lag(close_price) {series.ordered}",
-        "close_12_back": f"lag(close_price, 12) {series.ordered}",
+# The window indicators, and how many bars a series needs before each has a value.
+_BARS_NEEDED = {
+    "obv": 1,
+    "log_return": 2,
+    "price_rate_of_change": 13,
+    **dict.fromkeys(("vwap", "mfi", "stochastic_k", "williams_r"), 14),
+    **dict.fromkeys(("bb_high", "bb_low"), 15),
+    "stochastic_d": 16,
+    **dict.fromkeys(("donchian_high", "donchian_low", "keltner_high", "keltner_low"), 20),
+    **dict.fromkeys(("cci", "volume_sma", "chaikin_money_flow"), 20),
+    "sma_50": 50,
+}
+
+
+def _window_layers(series: Series) -> list[dict[str, str]]:
+    """The definitions of the rolling and cumulative indicators, arranged to need only two window passes.
+
+    A missing value enters as NaN, which spoils every window that it is in without a count having to be kept
+    beside each sum. Since ``max`` takes NaN as the greatest value and ``min`` would hide it, lows are negated.
+    """
+    prices = {"high": "high_price", "low": "low_price", "close": "close_price", "shares": "volume"}
+    per_bar = {name: f"coalesce(double({column}), double('NaN'))" for name, column in prices.items()}
+    first_pass = {
+        "position": f"row_number() {series.ordered}",
+        "previous_close": f"lag(close) {series.ordered}",
+        "previous_typical": f"lag(typical) {series.ordered}",
+        "close_12_back": f"lag(close, 12) {series.ordered}",
+        "highest": f"max(high) {series.last(14)}",
+        "lowest": f"-max(-low) {series.last(14)}",
+    }
+    between_passes = {
+        "money_flow": "typical * shares * coalesce(nanvl(sign(typical - previous_typical), 0), 0)",
+        "location": "IF(high = low, 0 * close, ((close - low) - (high - close)) / (high - low))",
+        "signed_volume": "IF(close - previous_close < 0, -volume, volume)",
+        "stochastic_k": "100 * try_divide(close - lowest, highest - lowest)",
+        "williams_r": "-100 * try_divide(highest - close, highest - lowest)",
+        "log_return": "ln(try_divide(close, previous_close))",
+        "price_rate_of_change": "100 * try_divide(close - close_12_back, close_12_back)",
     }
-    per_window = {
-        "close_mean": f"avg(close_price) {series.last(15)}",
-        "close_deviation": rolling("stddev_pop", "close_price", 15),
-        "highest": rolling("max", "high_price", 14),
-        "lowest": rolling("min", "low_price", 14),
+    second_pass = {
+        "sma_50": f"sum(close) {series.last(50)} / 50",
+        "volume_sma": f"sum(shares) {series.last(20)} / 20",
+        "located_volume": f"sum(location * shares) {series.last(20)} / 20",
+        "donchian_high": f"max(high) {series.last(20)}",
+        "donchian_low": f"-max(-low) {series.last(20)}",
+        "keltner_high": f"sum(4 * high - 2 * low + close) {series.last(20)} / 3 / 20",
+        "keltner_low": f"sum(4 * low - 2 * high + close) {series.last(20)} / 3 / 20",
+        "typical_mean": f"sum(typical) {series.last(20)} / 20",
         "typicals": f"collect_list(typical) {series.last(20)}",
-        "typical_mean": rolling("avg", "typical", 20),
-        "sma_50": rolling("avg", "close_price", 50),
-        "volume_sma": rolling("avg", "volume", 20),
-        "located_mean": rolling("avg", "located_volume", 20),
-        "donchian_high": rolling("max", "high_price", 20),
-        "donchian_low": rolling("min", "low_price", 20),
-        "keltner_high": rolling("avg", "upper_line", 20),
-        "keltner_low": rolling("avg", "lower_line", 20),
-        "vwap": f"try_divide({rolling('sum', 'turnover', 14)}, sum(double(volume)) {series.last(14)})",
-        "inflow": f"sum(greatest(money_flow, 0)) {series.last(14)}",
-        "total_flow": rolling("sum", "abs(money_flow)", 14),
-        "balance": f"sum(IF(close_price < previous_close, -volume, volume)) {series.so_far}",
+        "close_mean": f"sum(close) {series.last(15)} / 15",
+        "close_deviation": f"stddev_pop(close) {series.last(15)}",
+        "vwap": f"try_divide(sum(typical * shares) {series.last(14)}, sum(shares) {series.last(14)})",
+        "net_flow": f"sum(money_flow) {series.last(14)}",
+        "total_flow": f"sum(abs(money_flow)) {series.last(14)}",
+        "stochastic_d": f"sum(coalesce(stochastic_k, double('NaN'))) {series.last(3)} / 3",
+        "obv": f"IF(volume IS NULL, NULL, sum(signed_volume) {series.so_far})",
     }
-    band_centre = "IF(close_deviation = 0, close_price, close_mean)"
+    band_centre = "IF(close_deviation = 0, close, close_mean)"
     typical_deviation = "aggregate(typicals, 0D, (total, price) -> total + abs(price - typical_mean)) / 20"
     combined = {
         "bb_high": f"{band_centre} + 2 * close_deviation",
         "bb_low": f"{band_centre} - 2 * close_deviation",
-        "mfi": "100 * try_divide(inflow, total_flow)",
-        "stochastic_k": "100 * try_divide(close_price - lowest, highest - lowest)",
-        "williams_r": "-100 * try_divide(highest - close_price, highest - lowest)",
         "cci": f"""IF(array_min(typicals) = array_max(typicals), NULL,
                       try_divide(typical - typical_mean, 0.015D * ({typical_deviation})))""",
-        "chaikin_money_flow": "try_divide(located_mean, volume_sma)",
-        "log_return": "ln(try_divide(close_price, previous_close))",
-        "price_rate_of_change": "100 * try_divide(close_price - close_12_back, close_12_back)",
-        "obv": "IF(volume IS NULL, NULL, balance)",
+        "mfi": "50 * try_divide(total_flow + net_flow, total_flow)",
+        "chaikin_money_flow": "try_divide(located_volume, volume_sma)",
+        "opens_series": "position = 1",
     }
-    smoothed = {"stochastic_d": rolling("avg", "stochastic_k", 3)}
-
-    rows = bars
-    for layer in (per_bar, per_window, combined, smoothed):
-        rows = derive(rows, **layer)
-    return finite_columns(rows.selectExpr(*bars.columns, *names), *names)
+    shown = {name: f"IF(position >= {n_bars}, {finite(name)}, NULL)" for name, n_bars in _BARS_NEEDED.items()}
+    return [per_bar, {"typical": "(high + low + close) / 3"}, first_pass, between_passes, second_pass, combined, shown]
 
 
 def _add_recursive(
@@ -156,66 +166,70 @@ def with_indicators(
         raise ValueError(f"unknown indicators: {', '.join(sorted(unknown))}")
     keep = bars.columns if keep is None else list(keep)
     recursive = [name for name in names if name in RECURSIVE]
-    rolling = [name for name in names if name not in RECURSIVE]
-    rows = _with_rolling(bars, rolling, series) if rolling else bars
-    if recursive or fill:
-        key, carried = series.key, [*keep, *rolling]
-        inputs = [name for tracker in trackers_for(recursive) for name in tracker.inputs]
-        needed = dict.fromkeys([*key, series.order, *carried, *inputs])
-        ordered = rows.selectExpr(*needed, f"row_number() {series.ordered} = 1 AS opens_series")
-        schema = StructType(
-            [ordered.schema[name] for name in carried] + [StructField(name, DoubleType()) for name in recursive]
-        )
+    key, carried = series.key, [*keep, *(name for name in names if name not in RECURSIVE)]
+    if not recursive and not fill:
+        return derive_layers(bars, _window_layers(series), carried)
 
-        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            extended = _add_recursive(batches, key, carried, recursive)
-            return _fill_series(extended, key) if fill else extended
+    inputs = [name for tracker in trackers_for(recursive) for name in tracker.inputs]
+    needed = list(dict.fromkeys([*key, series.order, *carried, *inputs, "opens_series"]))
+    rows = derive_layers(bars, _window_layers(series), needed).sortWithinPartitions(*key, series.order)
+    fields = [rows.schema[name] for name in carried] + [StructField(name, DoubleType()) for name in recursive]
 
-        rows = ordered.sortWithinPartitions(*key, series.order).mapInArrow(scan, schema)
-    return rows.selectExpr(*keep, *names)
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        extended = _add_recursive(batches, key, carried, recursive)
+        return _fill_series(extended, key) if fill else extended
+
+    return rows.mapInArrow(scan, StructType(fields)).selectExpr(*keep, *names)
 
 
 def feature_table(bars: DataFrame) -> DataFrame:
     """All features of every stored bar, unfilled."""
-    return with_indicators(finite_bars(bars))
+    return with_indicators(histories(bars))
 
 
 def features_since(bars: DataFrame, changed: DataFrame) -> DataFrame:
     """The feature table of the ``changed`` tickers, from each one's ``first_changed_date`` on."""
-    histories = with_indicators(finite_bars(bars).join(changed, "ticker"))
-    return histories.where("bar_date >= first_changed_date").select(*BAR_KEY, *FEATURES)
+    features = with_indicators(by_ticker(finite_bars(bars).join(changed, "ticker")))
+    return features.where("bar_date >= first_changed_date").select(*BAR_KEY, *FEATURES)
 
 
 def null_audit(bars: DataFrame) -> DataFrame:
     """Per ticker and feature: how many nulls filling repairs from the past, from the future, or not at all."""
-    features = with_indicators(number_bars(finite_bars(bars)), keep=[*BAR_KEY, "bar_no", *BAR_VALUES])
-    summaries = array_of(
-        f"""named_struct(
-            'feature', '{name}',
-            'n_values', count({name}),
-            'first_value_no', min(IF({name} IS NULL, NULL, bar_no)),
-            'first_value_date', min(IF({name} IS NULL, NULL, bar_date)))"""
-        for name in FEATURES
-    )
-    per_ticker = features.groupBy("ticker").agg(*named(n_bars="count(*)", summaries=summaries))
-    return per_ticker.selectExpr("ticker", "n_bars", "inline(summaries)").select(
-        "ticker",
-        "feature",
-        "n_bars",
-        *named(
-            n_null="n_bars - n_values",
-            n_forward="coalesce(n_bars - n_values - first_value_no, 0)",
-            n_backward="bigint(coalesce(first_value_no, 0))",
-            n_unfilled="IF(n_values = 0, n_bars, 0)",
-        ),
-        "first_value_date",
+    features = with_indicators(number_bars(histories(bars)), keep=[*BAR_KEY, "bar_no", *BAR_VALUES])
+    # A ticker has only a few different patterns of nulls, so bars are counted per pattern before they are
+    # multiplied by the number of features.
+    pattern = " + ".join(f"IF({name} IS NULL, 0L, {1 << bit}L)" for bit, name in enumerate(FEATURES))
+    has_value = "bit_get(pattern, bit) = 1"
+    return (
+        features.groupBy("ticker", *named(pattern=pattern))
+        .agg(*named(n_bars="count(*)", first_no="min(bar_no)", first_date="min(bar_date)"))
+        .selectExpr("*", f"posexplode({text_array(FEATURES)}) AS (bit, feature)")
+        .groupBy("ticker", "feature")
+        .agg(
+            *named(
+                n_bars="sum(n_bars)",
+                n_null=f"sum(IF({has_value}, 0, n_bars))",
+                first_value_no=f"bigint(min(IF({has_value}, first_no, NULL)))",
+                first_value_date=f"min(IF({has_value}, first_date, NULL))",
+            )
+        )
+        .selectExpr(
+            "ticker",
+            "feature",
+            "n_bars",
+            "n_null",
+            "coalesce(n_null - first_value_no, 0) AS n_forward",
+            "coalesce(first_value_no, 0) AS n_backward",
+            "IF(first_value_no IS NULL, n_null, 0) AS n_unfilled",
+            "first_value_date",
+        )
     )
 
 
 def window_drift(bars: DataFrame, n_bars: int) -> DataFrame:
     """Each long-memory indicator on a ticker's last bar: from its whole history, and from ``n_bars`` bars."""
     scopes = f"IF(bars_after < {n_bars}, array(true, false), array(true))"
-    both = number_bars(finite_bars(bars)).selectExpr("*", f"explode({scopes}) AS is_full")
+    both = number_bars(histories(bars)).selectExpr("*", f"explode({scopes}) AS is_full")
     last_bars = with_indicators(
         both,
         LONG_MEMORY,

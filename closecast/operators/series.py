@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from closecast.columns import BAR_KEY, BAR_VALUES
 from closecast.functions.numeric import finite
 from closecast.functions.sql import all_present, count_true, derive, named
+from closecast.runtime import task_count
 
 
 @dataclass(frozen=True)
@@ -54,12 +55,29 @@ class Series:
 
 DAILY = Series(("ticker",), "bar_date")
 
+# What :func:`number_bars` adds.
+BAR_PLACE = ("bar_no", "bars_after", "next_date")
+
 
 def finite_bars(bars: DataFrame) -> DataFrame:
     """The key and the values of stored bars, with NaN and the infinities as null."""
     return bars.select(*BAR_KEY, *named(**{name: finite(name) for name in BAR_VALUES}))
 
 
+def by_ticker(rows: DataFrame) -> DataFrame:
+    """Shuffle rows to where their ticker's windows will run.
+
+    Windows would ask for the same shuffle, but bars compress so well that adaptive execution would then give a
+    lot of window work to very few tasks.
+    """
+    return rows.repartition(task_count(rows.sparkSession), "ticker")
+
+
+def histories(bars: DataFrame) -> DataFrame:
+    """Stored bars made ready for window work."""
+    return finite_bars(by_ticker(bars))
+
+
 def closes(bars: DataFrame) -> DataFrame:
     """The bars that have a finite close."""
     return bars.select(*BAR_KEY, "close_price").where("abs(close_price) < double('inf')")
@@ -97,7 +115,7 @@ def fill_gaps(rows: DataFrame, columns: Sequence[str], series: Series = DAILY) -
 def label_next_close(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFrame:
     """Fill ``columns``, label each bar with the next one's close, and drop the rows that stay incomplete."""
     labelled = derive(
-        fill_gaps(finite_bars(bars), columns).select(*BAR_KEY, *columns),
+        fill_gaps(histories(bars), columns).select(*BAR_KEY, *columns),
         target=f"lead(close_price) {DAILY.ordered}",
         target_date=f"lead(bar_date) {DAILY.ordered}",
     )

@@ -5,23 +5,55 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closecast.functions.sql import derive, named
 from closecast.runtime import checkpoint, task_count
 
+# A ticker with more readers than this has them spread over several tasks.
+READERS_PER_TASK = 32
 
-def fan_out(rows: DataFrame, readers: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner-join ``rows`` to ``readers``, where one key may have very many readers.
 
-    A ticker that is listed in thousands of baskets multiplies its bars in the join's output. Adaptive
-    execution cannot see that coming, because both inputs look even. So each reader gets a salt from its
-    ``spread_by`` column, and a key's rows are copied once per salt in use: never more often than the
-    result needs them, and never more often than there are tasks.
+class FanOut:
+    """Joins each ticker's rows to its readers, such as the baskets that list it, of which it may have very many.
+
+    A popular ticker multiplies its rows in the join's output, and adaptive execution cannot see that coming,
+    because both inputs look even. So popular tickers are salted: their readers are dealt out by ``spread_by``,
+    and their rows are copied once per salt. All other tickers are joined as they are.
     """
-    n_tasks = task_count(rows.sparkSession)
-    salted = derive(readers, salt=f"int(pmod(xxhash64({spread_by}), {n_tasks}))")
-    copies = rows.join(salted.select(key, "salt").distinct(), key)
-    return copies.repartition(n_tasks, key, "salt").join(salted, [key, "salt"]).drop("salt")
+
+    def __init__(self, readers: DataFrame, spread_by: str = "basket_id"):
+        self.spread_by = spread_by
+        self.n_tasks = task_count(readers.sparkSession)
+        # A ticker below the top ``4 * n_tasks`` has at most a quarter of a task's fair share and needs no salt.
+        # That limit is also what bounds this table, which is fetched and broadcast.
+        self.popular = (
+            readers.groupBy("ticker")
+            .count()
+            .where(f"count > {READERS_PER_TASK}")
+            .orderBy(F.desc("count"))
+            .limit(4 * self.n_tasks)
+            .selectExpr("ticker", f"least(ceil(count / {READERS_PER_TASK}), {self.n_tasks}) AS n_salts")
+            .toArrow()
+        )
+
+    def join(self, rows: DataFrame, readers: DataFrame) -> DataFrame:
+        """The inner join on ``ticker``. The salts only shape the tasks, so any ``readers`` give the right rows."""
+        if not self.popular.num_rows:
+            return rows.join(readers, "ticker")
+        popular = F.broadcast(rows.sparkSession.createDataFrame(self.popular))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            return side.join(popular, "ticker", "left").selectExpr(*side.columns, f"{salt} AS salt")
+
+        copies = salted(rows, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
+        dealt = salted(readers, f"pmod(xxhash64({self.spread_by}), coalesce(n_salts, 1))")
+        return copies.repartition(self.n_tasks, "ticker", "salt").join(dealt, ["ticker", "salt"]).drop("salt")
+
+
+def fan_out(rows: DataFrame, readers: DataFrame, spread_by: str = "basket_id") -> DataFrame:
+    """A :class:`FanOut` for a single join."""
+    return FanOut(readers, spread_by).join(rows, readers)
 
 
 def look_up(few: DataFrame, many: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -65,10 +65,9 @@ def split_sizes(basket_ids: DataFrame, shapes: DataFrame, split: Split) -> DataF
     )
 
 
-def split_report(basket_ids: DataFrame, members: DataFrame, calendars: DataFrame, split: Split) -> DataFrame:
+def split_report(basket_ids: DataFrame, scheduled_members: DataFrame, split: Split) -> DataFrame:
     """The sizes and the dates of every basket's split, worked out without building its dataset."""
-    counted = members.groupBy("basket_id").agg(*named(n_tickers="count(*)"))
-    shapes = derive(counted.join(calendars, "basket_id"), n_steps="size(calendar)")
+    shapes = derive(scheduled_members.where("ticker_idx = 0"), n_steps="size(calendar)")
     return split_sizes(basket_ids, shapes, split).selectExpr(
         "basket_id",
         "n_tickers",
@@ -130,21 +129,22 @@ def close_conversion(scalers: DataFrame, position: int) -> DataFrame:
 
 def scale_steps(steps: DataFrame, scalers: DataFrame, split: Split, features: Sequence[str] = FEATURES) -> DataFrame:
     """The steps of trainable baskets, scaled and assigned to a set. ``target_price`` stays unscaled."""
-    values = {
-        name: scaled(name, f"feature_mins[{position}]", f"feature_maxs[{position}]")
-        for position, name in enumerate(features)
-    }
-    return steps.join(scalers.drop("ticker_idx"), list(MEMBER_KEY)).select(
+    bounds = {name: (f"feature_mins[{n}]", f"feature_maxs[{n}]") for n, name in enumerate(features)}
+    bounds[TARGET] = "target_min", "target_max"
+    # Unpacked once per member. Doing it per step would also make the generated code too large to be compiled.
+    ranges = scalers.selectExpr(
+        *MEMBER_KEY,
+        *(f"{low} AS {name}_low" for name, (low, _) in bounds.items()),
+        *(f"{span(low, high)} AS {name}_span" for name, (low, high) in bounds.items()),
+    )
+    return steps.join(ranges, list(MEMBER_KEY)).selectExpr(
         *MEMBER_KEY,
         "ticker_idx",
         "step_no",
         "bar_date",
-        *named(
-            **values,
-            target=scaled(TARGET, "target_min", "target_max"),
-            target_price=TARGET,
-            set_name=f"IF(step_no < {split.train_steps}, 'train', 'test')",
-        ),
+        *(f"({name} - {name}_low) / {name}_span AS {name}" for name in bounds),
+        f"{TARGET} AS target_price",
+        f"IF(step_no < {split.train_steps}, 'train', 'test') AS set_name",
     )
 
 
@@ -192,5 +192,5 @@ def apply_ranges(rows: DataFrame, scaler_ranges: DataFrame, columns: Sequence[st
     scalers = scaler_ranges.groupBy("dataset_run_id", "ticker").agg(*named(**bounds))
     results = {name: finite(scaled(name, f"{name}_min", f"{name}_max")) for name in columns}
     outside = (f"{results[name]} IS NOT NULL AND ({name} < {name}_min OR {name} > {name}_max)" for name in columns)
-    pairs = fan_out(rows, scalers, "ticker", spread_by="dataset_run_id")
+    pairs = fan_out(rows, scalers, spread_by="dataset_run_id")
     return derive(pairs, **results, n_outside=count_true(outside)).select("dataset_run_id", *rows.columns, "n_outside")

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.columns import TARGET
+from closecast.functions.sql import derive
 from closecast.operators import autoregression, pooled, training_sets
 from closecast.operators.dataset import feature_panel
 from closecast.operators.training_sets import Split
@@ -42,6 +43,11 @@ def _scaled_steps(store: Store, settings: Settings, features: Sequence[str]) ->
     return training_sets.scale_steps(steps, scalers, split, features), scalers
 
 
+def pooled_examples(store: Store, settings: Settings) -> DataFrame:
+    """The train and test samples of all baskets as the pooled forecaster reads them."""
+    return pooled.examples(*_scaled_steps(store, settings, pooled.POOLED_FEATURES), settings.sequence_length)
+
+
 def load_pooled_model(store: Store, run_id: str) -> PipelineModel:
     """The pooled forecaster that a run saved."""
     return PipelineModel.load(Versions(store.folder / POOLED_MODELS).newest(run_id).path)
@@ -59,8 +65,10 @@ def pooled_forecaster(
     ``model_type`` is 'linear', 'boosted_trees' or 'random_forest'.
     """
     store, pipeline = Store(spark, input_dir, store_dir), pooled.pipeline(model_type, settings)
-    examples = pooled.examples(*_scaled_steps(store, settings, pooled.POOLED_FEATURES), settings.sequence_length)
-    model = pipeline.fit(materialize(examples.where("set_name = 'train'")))
+    examples = materialize(pooled_examples(store, settings))
+    if examples.isEmpty():
+        return pooled.as_prices(derive(examples, prediction="0D"))
+    model = pipeline.fit(examples.where("set_name = 'train'"))
     folder = Versions(store.folder / POOLED_MODELS).next_folder(settings.run_id)
     model.save(folder.path)
     Versions.mark_finished(folder)

@@ -22,8 +22,7 @@ class NoBarsError(ValueError):
 
 def build_dataset(store: Store, settings: Settings) -> DataFrame:
     """Write the dataset, its ordered lists and its findings under the settings' run id."""
-    watchlist, run_id = store.read(WATCHLIST), settings.run_id
-    panel = feature_panel(watchlist, store.read(DAILY_BARS))
+    panel, run_id = feature_panel(store.read(WATCHLIST), store.read(DAILY_BARS)), settings.run_id
     if panel.tickers.isEmpty():
         raise NoBarsError("no listed ticker has bars")
     lists = derive(ordered_lists(panel.members), processed_at=literal(settings.run_time))
@@ -31,7 +30,7 @@ def build_dataset(store: Store, settings: Settings) -> DataFrame:
         store.spark,
         lambda: store.runs(PROCESSED_FEATURES).write(run_id, panel.steps()),
         lambda: store.runs(DATASET_LISTS).write(run_id, lists),
-        lambda: store.report(f"dataset-{run_id}", panel.findings(watchlist)),
+        lambda: store.report(f"dataset-{run_id}", panel.findings()),
     )
     return steps
 
@@ -39,7 +38,7 @@ def build_dataset(store: Store, settings: Settings) -> DataFrame:
 def build_training_sets(store: Store, settings: Settings, run_id: str) -> DataFrame:
     """Write the scalers and the scaled sets of a stored dataset."""
     steps, split = store.runs(PROCESSED_FEATURES).read(run_id), Split.of(settings)
-    too_short = steps.where(f"step_no = 0 AND ticker_idx = 0 AND NOT ({split.is_trainable})")
+    too_short = steps.where(f"step_no = 0 AND ticker_idx = 0 AND NOT ({split.is_trainable})").select("basket_id")
     scalers, _ = in_parallel(
         store.spark,
         lambda: store.runs(SCALERS).write(run_id, training_sets.fit_scalers(steps, split)),
@@ -98,7 +97,7 @@ def time_split(
     store = Store(spark, input_dir, store_dir)
     watchlist = store.read(WATCHLIST)
     panel = feature_panel(watchlist, store.read(DAILY_BARS), columns=())
-    return training_sets.split_report(basket_ids(watchlist), panel.members, panel.calendars(), Split.of(settings))
+    return training_sets.split_report(basket_ids(watchlist), panel.members, Split.of(settings))
 
 
 def scaler_fit(

@@ -17,7 +17,7 @@ from closecast.sources.store import Store
 
 def gap_fill(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored bars with each missing value taken from the nearest earlier bar, else the nearest later one."""
-    return series.fill_gaps(series.finite_bars(Store(spark, input_dir, store_dir).read(DAILY_BARS)), BAR_VALUES)
+    return series.fill_gaps(series.histories(Store(spark, input_dir, store_dir).read(DAILY_BARS)), BAR_VALUES)
 
 
 def next_close_target(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def sliding_sequences(
 def stored_scaler_apply(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole bar histories scaled by every saved scaler, with a count of the values outside its range."""
     store = Store(spark, input_dir, store_dir)
-    return apply_ranges(series.finite_bars(store.read(DAILY_BARS)), store.read(SCALER_RANGES), BAR_VALUES)
+    return apply_ranges(series.histories(store.read(DAILY_BARS)), store.read(SCALER_RANGES), BAR_VALUES)
 
 
 def feature_null_audit(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:

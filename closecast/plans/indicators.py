@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecast.columns import BAR_KEY
 from closecast.operators import bars, feed, indicators
-from closecast.operators.series import finite_bars
+from closecast.operators.series import histories
 from closecast.runtime import in_parallel, materialize
 from closecast.settings import DEFAULTS, Settings
 from closecast.sources.schemas import BAR_FEED, DAILY_BARS, INDICATOR_TABLE
@@ -14,7 +14,7 @@ from closecast.sources.store import Store
 
 
 def _per_bar(store: Store, *names: str) -> DataFrame:
-    return indicators.with_indicators(finite_bars(store.read(DAILY_BARS)), names, keep=BAR_KEY)
+    return indicators.with_indicators(histories(store.read(DAILY_BARS)), names, keep=BAR_KEY)
 
 
 def simple_moving_averages(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:

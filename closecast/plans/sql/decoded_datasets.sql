@@ -1,6 +1,9 @@
--- The dataset runs with their JSON lists decoded, where those are lists of strings.
+-- The dataset runs with their JSON lists decoded, where those are lists of strings. DuckDB by itself would let a
+-- trailing comma pass.
 WITH parsed AS (
-    SELECT *, [try_cast(feature_columns_json AS JSON), try_cast(tickers_json AS JSON)] AS texts FROM dataset_runs
+    SELECT *, [IF(regexp_matches(t, ',\s*\]\s*$'), NULL, try_cast(t AS JSON))
+               FOR t IN [feature_columns_json, tickers_json]] AS texts
+    FROM dataset_runs
 ), decoded AS (
     SELECT *, [IF(json_type(t) = 'ARRAY' AND len([k FOR k IN json_type(t, '$[*]') IF k != 'VARCHAR']) = 0,
                   json_extract_string(t, '$[*]'), NULL) FOR t IN texts] AS lists

@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from closecast.functions.sql import count_true, derive, literal
@@ -53,7 +52,7 @@ class Replay(Arrivals):
 
     This lets watermarks advance, and state be dropped, while a long history is worked off. The rows are cut
     into slices in one pass, and each slice is then moved to the stream's inbox. A stopped replay goes on with
-    the slices that are left, and a later one takes only rows that are newer than all delivered ones.
+    the slices that are left, and a later one takes only the rows that were not delivered before.
     """
 
     def __init__(self, store: Store, stream: str, spec: TableSpec, rows: DataFrame, order: str):
@@ -73,7 +72,7 @@ class Replay(Arrivals):
     def _undelivered(self) -> DataFrame:
         if not self.inbox.names():
             return self.rows
-        return self.rows.where(F.col(self.order) > load(self.spec, self.inbox).agg(F.max(self.order)).scalar())
+        return self.rows.join(load(self.spec, self.inbox), list(self.spec.key), "left_anti")
 
     def _stage(self, rows: DataFrame) -> None:
         shares = ", ".join(str(percent / 100) for percent in range(100))
