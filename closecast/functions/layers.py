@@ -154,11 +154,13 @@ class Layers:
 
     def _lstm(self, projected: np.ndarray, layer: int) -> np.ndarray:
         recurrent_name, bias_name = f"w_hh{layer_suffix(layer)}", f"b_gates{layer_suffix(layer)}"
-        recurrent, bias = self.tensors[recurrent_name], self.tensors[bias_name][..., None]
+        recurrent = self.tensors[recurrent_name]
         width = recurrent.shape[-1]
         blocks = [np.s_[..., start : start + width, :] for start in range(0, 4 * width, width)]
         # A sigmoid is a tanh at half scale, so one call activates the input, forget, cell and output gates.
-        halves = np.repeat(np.array([0.5, 0.5, 1, 0.5], recurrent.dtype), width)[:, None]
+        scale = np.full(projected.shape[1:], 0.5, recurrent.dtype)
+        scale[blocks[2]] = 1
+        lift, bias = 1 - scale, np.zeros_like(scale) + self.tensors[bias_name][..., None]
 
         states = np.empty((*projected.shape[:-2], width, projected.shape[-1]), recurrent.dtype)
         state = cell = np.zeros_like(states[0])
@@ -167,11 +169,11 @@ class Layers:
             gates = recurrent @ state
             gates += step_inputs
             gates += bias
-            gates *= halves
+            gates *= scale
             np.tanh(gates, out=gates)
-            gates *= halves
-            gates += 1 - halves
-            admit, keep, candidate, emit = (gates[block] for block in blocks)
+            gates *= scale
+            gates += lift
+            admit, keep, candidate, emit = [gates[block] for block in blocks]
             previous_cell, cell = cell, keep * cell + admit * candidate
             squashed = np.tanh(cell)
             state = np.multiply(emit, squashed, out=states[step])
@@ -179,15 +181,15 @@ class Layers:
                 history.append((gates, previous_cell, squashed))
 
         def back(error):
-            to_gates = np.empty_like(projected)
+            to_gates, floor = np.empty_like(projected), lift - scale
             to_state = to_cell = 0
             for step, (gates, previous_cell, squashed) in reversed(list(enumerate(history))):
-                admit, keep, candidate, emit = (gates[block] for block in blocks)
+                admit, keep, candidate, emit = [gates[block] for block in blocks]
                 to_state = to_state + error[step]
                 to_cell = to_cell + to_state * emit * (1 - squashed * squashed)
                 pulls = (to_cell * candidate, to_cell * previous_cell, to_cell * admit, to_state * squashed)
                 np.concatenate(pulls, axis=-2, out=to_gates[step])
-                to_gates[step] *= (1 - gates) * (gates + (2 * halves - 1))
+                to_gates[step] *= (1 - gates) * (gates - floor)
                 to_state, to_cell = recurrent.mT @ to_gates[step], to_cell * keep
             self.gradients[recurrent_name] += (to_gates[1:] @ states[:-1].mT).sum(axis=0)
             self.gradients[bias_name] += to_gates.sum(axis=0).sum(axis=-1)

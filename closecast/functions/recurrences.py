@@ -1,4 +1,4 @@
-"""Indicators whose value depends on their own previous value, which no window function can express.
+"""The indicators that window aggregates cannot express, mostly because they depend on their own previous value.
 
 Each tracker holds the few numbers that sum up a series so far. It is advanced by the next stretch of
 bars, whether that is an Arrow batch or a streaming micro-batch; where the stretches are cut does not
@@ -10,31 +10,36 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 Bars = Mapping[str, np.ndarray]
 
-# Wilder's period, shared by RSI, ATR and ADX, and the acceleration of the parabolic stop.
+# Wilder's period, shared by RSI, ATR and ADX; the acceleration of the parabolic stop; Lambert's CCI constants.
 WILDER_PERIOD = 14
 PSAR_STEP = 0.02
 PSAR_CAP = 0.2
+CCI_PERIOD = 20
+CCI_SCALE = 0.015
 
 # Values per closed-form step of an average: few enough that the decay cannot underflow.
 _BLOCK = 1024
 
 
 class _Stateful:
-    """An object whose attributes, numbers or further such objects, can be saved as a flat list."""
+    """An object whose attributes (numbers, vectors or further such objects) can be saved as a flat list."""
 
     def state(self) -> list[float]:
         values = []
         for value in vars(self).values():
-            values += value.state() if isinstance(value, _Stateful) else [float(value)]
+            values += value.state() if isinstance(value, _Stateful) else np.ravel(value).astype(float).tolist()
         return values
 
     def restore(self, state: Iterator[float]) -> None:
         for name, value in vars(self).items():
             if isinstance(value, _Stateful):
                 value.restore(state)
+            elif isinstance(value, np.ndarray):
+                setattr(self, name, np.fromiter(state, float, len(value)))
             else:
                 setattr(self, name, type(value)(next(state)))
 
@@ -215,6 +220,26 @@ class ForceIndex(Tracker):
         return (self.forces.advance(force, shown_from=13),)
 
 
+class CommodityChannel(Tracker):
+    """Not recursive, but it measures each window against that window's own mean, which no aggregate does."""
+
+    outputs = ("cci",)
+
+    def __init__(self):
+        self.earlier = np.full(CCI_PERIOD - 1, np.nan)
+
+    def _derive(self, high, low, close):
+        typical = np.concatenate((self.earlier, (high + low + close) / 3))
+        self.earlier = typical[1 - CCI_PERIOD :]
+        # As distances from the current price, so that equal prices deviate by exactly 0.
+        distances = sliding_window_view(typical, len(close)) - typical[CCI_PERIOD - 1 :]
+        mean = distances.mean(axis=0)
+        return -mean, abs(distances - mean).mean(axis=0)
+
+    def _update(self, excess, deviation):
+        return (excess / np.where(deviation == 0, np.nan, CCI_SCALE * deviation),)
+
+
 class OnBalanceVolume(Tracker):
     """Needed by streams only; a batch computes the running sum with a window."""
 
@@ -287,6 +312,7 @@ _TRACKERS = (
     AverageTrueRange,
     DirectionalMovement,
     ForceIndex,
+    CommodityChannel,
     OnBalanceVolume,
     ParabolicStop,
 )

@@ -53,7 +53,7 @@ class Panel:
     def steps(self) -> DataFrame:
         """One row per member and date of its basket's calendar."""
         remaining = self._bars.where("bars_after >= 0").drop("is_complete")
-        return baskets.align(self._fan_out.join(remaining, self.members))
+        return baskets.align(self._fan_out.join(remaining, self.members, sizes_known=True))
 
     def findings(self) -> DataFrame:
         """The listed tickers that have no bars or incomplete ones, and the baskets left without rows."""
@@ -67,13 +67,10 @@ class Panel:
         return tickers.unionByName(derive(empty, finding="'no_rows'"), allowMissingColumns=True)
 
 
-def _listed_bars(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
-    return number_bars(histories(baskets.only_listed(bars, watchlist)))
-
-
 def bar_panel(watchlist: DataFrame, bars: DataFrame) -> Panel:
     """The seven bar values."""
-    return Panel(watchlist, fill_gaps(_listed_bars(watchlist, bars), BAR_VALUES), BAR_VALUES, BAR_VALUES)
+    filled = fill_gaps(number_bars(histories(baskets.only_listed(bars, watchlist))), BAR_VALUES)
+    return Panel(watchlist, filled, BAR_VALUES, BAR_VALUES)
 
 
 def feature_panel(watchlist: DataFrame, bars: DataFrame, columns: Sequence[str] = (*FEATURES, TARGET)) -> Panel:
@@ -83,7 +80,7 @@ def feature_panel(watchlist: DataFrame, bars: DataFrame, columns: Sequence[str]
     """
     # Where the next close is missing, its filled value is this close, or what this close is filled with.
     next_close = f"coalesce(lead(close_price) {DAILY.ordered}, close_price)"
-    filled = with_indicators(derive(_listed_bars(watchlist, bars), target=next_close), fill=True)
+    filled = with_indicators(histories(baskets.only_listed(bars, watchlist)), fill=True, target=next_close, **BAR_PLACE)
     return Panel(watchlist, filled, FEATURES, columns, DROPPED_BARS)
 
 

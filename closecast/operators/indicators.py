@@ -1,40 +1,27 @@
 """The 28 technical indicators, computed with a single shuffle.
 
-Rolling and cumulative indicators are window expressions. The recursive ones are added by one Arrow pass
+Rolling and cumulative indicators are window expressions. The others are added by one Arrow pass
 over the partitions that those windows have already sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from closecast.columns import BAR_KEY, BAR_VALUES, FEATURES, INDICATORS
+from closecast.columns import BAR_KEY, FEATURES, INDICATORS
 from closecast.functions.arrays import finite_array, key_runs, to_vector, whole_runs
 from closecast.functions.numeric import finite
 from closecast.functions.recurrences import trackers_for
 from closecast.functions.sql import derive_layers, named, text_array
-from closecast.operators.series import DAILY, Series, by_ticker, finite_bars, histories, number_bars
-
-RECURSIVE = (
-    "ema_50",
-    "ema_200",
-    "rsi",
-    "macd",
-    "atr",
-    "adx",
-    "psar",
-    "force_index",
-    "di_positive",
-    "di_negative",
-)
+from closecast.operators.series import BAR_PLACE, DAILY, Series, by_ticker, finite_bars, histories, number_bars
 
 # Indicators that remember every earlier bar, so that they change when the history is cut short.
-LONG_MEMORY = (*RECURSIVE, "obv")
+LONG_MEMORY = ("ema_50", "ema_200", "rsi", "macd", "atr", "obv", "adx", "psar", "force_index", "di_positive", "di_negative")
 
 # The window indicators, and how many bars a series needs before each has a value.
 _BARS_NEEDED = {
@@ -45,12 +32,12 @@ _BARS_NEEDED = {
     **dict.fromkeys(("bb_high", "bb_low"), 15),
     "stochastic_d": 16,
     **dict.fromkeys(("donchian_high", "donchian_low", "keltner_high", "keltner_low"), 20),
-    **dict.fromkeys(("cci", "volume_sma", "chaikin_money_flow"), 20),
+    **dict.fromkeys(("volume_sma", "chaikin_money_flow"), 20),
     "sma_50": 50,
 }
 
 
-def _window_layers(series: Series) -> list[dict[str, str]]:
+def _window_layers(series: Series, further: Mapping[str, str]) -> list[dict[str, str]]:
     """The definitions of the rolling and cumulative indicators, arranged to need only two window passes.
 
     A missing value enters as NaN, which spoils every window that it is in without a count having to be kept
@@ -65,6 +52,7 @@ def _window_layers(series: Series) -> list[dict[str, str]]:
         "close_12_back": f"lag(close, 12) {series.ordered}",
         "highest": f"max(high) {series.last(14)}",
         "lowest": f"-max(-low) {series.last(14)}",
+        **further,
     }
     between_passes = {
         "money_flow": "typical * shares * coalesce(nanvl(sign(typical - previous_typical), 0), 0)",
@@ -83,8 +71,6 @@ def _window_layers(series: Series) -> list[dict[str, str]]:
         "donchian_low": f"-max(-low) {series.last(20)}",
         "keltner_high": f"sum(4 * high - 2 * low + close) {series.last(20)} / 3 / 20",
         "keltner_low": f"sum(4 * low - 2 * high + close) {series.last(20)} / 3 / 20",
-        "typical_mean": f"sum(typical) {series.last(20)} / 20",
-        "typicals": f"collect_list(typical) {series.last(20)}",
         "close_mean": f"sum(close) {series.last(15)} / 15",
         "close_deviation": f"stddev_pop(close) {series.last(15)}",
         "vwap": f"try_divide(sum(typical * shares) {series.last(14)}, sum(shares) {series.last(14)})",
@@ -94,12 +80,9 @@ def _window_layers(series: Series) -> list[dict[str, str]]:
         "obv": f"IF(volume IS NULL, NULL, sum(signed_volume) {series.so_far})",
     }
     band_centre = "IF(close_deviation = 0, close, close_mean)"
-    typical_deviation = "aggregate(typicals, 0D, (total, price) -> total + abs(price - typical_mean)) / 20"
     combined = {
         "bb_high": f"{band_centre} + 2 * close_deviation",
         "bb_low": f"{band_centre} - 2 * close_deviation",
-        "cci": f"""IF(array_min(typicals) = array_max(typicals), NULL,
-                      try_divide(typical - typical_mean, 0.015D * ({typical_deviation})))""",
         "mfi": "50 * try_divide(total_flow + net_flow, total_flow)",
         "chaikin_money_flow": "try_divide(located_volume, volume_sma)",
         "opens_series": "position = 1",
@@ -108,7 +91,7 @@ def _window_layers(series: Series) -> list[dict[str, str]]:
     return [per_bar, {"typical": "(high + low + close) / 3"}, first_pass, between_passes, second_pass, combined, shown]
 
 
-def _add_recursive(
+def _add_tracked(
     batches: Iterable[pa.RecordBatch], key: Sequence[str], keep: Sequence[str], names: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """Stream sorted series through the trackers, which carry their state from batch to batch."""
@@ -154,29 +137,31 @@ def with_indicators(
     keep: Sequence[str] | None = None,
     series: Series = DAILY,
     fill: bool = False,
+    **windows: str,
 ) -> DataFrame:
-    """The ``keep`` columns of ``bars`` (all by default), followed by the named indicators.
+    """The ``keep`` columns of ``bars`` (all by default), any further ``windows``, and the named indicators.
 
     The bar values must be finite or null. An indicator is null while its window is not full or has a gap.
     With ``fill``, every double column is also filled forward and then backward; that happens in the same
-    Arrow pass, because doing it afterwards would shuffle the wide rows a second time.
+    Arrow pass, because doing it afterwards would shuffle the wide rows a second time. ``windows`` are SQL
+    expressions over the same series, which ride along in the indicators' first window pass.
     """
     unknown = set(names) - set(INDICATORS)
     if unknown:
         raise ValueError(f"unknown indicators: {', '.join(sorted(unknown))}")
-    keep = bars.columns if keep is None else list(keep)
-    recursive = [name for name in names if name in RECURSIVE]
-    key, carried = series.key, [*keep, *(name for name in names if name not in RECURSIVE)]
-    if not recursive and not fill:
-        return derive_layers(bars, _window_layers(series), carried)
+    keep, layers = [*(bars.columns if keep is None else keep), *windows], _window_layers(series, windows)
+    tracked = [name for name in names if name not in _BARS_NEEDED]
+    key, carried = series.key, [*keep, *(name for name in names if name in _BARS_NEEDED)]
+    if not tracked and not fill:
+        return derive_layers(bars, layers, carried)
 
-    inputs = [name for tracker in trackers_for(recursive) for name in tracker.inputs]
+    inputs = [name for tracker in trackers_for(tracked) for name in tracker.inputs]
     needed = list(dict.fromkeys([*key, series.order, *carried, *inputs, "opens_series"]))
-    rows = derive_layers(bars, _window_layers(series), needed).sortWithinPartitions(*key, series.order)
-    fields = [rows.schema[name] for name in carried] + [StructField(name, DoubleType()) for name in recursive]
+    rows = derive_layers(bars, layers, needed).sortWithinPartitions(*key, series.order)
+    fields = [rows.schema[name] for name in carried] + [StructField(name, DoubleType()) for name in tracked]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        extended = _add_recursive(batches, key, carried, recursive)
+        extended = _add_tracked(batches, key, carried, tracked)
         return _fill_series(extended, key) if fill else extended
 
     return rows.mapInArrow(scan, StructType(fields)).selectExpr(*keep, *names)
@@ -195,7 +180,7 @@ def features_since(bars: DataFrame, changed: DataFrame) -> DataFrame:
 
 def null_audit(bars: DataFrame) -> DataFrame:
     """Per ticker and feature: how many nulls filling repairs from the past, from the future, or not at all."""
-    features = with_indicators(number_bars(histories(bars)), keep=[*BAR_KEY, "bar_no", *BAR_VALUES])
+    features = with_indicators(histories(bars), bar_no=BAR_PLACE["bar_no"])
     # A ticker has only a few different patterns of nulls, so bars are counted per pattern before they are
     # multiplied by the number of features.
     pattern = " + ".join(f"IF({name} IS NULL, 0L, {1 << bit}L)" for bit, name in enumerate(FEATURES))

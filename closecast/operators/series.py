@@ -55,8 +55,12 @@ class Series:
 
 DAILY = Series(("ticker",), "bar_date")
 
-# What :func:`number_bars` adds.
-BAR_PLACE = ("bar_no", "bars_after", "next_date")
+# A bar's place in its ticker's history.
+BAR_PLACE = {
+    "bar_no": f"row_number() {DAILY.ordered} - 1",
+    "bars_after": f"int(count(*) {DAILY.whole}) - row_number() {DAILY.ordered}",
+    "next_date": f"lead(bar_date) {DAILY.ordered}",
+}
 
 
 def finite_bars(bars: DataFrame) -> DataFrame:
@@ -85,13 +89,7 @@ def closes(bars: DataFrame) -> DataFrame:
 
 def number_bars(bars: DataFrame) -> DataFrame:
     """Add each bar's place in its ticker's history: ``bar_no`` from 0, ``bars_after`` and ``next_date``."""
-    numbered = derive(
-        bars,
-        bar_no=f"row_number() {DAILY.ordered} - 1",
-        n_bars=f"count(*) {DAILY.whole}",
-        next_date=f"lead(bar_date) {DAILY.ordered}",
-    )
-    return derive(numbered, bars_after="int(n_bars) - 1 - bar_no").drop("n_bars")
+    return derive(bars, **BAR_PLACE)
 
 
 def newest_bars(bars: DataFrame, n_bars: int) -> DataFrame:

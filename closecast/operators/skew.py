@@ -37,10 +37,14 @@ class FanOut:
             .toArrow()
         )
 
-    def join(self, rows: DataFrame, readers: DataFrame) -> DataFrame:
-        """The inner join on ``ticker``. The salts only shape the tasks, so any ``readers`` give the right rows."""
+    def join(self, rows: DataFrame, readers: DataFrame, sizes_known: bool = False) -> DataFrame:
+        """The inner join on ``ticker``. The salts only shape the tasks, so any ``readers`` give the right rows.
+
+        Spark may only choose a broadcast with ``sizes_known``, that is when both sides are stored tables: it
+        underestimates wide computed rows by far.
+        """
         if not self.popular.num_rows:
-            return rows.join(readers, "ticker")
+            return rows.join(readers, "ticker") if sizes_known else self._shuffled_join(rows, readers, ["ticker"])
         popular = F.broadcast(rows.sparkSession.createDataFrame(self.popular))
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
@@ -48,7 +52,10 @@ class FanOut:
 
         copies = salted(rows, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
         dealt = salted(readers, f"pmod(xxhash64({self.spread_by}), coalesce(n_salts, 1))")
-        return copies.repartition(self.n_tasks, "ticker", "salt").join(dealt, ["ticker", "salt"]).drop("salt")
+        return self._shuffled_join(copies, dealt, ["ticker", "salt"]).drop("salt")
+
+    def _shuffled_join(self, rows: DataFrame, readers: DataFrame, key: list[str]) -> DataFrame:
+        return rows.repartition(self.n_tasks, *key).join(readers.hint("shuffle_hash"), key)
 
 
 def fan_out(rows: DataFrame, readers: DataFrame, spread_by: str = "basket_id") -> DataFrame:

@@ -10,13 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from closecast.columns import INDICATORS
 from closecast.functions.arrays import pack, unpack, whole_runs
 from closecast.functions.numeric import same_direction, scaled, unscaled
 from closecast.functions.recurrences import Average, trackers_for
 from closecast.functions.sql import literal
 from closecast.functions.text import price_label
 from closecast.functions.trade_trend import TradeTrend
-from closecast.operators.indicators import LONG_MEMORY
+
 
 cut_points = st.lists(st.integers(1, 259), max_size=12, unique=True).map(lambda cuts: [0, *sorted(cuts), 260])
 
@@ -68,7 +69,7 @@ def test_trackers_can_be_saved_and_resumed_anywhere(seed, cuts):
     for values in bars.values():
         values[random.random(260) < 0.05] = np.nan
 
-    for tracker in trackers_for(LONG_MEMORY):
+    for tracker in trackers_for(INDICATORS):
         state, parts = tracker.state(), []
         for start, stop in pairwise(cuts):
             resumed = type(tracker)()
