@@ -25,6 +25,8 @@ _JOB_OPTIONS = {
     "tickers": {"nargs": "+", "help": "look up these tickers only"},
     "since": {"type": date.fromisoformat, "help": "the first day to include"},
     "days": {"type": int, "help": "how many days to look back"},
+    "n_bars": {"type": int, "help": "how many bars to return per ticker"},
+    "horizon": {"type": int, "help": "how many steps each sequence is labelled with"},
     "min_pairs": {"type": int, "help": "pairs of closes needed before the first forecast"},
     "max_files_per_batch": {"type": int, "help": "the most files that one micro-batch takes"},
     "replay": {"action": argparse.BooleanOptionalAction, "help": "sort the input into time order first"},

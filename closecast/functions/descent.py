@@ -65,16 +65,16 @@ class Learner:
         self.gradient = np.zeros_like(state["parameters"])
         self.gradients = as_tensors(self.gradient, shapes)
 
-    def total_loss(self, samples: Samples) -> float:
-        """The sum of the samples' mean squared errors."""
+    def squared_errors(self, samples: Samples) -> float:
+        """The sum of the squared errors of all samples and tickers."""
         pieces = samples.pieces(np.arange(samples.count)) if samples.count else ()
         errors = (self.network.forward(Layers(self.tensors), inputs) - labels for inputs, labels in pieces)
-        return float(sum(np.square(error, dtype=float).mean(axis=1).sum() for error in errors))
+        return float(sum(np.square(error, dtype=float).sum() for error in errors))
 
     def run_epoch(
         self, samples: Samples, batch_size: int, learning_rate: float, dropout_rate: float, random: np.random.Generator
     ) -> float:
-        """Learn from every sample once, in random order. Returns the sum of the losses on the way."""
+        """Learn from every sample once, in random order. Returns the sum of the squared errors on the way."""
         order, total = random.permutation(samples.count), 0.0
         for start in range(0, samples.count, batch_size):
             batch = order[start : start + batch_size]
@@ -83,7 +83,7 @@ class Learner:
                 layers = Layers(self.tensors, self.gradients, dropout_rate, random)
                 error = self.network.forward(layers, inputs) - labels
                 layers.backward(error * (2 / (len(batch) * error.shape[1])))
-                total += float(np.square(error).mean(axis=1).sum())
+                total += float(np.square(error).sum())
             self._update(learning_rate)
         return total
 

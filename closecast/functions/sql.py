@@ -47,7 +47,7 @@ def literal(value: str | float | date | datetime) -> str:
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"double('{float(value)!r}')"
+    return str(value) if isinstance(value, int) else f"double('{float(value)!r}')"
 
 
 def array_of(expressions: Iterable[str]) -> str:

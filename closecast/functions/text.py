@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from closecast.functions.numeric import finite
 from closecast.functions.sql import literal
 
 NOT_AVAILABLE = "N/A"
@@ -22,8 +21,8 @@ def matches(text: str, pattern: str) -> str:
 
 
 def decimal_number(text: str) -> str:
-    """A finite number with optional sign, point, exponent and surrounding spaces; otherwise null."""
-    return f"IF({matches(text, _DECIMAL)}, {finite(f'try_cast({text} AS double)')}, NULL)"
+    """A number in ASCII digits with optional sign, point, exponent and surrounding spaces; otherwise null."""
+    return f"IF({matches(text, _DECIMAL)}, try_cast({text} AS double), NULL)"
 
 
 def leading_date(text: str) -> str:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from closecast.functions.sql import derive, named
 from closecast.operators.series import BAR_PLACE
 from closecast.operators.skew import FanOut, number_rows
+from closecast.runtime import task_count
 
 # The most members of one basket that a task numbers or hands a calendar to.
-_MEMBERS_PER_TASK = 4096
+_MEMBERS_PER_TASK = 1024
 
 
 def members(watchlist: DataFrame) -> DataFrame:
@@ -56,15 +57,12 @@ def schedule(numbered_members: DataFrame, basket_calendars: DataFrame) -> DataFr
     steps_before = """
         flatten(transform(calendar, (day, step) ->
             array_repeat(step, coalesce(datediff(day, get(calendar, step - 1)), 1))))"""
-    copies = derive(basket_calendars, steps_before=steps_before).selectExpr(
-        "basket_id",
-        "n_tickers",
-        "calendar",
-        "steps_before",
-        f"explode(sequence(0, (n_tickers - 1) DIV {_MEMBERS_PER_TASK})) AS part",
-    )
+    copies = basket_calendars.selectExpr(
+        "basket_id", "n_tickers", "calendar", f"explode(sequence(0, (n_tickers - 1) DIV {_MEMBERS_PER_TASK})) AS part"
+    ).repartition(task_count(basket_calendars.sparkSession), "basket_id", "part")
     parts = derive(numbered_members, part=f"ticker_idx DIV {_MEMBERS_PER_TASK}")
-    return parts.join(copies, ["basket_id", "part"]).drop("part")
+    indexed = derive(copies, steps_before=steps_before)
+    return parts.join(indexed.hint("shuffle_hash"), ["basket_id", "part"]).drop("part")
 
 
 def align(member_bars: DataFrame) -> DataFrame:

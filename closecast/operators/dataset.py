@@ -43,7 +43,9 @@ class Panel:
         self._bars = derive(stored, bars_after=f"bars_after - {dropped_bars}")
 
         listed = baskets.members(watchlist)
-        dates = self._bars.selectExpr("ticker", "bar_no", "is_complete", "IF(bars_after < 0, NULL, bar_date) AS bar_date")
+        dates = self._bars.selectExpr(
+            "ticker", "bar_no", "is_complete", "IF(bars_after < 0, NULL, bar_date) AS bar_date"
+        )
         calendars = baskets.calendars(
             self._fan_out.join(dates, listed), n_tickers="count_if(bar_no = 0)", is_complete="bool_and(is_complete)"
         )

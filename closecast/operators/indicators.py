@@ -21,7 +21,19 @@ from closecast.functions.sql import derive_layers, named, text_array
 from closecast.operators.series import BAR_PLACE, DAILY, Series, by_ticker, finite_bars, histories, number_bars
 
 # Indicators that remember every earlier bar, so that they change when the history is cut short.
-LONG_MEMORY = ("ema_50", "ema_200", "rsi", "macd", "atr", "obv", "adx", "psar", "force_index", "di_positive", "di_negative")
+LONG_MEMORY = (
+    "ema_50",
+    "ema_200",
+    "rsi",
+    "macd",
+    "atr",
+    "obv",
+    "adx",
+    "psar",
+    "force_index",
+    "di_positive",
+    "di_negative",
+)
 
 # The window indicators, and how many bars a series needs before each has a value.
 _BARS_NEEDED = {
@@ -185,9 +197,11 @@ def null_audit(bars: DataFrame) -> DataFrame:
     # multiplied by the number of features.
     pattern = " + ".join(f"IF({name} IS NULL, 0L, {1 << bit}L)" for bit, name in enumerate(FEATURES))
     has_value = "bit_get(pattern, bit) = 1"
+    patterns = features.groupBy("ticker", *named(pattern=pattern)).agg(
+        *named(n_bars="count(*)", first_no="min(bar_no)", first_date="min(bar_date)")
+    )
     return (
-        features.groupBy("ticker", *named(pattern=pattern))
-        .agg(*named(n_bars="count(*)", first_no="min(bar_no)", first_date="min(bar_date)"))
+        by_ticker(patterns)
         .selectExpr("*", f"posexplode({text_array(FEATURES)}) AS (bit, feature)")
         .groupBy("ticker", "feature")
         .agg(

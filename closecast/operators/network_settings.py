@@ -1,0 +1,98 @@
+"""Which recurrent network to train for a basket: a saved choice, or the winner of a search."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from closecast.functions.architectures import NETWORKS
+from closecast.functions.layers import ATTENTION_HEADS
+from closecast.functions.sql import array_of, derive, literal, named
+from closecast.operators import network_training, registry
+from closecast.operators.series import Series
+from closecast.settings import Settings
+
+# The choices of a search, and the range of the learning rate, which is searched on a logarithmic scale.
+SEARCH_SPACE = {
+    "batch_size": range(16, 129, 16),
+    "hidden_size": range(32, 257, 32),
+    "num_layers": (1, 2, 3),
+    "dropout_rate": (0.1, 0.2, 0.3, 0.4, 0.5),
+    "model_type": tuple(NETWORKS),
+}
+LEARNING_RATE_RANGE = (1e-4, 1e-2)
+
+# The settings of a basket that has no usable tuning result.
+UNTUNED = {
+    "batch_size": 64,
+    "hidden_size": 64,
+    "num_layers": 1,
+    "dropout_rate": 0.3,
+    "learning_rate": 0.002,
+    "model_type": "lstm_cross_attention",
+}
+
+
+def _sizes(scalers: DataFrame) -> DataFrame:
+    return scalers.groupBy("basket_id").agg(*named(n_tickers="count(*)"))
+
+
+def _within_limits(choices: DataFrame, settings: Settings) -> DataFrame:
+    """Settings as training takes them: next to the chosen width and depth, those that ``settings`` allow."""
+    width = f"least(hidden_size, {settings.max_hidden_size})"
+    limited = derive(
+        choices,
+        trained_hidden_size=f"greatest(int({width} DIV {ATTENTION_HEADS}), 1) * {ATTENTION_HEADS}",
+        trained_layers=f"least(num_layers, {settings.max_layers})",
+    )
+    params = f"to_json(struct({', '.join(UNTUNED)}, trained_hidden_size, trained_layers))"
+    return limited.selectExpr("basket_id", "trial_no", "n_tickers", "model_type", f"{params} AS params_json")
+
+
+def saved(scalers: DataFrame, datasets: DataFrame, settings: Settings) -> DataFrame:
+    """Per trainable basket: the newest usable settings that the registry holds for it."""
+    is_usable = f"""
+        batch_size > 0 AND hidden_size > 0 AND num_layers > 0 AND learning_rate > 0
+        AND dropout_rate >= 0 AND dropout_rate < 1 AND model_type IN ({", ".join(map(literal, NETWORKS))})"""
+    tuned = registry.newest_datasets(registry.saved_settings(datasets).where(is_usable))
+    fallbacks = {name: f"coalesce({name}, {literal(value)})" for name, value in UNTUNED.items()}
+    return _within_limits(derive(_sizes(scalers).join(tuned, "basket_id", "left"), trial_no="0", **fallbacks), settings)
+
+
+def of_trials(scalers: DataFrame, trials: DataFrame) -> DataFrame:
+    """The networks that rows of :func:`search` stand for."""
+    typed = derive(trials, model_type="get_json_object(params_json, '$.model_type')")
+    return typed.select("basket_id", "trial_no", "model_type", "params_json").join(_sizes(scalers), "basket_id")
+
+
+def search(scaled_steps: DataFrame, scalers: DataFrame, settings: Settings) -> DataFrame:
+    """Random search: train ``n_trials`` drawn networks per basket for ``tuning_epochs``, all at once.
+
+    Trials are scored on the test set, or on the train set where a basket has no test samples.
+    """
+
+    def draw(name: str, n_outcomes: int) -> str:
+        return f"int(pmod(xxhash64({settings.seed}L, basket_id, trial_no, '{name}'), {n_outcomes}))"
+
+    def pick(name: str, values: Sequence) -> str:
+        return f"{array_of(map(literal, values))}[{draw(name, len(values))}]"
+
+    low, high = map(math.log, LEARNING_RATE_RANGE)
+    drawn = derive(
+        _sizes(scalers).selectExpr("*", f"explode(sequence(0, {settings.n_trials - 1})) AS trial_no"),
+        learning_rate=f"round(exp({literal(low)} + {literal(high - low)} * {draw('learning_rate', 1001)} / 1000), 6)",
+        **{name: pick(name, values) for name, values in SEARCH_SPACE.items()},
+    )
+    briefly = replace(settings, epochs=settings.tuning_epochs)
+    trials = network_training.train(scaled_steps, _within_limits(drawn, settings), briefly).selectExpr(
+        "basket_id",
+        "trial_no",
+        "IF(n_test > 0, 'test', 'train') AS scored_on",
+        "IF(n_test > 0, n_test, n_train) AS n_scored",
+        "params_json",
+        "IF(n_test > 0, test_loss, train_loss) AS loss",
+    )
+    return derive(trials, is_best=f"row_number() {Series(('basket_id',), 'loss NULLS LAST, trial_no').ordered} = 1")

@@ -1,7 +1,7 @@
-"""Training every basket's recurrent network, data-parallel with periodic averaging (local SGD).
+"""Training many recurrent networks at once, data-parallel with periodic averaging (local SGD).
 
 A basket's samples are cut into shards of bounded size. In each leg of a few epochs every shard trains its own
-copy of the network, and the copies are then averaged. Most baskets fit one shard, where this is ordinary
+copy of a network, and the copies are then averaged. Most baskets fit one shard, where this is ordinary
 mini-batch training. Each leg is written to shared storage, so a lost executor costs one leg at most.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,76 +20,48 @@ from closecast.columns import FEATURES, TARGET
 from closecast.functions.architectures import NETWORKS, Shapes, Size
 from closecast.functions.arrays import pack, to_cube, to_vector, unpack
 from closecast.functions.descent import Learner, Samples, as_tensors, initial_state
-from closecast.functions.layers import ATTENTION_HEADS
 from closecast.functions.numeric import finite
-from closecast.functions.sql import array_of, derive, literal, named, ordered_list
-from closecast.operators import registry
+from closecast.functions.sql import array_of, derive, named, ordered_list
 from closecast.operators.series import Series
 from closecast.operators.skew import top_rows
 from closecast.runtime import materialize, task_count
 from closecast.settings import Settings
 
-# The settings of a basket that has no usable tuning result.
-UNTUNED = {
-    "batch_size": "64",
-    "hidden_size": "64",
-    "num_layers": "1",
-    "dropout_rate": "0.3D",
-    "learning_rate": "0.002D",
-    "model_type": "'lstm_cross_attention'",
-}
-
 # Ticker-samples per shard. A shard keeps a few samples at least, since it must repeat 30 steps of its neighbour.
 CELLS_PER_SHARD = 8192
 MIN_SAMPLES_PER_SHARD = 16
 
+_NETWORK_KEY = ["basket_id", "trial_no"]
+
 _TENSOR = pa.struct({"tensor_name": pa.string(), "dims": pa.list_(pa.int32()), "weights": pa.list_(pa.float32())})
+_PROGRESS = {
+    "basket_id": pa.int64(),
+    "trial_no": pa.int32(),
+    "n_train": pa.int64(),
+    "n_test": pa.int64(),
+    "state": pa.binary(),
+}
 _SHARDS = pa.schema({"basket_id": pa.int64(), "shard": pa.int64(), "steps": pa.binary()})
 _COPIES = pa.schema(
     {
-        "basket_id": pa.int64(),
+        **_PROGRESS,
         "shard": pa.int64(),
         "n_tickers": pa.int64(),
         "params_json": pa.string(),
-        "n_train": pa.int64(),
-        "n_test": pa.int64(),
-        "opening_test_total": pa.float64(),
-        "train_totals": pa.list_(pa.float64()),
-        "state": pa.binary(),
+        "opening_test_errors": pa.float64(),
+        "train_errors": pa.list_(pa.float64()),
     }
 )
 _LEGS = pa.schema(
     {
-        "basket_id": pa.int64(),
+        **_PROGRESS,
         "opening_test_loss": pa.float64(),
         "train_losses": pa.list_(pa.float64()),
-        "state": pa.binary(),
         "tensors": pa.list_(_TENSOR),
     }
 )
 
 
-def choose_networks(scalers: DataFrame, datasets: DataFrame, settings: Settings) -> DataFrame:
-    """Per trainable basket: its newest usable tuned settings, within the limits on width and depth."""
-    is_usable = f"""
-        batch_size > 0 AND hidden_size > 0 AND num_layers > 0 AND learning_rate > 0
-        AND dropout_rate >= 0 AND dropout_rate < 1 AND model_type IN ({", ".join(map(literal, NETWORKS))})"""
-    tuned = registry.newest_datasets(registry.saved_settings(datasets).where(is_usable))
-    sizes = scalers.groupBy("basket_id").agg(*named(n_tickers="count(*)"))
-    chosen = derive(
-        sizes.join(tuned, "basket_id", "left"), **{name: f"coalesce({name}, {UNTUNED[name]})" for name in UNTUNED}
-    )
-    width = f"least(hidden_size, {settings.max_hidden_size})"
-    limited = derive(
-        chosen,
-        hidden_size=f"int(ceil({width} / {ATTENTION_HEADS})) * {ATTENTION_HEADS}",
-        num_layers=f"least(num_layers, {settings.max_layers})",
-    )
-    return limited.selectExpr(
-        "basket_id", "n_tickers", "model_type", f"to_json(struct({', '.join(UNTUNED)})) AS params_json"
-    )
-
-
 def _pack_shard(rows: pa.Table) -> pa.Table:
     set_names = to_vector(rows, "set_name")
     steps = {name: to_cube(rows.filter(set_names == name), "values").swapaxes(0, 1) for name in set(set_names)}
@@ -97,17 +69,19 @@ def _pack_shard(rows: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([key | {"steps": pack(steps)}], _SHARDS)
 
 
-def _shards(scaled_steps: DataFrame, networks: DataFrame, length: int, shard_cells: int) -> DataFrame:
+def _shards(scaled_steps: DataFrame, length: int, shard_cells: int) -> DataFrame:
     """One row per shard, holding the steps of a stretch of train samples and of a stretch of test samples."""
-    sets = (
-        scaled_steps.where("ticker_idx = 0")
-        .groupBy("basket_id", "set_name")
-        .agg(*named(first_step="min(step_no)", n_samples=f"count(*) - {length}"))
-        .where("n_samples > 0")
+    sets = scaled_steps.groupBy("basket_id", "set_name").agg(
+        *named(
+            first_step="min(step_no)",
+            n_samples=f"max(step_no) - min(step_no) + 1 - {length}",
+            n_tickers="max(ticker_idx) + 1",
+        )
     )
     n_shards = f"ceil(n_samples / greatest({shard_cells} DIV n_tickers, {MIN_SAMPLES_PER_SHARD}))"
-    plans = derive(sets.join(networks, "basket_id"), per_shard=f"ceil(n_samples / {n_shards})")
-    first_sample, last_sample = f"greatest(step_no - first_step - {length}, 0)", "least(step_no - first_step, n_samples - 1)"
+    plans = materialize(derive(sets.where("n_samples > 0"), per_shard=f"ceil(n_samples / {n_shards})"))
+    first_sample = f"greatest(step_no - first_step - {length}, 0)"
+    last_sample = "least(step_no - first_step, n_samples - 1)"
     return (
         scaled_steps.join(plans, ["basket_id", "set_name"])
         .selectExpr(
@@ -124,7 +98,7 @@ def _shards(scaled_steps: DataFrame, networks: DataFrame, length: int, shard_cel
 
 
 def _shapes(params: dict, n_tickers: int, length: int) -> Shapes:
-    size = Size(n_tickers, len(FEATURES), length, params["hidden_size"], params["num_layers"])
+    size = Size(n_tickers, len(FEATURES), length, params["trained_hidden_size"], params["trained_layers"])
     return NETWORKS[params["model_type"]].shapes(size)
 
 
@@ -132,34 +106,28 @@ def _train_copy(shard: dict, epochs: range, length: int, seed: int) -> dict:
     """Test the incoming weights on a shard's test samples, then train on its train samples."""
     params, steps = json.loads(shard["params_json"]), unpack(shard["steps"])
     train, test = (Samples(np.ascontiguousarray(steps.get(name, [])), length) for name in ("train", "test"))
-    shapes, basket_seed = _shapes(params, shard["n_tickers"], length), [seed, shard["basket_id"] % 2**64]
-    state = unpack(shard["state"]) if shard["state"] else initial_state(shapes, np.random.default_rng(basket_seed))
+    shapes = _shapes(params, shard["n_tickers"], length)
+    own_seed = [seed, shard["basket_id"] % 2**64, shard["trial_no"]]
+    state = unpack(shard["state"]) if shard["state"] else initial_state(shapes, np.random.default_rng(own_seed))
     learner = Learner(NETWORKS[params["model_type"]], shapes, state)
     rates = params["batch_size"], params["learning_rate"], params["dropout_rate"]
-    opening_test_total = learner.total_loss(test)
-    train_totals = [
-        learner.run_epoch(train, *rates, np.random.default_rng([*basket_seed, shard["shard"], epoch + 1]))
-        for epoch in epochs
-    ]
+    with np.errstate(all="ignore"):
+        opening_test_errors = learner.squared_errors(test)
+        train_errors = [
+            learner.run_epoch(train, *rates, np.random.default_rng([*own_seed, shard["shard"], epoch + 1]))
+            for epoch in epochs
+        ]
     return shard | {
-        "n_train": train.count,
-        "n_test": test.count,
-        "opening_test_total": opening_test_total,
-        "train_totals": train_totals,
+        "n_train": train.count * shard["n_tickers"],
+        "n_test": test.count * shard["n_tickers"],
+        "opening_test_errors": opening_test_errors,
+        "train_errors": train_errors,
         "state": pack(state),
     }
 
 
-def _train_copies(batches: Iterable[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for position in range(batch.num_rows):
-            with np.errstate(all="ignore"):
-                copy = _train_copy(batch[position : position + 1].to_pylist()[0], **options)
-            yield pa.RecordBatch.from_pylist([copy], _COPIES)
-
-
 def _average(rows: pa.Table, length: int) -> pa.Table:
-    """Merge one basket's copies, each weighing as much as its train samples."""
+    """Merge one network's copies, each weighing as much as its train samples."""
     copies = rows.sort_by("shard").to_pylist()
     n_train, n_test = (sum(copy[count] for copy in copies) for count in ("n_train", "n_test"))
     state = {}
@@ -167,10 +135,11 @@ def _average(rows: pa.Table, length: int) -> pa.Table:
         for name, values in unpack(copy["state"]).items():
             state[name] = state.get(name, 0) + values * (copy["n_train"] / n_train)
     shapes = _shapes(json.loads(copies[0]["params_json"]), copies[0]["n_tickers"], length)
-    leg = {
-        "basket_id": copies[0]["basket_id"],
-        "opening_test_loss": sum(copy["opening_test_total"] for copy in copies) / n_test if n_test else None,
-        "train_losses": np.sum([copy["train_totals"] for copy in copies], axis=0) / n_train,
+    leg = copies[0] | {
+        "n_train": n_train,
+        "n_test": n_test,
+        "opening_test_loss": sum(copy["opening_test_errors"] for copy in copies) / n_test if n_test else None,
+        "train_losses": np.sum([copy["train_errors"] for copy in copies], axis=0) / n_train,
         "state": pack(state),
         "tensors": [
             {"tensor_name": name, "dims": tensor.shape, "weights": tensor.ravel()}
@@ -180,13 +149,30 @@ def _average(rows: pa.Table, length: int) -> pa.Table:
     return pa.Table.from_pylist([leg], _LEGS)
 
 
+def _leg(shards: DataFrame, states: DataFrame, epochs: range, length: int, seed: int) -> DataFrame:
+    """Take every network of ``states`` through ``epochs``."""
+
+    def train_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist([_train_copy(shard, epochs, length, seed)], _COPIES)
+
+    averaged = (
+        shards.join(states, "basket_id")
+        .repartition(task_count(shards.sparkSession))
+        .mapInArrow(train_copies, from_arrow_schema(_COPIES))
+        .groupBy(_NETWORK_KEY)
+        .applyInArrow(lambda copies: _average(copies, length), from_arrow_schema(_LEGS))
+    )
+    return materialize(derive(averaged, first_epoch=str(epochs.start)))
+
+
 def _keep_best(legs: DataFrame) -> DataFrame:
-    """Per basket: its metric log, and the first leg with the lowest test loss, or else the last leg."""
+    """Per network: its metric log, and the first leg with the lowest test loss, or else the last leg."""
     # The weights that a leg ends with are tested when the next one opens.
-    next_opening = f"lead({finite('opening_test_loss')}) {Series(('basket_id',), 'first_epoch').ordered}"
     ended = derive(
         legs,
-        test_loss=next_opening,
+        test_loss=f"lead({finite('opening_test_loss')}) {Series(tuple(_NETWORK_KEY), 'first_epoch').ordered}",
         train_loss=finite("try_element_at(train_losses, -1)"),
         kept_epoch="first_epoch + size(train_losses)",
     ).where("size(train_losses) > 0")
@@ -195,34 +181,26 @@ def _keep_best(legs: DataFrame) -> DataFrame:
             named_struct('metric', 'train_loss', 'epoch_no', first_epoch + n, 'score', loss)),
         named_struct('metric', 'test_loss', 'epoch_no', kept_epoch - 1, 'score', test_loss))"""
     log = f"filter(flatten({ordered_list('entries', 'first_epoch')}), entry -> entry.score IS NOT NULL)"
-    logs = derive(ended, entries=entries).groupBy("basket_id").agg(*named(metrics=log))
-    best = top_rows(ended, ["basket_id"], "test_loss NULLS LAST, IF(test_loss IS NULL, -kept_epoch, kept_epoch)")
-    return best.select("basket_id", "kept_epoch", "train_loss", "test_loss", "tensors").join(logs, "basket_id")
+    logs = derive(ended, entries=entries).groupBy(_NETWORK_KEY).agg(*named(metrics=log))
+    best = top_rows(ended, _NETWORK_KEY, "test_loss NULLS LAST, IF(test_loss IS NULL, -kept_epoch, kept_epoch)")
+    results = best.select(*_NETWORK_KEY, "n_train", "n_test", "kept_epoch", "train_loss", "test_loss", "tensors")
+    return results.join(logs, _NETWORK_KEY)
 
 
 def train(
     scaled_steps: DataFrame, networks: DataFrame, settings: Settings, shard_cells: int = CELLS_PER_SHARD
 ) -> DataFrame:
-    """Train the :func:`choose_networks`: per basket its ``tensors``, its ``metrics`` and its ``kept_epoch``."""
-    length, n_tasks = settings.sequence_length, task_count(scaled_steps.sparkSession)
-    networks = materialize(networks)
-    shards = materialize(_shards(scaled_steps, networks, length, shard_cells).join(networks, "basket_id"))
+    """Train each row of ``networks`` on its basket: it gains ``tensors``, ``metrics`` and its ``kept_epoch``.
 
+    A network is named by ``basket_id`` and ``trial_no``, and described by ``n_tickers`` and ``params_json``.
+    """
+    networks = materialize(networks)
+    shards = materialize(_shards(scaled_steps, settings.sequence_length, shard_cells))
+    states, legs = derive(networks, state="binary(NULL)"), []
     # A last leg without epochs tests the final weights.
-    starts = [*range(0, settings.epochs, settings.epochs_per_sync), settings.epochs]
-    legs: list[DataFrame] = []
-    for start in starts:
+    for start in (*range(0, settings.epochs, settings.epochs_per_sync), settings.epochs):
         epochs = range(start, min(start + settings.epochs_per_sync, settings.epochs))
-        if legs:
-            work = shards.join(legs[-1].select("basket_id", "state"), "basket_id")
-        else:
-            work = derive(shards, state="binary(NULL)")
-        averaged = (
-            work.repartition(n_tasks)
-            .mapInArrow(partial(_train_copies, epochs=epochs, length=length, seed=settings.seed), from_arrow_schema(_COPIES))
-            .groupBy("basket_id")
-            .applyInArrow(lambda copies: _average(copies, length), from_arrow_schema(_LEGS))
-        )
-        legs.append(materialize(derive(averaged, first_epoch=str(start))))
+        legs.append(_leg(shards, states, epochs, settings.sequence_length, settings.seed))
+        states = networks.join(legs[-1].select(*_NETWORK_KEY, "state"), _NETWORK_KEY)
     every_leg = reduce(lambda earlier, later: earlier.union(later), legs)
-    return networks.drop("n_tickers").join(_keep_best(every_leg), "basket_id")
+    return networks.drop("n_tickers").join(_keep_best(every_leg), _NETWORK_KEY)

@@ -11,17 +11,16 @@ is always much less than the basket's model, itself a single row of the weights
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from closecast.functions.architectures import ARCHITECTURES, Size
 from closecast.functions.arrays import finite_array, pack, to_cube, to_vector, unpack
 from closecast.functions.layers import Tensors
-from closecast.functions.sql import derive, literal
+from closecast.functions.sql import literal
 from closecast.runtime import task_count
 
 TICKERS_PER_BLOCK = 16
@@ -92,7 +91,7 @@ def _encode(steps: pa.Table, blocks: pa.Table, length: int, cells: int, attendin
     if n_windows < 1:
         return _TILES.empty_table()
     with np.errstate(all="ignore"):
-        encoded = architecture.encode(unpack(block["own"]), inputs, length)
+        encoded = architecture.encode(unpack(block["own"]), np.where(np.isinf(inputs), np.nan, inputs), length)
     first_window_end = int(to_vector(steps, "step_no").min()) + length - 1
     tile_windows = max(cells // n_tickers, 1)
     tile_lines = tile_windows + len(encoded) - n_windows
@@ -140,28 +139,31 @@ def score(
     misshapen tensor, gives no rows; a null input or weight gives null for the forecasts that depend on it.
     The three sizes only shape the tasks, never the result.
     """
-    n_tasks = task_count(models.sparkSession)
-    cut = partial(_cut_into_blocks, length=length, block_size=block_size)
-    encode = partial(_encode, length=length, cells=tile_cells, attending=tile_tickers)
 
-    def grouped(rows: DataFrame, *key: str):
-        return rows.repartition(n_tasks, *key).groupBy(*key)
+    def grouped(rows: DataFrame, *key: str) -> GroupedData:
+        return rows.repartition(task_count(rows.sparkSession), *key).groupBy(*key)
 
-    blocks = (
+    def cut(tensors: pa.Table) -> pa.Table:
+        return _cut_into_blocks(tensors, length, block_size)
+
+    def encode(block_steps: pa.Table, block: pa.Table) -> pa.Table:
+        return _encode(block_steps, block, length, tile_cells, tile_tickers)
+
+    def combine(parts: pa.Table) -> pa.Table:
+        return _combine(parts, length)
+
+    tensors = (
         models.where(f"model_type IN ({', '.join(map(literal, ARCHITECTURES))})")
         .join(weights, "model_run_id")
         .select("basket_id", "model_type", "n_tickers", "n_features", "tensor_name", "dims", "weights")
-        .groupBy("basket_id")
-        .applyInArrow(lambda rows: cut(rows), from_arrow_schema(_BLOCKS))
     )
-    blocked_steps = derive(
-        steps.select("basket_id", "ticker_idx", "step_no", "inputs"), block=f"int(ticker_idx DIV {block_size})"
+    blocks = grouped(tensors, "basket_id").applyInArrow(cut, from_arrow_schema(_BLOCKS))
+    blocked_steps = steps.selectExpr(
+        "basket_id", f"int(ticker_idx DIV {block_size}) AS block", "ticker_idx", "step_no", "inputs"
     )
     tiles = (
         grouped(blocked_steps, "basket_id", "block")
         .cogroup(grouped(blocks, "basket_id", "block"))
-        .applyInArrow(lambda block_steps, block: encode(block_steps, block), from_arrow_schema(_TILES))
-    )
-    return grouped(tiles, "basket_id", "first_step", "first_ticker").applyInArrow(
-        lambda parts: _combine(parts, length), from_arrow_schema(_SCORES)
+        .applyInArrow(encode, from_arrow_schema(_TILES))
     )
+    return grouped(tiles, "basket_id", "first_step", "first_ticker").applyInArrow(combine, from_arrow_schema(_SCORES))

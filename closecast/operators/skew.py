@@ -11,7 +11,10 @@ from closecast.functions.sql import derive, named
 from closecast.runtime import checkpoint, task_count
 
 # A ticker with more readers than this has them spread over several tasks.
-READERS_PER_TASK = 32
+READERS_PER_SALT = 32
+
+# Salts are hashed to tasks, so it takes several for each task to load them evenly.
+_SALTS_PER_TASK = 16
 
 
 class FanOut:
@@ -30,10 +33,10 @@ class FanOut:
         self.popular = (
             readers.groupBy("ticker")
             .count()
-            .where(f"count > {READERS_PER_TASK}")
+            .where(f"count > {READERS_PER_SALT}")
             .orderBy(F.desc("count"))
             .limit(4 * self.n_tasks)
-            .selectExpr("ticker", f"least(ceil(count / {READERS_PER_TASK}), {self.n_tasks}) AS n_salts")
+            .selectExpr("ticker", f"least(ceil(count / {READERS_PER_SALT}), {_SALTS_PER_TASK * self.n_tasks}) AS n_salts")
             .toArrow()
         )
 

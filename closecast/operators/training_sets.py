@@ -128,7 +128,10 @@ def close_conversion(scalers: DataFrame, position: int) -> DataFrame:
 
 
 def scale_steps(steps: DataFrame, scalers: DataFrame, split: Split, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The steps of trainable baskets, scaled and assigned to a set. ``target_price`` stays unscaled."""
+    """The steps of trainable baskets, scaled and assigned to a set. ``target_price`` stays unscaled.
+
+    A test set that is too short for a single sample is left out.
+    """
     bounds = {name: (f"feature_mins[{n}]", f"feature_maxs[{n}]") for n, name in enumerate(features)}
     bounds[TARGET] = "target_min", "target_max"
     # Unpacked once per member. Doing it per step would also make the generated code too large to be compiled.
@@ -137,7 +140,8 @@ def scale_steps(steps: DataFrame, scalers: DataFrame, split: Split, features: Se
         *(f"{low} AS {name}_low" for name, (low, _) in bounds.items()),
         *(f"{span(low, high)} AS {name}_span" for name, (low, high) in bounds.items()),
     )
-    return steps.join(ranges, list(MEMBER_KEY)).selectExpr(
+    sampled = steps.where(f"step_no < {split.train_steps} OR n_steps - {split.train_steps} > {split.sequence_length}")
+    return sampled.join(ranges, list(MEMBER_KEY)).selectExpr(
         *MEMBER_KEY,
         "ticker_idx",
         "step_no",

@@ -33,17 +33,18 @@ def calendar_alignment(spark: SparkSession, input_dir: str, store_dir: str | Non
 
 
 def sliding_sequences(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS, horizon: int = 1
 ) -> DataFrame:
     """Every ticker's history as overlapping sequences of closes and volumes.
 
-    A sequence is labelled with the target of the bar after it, which is the close two bars after its last.
+    A sequence is labelled with the target of the bar after it, which is the close two bars after its last. With
+    a ``horizon`` above 1 the labels are lists of that many bars.
     """
     bars = Store(spark, input_dir, store_dir).read(DAILY_BARS)
     inputs = {"closes": "close_price", "volumes": "volume"}
     labels = {"label_date": "target_date", "label_price": "target"}
     labelled = series.label_next_close(bars, list(inputs.values()))
-    samples = series.sequences(labelled, series.DAILY, settings.sequence_length, inputs, labels)
+    samples = series.sequences(labelled, series.DAILY, settings.sequence_length, inputs, labels, horizon)
     return samples.select("ticker", "sample_no", "first_date", "last_date", *inputs, *labels)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closecast.columns import BAR_KEY
 from closecast.operators import bars, feed, indicators
 from closecast.operators.series import histories
-from closecast.runtime import in_parallel, materialize
+from closecast.runtime import materialize
 from closecast.settings import DEFAULTS, Settings
 from closecast.sources.schemas import BAR_FEED, DAILY_BARS, INDICATOR_TABLE
 from closecast.sources.store import Store
@@ -110,18 +110,11 @@ def indicator_refresh(spark: SparkSession, input_dir: str, store_dir: str | None
     """
     store = Store(spark, input_dir, store_dir)
     stored, table = store.read(DAILY_BARS), store.table(INDICATOR_TABLE)
-
-    def create_table() -> None:
-        if not table.exists():
-            table.replace(indicators.feature_table(stored))
-
-    def recompute() -> tuple[DataFrame, DataFrame]:
-        deliveries = materialize(feed.deliveries(store.read(BAR_FEED)))
-        changed = materialize(bars.feed_effects(deliveries, stored).select("ticker", "first_changed_date").dropna())
-        return deliveries, materialize(indicators.features_since(bars.merged(stored, deliveries), changed))
-
-    _, (deliveries, refreshed) = in_parallel(spark, create_table, recompute)
-    table.upsert(refreshed)
+    if not table.exists():
+        table.replace(indicators.feature_table(stored))
+    deliveries = materialize(feed.deliveries(store.read(BAR_FEED)))
+    changed = materialize(bars.feed_effects(deliveries, stored).select("ticker", "first_changed_date").dropna())
+    refreshed = table.upsert(indicators.features_since(bars.merged(stored, deliveries), changed))
     store.table(DAILY_BARS).upsert(bars.as_stored_bars(deliveries, stored))
     return refreshed
 

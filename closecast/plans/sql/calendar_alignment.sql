@@ -5,7 +5,8 @@ WITH grid AS (
     JOIN basket_members USING (basket_id)
     JOIN (SELECT ticker, min(bar_date) AS first_date FROM daily_bars GROUP BY ticker) USING (ticker)
 )
-SELECT basket_id, g.ticker, g.bar_date, (dense_rank() OVER (PARTITION BY basket_id ORDER BY g.bar_date) - 1)::INT AS step_no,
+SELECT basket_id, g.ticker, g.bar_date,
+       (dense_rank() OVER (PARTITION BY basket_id ORDER BY g.bar_date) - 1)::INT AS step_no,
        b.bar_date = g.bar_date AS observed, b.* EXCLUDE (ticker, bar_date, n_filled)
 FROM grid g ASOF JOIN gap_fill b ON b.ticker = g.ticker AND g.lookup_date >= b.bar_date
 QUALIFY bool_and(list_count([open_price, high_price, low_price, close_price, volume, dividends, stock_splits]) = 7)

@@ -11,7 +11,8 @@ WITH labelled AS (
            (row_number() OVER (PARTITION BY basket_id ORDER BY list_pos) - 1)::INT AS ticker_idx
     FROM basket_members
     JOIN (
-        SELECT ticker, min(bar_date) AS first_date, count(filled) = count(*) AS complete FROM feature_values GROUP BY ALL
+        SELECT ticker, min(bar_date) AS first_date, count(filled) = count(*) AS complete
+        FROM feature_values GROUP BY ALL
     ) USING (ticker)
     QUALIFY bool_and(complete) OVER (PARTITION BY basket_id)
 ), steps AS (

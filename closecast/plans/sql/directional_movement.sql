@@ -1,6 +1,7 @@
 -- The 14-bar directional indicators and the average directional index.
 WITH RECURSIVE moves AS (
-    SELECT ticker, n, true_range, IF(rise > 0 AND rise > fall, rise, 0) AS up, IF(fall > 0 AND fall > rise, fall, 0) AS down
+    SELECT ticker, n, true_range,
+           IF(rise > 0 AND rise > fall, rise, 0) AS up, IF(fall > 0 AND fall > rise, fall, 0) AS down
     FROM (SELECT *, high_price - high_1 AS rise, low_1 - low_price AS fall FROM numbered_ranges WHERE n >= 1)
 ), sums AS (
     SELECT ticker, 14::BIGINT AS n, sum(up) AS ups, sum(down) AS downs, sum(true_range) AS ranges

@@ -1,6 +1,7 @@
 -- What each live model lacks.
 WITH needed AS (
-    SELECT DISTINCT basket_id, dataset_run_id, ticker, unnest(list_append(features, 'target')) AS feature FROM live_members
+    SELECT DISTINCT basket_id, dataset_run_id, ticker, unnest(list_append(features, 'target')) AS feature
+    FROM live_members
 ), scalers AS (
     SELECT basket_id, count(*) AS n_needed, count(s.feature) AS n_found
     FROM needed LEFT JOIN scaler_ranges s USING (dataset_run_id, ticker, feature) GROUP BY basket_id

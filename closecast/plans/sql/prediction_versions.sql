@@ -5,4 +5,5 @@ FROM (
     UNION ALL BY NAME
     SELECT * FROM prediction_writes WHERE target_date IS NOT NULL AND ticker IS NOT NULL
 )
-QUALIFY row_number() OVER (PARTITION BY target_date, ticker ORDER BY write_id IS NULL, logged_at DESC, write_id DESC) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY target_date, ticker ORDER BY write_id IS NULL, logged_at DESC, write_id DESC) = 1

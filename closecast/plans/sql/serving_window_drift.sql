@@ -7,4 +7,5 @@ FROM (
 )
 GROUP BY ticker, feature, bar_date
 QUALIFY bar_date = max(bar_date) OVER (PARTITION BY ticker) AND list_contains(
-    ['ema_50', 'ema_200', 'rsi', 'macd', 'atr', 'obv', 'adx', 'psar', 'force_index', 'di_positive', 'di_negative'], feature)
+    ['ema_50', 'ema_200', 'rsi', 'macd', 'atr', 'obv', 'adx', 'psar', 'force_index', 'di_positive', 'di_negative'],
+    feature)

@@ -6,7 +6,8 @@ WITH RECURSIVE trades AS (
 ), levels AS (
     SELECT ticker, n, price AS level FROM trades WHERE n = 1
     UNION ALL
-    SELECT t.ticker, t.n, (199 * level + 2 * price) / 201 FROM levels p JOIN trades t ON t.ticker = p.ticker AND t.n = p.n + 1
+    SELECT t.ticker, t.n, (199 * level + 2 * price) / 201
+    FROM levels p JOIN trades t ON t.ticker = p.ticker AND t.n = p.n + 1
 )
 SELECT tick_id, ticker, traded_at, IF(n >= 50, mean_price, NULL) AS sma_50, IF(n >= 200, level, NULL) AS ema_200,
        (sum(added) OVER (PARTITION BY ticker ORDER BY n))::BIGINT AS obv

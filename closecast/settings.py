@@ -11,12 +11,15 @@ from pathlib import Path
 WARM_UP_BARS = 200
 SPARE_BARS = 15
 
+FORECASTERS = ("ridge", "network")
+
 _POSITIVE = (
     "history_years",
     "sequence_length",
     "n_trials",
     "epochs",
     "patience",
+    "tuning_epochs",
     "epochs_per_sync",
     "max_hidden_size",
     "max_layers",
@@ -31,7 +34,8 @@ _FRACTIONS = ("train_share", "correlation_threshold", "direction_min")
 class Settings:
     """What an operator may tune. Jobs never read the clock, so any run can be repeated exactly."""
 
-    # The business date of the run and its start time, which together name the run.
+    # The business date and the start time, which together name a run. The default date is the one that the
+    # sample tables stand on; the command line passes the real one.
     today: date = date(2025, 3, 13)
     start_time: time = time(2, 0)
 
@@ -42,13 +46,15 @@ class Settings:
     train_share: float = 0.8
 
     # Tuning and training.
+    forecaster: str = "ridge"
     seed: int = 42
     n_trials: int = 30
     epochs: int = 50
     patience: int = 5
     learning_rate: float = 0.01
 
-    # Recurrent networks: how often task copies are averaged, and the largest network to train.
+    # Recurrent networks: the epochs of a trial, how often copies are averaged, and the largest network to train.
+    tuning_epochs: int = 5
     epochs_per_sync: int = 10
     max_hidden_size: int = 12
     max_layers: int = 1
@@ -69,6 +75,8 @@ class Settings:
         problems = [f"{name} must be positive" for name in _POSITIVE if not values[name] > 0]
         problems += [f"{name} must not be negative" for name in _NOT_NEGATIVE if values[name] < 0]
         problems += [f"{name} must lie in [0, 1]" for name in _FRACTIONS if not 0 <= values[name] <= 1]
+        if self.forecaster not in FORECASTERS:
+            problems.append(f"forecaster must be one of {', '.join(FORECASTERS)}")
         if not self.promotion_metric:
             problems.append("promotion_metric must not be empty")
         if problems:

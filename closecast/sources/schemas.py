@@ -255,7 +255,7 @@ TUNING_RESULTS = TableSpec(
 BEST_SETTINGS = TableSpec(
     "best_settings",
     key=("basket_id",),
-    columns={"basket_id": "bigint", "settings": "struct<lags:int,features:string,alpha:double>"},
+    columns={"basket_id": "bigint", "settings": "variant"},
     file_format="json",
 )
 SEQUENCE_MODELS = TableSpec(

@@ -59,9 +59,9 @@ class Store:
         """Keep a job's findings about baskets or their members under ``subject``, and warn if there are any."""
         if "ticker" not in findings.columns:
             findings = findings.selectExpr("*", "string(NULL) AS ticker")
-        examples = self.runs(FINDINGS).write(subject, findings).take(3)
+        examples = [tuple(row) for row in self.runs(FINDINGS).write(subject, findings).take(3)]
         if examples:
-            log.warning("%s has findings such as %s; see the %s table", subject, list(map(tuple, examples)), FINDINGS.name)
+            log.warning("%s has findings such as %s; see the %s table", subject, examples, FINDINGS.name)
 
     def once(self, run: str, stage: str, action: Callable[[], object]) -> None:
         """Do a stage of a run unless an earlier attempt finished it. The action must be repeatable."""

@@ -144,9 +144,12 @@ class KeyedTable(_VersionedTable):
         """Add rows whose keys are known to be new. Reading them later needs no join."""
         self._change(rows, _APPENDED)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows``, which hold each key once, in place of the stored rows with their keys."""
-        self._change(rows, _UPSERTED)
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, which hold each key once, in place of the stored rows with their keys.
+
+        Returns the same rows, read from the store if they were written on their own.
+        """
+        return self._change(rows, _UPSERTED)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for the storage's retention policy to expire."""
@@ -154,11 +157,12 @@ class KeyedTable(_VersionedTable):
         folders = [version.folder.path for version in self.versions.attempts()]
         return folders[: folders.index(current[0].folder.path)] if current else []
 
-    def _change(self, rows: DataFrame, label: str) -> None:
+    def _change(self, rows: DataFrame, label: str) -> DataFrame:
         if 0 < len(self._current_versions()) <= MAX_PARTIAL_VERSIONS:
-            self._write(rows, label)
-        else:
-            self.replace(self._combiner(label)(self.read(), rows.selectExpr(*self.spec.columns)))
+            return self._write(rows, label)
+        rows = rows.selectExpr(*self.spec.columns)
+        self.replace(self._combiner(label)(self.read(), rows))
+        return rows
 
     def _combiner(self, label: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
         if label == _APPENDED:

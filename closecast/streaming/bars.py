@@ -26,8 +26,8 @@ def merge_deliveries(store: Store, batch: DataFrame, batch_id: int) -> None:
     """
     applied = store.table(BAR_DELIVERIES)
     known = applied.read().selectExpr(*BAR_KEY, "struct(fetched_at, feed_id) AS applied")
-    newer = look_up(feed.deliveries(batch), known, BAR_KEY).where("applied IS NULL OR struct(fetched_at, feed_id) > applied")
-    newer.persist()
+    is_newer = "applied IS NULL OR struct(fetched_at, feed_id) > applied"
+    newer = look_up(feed.deliveries(batch), known, BAR_KEY).where(is_newer).persist()
     try:
         in_parallel(
             store.spark,
@@ -98,5 +98,6 @@ def stream_hourly_bars(
     """
     store = Store(spark, input_dir, store_dir)
     source = ordered_source(store, "hourly_bars", TRADE_TICKS, "received_at", replay)
-    catch_up(store, "hourly_bars", timely_trades(source.read()).writeStream.foreachBatch(partial(merge_hours, store)), source)
+    writer = timely_trades(source.read()).writeStream.foreachBatch(partial(merge_hours, store))
+    catch_up(store, "hourly_bars", writer, source)
     return ticks.as_bars(store.table(HOURLY_BARS).read())

@@ -76,13 +76,14 @@ class Replay(Arrivals):
 
     def _stage(self, rows: DataFrame) -> None:
         shares = ", ".join(str(percent / 100) for percent in range(100))
-        n_rows, percentiles = rows.selectExpr("count(*)", f"percentile_approx({self.order}, array({shares}), 200)").first()
+        profile = rows.selectExpr("count(*)", f"percentile_approx({self.order}, array({shares}), 200)")
+        n_rows, percentiles = profile.first()
         if not n_rows:
             return
         n_slices = max(math.ceil(n_rows / (task_count(self.spark) * ROWS_PER_TASK_AND_SLICE)), MIN_SLICES)
         cuts = sorted({percentiles[100 * part // n_slices] for part in range(1, n_slices)})
         slice_no = count_true(f"{self.order} > {literal(cut)}" for cut in cuts)
-        sliced = derive(rows, slice_no=f"lpad(string({slice_no}), 3, '0')").repartition(task_count(self.spark), *self.spec.key)
+        sliced = derive(rows, slice_no=f"lpad(string({slice_no}), 3, '0')")
         folder = self.staged.next_folder("slices")
         parquet_writer(sliced).partitionBy("slice_no").save(folder.path)
         Versions.mark_finished(folder)

@@ -90,7 +90,8 @@ def _watchlist() -> list[dict]:
 def _feed(bars: list[dict]) -> list[dict]:
     def delivery(bar: dict, **changes) -> dict:
         texts = {name: None if bar[name] is None else repr(bar[name]) for name in BAR_VALUES}
-        return {"ticker": bar["ticker"], "bar_time": f"{bar['bar_date']} 00:00:00-04:00", "fetched_at": NOON} | texts | changes
+        key = {"ticker": bar["ticker"], "bar_time": f"{bar['bar_date']} 00:00:00-04:00"}
+        return key | texts | {"fetched_at": NOON} | changes
 
     plain = [bar for bar in bars if bar["ticker"] == "PLAIN"]
     next_bar = plain[-1] | {"bar_date": TODAY}
@@ -211,7 +212,8 @@ class _Registry:
         self.add_challengers()
 
     def add_chain(self, basket: int, model_type: str | None = "lstm", tickers='["PLAIN"]', features='["rsi"]') -> None:
-        self.datasets[f"data-{basket}"] = {"basket_id": basket, "tickers_json": tickers, "feature_columns_json": features}
+        lists = {"tickers_json": tickers, "feature_columns_json": features}
+        self.datasets[f"data-{basket}"] = {"basket_id": basket, **lists}
         self.runs[f"run-{basket}"] = {
             "basket_id": basket,
             "dataset_run_id": f"data-{basket}",
@@ -236,7 +238,8 @@ class _Registry:
         self.datasets["data-3"]["scaler_tickers"] = []
 
     def break_chains(self) -> None:
-        lists = ['["A", "A"]', "[]", '["A", null]', '["A", 1]', "['A']", '["A"] x', '{"A": 1}', None, '[["A"]]', '["A",]']
+        lists = ['["A", "A"]', "[]", '["A", null]', '["A", 1]', "['A']", '["A"] x', '{"A": 1}', None]
+        lists += ['[["A"]]', '["A",]']
         for basket, text in enumerate(lists, 110):
             self.add_chain(basket, tickers=text)
         self.add_chain(120, tickers=' [ "A\\u00e9\\"" ,\n"' + '", "'.join(map(str, range(5000))) + '" ] ')
@@ -284,7 +287,8 @@ class _Registry:
 
 def _holdout() -> list[dict]:
     random = np.random.default_rng(2)
-    series = [("run-1", "PLAIN"), ("run-1", "HOLES"), ("run-1", "UNKNOWN"), ("run-106", "HALTED"), ("run-gone", "PLAIN")]
+    series = [("run-1", "PLAIN"), ("run-1", "HOLES"), ("run-1", "UNKNOWN"), ("run-106", "HALTED")]
+    series += [("run-gone", "PLAIN")]
     values = [0.1, 0.1, 0.4, 0.7, 1 / 11, None, NAN]
     rows = [("run-2", "LATE", 5, 0.5, 0.6)]
     for run, ticker in series:

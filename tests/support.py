@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -24,6 +25,7 @@ DATA = Path(os.environ["TEST_DATA_DIR"])
 TINY, SMALL = str(DATA / "sf0.001"), str(DATA / "sf0.01")
 
 TODAY = date(2025, 3, 13)
+YESTERDAY = date(2025, 3, 12)
 NOON = datetime(2025, 3, 12, 12)
 NAN, INF = float("nan"), float("inf")
 
@@ -92,6 +94,16 @@ def read_input(input_dir: str | Path, spec: TableSpec) -> pa.Table:
     return pq.read_table(Path(input_dir) / f"{spec.name}.parquet")
 
 
+def json_lines(store_dir: str, folders: str) -> list[dict]:
+    """The documents in the JSON files of the store's folders that match a pattern. NaN is not JSON."""
+
+    def refuse(constant: str) -> None:
+        raise AssertionError(f"{constant} is not JSON")
+
+    lines = [line for file in Path(store_dir).glob(f"{folders}/*.json") for line in file.read_text().splitlines()]
+    return [json.loads(line, parse_constant=refuse) for line in lines]
+
+
 def by_key(rows: DataFrame | pa.Table, *key: str) -> dict:
     """Rows as dictionaries under their key, which must be unique."""
     records = (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
@@ -100,7 +112,7 @@ def by_key(rows: DataFrame | pa.Table, *key: str) -> dict:
     return keyed
 
 
-def random_walk(ticker: str, n_bars: int, seed: int, last: date = TODAY - timedelta(days=1), step: int = 1) -> list[dict]:
+def random_walk(ticker: str, n_bars: int, seed: int, last: date = YESTERDAY, step: int = 1) -> list[dict]:
     """Made-up bars of one ticker, ``step`` days apart and ending on ``last``."""
     random = np.random.default_rng(seed)
     closes = np.round(random.uniform(20, 300) * np.exp(random.normal(0, 0.015, n_bars).cumsum()), 2)

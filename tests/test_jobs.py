@@ -1,8 +1,6 @@
 """What the merging jobs leave in the store, and that running them again changes nothing."""
 
-import json
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
@@ -13,7 +11,7 @@ from closecast.settings import DEFAULTS, Settings
 from closecast.sources import schemas
 from closecast.sources.store import Store
 from closecast.sources.validation import check_key
-from tests.support import TODAY, assert_same_rows, by_key, expected, read_input
+from tests.support import TODAY, assert_same_rows, by_key, expected, json_lines, read_input
 
 RUN = DEFAULTS.run_id
 
@@ -81,19 +79,13 @@ def test_pruning_delivers_every_member_with_the_kept_features(spark, awkward, st
 
 
 def test_exported_documents_are_strict_json(spark, awkward, store_dir):
-    def refuse(constant):
-        raise AssertionError(f"{constant} is not JSON")
-
     serving.prediction_json_export(spark, awkward, store_dir)
-    wanted = by_key(expected("prediction_json_export", awkward), "basket_id", "target_date")
-    documents = [
-        (file.parent.name, json.loads(line, parse_constant=refuse))
-        for file in Path(store_dir).glob("document_history/*/*/*.json")
-        for line in file.read_text().splitlines()
-    ]
-    assert len(documents) == len(wanted)
-    assert all(folder == f"target_date={document['date']}" for folder, document in documents)
-    assert all(list(document) == ["basket_id", "date", "predictions", "model_run_id"] for _, document in documents)
+    documents = json_lines(store_dir, "document_history/*/*")
+    assert len(documents) == expected("prediction_json_export", awkward).num_rows
+    assert all(list(document) == ["basket_id", "date", "predictions", "model_run_id"] for document in documents)
+    todays = json_lines(store_dir, f"document_history/*/target_date={TODAY}")
+    assert {document["date"] for document in todays} == {str(TODAY)}
+    assert sorted(map(str, json_lines(store_dir, "latest_documents/*"))) == sorted(map(str, todays))
 
 
 def test_monitoring_logs_errors_and_reports_gaps(spark, awkward, store_dir, store, caplog):
@@ -129,12 +121,21 @@ def test_promotion_leaves_one_live_version_and_reports_unregistered_winners(spar
 def test_promotion_can_prefer_higher_scores(spark, awkward):
     decisions = by_key(registry.model_promotion(spark, awkward, settings=Settings(higher_is_better=True)), "basket_id")
     assert [basket for basket, row in decisions.items() if row["promote"]] == [124]
-    by_loss = by_key(registry.model_promotion(spark, awkward, settings=Settings(promotion_metric="train_loss")), "basket_id")
+    on_loss = Settings(promotion_metric="train_loss")
+    by_loss = by_key(registry.model_promotion(spark, awkward, settings=on_loss), "basket_id")
     assert by_loss[2]["promote"] and not by_loss[6]["promote"]
 
 
 @pytest.mark.parametrize(
-    "job", [serving.latest_prediction_table, serving.chart_context, serving.chart_series, serving.prediction_history]
+    "job",
+    [
+        serving.latest_prediction_table,
+        serving.chart_context,
+        serving.chart_series,
+        serving.prediction_history,
+        serving.predictions_for_day,
+        serving.recent_closes,
+    ],
 )
 def test_single_lookups_ignore_the_case_of_the_request(spark, awkward, job):
     wanted = expected(job.__name__, awkward).filter(pc.field("ticker").isin(["PLAIN", "LOWER"]))

@@ -1,6 +1,7 @@
 """The recurrent networks: their forward and backward passes, and training them on Spark."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from closecast.functions import layers as layer_module
 from closecast.functions.architectures import NETWORKS, Size
 from closecast.functions.layers import Layers
-from closecast.operators import network_training
-from closecast.plans import prediction, registry, training
+from closecast.functions.sql import derive, literal
+from closecast.operators import network_settings, network_training
+from closecast.plans import prediction, registry, training, workflows
 from closecast.settings import Settings
 from closecast.sources import schemas
 from closecast.sources.store import Store
@@ -67,13 +69,15 @@ def trained(spark, tmp_path_factory):
         for basket, text in enumerate(texts)
     ]
     deliver(inputs, schemas.DATASET_RUNS, datasets)
-    return inputs, store_dir, by_key(training.recurrent_network_training(spark, inputs, store_dir, SETTINGS), "basket_id")
+    results = training.recurrent_network_training(spark, inputs, store_dir, SETTINGS)
+    return inputs, store_dir, by_key(results, "basket_id")
 
 
 def test_networks_learn_with_their_tuned_settings_and_keep_their_best_weights(spark, trained):
     inputs, store_dir, results = trained
     assert [results[basket]["model_type"] for basket in range(4)] == [*NETWORKS, "lstm_cross_attention"]
-    assert json.loads(results[0]["params_json"]).items() >= {"batch_size": 16, "hidden_size": 8, "num_layers": 2}.items()
+    limited = {"batch_size": 16, "hidden_size": 96, "trained_hidden_size": 8, "trained_layers": 2}
+    assert json.loads(results[0]["params_json"]).items() >= limited.items()
     assert json.loads(results[3]["params_json"])["batch_size"] == 64
     for run in Store(spark, inputs, store_dir).read(schemas.MODEL_RUNS).collect():
         scores = {(entry.metric, entry.epoch_no): entry.score for entry in run.metrics}
@@ -89,17 +93,18 @@ def test_trained_networks_can_go_live(spark, trained):
     registry.model_promotion(spark, inputs, store_dir)
     forecasts = prediction.daily_prediction(spark, inputs, store_dir).collect()
     assert len(forecasts) == 8
-    assert all(row.predicted_price > 0 and row.model_run_id == results[row.basket_id]["model_run_id"] for row in forecasts)
+    assert all(row.predicted_price > 0 for row in forecasts)
+    assert all(row.model_run_id == results[row.basket_id]["model_run_id"] for row in forecasts)
 
 
 def test_shards_hold_every_sample_once_and_still_learn(spark, trained):
     store = Store(spark, *trained[:2])
     steps, scalers = (store.runs(spec).read(SETTINGS.run_id) for spec in (schemas.SCALED_SETS, schemas.SCALERS))
-    networks = network_training.choose_networks(scalers, store.read(schemas.DATASET_RUNS), SETTINGS)
+    networks = network_settings.saved(scalers, store.read(schemas.DATASET_RUNS), SETTINGS)
 
     # Weights that cannot move have the same losses however the samples are divided.
-    params = {"batch_size": 8, "hidden_size": 4, "num_layers": 1, "dropout_rate": 0, "learning_rate": 0, "model_type": "lstm"}
-    frozen = networks.selectExpr("basket_id", "n_tickers", "'lstm' AS model_type", f"'{json.dumps(params)}' AS params_json")
+    params = json.loads(networks.where("basket_id = 2").first().params_json) | {"dropout_rate": 0, "learning_rate": 0}
+    frozen = derive(networks, params_json=literal(json.dumps(params)))
     whole, divided = (
         by_key(network_training.train(steps, frozen, Settings(epochs=1), cells), "basket_id") for cells in (10_000, 1)
     )
@@ -109,3 +114,19 @@ def test_shards_hold_every_sample_once_and_still_learn(spark, trained):
     for row in network_training.train(steps, networks, SETTINGS, shard_cells=200).collect():
         losses = [entry.score for entry in row.metrics if entry.metric == "train_loss"]
         assert len(losses) == 7 and losses[-1] < losses[0]
+
+
+def test_the_retraining_cycle_can_tune_and_train_networks(spark, inputs, store_dir):
+    deliver(inputs, schemas.DAILY_BARS, random_walk("A", 260, 1))
+    deliver(inputs, schemas.BAR_FEED, [])
+    deliver(inputs, schemas.WATCHLIST, [{"basket_id": 1, "list_pos": 0, "ticker": "A"}])
+    settings = replace(SETTINGS, forecaster="network", n_trials=12, tuning_epochs=2, epochs=3)
+    assert workflows.retraining_cycle(spark, inputs, store_dir, settings).first().promoted
+
+    results = Store(spark, inputs, store_dir).runs(schemas.TUNING_RESULTS)
+    trials = results.read(f"{settings.run_id}-network").orderBy("loss").collect()
+    assert [trial.is_best for trial in trials] == [True] + [False] * 11
+    assert {(trial.scored_on, trial.n_scored) for trial in trials} == {("test", 22)}
+    assert {json.loads(trial.params_json)["model_type"] for trial in trials} == NETWORKS.keys()
+    saved = registry.best_params_catalog(spark, inputs, store_dir).first().asDict()
+    assert all(saved[name] == json.loads(trials[0].params_json)[name] for name in network_settings.UNTUNED)

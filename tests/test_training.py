@@ -17,9 +17,10 @@ from closecast.sources import schemas
 from closecast.sources.store import Store
 from closecast.sources.tables import MissingTableError
 from tests.brute_force import median_percentage_error
-from tests.support import SMALL, assert_same_rows, by_key, deliver, expected, random_walk, read_input
+from tests.support import SMALL, assert_same_rows, by_key, deliver, expected, json_lines, random_walk, read_input
 
 RUN = DEFAULTS.run_id
+SEARCH = f"{RUN}-ridge"
 SAMPLE_KEY = ["basket_id", "sample_no", "ticker"]
 
 
@@ -48,7 +49,8 @@ def test_dataset_lists_and_findings(tuned):
     assert json.loads(lists[1]["tickers_json"]) == ["PLAIN", "HOLES", "ALTERNATE"]
     assert json.loads(lists[1]["feature_columns_json"]) == list(FEATURES)
     findings = set(map(tuple, tuned.runs(schemas.FINDINGS).read(f"dataset-{RUN}").collect()))
-    assert {(7, "UNKNOWN", "no_bars"), (3, "SHORT", "incomplete"), (3, None, "no_rows"), (6, None, "no_rows")} <= findings
+    assert {(7, "UNKNOWN", "no_bars"), (3, "SHORT", "incomplete")} <= findings
+    assert {(3, None, "no_rows"), (6, None, "no_rows")} <= findings
     assert (7, None, "no_rows") not in findings
 
 
@@ -101,10 +103,10 @@ def test_an_unknown_run_is_refused(spark, awkward, store_dir, job):
 
 
 def test_every_basket_gets_thirty_trials_and_one_winner(tuned, awkward):
-    trials = tuned.runs(schemas.TUNING_RESULTS).read(RUN).toPandas()
+    trials = tuned.runs(schemas.TUNING_RESULTS).read(SEARCH).toPandas()
     sizes = expected("training_set_build", awkward).to_pandas().groupby(["basket_id", "set_name"]).size()
     assert set(trials.basket_id) == set(sizes.index.get_level_values(0))
-    exported = by_key(tuned.runs(schemas.BEST_SETTINGS).read(RUN), "basket_id")
+    exported = {document["basket_id"]: document for document in json_lines(tuned.folder.path, "best_settings/*")}
     for basket, rows in trials.groupby("basket_id"):
         assert sorted(rows.trial_no) == list(range(30)) and rows.params_json.nunique() > 25
         assert (rows.scored_on == "test").all() and (rows.n_scored == sizes[basket, "test"]).all()
@@ -126,7 +128,7 @@ def test_trial_losses_equal_a_direct_fit_on_the_samples(tuned):
             move = rows.target_price.iloc[last + 1] - prices[last]
             y[set_name].append(move / (scaler["target_max"] - scaler["target_min"]))
 
-    for trial in tuned.runs(schemas.TUNING_RESULTS).read(RUN).where("basket_id = 1").collect():
+    for trial in tuned.runs(schemas.TUNING_RESULTS).read(SEARCH).where("basket_id = 1").collect():
         params = json.loads(trial.params_json)
         used = [*range(params["lags"]), *(29 + FEATURES.index(name) for name in FEATURE_GROUPS[params["features"]])]
         train, test = np.array(x["train"])[:, used], np.array(x["test"])[:, used]
@@ -138,15 +140,16 @@ def test_trial_losses_equal_a_direct_fit_on_the_samples(tuned):
 def test_tuning_does_not_depend_on_partitioning(tuned):
     steps, scalers = tuned.runs(schemas.SCALED_SETS).read(RUN), tuned.runs(schemas.SCALERS).read(RUN)
     again = ridge.search(ridge.sample_moments(steps.repartition(5), scalers, 30), 30, n_trials=30, seed=DEFAULTS.seed)
-    assert_same_rows(again, tuned.runs(schemas.TUNING_RESULTS).read(RUN), tolerance=0)
+    assert_same_rows(again, tuned.runs(schemas.TUNING_RESULTS).read(SEARCH), tolerance=0)
 
 
 def test_test_labels_never_enter_a_fit(tuned):
     steps, scalers = tuned.runs(schemas.SCALED_SETS).read(RUN), tuned.runs(schemas.SCALERS).read(RUN)
-    chosen = tuned.runs(schemas.TUNING_RESULTS).read(RUN).where("is_best")
+    chosen = tuned.runs(schemas.TUNING_RESULTS).read(SEARCH).where("is_best")
     spoiled = steps.withColumn("target", steps.target + (steps.set_name == "test").cast("int") * steps.step_no)
     fits = [ridge.fit(ridge.sample_moments(rows, scalers, 30), chosen, scalers) for rows in (steps, spoiled)]
-    assert sorted(fits[0].select("basket_id", "tensors").collect()) == sorted(fits[1].select("basket_id", "tensors").collect())
+    honest, tempted = (sorted(fit.select("basket_id", "tensors").collect()) for fit in fits)
+    assert honest == tempted
 
 
 def test_trained_models_are_registered_once_without_moving_the_alias(spark, tuned, awkward):
