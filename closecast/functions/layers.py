@@ -104,23 +104,22 @@ class Layers:
             queries, keys, values = np.split(array, 3, axis=-1)
             return _by_head(queries[:, asking]), _by_head(keys), _by_head(values)
 
-        queries, keys, values = unpack(packed)
+        queries, keys, values = map(np.ascontiguousarray, unpack(packed))
         scale = queries.shape[-1] ** -0.5
+        scaled_keys = np.ascontiguousarray(keys.mT) * scale
         rows = max(_ATTENTION_CELLS // keys[..., 0].size, 1)
         slabs = [np.s_[:, :, start : start + rows] for start in range(0, queries.shape[2], rows)]
 
-        def weights_of(slab):
-            weights = (queries[slab] * scale) @ keys.mT
-            weights -= weights.max(axis=-1, keepdims=True)
-            np.exp(weights, out=weights)
-            weights /= weights.sum(axis=-1, keepdims=True)
-            return weights
+        def softmax_terms(slab):
+            terms = queries[slab] @ scaled_keys
+            terms -= terms.max(axis=-1, keepdims=True)
+            return np.exp(terms, out=terms), terms.sum(axis=-1, keepdims=True)
 
         def back(error):
             spread = np.zeros_like(packed)
             to_queries, to_keys, to_values = unpack(spread)
             for slab in slabs:
-                weights, slab_error = weights_of(slab), _by_head(error)[slab]
+                weights, slab_error = np.divide(*softmax_terms(slab)), _by_head(error)[slab]
                 to_values += weights.mT @ slab_error
                 pull = slab_error @ values.mT
                 pull = weights * (pull - np.vecdot(pull, weights)[..., None]) * scale
@@ -130,7 +129,8 @@ class Layers:
 
         mixed = np.empty(states[:, asking].shape, packed.dtype)
         for slab in slabs:
-            _by_head(mixed)[slab] = weights_of(slab) @ values
+            terms, totals = softmax_terms(slab)
+            _by_head(mixed)[slab] = terms @ values / totals
         self._note(back)
         return self.dense("proj", mixed)
 
