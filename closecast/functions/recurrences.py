@@ -44,32 +44,49 @@ class _Stateful:
                 setattr(self, name, type(value)(next(state)))
 
 
+def _running(operation: np.ufunc, start: float, values: np.ndarray) -> np.ndarray:
+    return operation.accumulate(np.concatenate(([start], values)))[1:]
+
+
 class Average(_Stateful):
-    """An exponential average that starts as the plain mean of its first ``seed`` values."""
+    """An exponential average that starts as the plain mean of its first ``seed`` values.
+
+    Its level is kept as a running ``total`` times a ``factor``: one over the count at first, and then the decay
+    since the start of a block. That turns the recurrence into cumulative sums, and as blocks are counted from the
+    start of the series, the result is the same to the last bit however the values are handed in.
+    """
 
     def __init__(self, weight: float, seed: int = 1, seen: int = 0, level: float = 0.0):
         self.weight = weight
         self.seed = seed
         self.seen = seen
-        self.level = level
+        self.total = level
+        self.factor = 1.0
 
     def advance(self, values: np.ndarray, shown_from: int = 1, hidden: float = np.nan) -> np.ndarray:
         """The average after each value; ``hidden`` until it has taken in ``shown_from`` of them."""
-        levels = np.empty(len(values))
-        seeding = min(max(self.seed - self.seen, 0), len(values))
-        if seeding:
-            totals = self.level * self.seen + values[:seeding].cumsum()
-            levels[:seeding] = totals / np.arange(self.seen + 1, self.seen + seeding + 1)
-            self.level = levels[seeding - 1]
-        for start in range(seeding, len(values), _BLOCK):
-            block = values[start : start + _BLOCK]
-            decay = np.full(len(block), 1 - self.weight).cumprod()
-            levels[start : start + _BLOCK] = decay * (self.level + self.weight * (block / decay).cumsum())
-            self.level = levels[start + len(block) - 1]
-        levels[: max(shown_from - self.seen - 1, 0)] = hidden
-        self.seen += len(values)
+        levels, n_hidden, done = np.empty(len(values)), max(shown_from - self.seen - 1, 0), 0
+        while done < len(values):
+            terms, factors = self._next_block(values[done:])
+            totals = _running(np.add, self.total, terms)
+            levels[done : done + len(terms)] = totals * factors
+            self.total, self.factor = totals[-1], factors[-1]
+            self.seen += len(terms)
+            done += len(terms)
+        levels[:n_hidden] = hidden
         return levels
 
+    def _next_block(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self.seen < self.seed:
+            block = values[: self.seed - self.seen]
+            return block, 1 / np.arange(self.seen + 1, self.seen + len(block) + 1)
+        place = (self.seen - self.seed) % _BLOCK
+        if place == 0:
+            self.total, self.factor = self.total * self.factor, 1.0
+        block = values[: _BLOCK - place]
+        decay = _running(np.multiply, self.factor, np.full(len(block), 1 - self.weight))
+        return self.weight * block / decay, decay
+
 
 class _Previous(_Stateful):
     """Each value's predecessor, across stretches."""
@@ -233,8 +250,8 @@ class CommodityChannel(Tracker):
         self.earlier = typical[1 - CCI_PERIOD :]
         # As distances from the current price, so that equal prices deviate by exactly 0.
         distances = sliding_window_view(typical, len(close)) - typical[CCI_PERIOD - 1 :]
-        mean = distances.mean(axis=0)
-        return -mean, abs(distances - mean).mean(axis=0)
+        mean = sum(distances) / CCI_PERIOD
+        return -mean, sum(abs(distances - mean)) / CCI_PERIOD
 
     def _update(self, excess, deviation):
         return (excess / np.where(deviation == 0, np.nan, CCI_SCALE * deviation),)
@@ -254,7 +271,7 @@ class OnBalanceVolume(Tracker):
         return (np.where(close < self.closes.advance(close), -volume, volume),)
 
     def _update(self, signed_volume):
-        totals = self.total + signed_volume.cumsum()
+        totals = _running(np.add, self.total, signed_volume)
         self.total = totals[-1]
         return (totals,)
 

@@ -161,7 +161,11 @@ def with_indicators(
     unknown = set(names) - set(INDICATORS)
     if unknown:
         raise ValueError(f"unknown indicators: {', '.join(sorted(unknown))}")
-    keep, layers = [*(bars.columns if keep is None else keep), *windows], _window_layers(series, windows)
+    keep, layers = list(bars.columns if keep is None else keep), _window_layers(series, windows)
+    taken = set(keep) & set().union(*layers)
+    if taken:
+        raise ValueError(f"the indicators use these column names themselves: {', '.join(sorted(taken))}")
+    keep += windows
     tracked = [name for name in names if name not in _BARS_NEEDED]
     key, carried = series.key, [*keep, *(name for name in names if name in _BARS_NEEDED)]
     if not tracked and not fill:

@@ -28,6 +28,7 @@ class FanOut:
     def __init__(self, readers: DataFrame, spread_by: str = "basket_id"):
         self.spread_by = spread_by
         self.n_tasks = task_count(readers.sparkSession)
+        n_salts = f"least(ceil(count / {READERS_PER_SALT}), {_SALTS_PER_TASK * self.n_tasks})"
         # A ticker below the top ``4 * n_tasks`` has at most a quarter of a task's fair share and needs no salt.
         # That limit is also what bounds this table, which is fetched and broadcast.
         self.popular = (
@@ -36,7 +37,7 @@ class FanOut:
             .where(f"count > {READERS_PER_SALT}")
             .orderBy(F.desc("count"))
             .limit(4 * self.n_tasks)
-            .selectExpr("ticker", f"least(ceil(count / {READERS_PER_SALT}), {_SALTS_PER_TASK * self.n_tasks}) AS n_salts")
+            .select("ticker", *named(n_salts=n_salts))
             .toArrow()
         )
 

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import zip_longest
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,6 +22,8 @@ from closecast.sources.tables import Versions, load
 MIN_SLICES = 2
 ROWS_PER_TASK_AND_SLICE = 2_000_000
 
+_STARTING = Lock()
+
 
 def _stream_folder(store: Store, name: str) -> Location:
     return store.folder / "streams" / name
@@ -111,14 +114,15 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         # No job here waits for the watermark to emit, so old state can be dropped along with the next batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def catch_up(store: Store, stream: str, writer: DataStreamWriter, *sources: Arrivals) -> None:

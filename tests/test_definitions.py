@@ -1,21 +1,23 @@
-"""Every job that has a SQL definition returns exactly its rows."""
+"""Every job that has a SQL definition returns exactly its rows, on the awkward tables and on the samples."""
 
 import pytest
 
 from closecast import definitions
 from closecast.catalog import jobs
+from closecast.runtime import in_parallel
 from tests.support import SMALL, assert_same_rows, expected
 
-DEFINED = [name for name in jobs() if name in definitions.names()]
 
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward, name):
-    wanted = expected(name, awkward)
-    assert wanted.num_rows
-    assert_same_rows(jobs()[name](spark, awkward), wanted)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, name):
-    assert_same_rows(jobs()[name](spark, SMALL), expected(name, SMALL))
+@pytest.mark.parametrize("name", [name for name in jobs() if name in definitions.names()])
+def test_job_matches_its_definition(spark, awkward, name):
+    job = jobs()[name]
+    awkward_rows, awkward_wanted, sample_rows, sample_wanted = in_parallel(
+        spark,
+        lambda: job(spark, awkward).toArrow(),
+        lambda: expected(name, awkward),
+        lambda: job(spark, SMALL).toArrow(),
+        lambda: expected(name, SMALL),
+    )
+    assert awkward_wanted.num_rows and sample_wanted.num_rows
+    assert_same_rows(awkward_rows, awkward_wanted)
+    assert_same_rows(sample_rows, sample_wanted)

@@ -18,7 +18,6 @@ from closecast.functions.sql import literal
 from closecast.functions.text import price_label
 from closecast.functions.trade_trend import TradeTrend
 
-
 cut_points = st.lists(st.integers(1, 259), max_size=12, unique=True).map(lambda cuts: [0, *sorted(cuts), 260])
 
 
@@ -78,7 +77,7 @@ def test_trackers_can_be_saved_and_resumed_anywhere(seed, cuts):
             assert len(resumed.state()) == len(state)
             state = resumed.state()
         for name, whole in tracker.advance(bars).items():
-            np.testing.assert_allclose(np.concatenate([part[name] for part in parts]), whole, atol=1e-9, err_msg=name)
+            np.testing.assert_array_equal(np.concatenate([part[name] for part in parts]), whole, err_msg=name)
 
 
 @settings(deadline=None, max_examples=60)
