@@ -34,6 +34,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._handle))
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def touch(self) -> None:
         """Create an empty file here unless there is one."""
         self._file_system.createNewFile(self._handle)

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from closecast.sources.files import Location, parquet_writer
 from closecast.sources.schemas import TableSpec
 
-# A keyed table is rewritten whole once this many partial versions lie on top of the last full one.
+# Beyond this many, the partial versions of a keyed table are folded into one. The table itself is only rewritten
+# once they have grown to the given share of it, so that writing stays in proportion to what changes.
 MAX_PARTIAL_VERSIONS = 8
+MAX_PARTIAL_SHARE = 0.1
 
 _VERSION_FOLDER = re.compile(r"(\d{8})-([\w.-]+)")
 _SUCCESS_MARKER = "_SUCCESS"
 _FULL, _APPENDED, _UPSERTED = "full", "appended", "upserted"
-_RUN = "run-"
+_FOLDED, _RUN = "all-", "run-"
 
 
 class MissingTableError(LookupError):
@@ -129,12 +131,7 @@ class KeyedTable(_VersionedTable):
         current = self._current_versions()
         if not current:
             return load(self.spec, self.seed) if self.seed and self.seed.exists() else self.empty()
-        rows = load(self.spec, current[0].folder)
-        # Neighbouring changes of one kind are combined first, so the large version is joined once for all.
-        for label, alike in groupby(current[1:], key=lambda version: version.label):
-            combine = self._combiner(label)
-            rows = combine(rows, reduce(combine, (load(self.spec, version.folder) for version in alike)))
-        return rows
+        return self._combine(current)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -147,36 +144,56 @@ class KeyedTable(_VersionedTable):
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, which hold each key once, in place of the stored rows with their keys.
 
-        Returns the same rows, read from the store if they were written on their own.
+        Returns the same rows; read from the store, unless this is the table's first write.
         """
         return self._change(rows, _UPSERTED)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for the storage's retention policy to expire."""
-        current = self._current_versions()
+        current = [version.folder.path for version in self._current_versions()]
         folders = [version.folder.path for version in self.versions.attempts()]
-        return folders[: folders.index(current[0].folder.path)] if current else []
+        return [folder for folder in folders if current and folder < current[-1] and folder not in current]
+
+    def _change(self, rows: DataFrame, kind: str) -> DataFrame:
+        if not self.exists():
+            rows = rows.selectExpr(*self.spec.columns)
+            self.replace(self._combiner(kind)(self.read(), rows))
+            return rows
+        self._compact()
+        return self._write(rows, kind)
+
+    def _compact(self) -> None:
+        full, *partials = self._current_versions()
+        if len(partials) < MAX_PARTIAL_VERSIONS:
+            return
+        if sum(version.folder.size() for version in partials) > MAX_PARTIAL_SHARE * full.folder.size():
+            self.replace(self.read())
+        else:
+            kind = _APPENDED if all(version.label.endswith(_APPENDED) for version in partials) else _UPSERTED
+            self._write(self._combine(partials), _FOLDED + kind)
 
-    def _change(self, rows: DataFrame, label: str) -> DataFrame:
-        if 0 < len(self._current_versions()) <= MAX_PARTIAL_VERSIONS:
-            return self._write(rows, label)
-        rows = rows.selectExpr(*self.spec.columns)
-        self.replace(self._combiner(label)(self.read(), rows))
+    def _combine(self, versions: Sequence[Version]) -> DataFrame:
+        # Neighbouring changes of one kind are combined first, so the large version is joined once for all.
+        rows = load(self.spec, versions[0].folder)
+        for kind, alike in groupby(versions[1:], key=lambda version: version.label.removeprefix(_FOLDED)):
+            combine = self._combiner(kind)
+            rows = combine(rows, reduce(combine, (load(self.spec, version.folder) for version in alike)))
         return rows
 
-    def _combiner(self, label: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-        if label == _APPENDED:
+    def _combiner(self, kind: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+        if kind == _APPENDED:
             return lambda rows, newer: rows.unionByName(newer)
         return lambda rows, newer: _overlay(rows, newer, self.spec.key)
 
     def _current_versions(self) -> list[Version]:
-        """The newest full version and the partial ones after it, oldest first."""
+        """The newest full version and the partial ones after it that have not been folded, oldest first."""
         current = []
         for version in self.versions.finished():
-            current.append(version)
             if version.label == _FULL:
-                break
-        return current[::-1]
+                return [version, *reversed(current)]
+            if not (current and current[-1].label.startswith(_FOLDED)):
+                current.append(version)
+        return []
 
 
 class RunTable(_VersionedTable):

@@ -21,18 +21,28 @@ def pairs(spark, values):
     return frame(spark, PAIRS, [{"name": name, "value": value} for name, value in values.items()])
 
 
-def test_changes_apply_in_order_and_are_compacted(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTIAL_VERSIONS", 4)
+@pytest.mark.parametrize(
+    ("share", "kept"),
+    [
+        (0.1, ["00000009-full", "00000010-upserted", "00000011-upserted"]),
+        (100, ["00000001-full", "00000011-all-upserted", "00000012-upserted"]),
+    ],
+)
+def test_changes_apply_in_order_and_are_compacted(spark, store_dir, monkeypatch, share, kept):
+    monkeypatch.setattr(tables, "MAX_PARTIAL_VERSIONS", 3)
+    monkeypatch.setattr(tables, "MAX_PARTIAL_SHARE", share)
     table, wanted = KeyedTable(PAIRS, Location(spark, store_dir)), {}
     assert not table.exists() and table.read().isEmpty()
     changes = [
         (table.upsert, {"a": 1, None: 1}),
-        (table.upsert, {"a": 2, "b": 2}),
-        (table.upsert, {"b": None, None: 3}),
-        (table.append, {"c": 4}),
-        (table.upsert, {"c": 5}),
-        (table.append, {"d": 6}),
+        (table.append, {"b": 2}),
+        (table.append, {"c": 3}),
+        (table.append, {"d": 4}),
+        (table.upsert, {"a": 5, "b": None, None: 5}),
+        (table.upsert, {"a": 6, "e": 6}),
+        (table.append, {"f": 7}),
         (table.upsert, {}),
+        (table.upsert, {"f": 9}),
     ]
     for change, values in changes:
         before = table.read()
@@ -40,7 +50,7 @@ def test_changes_apply_in_order_and_are_compacted(spark, store_dir, monkeypatch)
         assert dict(before.collect()) == wanted
         wanted |= values
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(wanted.items(), key=str)
-    assert [Path(folder).name[:8] for folder in table.superseded()] == [f"0000000{number}" for number in range(1, 6)]
+    assert sorted(folder.name for folder in Path(store_dir).iterdir() if str(folder) not in table.superseded()) == kept
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store_dir):
