@@ -25,6 +25,8 @@ _SEQUENCES_PER_PASS = 512
 
 
 class Size(NamedTuple):
+    """What decides the shapes of a model's tensors."""
+
     tickers: int
     features: int
     steps: int
@@ -33,6 +35,8 @@ class Size(NamedTuple):
 
 
 class Architecture(ABC):
+    """A kind of model that can be stored as tensors and scored in two stages."""
+
     # Whether each ticker's forecast needs work on every other ticker, which is then worth splitting too.
     is_quadratic = False
 

@@ -144,6 +144,8 @@ class Tracker(_Stateful):
 
 
 class ExponentialAverages(Tracker):
+    """Averages of the close that start at the first one, each shown once it has seen its span of closes."""
+
     inputs = ("close_price",)
     outputs = ("ema_50", "ema_200", "macd")
 
@@ -168,6 +170,8 @@ class ExponentialAverages(Tracker):
 
 
 class RelativeStrength(Tracker):
+    """The smoothed gains as a percentage of all smoothed changes; 100 while there have been no losses."""
+
     inputs = ("close_price",)
     outputs = ("rsi",)
 
@@ -184,6 +188,8 @@ class RelativeStrength(Tracker):
 
 
 class AverageTrueRange(Tracker):
+    """The smoothed range of a bar, stretched to reach the previous close; 0 until there is a full period."""
+
     outputs = ("atr",)
 
     def __init__(self):
@@ -196,6 +202,11 @@ class AverageTrueRange(Tracker):
 
 
 class DirectionalMovement(Tracker):
+    """The smoothed rises of the high and falls of the low, as percentages of the true range, and their spread.
+
+    On each bar only the larger of the two moves counts. All three are 0 while they warm up.
+    """
+
     outputs = ("di_positive", "di_negative", "adx")
 
     def __init__(self):
@@ -223,6 +234,8 @@ class DirectionalMovement(Tracker):
 
 
 class ForceIndex(Tracker):
+    """The average of price change times volume. The change is from the bar just before, close or no close."""
+
     inputs = ("close_price", "volume")
     outputs = ("force_index",)
 

@@ -81,6 +81,7 @@ def lineage(watchlist: DataFrame, versions: DataFrame, runs: DataFrame, datasets
 
 
 def newest_datasets(datasets: DataFrame) -> DataFrame:
+    """Each basket's most recently processed dataset."""
     return top_rows(datasets, ["basket_id"], "processed_at DESC, dataset_run_id DESC")
 
 
@@ -158,6 +159,7 @@ def incumbents(runs: DataFrame, versions: DataFrame, metric: str) -> DataFrame:
 
 
 def newest_runs(runs: DataFrame) -> DataFrame:
+    """Each basket's most recently started run, whatever its status."""
     return top_rows(runs, ["basket_id"], "started_at DESC, model_run_id DESC")
 
 

@@ -20,9 +20,9 @@ class NoBarsError(ValueError):
     """None of the listed tickers has a stored bar, so there is nothing to build a dataset from."""
 
 
-def build_dataset(store: Store, settings: Settings) -> DataFrame:
-    """Write the dataset, its ordered lists and its findings under the settings' run id."""
-    panel, run_id = feature_panel(store.read(WATCHLIST), store.read(DAILY_BARS)), settings.run_id
+def build_dataset(store: Store, settings: Settings, watchlist: DataFrame) -> DataFrame:
+    """Write the baskets' dataset, its ordered lists and its findings under the settings' run id."""
+    panel, run_id = feature_panel(watchlist, store.read(DAILY_BARS)), settings.run_id
     if panel.tickers.isEmpty():
         raise NoBarsError("no listed ticker has bars")
     lists = derive(ordered_lists(panel.members), processed_at=literal(settings.run_time))
@@ -50,7 +50,7 @@ def build_training_sets(store: Store, settings: Settings, run_id: str) -> DataFr
 def ensure_dataset(store: Store, settings: Settings) -> str:
     """The settings' run id, with its dataset built if the store lacks it."""
     if settings.run_id not in store.runs(PROCESSED_FEATURES).run_ids():
-        build_dataset(store, settings)
+        build_dataset(store, settings, store.read(WATCHLIST))
     return settings.run_id
 
 
@@ -69,7 +69,8 @@ def feature_dataset_build(
     It is stored under the settings' run id, in place of any earlier dataset with that id. Tickers without
     bars and baskets without rows are reported as findings.
     """
-    steps = build_dataset(Store(spark, input_dir, store_dir), settings)
+    store = Store(spark, input_dir, store_dir)
+    steps = build_dataset(store, settings, store.read(WATCHLIST))
     return steps.selectExpr("basket_id", *BAR_KEY, "ticker_idx", "step_no", *FEATURES, TARGET)
 
 
