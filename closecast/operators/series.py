@@ -92,10 +92,14 @@ def number_bars(bars: DataFrame) -> DataFrame:
     return derive(bars, **BAR_PLACE)
 
 
+def keep_newest(numbered_bars: DataFrame, n_bars: int) -> DataFrame:
+    """Each ticker's newest ``n_bars`` bars, renumbered as if they were its whole history."""
+    return derive(numbered_bars.where(f"bars_after < {n_bars}"), bar_no=f"least(bar_no, {n_bars - 1} - bars_after)")
+
+
 def newest_bars(bars: DataFrame, n_bars: int) -> DataFrame:
-    """Each ticker's newest ``n_bars`` bars, numbered as if they were its whole history."""
-    newest = number_bars(bars).where(f"bars_after < {n_bars}")
-    return derive(newest, bar_no=f"least(bar_no, {n_bars - 1} - bars_after)")
+    """:func:`keep_newest` for bars that are not numbered yet."""
+    return keep_newest(number_bars(bars), n_bars)
 
 
 def filled(column: str, series: Series = DAILY) -> str:
