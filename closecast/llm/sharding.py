@@ -16,7 +16,7 @@ from closecast.operators.skew import number_rows, sorted_segments
 from closecast.runtime import materialize, task_count
 
 # How much bytes, tokens and rows count in the dot product. Where they cannot all be even, bytes are.
-PRIORITIES = (64.0, 1.0, 1.0)
+PRIORITIES = (128.0, 16.0, 1.0)
 
 GROUPS_PER_LANE = 32_768
 
@@ -77,12 +77,13 @@ def write_shards(docs: DataFrame, n_shards: int, path: str, n_tokens: Column | N
 
 
 def pack(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Put each load, largest first, into the bin whose residual ``room`` has the highest dot product with it.
+    """Put each load into the bin whose residual ``room`` has the highest dot product with it, and take it from there.
 
-    Returns the bins, and takes the loads out of ``room``. Ties go to the earlier load and the lower bin.
+    Loads go by their largest measure. For short texts that is their one row, so they come last and in mixed sizes, and
+    each bin can take those that it lacks. Returns the bins. Ties go to the earlier load and the lower bin.
     """
     weighted, bins = loads * PRIORITIES, np.zeros(len(loads), np.int32)
-    for row in np.argsort(-weighted.sum(axis=1), kind="stable").tolist():
+    for row in np.argsort(-loads.max(axis=1), kind="stable").tolist():
         bins[row] = best = (room @ weighted[row]).argmax()
         room[best] -= loads[row]
     return bins
