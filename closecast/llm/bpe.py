@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
 from closecast.llm.batches import bytes_of, offsets_of
+from closecast.llm.rows import quoted
 from closecast.llm.word_table import BLOCK_WORDS, Solver, join_word_values
 
 # The bytes that a byte-level vocabulary writes as themselves. The others are written from U+0100 upwards.
@@ -78,7 +79,7 @@ def decode(encoded: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
     UTF-8 become U+FFFD. Null ids are skipped too, and a null or empty list gives an empty text.
     """
     kept = encoded.drop("ids", "text").columns
-    carried = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in kept)) if kept else F.lit(True)
+    carried = F.struct(*map(quoted, kept)) if kept else F.lit(True)
     tokens = encoded.select(carried.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
     pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
     opens_row = F.coalesce("position", F.lit(0)) == 0

@@ -14,6 +14,11 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it is short, so that the texts it meets are not shuffled."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
