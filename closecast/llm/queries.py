@@ -8,9 +8,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.llm import bpe
+from closecast.llm import bpe, near_duplicates, nearest
 from closecast.llm.decontamination import find_contamination
 from closecast.llm.language import LanguageModel, identify_languages
+from closecast.llm.pii import find_personal_data, label_by_rules
+from closecast.llm.pii_rules import KINDS
+from closecast.llm.pii_training import fit_tagger
 from closecast.llm.quality import QualityModel, score_quality
 from closecast.llm.sharding import assign_shards
 from closecast.llm.token_counts import UnigramVocabulary, count_tokens
@@ -68,6 +71,27 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
 
 
+def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of what the rules find, and all spans as ``kind:start:end``."""
+    docs = read_table(spark, input_dir, "documents")
+    found = find_personal_data(docs, fit_tagger(label_by_rules(docs)))
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def listed(spans: Column | str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        _sha256_of_list(listed(by_rule)).alias("base_sha256"),
+        F.array_join(listed("spans"), ",").alias("spans"),
+        (F.size("spans") - F.size(by_rule)).cast("long").alias("n_added"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words of every document stand in 13-word windows of the benchmark, and of how many items."""
     found = find_contamination(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
@@ -81,6 +105,18 @@ def unigram_token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str
     return count_tokens(read_table(spark, input_dir, "documents"), vocabulary)
 
 
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's group among those that share 85% of their three-word shingles."""
+    similarity = near_duplicates.Similarity(shingle_words=3, percent=85)
+    return near_duplicates.near_duplicate_groups(read_table(spark, input_dir, "documents"), similarity)
+
+
+def top_inner_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five among all others with the highest inner product, in steps of 1/256."""
+    vectors = nearest.quantize(read_table(spark, input_dir, "embeddings"), 256)
+    return nearest.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def balanced_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes. A null text has the checksum of an empty one."""
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
