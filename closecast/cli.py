@@ -30,7 +30,6 @@ _JOB_OPTIONS = {
     "horizon": {"type": int, "help": "how many steps each sequence is labelled with"},
     "min_pairs": {"type": int, "help": "pairs of closes needed before the first forecast"},
     "max_files_per_batch": {"type": int, "help": "the most files that one micro-batch takes"},
-    "replay": {"action": argparse.BooleanOptionalAction, "help": "sort the input into time order first"},
 }
 
 

@@ -14,7 +14,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from closecast.columns import FEATURES
-from closecast.functions.layers import ATTENTION_HEADS, Layers, Tensors, count_layers, layer_suffix
+from closecast.functions.layers import ATTENTION_HEADS, Tensors, attention, count_layers, dense, layer_suffix, recur
 
 Shapes = dict[str, tuple[int, ...]]
 
@@ -44,12 +44,13 @@ class Architecture(ABC):
     def shapes(self, size: Size) -> Shapes:
         """The model's tensors."""
 
+    @abstractmethod
     def accepts(self, size: Size) -> bool:
-        return True
+        """Whether a model of this size can exist."""
 
     @abstractmethod
-    def split(self, tensors: Tensors, size: Size) -> tuple[Tensors, Tensors]:
-        """The tensors for :meth:`encode`, with the ticker as first axis, and those for :meth:`combine`."""
+    def ticker_axes(self, size: Size) -> dict[str, int | None]:
+        """The tensors for :meth:`encode`, each with the axis that is divided among the tickers, if it has one."""
 
     @abstractmethod
     def encode(self, tensors: Tensors, inputs: np.ndarray, length: int) -> np.ndarray:
@@ -57,16 +58,12 @@ class Architecture(ABC):
 
     @abstractmethod
     def combine(self, tensors: Tensors, blocks: list[np.ndarray], tickers: slice, length: int) -> np.ndarray:
-        """From every block's encoding to [window, ticker] forecasts for the ``tickers``."""
+        """From every block's encoding and the remaining tensors to [window, ticker] forecasts for the ``tickers``."""
 
-    def checked(self, tensors: Tensors, size: Size) -> Tensors | None:
-        """The model's own tensors among stored ones, or None if any is missing or misshapen."""
-        recurrent_shape = np.shape(tensors.get("w_hh")) or (0,)
-        size = size._replace(hidden=recurrent_shape[-1], layers=count_layers(tensors))
-        shapes = self.shapes(size)
-        if self.accepts(size) and all(np.shape(tensors.get(name)) == shape for name, shape in shapes.items()):
-            return {name: tensors[name] for name in shapes}
-        return None
+    def measured(self, stored: Shapes, size: Size) -> Size | None:
+        """``size`` with the width and depth of the stored tensors, or None if any is missing or misshapen."""
+        size = size._replace(hidden=(stored.get("w_hh") or (0,))[-1], layers=count_layers(stored))
+        return size if self.accepts(size) and self.shapes(size).items() <= stored.items() else None
 
 
 def _dense_shapes(**layers: tuple[int, int]) -> Shapes:
@@ -97,17 +94,13 @@ def _window_batches(projected: np.ndarray, length: int, per_batch: int) -> list[
 
 
 class Network(Architecture):
-    """A recurrent model, which can be trained by gradient descent."""
+    """A recurrent model of any width and depth."""
 
     hidden_multiple = ATTENTION_HEADS
 
     def accepts(self, size):
         return size.hidden > 0 and size.hidden % self.hidden_multiple == 0
 
-    @abstractmethod
-    def forward(self, layers: Layers, inputs: np.ndarray) -> np.ndarray:
-        """From [step, ticker, feature, sample] inputs to [sample, ticker] forecasts in one go."""
-
 
 class PlainLstm(Network):
     """One recurrence over all tickers' features side by side; its last state gives every forecast."""
@@ -120,23 +113,18 @@ class PlainLstm(Network):
     def _head_shapes(self, size: Size) -> Shapes:
         return _dense_shapes(out=(size.tickers, size.hidden))
 
-    def _head(self, layers: Layers, states: np.ndarray) -> np.ndarray:
-        return layers.dense("out", layers.dropout(layers.view(states, lambda steps: steps[-1].T)))
+    def _head(self, tensors: Tensors, states: np.ndarray) -> np.ndarray:
+        return dense(tensors, "out", states[-1].T)
 
-    def forward(self, layers, inputs):
-        side_by_side = inputs.reshape(len(inputs), -1, inputs.shape[-1])
-        return self._head(layers, layers.recur(layers.project(side_by_side)))
-
-    def split(self, tensors, size):
-        shared = dict(tensors)
-        return {"w_ih": shared.pop("w_ih").reshape(-1, size.tickers, size.features).swapaxes(0, 1)}, shared
+    def ticker_axes(self, size):
+        return {"w_ih": 1}
 
     def encode(self, tensors, inputs, length):
-        return (inputs @ tensors["w_ih"].mT).sum(axis=0)
+        return inputs.swapaxes(0, 1).reshape(inputs.shape[1], -1) @ tensors["w_ih"].T
 
     def combine(self, tensors, blocks, tickers, length):
-        layers, batches = Layers(tensors), _window_batches(sum(blocks).T, length, _SEQUENCES_PER_PASS)
-        return np.concatenate([self._head(layers, layers.recur(batch)) for batch in batches])[:, tickers]
+        batches = _window_batches(sum(blocks).T, length, _SEQUENCES_PER_PASS)
+        return np.concatenate([self._head(tensors, recur(tensors, batch)) for batch in batches])[:, tickers]
 
 
 class TimeAttentionLstm(PlainLstm):
@@ -148,10 +136,9 @@ class TimeAttentionLstm(PlainLstm):
         middle = size.hidden // 2
         return _attention_shapes(size.hidden) | _dense_shapes(mid=(middle, size.hidden), out=(size.tickers, middle))
 
-    def _head(self, layers, states):
-        attended = layers.attention(layers.view(states, lambda steps: steps.transpose(2, 0, 1)), slice(-1, None))
-        summary = layers.dropout(layers.view(attended, lambda last: last[:, 0]))
-        return layers.dense("out", layers.relu(layers.dense("mid", summary)))
+    def _head(self, tensors, states):
+        summary = attention(tensors, states.transpose(2, 0, 1), slice(-1, None))[:, 0]
+        return dense(tensors, "out", np.maximum(dense(tensors, "mid", summary), 0))
 
 
 class CrossAttentionLstm(Network):
@@ -159,67 +146,56 @@ class CrossAttentionLstm(Network):
 
     is_quadratic = True
 
-    def _head_shapes(self, size: Size) -> Shapes:
-        return _attention_shapes(size.hidden) | _dense_shapes(out=(1, size.hidden))
-
     def shapes(self, size):
-        return _recurrent_shapes(size, size.features, size.tickers) | self._head_shapes(size)
-
-    def _last_states(self, layers: Layers, projected: np.ndarray) -> np.ndarray:
-        return layers.view(layers.recur(projected), lambda steps: steps[-1].transpose(2, 0, 1))
-
-    def _head(self, layers: Layers, states: np.ndarray, tickers: slice) -> np.ndarray:
-        forecasts = layers.dense("out", layers.dropout(layers.attention(states, tickers)))
-        return layers.view(forecasts, lambda single: single[..., 0])
-
-    def forward(self, layers, inputs):
-        return self._head(layers, self._last_states(layers, layers.project(inputs)), slice(None))
+        head = _attention_shapes(size.hidden) | _dense_shapes(out=(1, size.hidden))
+        return _recurrent_shapes(size, size.features, size.tickers) | head
 
-    def split(self, tensors, size):
-        own = dict(tensors)
-        return own, {name: own.pop(name) for name in self._head_shapes(size)}
+    def ticker_axes(self, size):
+        return dict.fromkeys(_recurrent_shapes(size, size.features), 0)
 
     def encode(self, tensors, inputs, length):
         batches = _window_batches(tensors["w_ih"] @ inputs.mT, length, max(_SEQUENCES_PER_PASS // len(inputs), 64))
-        states = np.concatenate([self._last_states(Layers(tensors), batch).copy() for batch in batches])
+        states = np.concatenate([recur(tensors, batch)[-1].transpose(2, 0, 1).copy() for batch in batches])
         return states.reshape(len(states), -1)
 
     def combine(self, tensors, blocks, tickers, length):
-        states = np.concatenate(blocks, axis=1)
-        return self._head(Layers(tensors), states.reshape(len(states), -1, len(tensors["b_proj"])), tickers)
+        states = np.concatenate(blocks, axis=1).reshape(len(blocks[0]), -1, len(tensors["b_proj"]))
+        return dense(tensors, "out", attention(tensors, states, tickers))[..., 0]
 
 
-def recent_changes(steps: np.ndarray, length: int) -> np.ndarray:
+def recent_changes(steps: np.ndarray, length: int, varied: np.ndarray) -> np.ndarray:
     """What the ridge model sees of each window of [step, feature] values.
 
     First come the earlier closes less the last one, newest first, then every feature's change over the last
-    step. That change is clipped, as a feature that was constant in training has no meaningful scale. A flat
-    window, such as the copies that stand in for a ticker before its listing, is all zeros and moves no fit.
+    step. A feature that has not ``varied`` in the ticker's training steps has no scale, so its change counts as 0. A
+    flat window, such as the copies that stand in for a ticker before its listing, is all zeros and moves no fit.
     """
     closes = sliding_window_view(steps[:, CLOSE], length)
     last_change = steps[length - 1 :] - steps[max(length - 2, 0) :][: len(closes)]
-    return np.hstack((closes[:, ::-1][:, 1:] - closes[:, -1:], np.clip(last_change, -1, 1)))
+    return np.hstack((closes[:, ::-1][:, 1:] - closes[:, -1:], last_change * varied))
 
 
 class Ridge(Architecture):
     """The last close plus a weighted sum of :func:`recent_changes`.
 
     The weights are shared by the basket. ``w_out`` and ``b_out`` carry each ticker's last close from the
-    scale of its closes to the scale of its labels.
+    scale of its closes to the scale of its labels, and ``varied`` is 1 for its features that have a scale.
     """
 
     def shapes(self, size):
-        return {"w_changes": (size.steps - 1 + size.features,), "w_out": (size.tickers,), "b_out": (size.tickers,)}
+        per_ticker = {"w_out": (size.tickers,), "b_out": (size.tickers,), "varied": (size.tickers, size.features)}
+        return {"w_changes": (size.steps - 1 + size.features,)} | per_ticker
 
     def accepts(self, size):
         return size.features == len(FEATURES)
 
-    def split(self, tensors, size):
-        return tensors | {"w_changes": np.tile(tensors["w_changes"], (size.tickers, 1))}, {}
+    def ticker_axes(self, size):
+        return {"w_changes": None, "w_out": 0, "b_out": 0, "varied": 0}
 
     def encode(self, tensors, inputs, length):
-        moves = [recent_changes(steps, length) @ weights for steps, weights in zip(inputs, tensors["w_changes"])]
-        return inputs[:, length - 1 :, CLOSE].T * tensors["w_out"] + tensors["b_out"] + np.transpose(moves)
+        changes = (recent_changes(steps, length, varied) for steps, varied in zip(inputs, tensors["varied"]))
+        moves = np.transpose([own @ tensors["w_changes"] for own in changes])
+        return inputs[:, length - 1 :, CLOSE].T * tensors["w_out"] + tensors["b_out"] + moves
 
     def combine(self, tensors, blocks, tickers, length):
         return np.concatenate(blocks, axis=1)[:, tickers]

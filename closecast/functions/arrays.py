@@ -20,7 +20,7 @@ def to_vector(rows: Rows, name: str) -> np.ndarray:
 def to_matrix(rows: Rows, name: str) -> np.ndarray:
     """A column of equally long arrays as a matrix with one line per row."""
     values = pc.list_flatten(rows.column(name)).to_numpy(zero_copy_only=False)
-    return values.reshape(rows.num_rows, -1)
+    return values.reshape(rows.num_rows, len(values) // rows.num_rows)
 
 
 def finite_array(values: np.ndarray) -> pa.Array:

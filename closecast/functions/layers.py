@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Container
 
 import numpy as np
 
@@ -19,181 +19,66 @@ def layer_suffix(layer: int) -> str:
     return f"_{layer + 1}" if layer else ""
 
 
-def count_layers(tensors: Tensors) -> int:
+def count_layers(tensor_names: Container[str]) -> int:
     count = 1
-    while f"w_hh{layer_suffix(count)}" in tensors:
+    while f"w_hh{layer_suffix(count)}" in tensor_names:
         count += 1
     return count
 
 
+def dense(tensors: Tensors, name: str, values: np.ndarray) -> np.ndarray:
+    """Apply ``w_<name>`` and ``b_<name>`` to the last axis."""
+    rows = values.reshape(-1, values.shape[-1])
+    return (rows @ tensors[f"w_{name}"].T + tensors[f"b_{name}"]).reshape(*values.shape[:-1], -1)
+
+
 def _by_head(values: np.ndarray) -> np.ndarray:
     """A [batch, head, position, width] view of [batch, position, heads * width] values."""
     return values.reshape(*values.shape[:2], ATTENTION_HEADS, -1).swapaxes(1, 2)
 
 
-class Layers:
-    """One pass through a network with the given tensors.
-
-    With ``gradients`` it is a training pass: every layer notes how to send an error back through it, and
-    :meth:`backward` adds up each tensor's gradient there.
-    """
-
-    def __init__(
-        self,
-        tensors: Tensors,
-        gradients: Tensors | None = None,
-        dropout_rate: float = 0.0,
-        random: np.random.Generator | None = None,
-    ):
-        self.tensors = tensors
-        self.gradients = gradients
-        self.dropout_rate = dropout_rate
-        self.random = random
-        self._steps_back: list[Callable[[np.ndarray], np.ndarray]] = []
-
-    def _note(self, step_back: Callable[[np.ndarray], np.ndarray]) -> None:
-        if self.gradients is not None:
-            self._steps_back.append(step_back)
-
-    def backward(self, error: np.ndarray) -> None:
-        while self._steps_back:
-            error = self._steps_back.pop()(error)
-
-    def view(self, values: np.ndarray, pick: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Slice or transpose. ``pick`` must return a view of its argument."""
-
-        def back(error):
-            spread = np.zeros_like(values)
-            pick(spread)[...] = error
-            return spread
-
-        self._note(back)
-        return pick(values)
-
-    def _mask(self, values: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        self._note(lambda error: error * factors)
-        return values * factors
-
-    def relu(self, values: np.ndarray) -> np.ndarray:
-        return self._mask(values, values > 0)
-
-    def dropout(self, values: np.ndarray) -> np.ndarray:
-        if not self.dropout_rate:
-            return values
-        kept = self.random.random(values.shape, dtype=np.float32) >= self.dropout_rate
-        return self._mask(values, kept / values.dtype.type(1 - self.dropout_rate))
-
-    def dense(self, name: str, values: np.ndarray) -> np.ndarray:
-        """Apply ``w_<name>`` and ``b_<name>`` to the last axis."""
-        weights, rows = self.tensors[f"w_{name}"], values.reshape(-1, values.shape[-1])
-
-        def back(error):
-            error = error.reshape(len(rows), -1)
-            self.gradients[f"w_{name}"] += error.T @ rows
-            self.gradients[f"b_{name}"] += error.sum(axis=0)
-            return (error @ weights).reshape(values.shape)
-
-        self._note(back)
-        return (rows @ weights.T + self.tensors[f"b_{name}"]).reshape(*values.shape[:-1], -1)
-
-    def attention(self, states: np.ndarray, asking: slice) -> np.ndarray:
-        """Multi-head attention of the ``asking`` positions over all of [batch, position, width] states."""
-        packed = self.dense("qkv", states)
-
-        def unpack(array):
-            queries, keys, values = np.split(array, 3, axis=-1)
-            return _by_head(queries[:, asking]), _by_head(keys), _by_head(values)
-
-        queries, keys, values = map(np.ascontiguousarray, unpack(packed))
-        scale = queries.shape[-1] ** -0.5
-        scaled_keys = np.ascontiguousarray(keys.mT) * scale
-        rows = max(_ATTENTION_CELLS // keys[..., 0].size, 1)
-        slabs = [np.s_[:, :, start : start + rows] for start in range(0, queries.shape[2], rows)]
-
-        def softmax_terms(slab):
-            terms = queries[slab] @ scaled_keys
-            terms -= terms.max(axis=-1, keepdims=True)
-            return np.exp(terms, out=terms), terms.sum(axis=-1, keepdims=True)
-
-        def back(error):
-            spread = np.zeros_like(packed)
-            to_queries, to_keys, to_values = unpack(spread)
-            for slab in slabs:
-                weights, slab_error = np.divide(*softmax_terms(slab)), _by_head(error)[slab]
-                to_values += weights.mT @ slab_error
-                pull = slab_error @ values.mT
-                pull = weights * (pull - np.vecdot(pull, weights)[..., None]) * scale
-                to_queries[slab] = pull @ keys
-                to_keys += pull.mT @ queries[slab]
-            return spread
-
-        mixed = np.empty(states[:, asking].shape, packed.dtype)
-        for slab in slabs:
-            terms, totals = softmax_terms(slab)
-            _by_head(mixed)[slab] = terms @ values / totals
-        self._note(back)
-        return self.dense("proj", mixed)
-
-    def project(self, inputs: np.ndarray, layer: int = 0) -> np.ndarray:
-        """What [step, ..., width, batch] inputs add to a recurrent layer's gates."""
-        name = f"w_ih{layer_suffix(layer)}"
-
-        def back(error):
-            self.gradients[name] += (error @ inputs.mT).sum(axis=0)
-            return self.tensors[name].mT @ error if layer else None
-
-        self._note(back)
-        return self.tensors[name] @ inputs
-
-    def recur(self, projected: np.ndarray) -> np.ndarray:
-        """All recurrent layers, from the first one's projected inputs to the last one's state at every step."""
-        states = self._lstm(projected, 0)
-        for layer in range(1, count_layers(self.tensors)):
-            states = self._lstm(self.project(self.dropout(states), layer), layer)
-        return states
-
-    def _lstm(self, projected: np.ndarray, layer: int) -> np.ndarray:
-        recurrent_name, bias_name = f"w_hh{layer_suffix(layer)}", f"b_gates{layer_suffix(layer)}"
-        recurrent = self.tensors[recurrent_name]
-        width = recurrent.shape[-1]
-        blocks = [np.s_[..., start : start + width, :] for start in range(0, 4 * width, width)]
-        # A sigmoid is a tanh at half scale, so one call activates the input, forget, cell and output gates.
-        scale = np.full(projected.shape[1:], 0.5, recurrent.dtype)
-        scale[blocks[2]] = 1
-        lift, bias = 1 - scale, np.zeros_like(scale) + self.tensors[bias_name][..., None]
-
-        states = np.empty((*projected.shape[:-2], width, projected.shape[-1]), recurrent.dtype)
-        state = cell = np.zeros_like(states[0])
-        history = []
-        for step, step_inputs in enumerate(projected):
-            gates = recurrent @ state
-            gates += step_inputs
-            gates += bias
-            gates *= scale
-            np.tanh(gates, out=gates)
-            gates *= scale
-            gates += lift
-            admit, keep, candidate, emit = [gates[block] for block in blocks]
-            previous_cell, cell = cell, keep * cell + admit * candidate
-            squashed = np.tanh(cell)
-            state = np.multiply(emit, squashed, out=states[step])
-            if self.gradients is not None:
-                history.append((gates, previous_cell, squashed))
-
-        def back(error):
-            to_gates, floor = np.empty_like(projected), lift - scale
-            to_state = to_cell = 0
-            for step, (gates, previous_cell, squashed) in reversed(list(enumerate(history))):
-                admit, keep, candidate, emit = [gates[block] for block in blocks]
-                to_state = to_state + error[step]
-                to_cell = to_cell + to_state * emit * (1 - squashed * squashed)
-                pulls = (to_cell * candidate, to_cell * previous_cell, to_cell * admit, to_state * squashed)
-                np.concatenate(pulls, axis=-2, out=to_gates[step])
-                to_gates[step] *= (1 - gates) * (gates - floor)
-                to_state, to_cell = recurrent.mT @ to_gates[step], to_cell * keep
-            self.gradients[recurrent_name] += (to_gates[1:] @ states[:-1].mT).sum(axis=0)
-            self.gradients[bias_name] += to_gates.sum(axis=0).sum(axis=-1)
-            return to_gates
-
-        self._note(back)
-        return states
+def attention(tensors: Tensors, states: np.ndarray, asking: slice) -> np.ndarray:
+    """Multi-head attention of the ``asking`` positions over all of [batch, position, width] states."""
+    queries, keys, values = np.split(dense(tensors, "qkv", states), 3, axis=-1)
+    queries, keys, values = (np.ascontiguousarray(_by_head(part)) for part in (queries[:, asking], keys, values))
+    scaled_keys = np.ascontiguousarray(keys.mT) * queries.shape[-1] ** -0.5
+    mixed, rows = np.empty(states[:, asking].shape), max(_ATTENTION_CELLS // keys[..., 0].size, 1)
+    for start in range(0, queries.shape[2], rows):
+        slab = np.s_[:, :, start : start + rows]
+        terms = queries[slab] @ scaled_keys
+        terms -= terms.max(axis=-1, keepdims=True)
+        np.exp(terms, out=terms)
+        _by_head(mixed)[slab] = terms @ values / terms.sum(axis=-1, keepdims=True)
+    return dense(tensors, "proj", mixed)
+
+
+def recur(tensors: Tensors, projected: np.ndarray) -> np.ndarray:
+    """All recurrent layers, from the first one's [step, ..., gate, batch] inputs to the last one's states."""
+    states = _lstm(projected, tensors["w_hh"], tensors["b_gates"])
+    for suffix in map(layer_suffix, range(1, count_layers(tensors))):
+        states = _lstm(tensors[f"w_ih{suffix}"] @ states, tensors[f"w_hh{suffix}"], tensors[f"b_gates{suffix}"])
+    return states
+
+
+def _lstm(projected: np.ndarray, recurrent: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    width = recurrent.shape[-1]
+    blocks = [np.s_[..., start : start + width, :] for start in range(0, 4 * width, width)]
+    # A sigmoid is a tanh at half scale, so one call activates the input, forget, cell and output gates.
+    scale = np.full(projected.shape[1:], 0.5)
+    scale[blocks[2]] = 1
+    lift, bias = 1 - scale, np.zeros_like(scale) + bias[..., None]
+
+    states = np.empty((*projected.shape[:-2], width, projected.shape[-1]))
+    state = cell = np.zeros_like(states[0])
+    for step, step_inputs in enumerate(projected):
+        gates = recurrent @ state
+        gates += step_inputs
+        gates += bias
+        gates *= scale
+        np.tanh(gates, out=gates)
+        gates *= scale
+        gates += lift
+        admit, keep, candidate, emit = [gates[block] for block in blocks]
+        cell = keep * cell + admit * candidate
+        state = np.multiply(emit, np.tanh(cell), out=states[step])
+    return states

@@ -70,6 +70,15 @@ def merged(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
     return bars.join(deliveries, list(BAR_KEY), "left_anti").select(columns).union(deliveries.select(columns))
 
 
+def first_differences(bars: DataFrame, known: DataFrame) -> DataFrame:
+    """Per ticker with a bar that ``known`` lacks or holds with other values: the ``first_changed_date``."""
+    # Only a digest of the values is shuffled. Adding 0 makes the two zeros one.
+    values = ", ".join(f"coalesce({finite(name)} + 0, double('NaN'))" for name in BAR_VALUES)
+    bars, known = (rows.selectExpr(*BAR_KEY, f"xxhash64({values}) AS digest") for rows in (bars, known))
+    differing = bars.join(known, bars.columns, "left_anti")
+    return differing.groupBy("ticker").agg(*named(first_changed_date="min(bar_date)"))
+
+
 def feed_effects(deliveries: DataFrame, bars: DataFrame) -> DataFrame:
     """Per ticker: how many delivered bars extend, fill, correct or repeat the stored ones."""
     stored = bars.select(

@@ -1,26 +1,28 @@
 """Running stored models over scaled steps, with the work of large baskets spread over many tasks.
 
-1. Each model is checked and cut into blocks of tickers.
+1. Each model's shapes are checked, and Spark slices its tensors into blocks of tickers.
 2. Each block meets the steps of its tickers and encodes them.
 3. The encodings are regrouped by stretch of time and combined into forecasts.
 
-A task in stage 2 holds the calendar of one block. A task in stage 3 holds a few windows of one basket, which
-is always much less than the basket's model, itself a single row of the weights table.
+A task in stage 2 holds the calendar and the weights of one block. A task in stage 3 holds the encodings of a few
+windows of one basket, and the tensors that come after them. No Python task ever sees a whole model.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from closecast.functions.architectures import ARCHITECTURES, Size
 from closecast.functions.arrays import finite_array, pack, to_cube, to_vector, unpack
 from closecast.functions.layers import Tensors
-from closecast.functions.sql import literal
+from closecast.functions.sql import array_of, derive, literal, named
+from closecast.operators.series import Series
 from closecast.runtime import task_count
 
 TICKERS_PER_BLOCK = 16
@@ -29,14 +31,20 @@ TICKERS_PER_BLOCK = 16
 CELLS_PER_TILE = 8192
 ATTENDING_TICKERS_PER_TILE = 2048
 
-_BLOCKS = pa.schema(
+# The steps of one member, for the windows in the ``notes`` of :func:`score`. They need no shuffle of their own.
+MEMBER_STEPS = Series(("basket_id", "block", "ticker_idx"), "step_no")
+
+_CUTS = pa.schema(
     {
         "basket_id": pa.int64(),
-        "block": pa.int32(),
+        "model_run_id": pa.string(),
         "model_type": pa.string(),
         "n_tickers": pa.int32(),
-        "own": pa.binary(),
-        "shared": pa.binary(),
+        "is_finite": pa.bool_(),
+        "tensor_name": pa.string(),
+        "encodes": pa.bool_(),
+        "axis": pa.int32(),
+        "n_lines": pa.int32(),
     }
 )
 _TILES = pa.schema(
@@ -52,72 +60,111 @@ _TILES = pa.schema(
     }
 )
 _SCORES = pa.schema(
-    {"basket_id": pa.int64(), "ticker_idx": pa.int32(), "step_no": pa.int32(), "predicted_scaled": pa.float64()}
+    {
+        "basket_id": pa.int64(),
+        "ticker_idx": pa.int32(),
+        "step_no": pa.int32(),
+        "predicted_scaled": pa.float64(),
+        "notes": pa.list_(pa.float64()),
+    }
 )
 
 
-def _read_tensors(rows: pa.Table) -> Tensors:
-    """The stored tensors whose dims agree with their number of values."""
+def _plan_cuts(described: pa.Table, length: int) -> pa.Table:
+    """Which tensors a model uses and how they are cut. Each is ``n_lines`` lines that the tickers share evenly."""
+    rows = described.to_pylist()
+    model = rows[0]
+    stored = {
+        row["tensor_name"]: tuple(row["dims"])
+        for row in rows
+        if all(extent and extent > 0 for extent in row["dims"]) and math.prod(row["dims"]) == row["n_values"]
+    }
+    architecture = ARCHITECTURES[model["model_type"]]
+    size = architecture.measured(stored, Size(model["n_tickers"], model["n_features"], length))
+    if size is None:
+        return _CUTS.empty_table()
+    shapes, axes = architecture.shapes(size), architecture.ticker_axes(size)
+    model["is_finite"] = all(row["is_finite"] for row in rows if row["tensor_name"] in shapes)
+    cuts = []
+    for name, shape in shapes.items():
+        axis = axes.get(name)
+        n_lines = math.prod(shape[: axis or 0])
+        cuts.append(model | {"tensor_name": name, "encodes": name in axes, "axis": axis, "n_lines": n_lines})
+    return pa.Table.from_pylist(cuts, _CUTS)
+
+
+def _block_tensors(models: DataFrame, weights: DataFrame, length: int, block_size: int) -> DataFrame:
+    """One row per block and tensor of every usable model. Block 0 also gets the tensors that ``combine`` needs."""
+    known = models.where(f"model_type IN ({', '.join(map(literal, ARCHITECTURES))})")
+    facts = named(n_values="size(weights)", is_finite="forall(weights, value -> abs(value) < float('inf')) IS TRUE")
+    cuts = (
+        known.select("basket_id", "model_run_id", "model_type", "n_tickers", "n_features")
+        .join(weights.select("model_run_id", "tensor_name", "dims", *facts), "model_run_id")
+        .groupBy("basket_id")
+        .applyInArrow(lambda described: _plan_cuts(described, length), from_arrow_schema(_CUTS))
+    )
+    width = "int(size(weights) DIV n_lines DIV n_tickers)"
+    start = f"(line * n_tickers + block * {block_size}) * {width} + 1"
+    count = f"least({block_size}, n_tickers - block * {block_size}) * {width}"
+    share = f"flatten(transform(sequence(0, n_lines - 1), line -> slice(weights, {start}, {count})))"
+    blocks = f"sequence(0, IF(encodes, int((n_tickers - 1) DIV {block_size}), 0))"
+    parts = f"posexplode(transform({blocks}, block -> IF(axis IS NULL, weights, {share}))) AS (block, weights)"
+    return cuts.join(weights, ["model_run_id", "tensor_name"]).selectExpr(*_CUTS.names, "dims", parts)
+
+
+def _read_tensors(parts: pa.Table, encodes: bool) -> Tensors:
+    """One stage's tensors of a block. A single bad value spoils all of a model."""
     tensors = {}
-    for name, dims, weights in zip(rows["tensor_name"].to_pylist(), rows["dims"].to_pylist(), rows["weights"]):
-        if all(size and size > 0 for size in dims) and math.prod(dims) == len(weights):
-            tensors[name] = weights.values.to_numpy(zero_copy_only=False).astype(float).reshape(dims)
+    for part, weights in zip(parts.drop_columns("weights").to_pylist(), parts["weights"]):
+        if part["encodes"] == encodes:
+            dims = [-1 if axis == part["axis"] else extent for axis, extent in enumerate(part["dims"])]
+            values = weights.values.to_numpy(zero_copy_only=False).astype(float).reshape(dims)
+            tensors[part["tensor_name"]] = values if part["is_finite"] else np.full_like(values, np.nan)
     return tensors
 
 
-def _cut_into_blocks(rows: pa.Table, length: int, block_size: int) -> pa.Table:
-    model = rows.select(["basket_id", "model_type", "n_tickers", "n_features"])[:1].to_pylist()[0]
-    architecture, size = ARCHITECTURES[model["model_type"]], Size(model["n_tickers"], model["n_features"], length)
-    tensors = architecture.checked(_read_tensors(rows), size)
-    if tensors is None:
-        return _BLOCKS.empty_table()
-    if not all(np.isfinite(tensor).all() for tensor in tensors.values()):
-        tensors = {name: np.full_like(tensor, np.nan) for name, tensor in tensors.items()}
-    own, shared = architecture.split(tensors, size)
-    blocks = [
-        model | {"block": block, "own": pack({name: own[name][start : start + block_size] for name in own})}
-        for block, start in enumerate(range(0, size.tickers, block_size))
-    ]
-    blocks[0]["shared"] = pack(shared)
-    return pa.Table.from_pylist(blocks, _BLOCKS)
-
-
-def _encode(steps: pa.Table, blocks: pa.Table, length: int, cells: int, attending: int) -> pa.Table:
-    if not steps.num_rows or not blocks.num_rows:
+def _encode(steps: pa.Table, parts: pa.Table, length: int, cells: int, attending: int) -> pa.Table:
+    if not steps.num_rows or not parts.num_rows:
         return _TILES.empty_table()
-    block, inputs = blocks.to_pylist()[0], to_cube(steps, "inputs")
-    architecture, n_tickers = ARCHITECTURES[block["model_type"]], block["n_tickers"]
+    block = parts.select(["basket_id", "block", "model_type", "n_tickers"])[:1].to_pylist()[0]
+    architecture, n_tickers, inputs = ARCHITECTURES[block["model_type"]], block["n_tickers"], to_cube(steps, "inputs")
     n_windows = inputs.shape[1] - length + 1
     if n_windows < 1:
         return _TILES.empty_table()
     with np.errstate(all="ignore"):
-        encoded = architecture.encode(unpack(block["own"]), np.where(np.isinf(inputs), np.nan, inputs), length)
+        encoded = architecture.encode(_read_tensors(parts, True), np.where(np.isinf(inputs), np.nan, inputs), length)
+    block["shared"] = pack(_read_tensors(parts, False))
+    notes, tickers = to_cube(steps, "notes")[:, length - 1 :], np.unique(to_vector(steps, "ticker_idx"))
     first_window_end = int(to_vector(steps, "step_no").min()) + length - 1
-    tile_windows = max(cells // n_tickers, 1)
-    tile_lines = tile_windows + len(encoded) - n_windows
+
+    # Tiles of lines per step overlap. They are at least as long as that overlap, so no line travels more than twice.
+    overlap = len(encoded) - n_windows
+    tile_windows = max(cells // n_tickers, overlap, 1)
     tile_tickers = attending if architecture.is_quadratic else n_tickers
     tiles = []
     for window in range(0, n_windows, tile_windows):
-        lines = pack({"lines": encoded[window : window + tile_lines]})
-        stretch = block | {"first_step": first_window_end + window, "encoded": lines}
-        for ticker in range(0, n_tickers, tile_tickers):
-            tiles.append(stretch | {"first_ticker": ticker, "end_ticker": ticker + tile_tickers})
+        lines = encoded[window : window + tile_windows + overlap]
+        for first in range(0, n_tickers, tile_tickers):
+            own_notes = notes[(first <= tickers) & (tickers < first + tile_tickers), window : window + tile_windows]
+            place = {"first_step": first_window_end + window, "first_ticker": first, "end_ticker": first + tile_tickers}
+            tiles.append(block | place | {"encoded": pack({"lines": lines, "notes": own_notes})})
     return pa.Table.from_pylist(tiles, _TILES)
 
 
 def _combine(parts: pa.Table, length: int) -> pa.Table:
     blocks = parts.sort_by("block").to_pylist()
-    tile = blocks[0]
-    encodings = [unpack(block["encoded"])["lines"] for block in blocks]
-    tickers = slice(tile["first_ticker"], tile["end_ticker"])
+    tile, encoded = blocks[0], [unpack(block["encoded"]) for block in blocks]
+    architecture, tickers = ARCHITECTURES[tile["model_type"]], slice(tile["first_ticker"], tile["end_ticker"])
     with np.errstate(all="ignore"):
-        forecasts = ARCHITECTURES[tile["model_type"]].combine(unpack(tile["shared"]), encodings, tickers, length)
+        forecasts = architecture.combine(unpack(tile["shared"]), [part["lines"] for part in encoded], tickers, length)
+    notes = np.concatenate([part["notes"] for part in encoded]).swapaxes(0, 1)
     window, ticker = np.indices(forecasts.shape).reshape(2, -1)
     columns = {
         "basket_id": np.full(forecasts.size, tile["basket_id"]),
         "ticker_idx": ticker + tile["first_ticker"],
         "step_no": window + tile["first_step"],
         "predicted_scaled": finite_array(forecasts.ravel()),
+        "notes": pa.ListArray.from_arrays(np.arange(forecasts.size + 1) * notes.shape[2], finite_array(notes.ravel())),
     }
     return pa.table(columns, _SCORES)
 
@@ -127,6 +174,7 @@ def score(
     weights: DataFrame,
     steps: DataFrame,
     length: int,
+    notes: Sequence[str] = (),
     block_size: int = TICKERS_PER_BLOCK,
     tile_cells: int = CELLS_PER_TILE,
     tile_tickers: int = ATTENDING_TICKERS_PER_TILE,
@@ -137,33 +185,18 @@ def score(
     ``steps`` has the scaled ``inputs`` of every ``ticker_idx`` and ``step_no``. The result has
     ``predicted_scaled`` per ticker and last step of a window. A model of unknown type, or with a missing or
     misshapen tensor, gives no rows; a null input or weight gives null for the forecasts that depend on it.
-    The three sizes only shape the tasks, never the result.
-    """
-
-    def grouped(rows: DataFrame, *key: str) -> GroupedData:
-        return rows.repartition(task_count(rows.sparkSession), *key).groupBy(*key)
-
-    def cut(tensors: pa.Table) -> pa.Table:
-        return _cut_into_blocks(tensors, length, block_size)
 
-    def encode(block_steps: pa.Table, block: pa.Table) -> pa.Table:
-        return _encode(block_steps, block, length, tile_cells, tile_tickers)
+    ``notes`` are numeric SQL expressions over ``steps``, such as a later close. Their values at a window's last step
+    travel with it and come back as a list, which saves a join. The three sizes only shape the tasks, never the result.
+    """
+    n_tasks, block, tile = task_count(steps.sparkSession), ("basket_id", "block"), _TILES.names[:3]
 
-    def combine(parts: pa.Table) -> pa.Table:
-        return _combine(parts, length)
+    def encode(block_steps: pa.Table, parts: pa.Table) -> pa.Table:
+        return _encode(block_steps, parts, length, tile_cells, tile_tickers)
 
-    tensors = (
-        models.where(f"model_type IN ({', '.join(map(literal, ARCHITECTURES))})")
-        .join(weights, "model_run_id")
-        .select("basket_id", "model_type", "n_tickers", "n_features", "tensor_name", "dims", "weights")
-    )
-    blocks = grouped(tensors, "basket_id").applyInArrow(cut, from_arrow_schema(_BLOCKS))
-    blocked_steps = steps.selectExpr(
-        "basket_id", f"int(ticker_idx DIV {block_size}) AS block", "ticker_idx", "step_no", "inputs"
-    )
-    tiles = (
-        grouped(blocked_steps, "basket_id", "block")
-        .cogroup(grouped(blocks, "basket_id", "block"))
-        .applyInArrow(encode, from_arrow_schema(_TILES))
-    )
-    return grouped(tiles, "basket_id", "first_step", "first_ticker").applyInArrow(combine, from_arrow_schema(_SCORES))
+    tensors = _block_tensors(models, weights, length, block_size).repartition(n_tasks, *block)
+    blocked = derive(steps, block=f"int(ticker_idx DIV {block_size})").repartition(n_tasks, *block)
+    noted = blocked.selectExpr(*MEMBER_STEPS.key, "step_no", "inputs", f"{array_of(notes)}::array<double> AS notes")
+    tiles = noted.groupBy(*block).cogroup(tensors.groupBy(*block)).applyInArrow(encode, from_arrow_schema(_TILES))
+    by_tile = tiles.repartition(n_tasks, *tile).groupBy(*tile)
+    return by_tile.applyInArrow(lambda parts: _combine(parts, length), from_arrow_schema(_SCORES))

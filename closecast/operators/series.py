@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from closecast.columns import BAR_KEY, BAR_VALUES
 from closecast.functions.numeric import finite
 from closecast.functions.sql import all_present, count_true, derive, named
+from closecast.operators.skew import top_rows
 from closecast.runtime import task_count
 
 
@@ -98,8 +99,8 @@ def keep_newest(numbered_bars: DataFrame, n_bars: int) -> DataFrame:
 
 
 def newest_bars(bars: DataFrame, n_bars: int) -> DataFrame:
-    """:func:`keep_newest` for bars that are not numbered yet."""
-    return keep_newest(number_bars(bars), n_bars)
+    """:func:`keep_newest` for bars that are not numbered yet. Each task drops its older bars before the shuffle."""
+    return number_bars(top_rows(bars, DAILY.key, f"{DAILY.order} DESC", n_bars))
 
 
 def filled(column: str, series: Series = DAILY) -> str:

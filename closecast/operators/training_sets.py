@@ -16,6 +16,7 @@ from closecast.functions.numeric import finite, scaled, span
 from closecast.functions.sql import array_of, count_true, derive, named, text_array
 from closecast.operators.series import Series, sequences
 from closecast.operators.skew import fan_out
+from closecast.runtime import task_count
 from closecast.settings import Settings
 
 MEMBER_KEY = ("basket_id", "ticker")
@@ -26,14 +27,26 @@ SET_STEPS = Series(("basket_id", "set_name", "ticker"), "step_no")
 
 @dataclass(frozen=True)
 class Split:
-    """The earliest ``train_share`` of a basket's steps train its model; the others test it."""
+    """The earliest ``train_share`` of a basket's steps train its model; the others test it.
+
+    A sample has ``sequence_length`` steps as inputs and the targets of the next ``horizon`` steps as labels.
+    """
 
     train_share: float
     sequence_length: int
+    horizon: int = 1
+
+    def __post_init__(self) -> None:
+        if self.horizon < 1:
+            raise ValueError("horizon must be positive")
 
     @classmethod
-    def of(cls, settings: Settings) -> Split:
-        return cls(settings.train_share, settings.sequence_length)
+    def of(cls, settings: Settings, horizon: int = 1) -> Split:
+        return cls(settings.train_share, settings.sequence_length, horizon)
+
+    @property
+    def sample_steps(self) -> int:
+        return self.sequence_length + self.horizon
 
     @property
     def train_steps(self) -> str:
@@ -42,7 +55,12 @@ class Split:
 
     @property
     def is_trainable(self) -> str:
-        return f"{self.train_steps} > {self.sequence_length}"
+        return f"{self.train_steps} >= {self.sample_steps}"
+
+    def in_training(self, name: str) -> str:
+        """A feature on the steps that are inputs of training samples, or the target on those that are first labels."""
+        first = self.sequence_length if name == TARGET else 0
+        return f"IF(step_no BETWEEN {first} AND train_steps - {self.horizon + (name != TARGET)}, {name}, NULL)"
 
 
 def dataset_shapes(steps: DataFrame) -> DataFrame:
@@ -59,8 +77,8 @@ def split_sizes(basket_ids: DataFrame, shapes: DataFrame, split: Split) -> DataF
     )
     return derive(
         derive(sizes, train_steps=split.train_steps, test_steps=f"n_steps - {split.train_steps}"),
-        train_samples=f"greatest(train_steps - {split.sequence_length}, 0)",
-        test_samples=f"greatest(test_steps - {split.sequence_length}, 0)",
+        train_samples=f"greatest(train_steps - {split.sample_steps - 1}, 0)",
+        test_samples=f"greatest(test_steps - {split.sample_steps - 1}, 0)",
         trainable=split.is_trainable,
     )
 
@@ -83,12 +101,8 @@ def split_report(basket_ids: DataFrame, scheduled_members: DataFrame, split: Spl
 
 
 def fit_scalers(steps: DataFrame, split: Split, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per member of a trainable basket, with the ranges that its training samples cover.
-
-    The last training step is only ever a label, and the first ``sequence_length`` are never labels.
-    """
-    inputs = [f"IF(step_no < train_steps - 1, {name}, NULL)" for name in features]
-    label = f"IF(step_no >= {split.sequence_length}, {TARGET}, NULL)"
+    """One row per member of a trainable basket, with the ranges that its training samples cover."""
+    inputs, label = list(map(split.in_training, features)), split.in_training(TARGET)
     return (
         derive(steps.where(split.is_trainable), train_steps=split.train_steps)
         .where("step_no < train_steps")
@@ -114,65 +128,70 @@ def as_ranges(scalers: DataFrame) -> DataFrame:
     return scalers.selectExpr(*MEMBER_KEY, ranges)
 
 
-def close_conversion(scalers: DataFrame, position: int) -> DataFrame:
-    """Per member: the ``close_factor`` and ``close_offset`` that put a scaled close on the scale of the labels.
-
-    ``position`` is that of the close among the scalers' features.
-    """
-    low, high = f"feature_mins[{position}]", f"feature_maxs[{position}]"
-    conversion = named(
+def close_conversion(scalers: DataFrame) -> DataFrame:
+    """Add the ``close_factor`` and ``close_offset`` that put a member's scaled close on the scale of its labels."""
+    low, high = (f"{bounds}[{FEATURES.index('close_price')}]" for bounds in ("feature_mins", "feature_maxs"))
+    return derive(
+        scalers,
         close_factor=f"{span(low, high)} / {span('target_min', 'target_max')}",
         close_offset=scaled(low, "target_min", "target_max"),
     )
-    return scalers.select(*MEMBER_KEY, "ticker_idx", "target_min", "target_max", *conversion)
 
 
-def scale_steps(steps: DataFrame, scalers: DataFrame, split: Split, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The steps of trainable baskets, scaled and assigned to a set. ``target_price`` stays unscaled.
+def scale_steps(steps: DataFrame, split: Split, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The steps of trainable baskets, scaled and assigned to a set, in one shuffle by member.
 
-    A test set that is too short for a single sample is left out.
+    A test set that is too short for a single sample is left out. So that models need no join with the scalers, a step
+    also holds the unscaled ``target_price``, its ``target_low`` and ``target_span``, its close on that scale as
+    ``last_close``, and in bit ``n`` of ``varied`` whether feature ``n`` varied in training at all.
     """
-    bounds = {name: (f"feature_mins[{n}]", f"feature_maxs[{n}]") for n, name in enumerate(features)}
-    bounds[TARGET] = "target_min", "target_max"
-    # Unpacked once per member. Doing it per step would also make the generated code too large to be compiled.
-    ranges = scalers.selectExpr(
-        *MEMBER_KEY,
-        *(f"{low} AS {name}_low" for name, (low, _) in bounds.items()),
-        *(f"{span(low, high)} AS {name}_span" for name, (low, high) in bounds.items()),
+    sampled = derive(steps.where(split.is_trainable), train_steps=split.train_steps).where(
+        f"step_no < train_steps OR n_steps - train_steps >= {split.sample_steps}"
+    )
+    by_member = sampled.repartition(task_count(steps.sparkSession), *MEMBER_KEY)
+    names, whole = [*features, TARGET], Series(MEMBER_KEY, "step_no").whole
+    bounded = derive(
+        by_member,
+        **{f"{name}_low": f"min({split.in_training(name)}) {whole}" for name in names},
+        **{f"{name}_high": f"max({split.in_training(name)}) {whole}" for name in names},
     )
-    sampled = steps.where(f"step_no < {split.train_steps} OR n_steps - {split.train_steps} > {split.sequence_length}")
-    return sampled.join(ranges, list(MEMBER_KEY)).selectExpr(
+    return bounded.select(
         *MEMBER_KEY,
-        "ticker_idx",
-        "step_no",
-        "bar_date",
-        *(f"({name} - {name}_low) / {name}_span AS {name}" for name in bounds),
-        f"{TARGET} AS target_price",
-        f"IF(step_no < {split.train_steps}, 'train', 'test') AS set_name",
+        *("ticker_idx", "step_no", "bar_date", "target_low"),
+        *named(
+            **{name: scaled(name, f"{name}_low", f"{name}_high") for name in names},
+            target_price=TARGET,
+            target_span=span("target_low", "target_high"),
+            last_close=scaled("close_price", "target_low", "target_high"),
+            varied=" | ".join(f"IF({name}_low < {name}_high, {1 << n}L, 0)" for n, name in enumerate(features)),
+            set_name="IF(step_no < train_steps, 'train', 'test')",
+        ),
     )
 
 
-def samples(scaled_steps: DataFrame, length: int, series: Series = SET_STEPS, **inputs: str) -> DataFrame:
+def samples(scaled_steps: DataFrame, length: int, horizon: int = 1, **inputs: str) -> DataFrame:
     """Cut scaled steps into samples with ``label_scaled``, ``label_price`` and a list for each of ``inputs``.
 
-    The label is the target of the step after the inputs, which is the close two steps after the last one.
+    The label is the target of the step after the inputs, which is the close two steps after the last one. With a
+    ``horizon`` above 1 it is a list of that many targets.
     """
-    return sequences(scaled_steps, series, length, inputs, {"label_scaled": TARGET, "label_price": "target_price"})
+    labels = {"label_scaled": TARGET, "label_price": "target_price"}
+    return sequences(scaled_steps, SET_STEPS, length, inputs, labels, horizon)
 
 
-def sample_tensors(scaled_steps: DataFrame, length: int) -> DataFrame:
+def sample_tensors(scaled_steps: DataFrame, length: int, horizon: int = 1) -> DataFrame:
     """Every sample written out in full: ``inputs`` lists its steps, and each step its scaled features."""
     packed = derive(scaled_steps, step=array_of(FEATURES)).drop(*FEATURES)
-    return samples(packed, length, inputs="step").select(
+    return samples(packed, length, horizon, inputs="step").select(
         "basket_id", "set_name", "sample_no", "ticker", "ticker_idx", "inputs", "label_scaled"
     )
 
 
-def sample_summaries(scaled_steps: DataFrame, length: int) -> DataFrame:
+def sample_summaries(scaled_steps: DataFrame, length: int, horizon: int = 1) -> DataFrame:
     """One narrow row per sample: its dates, the mean of its inputs, its last close and its label."""
     step_means = derive(scaled_steps, step_mean=f"({' + '.join(FEATURES)}) / {len(FEATURES)}")
     window_means = derive(step_means, x_mean=f"avg(step_mean) {SET_STEPS.last(length)}")
-    return samples(window_means, length).selectExpr(
+    return samples(window_means, length, horizon).selectExpr(
         "basket_id",
         "set_name",
         "sample_no",

@@ -35,17 +35,15 @@ def walk_forward_backtest(
     return autoregression.walk_forward(Store(spark, input_dir, store_dir).read(DAILY_BARS), min_pairs)
 
 
-def _scaled_steps(store: Store, settings: Settings, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The training sets narrowed to ``features``, and their scalers."""
+def _scaled_steps(store: Store, settings: Settings, features: Sequence[str]) -> DataFrame:
+    """The training sets narrowed to ``features``."""
     panel = feature_panel(store.read(WATCHLIST), store.read(DAILY_BARS), [*features, TARGET])
-    steps, split = materialize(panel.steps()), Split.of(settings)
-    scalers = training_sets.fit_scalers(steps, split, features)
-    return training_sets.scale_steps(steps, scalers, split, features), scalers
+    return training_sets.scale_steps(panel.steps(), Split.of(settings), features)
 
 
 def pooled_examples(store: Store, settings: Settings) -> DataFrame:
     """The train and test samples of all baskets as the pooled forecaster reads them."""
-    return pooled.examples(*_scaled_steps(store, settings, pooled.POOLED_FEATURES), settings.sequence_length)
+    return pooled.examples(_scaled_steps(store, settings, pooled.POOLED_FEATURES), settings.sequence_length)
 
 
 def load_pooled_model(store: Store, run_id: str) -> PipelineModel:
@@ -83,7 +81,7 @@ def early_stopping_fit(
     Returns every epoch that ran before the test loss stopped improving.
     """
     store = Store(spark, input_dir, store_dir)
-    steps, _ = _scaled_steps(store, settings, ["close_price"])
+    steps = _scaled_steps(store, settings, ["close_price"])
     epochs = materialize(pooled.descend(steps, settings))
     store.runs(SEQUENCE_MODELS).write(settings.run_id, epochs.where("is_best"))
     return epochs.drop("weights")

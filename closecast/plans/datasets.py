@@ -35,30 +35,34 @@ def build_dataset(store: Store, settings: Settings, watchlist: DataFrame) -> Dat
     return steps
 
 
-def build_training_sets(store: Store, settings: Settings, run_id: str) -> DataFrame:
+def build_training_sets(store: Store, split: Split, run_id: str) -> DataFrame:
     """Write the scalers and the scaled sets of a stored dataset."""
-    steps, split = store.runs(PROCESSED_FEATURES).read(run_id), Split.of(settings)
+    dataset = store.runs(PROCESSED_FEATURES)
+    steps, sources = dataset.read(run_id), [dataset.version(run_id), split]
     too_short = steps.where(f"step_no = 0 AND ticker_idx = 0 AND NOT ({split.is_trainable})").select("basket_id")
-    scalers, _ = in_parallel(
+    scaled, *_ = in_parallel(
         store.spark,
-        lambda: store.runs(SCALERS).write(run_id, training_sets.fit_scalers(steps, split)),
+        lambda: store.runs(SCALED_SETS).write(run_id, training_sets.scale_steps(steps, split), sources),
+        lambda: store.runs(SCALERS).write(run_id, training_sets.fit_scalers(steps, split), sources),
         lambda: store.report(f"training_sets-{run_id}", derive(too_short, finding="'too_short'")),
     )
-    return store.runs(SCALED_SETS).write(run_id, training_sets.scale_steps(steps, scalers, split))
+    return scaled
 
 
 def ensure_dataset(store: Store, settings: Settings) -> str:
     """The settings' run id, with its dataset built if the store lacks it."""
-    if settings.run_id not in store.runs(PROCESSED_FEATURES).run_ids():
+    if not store.runs(PROCESSED_FEATURES).has(settings.run_id):
         build_dataset(store, settings, store.read(WATCHLIST))
     return settings.run_id
 
 
 def ensure_training_sets(store: Store, settings: Settings) -> str:
-    """The settings' run id, with its training sets built if the store lacks them."""
-    if settings.run_id not in store.runs(SCALED_SETS).run_ids():
-        build_training_sets(store, settings, ensure_dataset(store, settings))
-    return settings.run_id
+    """The settings' run id, with its training sets built unless the store has them for this dataset and split."""
+    run_id, split = ensure_dataset(store, settings), Split.of(settings)
+    sources = [store.runs(PROCESSED_FEATURES).version(run_id), split]
+    if not all(store.runs(spec).has(run_id, sources) for spec in (SCALED_SETS, SCALERS)):
+        build_training_sets(store, split, run_id)
+    return run_id
 
 
 def feature_dataset_build(
@@ -87,7 +91,7 @@ def training_set_build(
     summary row per sample and ticker.
     """
     store = Store(spark, input_dir, store_dir)
-    scaled = build_training_sets(store, settings, dataset_run_id or ensure_dataset(store, settings))
+    scaled = build_training_sets(store, Split.of(settings), dataset_run_id or ensure_dataset(store, settings))
     return training_sets.sample_summaries(scaled, settings.sequence_length)
 
 

@@ -105,16 +105,17 @@ def indicator_table(spark: SparkSession, input_dir: str, store_dir: str | None =
 def indicator_refresh(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the feed into the bars and bring the stored indicator table up to date; return the new rows.
 
-    Only tickers that the feed changes are computed again, and only their rows from the first changed bar
-    on are written. The bars are merged last, so a run that stops early finds the same changes next time.
+    The bars are compared with the values that the table was computed from, so it also catches up with what other jobs
+    have merged. Only tickers that differ are computed again, and only their rows from the first difference are written.
     """
     store = Store(spark, input_dir, store_dir)
     stored, table = store.read(DAILY_BARS), store.table(INDICATOR_TABLE)
     if not table.exists():
         table.replace(indicators.feature_table(stored))
     deliveries = materialize(feed.deliveries(store.read(BAR_FEED)))
-    changed = materialize(bars.feed_effects(deliveries, stored).select("ticker", "first_changed_date").dropna())
-    refreshed = table.upsert(indicators.features_since(bars.merged(stored, deliveries), changed))
+    merged = bars.merged(stored, deliveries)
+    changed = materialize(bars.first_differences(merged, table.read()))
+    refreshed = table.upsert(indicators.features_since(merged, changed))
     store.table(DAILY_BARS).upsert(bars.as_stored_bars(deliveries, stored))
     return refreshed
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from closecast.sources.files import Location, parquet_writer
+from closecast.sources.files import Location, TemporaryFolder, parquet_writer
+
+_TO_RELEASE: ContextVar[list[TemporaryFolder]] = ContextVar("to_release")
 
 
 def build_session(app_name: str = "closecast", **config: str) -> SparkSession:
@@ -22,6 +25,8 @@ def build_session(app_name: str = "closecast", **config: str) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # One feature job generates more classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # A table has a folder per month, and listing a few dozen takes less time than starting a job for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -40,15 +45,28 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="closecast-")
+        folder = TemporaryFolder(Location(spark, f"file://{tempfile.gettempdir()}"), "closecast").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder
+    return spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """Make a new folder in the cluster's checkpoint space. It goes away when the application ends."""
-    return Location(spark, _shared_folder(spark)).make_temporary(f"closecast-{uuid.uuid4().hex}")
+    return TemporaryFolder(Location(spark, _shared_folder(spark)), "closecast")
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Free what :func:`materialize` stores within the block when it ends. Nothing that outlives it may read that."""
+    folders = []
+    token = _TO_RELEASE.set(folders)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(token)
+        for folder in folders:
+            folder.release()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,9 +75,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache the copy survives lost executors, and unlike a checkpoint it lets readers prune
     columns and gives the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    parquet_writer(rows).save(path)
+    return materialize_only(rows.sparkSession, lambda: rows)
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` the result of ``compute``, and free whatever that stored on the way."""
+    folder = scratch_folder(spark)
+    _TO_RELEASE.get([]).append(folder)
+    with releasing_scratch():
+        rows, path = compute(), (folder / "rows").path
+        parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -72,5 +97,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -11,21 +11,7 @@ from pathlib import Path
 WARM_UP_BARS = 200
 SPARE_BARS = 15
 
-FORECASTERS = ("ridge", "network")
-
-_POSITIVE = (
-    "history_years",
-    "sequence_length",
-    "n_trials",
-    "epochs",
-    "patience",
-    "tuning_epochs",
-    "epochs_per_sync",
-    "max_hidden_size",
-    "max_layers",
-    "learning_rate",
-    "mape_max",
-)
+_POSITIVE = ("history_years", "sequence_length", "n_trials", "epochs", "patience", "learning_rate", "mape_max")
 _NOT_NEGATIVE = ("seed", "evaluation_lag_days")
 _FRACTIONS = ("train_share", "correlation_threshold", "direction_min")
 
@@ -46,19 +32,12 @@ class Settings:
     train_share: float = 0.8
 
     # Tuning and training.
-    forecaster: str = "ridge"
     seed: int = 42
     n_trials: int = 30
     epochs: int = 50
     patience: int = 5
     learning_rate: float = 0.01
 
-    # Recurrent networks: the epochs of a trial, how often copies are averaged, and the largest network to train.
-    tuning_epochs: int = 5
-    epochs_per_sync: int = 10
-    max_hidden_size: int = 12
-    max_layers: int = 1
-
     # Monitoring and promotion.
     evaluation_lag_days: int = 1
     mape_max: float = 0.10
@@ -75,8 +54,6 @@ class Settings:
         problems = [f"{name} must be positive" for name in _POSITIVE if not values[name] > 0]
         problems += [f"{name} must not be negative" for name in _NOT_NEGATIVE if values[name] < 0]
         problems += [f"{name} must lie in [0, 1]" for name in _FRACTIONS if not 0 <= values[name] <= 1]
-        if self.forecaster not in FORECASTERS:
-            problems.append(f"forecaster must be one of {', '.join(FORECASTERS)}")
         if not self.promotion_metric:
             problems.append("promotion_metric must not be empty")
         if problems:

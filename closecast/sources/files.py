@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _handle(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -45,18 +50,36 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._handle)
 
-    def move_to(self, target: Location) -> None:
-        if target.exists() or not self._file_system.rename(self._handle, target._handle):
+    def move_over(self, target: Location) -> None:
+        """Give this file the name of ``target`` in one step, so that a reader finds the old content or the new."""
+        if target.exists():
+            jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
+            rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            files = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+            context = files.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+            context.rename(self._handle, target._handle, options)
+        elif not self._file_system.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def make_temporary(self, name: str) -> Location:
-        """Create a subfolder that is removed when the application ends. It must be new."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(folder.path)
-        folder.make_folder()
-        folder._file_system.deleteOnExit(folder._handle)
-        return folder
+
+class TemporaryFolder(Location):
+    """A folder with a new name inside ``parent``, which goes away when it is released or the application ends."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._file_system.deleteOnExit(self._handle)
+
+    def release(self) -> None:
+        self._file_system.delete(self._handle, True)
+        self._file_system.cancelDeleteOnExit(self._handle)
+
+
+def json_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of JSON lines that keeps null fields."""
+    return rows.write.format("json").option("ignoreNullFields", "false")
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -9,13 +9,18 @@ from closecast.columns import BAR_KEY, BAR_VALUES, FEATURES
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns with their Spark types, its key and its file layout."""
+    """A table's columns with their Spark types, its key and its file layout.
+
+    A table that grows with time is ``dated_by`` one of its key columns. It is stored in one folder per month and
+    sorted by ticker within, so that a job on a few days, or a lookup of a few tickers, skips all the rest.
+    """
 
     name: str
     key: tuple[str, ...]
     columns: dict[str, str]
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -76,8 +81,9 @@ DAILY_BARS = TableSpec(
     "daily_bars",
     key=BAR_KEY,
     columns={"bar_id": "bigint", **_BAR_KEY, **_BAR_VALUES, "fetched_at": "timestamp_ntz"},
+    dated_by="bar_date",
 )
-PREDICTIONS = TableSpec("predictions", key=("target_date", "ticker"), columns=_PREDICTION)
+PREDICTIONS = TableSpec("predictions", key=("target_date", "ticker"), columns=_PREDICTION, dated_by="target_date")
 
 # The model registry.
 
@@ -168,8 +174,12 @@ FEED_QUARANTINE = TableSpec(
 WRITE_QUARANTINE = TableSpec("write_quarantine", key=("write_id",), columns=PREDICTION_WRITES.columns)
 ADDED_BARS = TableSpec("added_bars", key=BAR_KEY, columns={**_BAR_KEY, **_BAR_VALUES, "fetch_mode": "string"})
 BAR_DELIVERIES = TableSpec(
-    "bar_deliveries", key=BAR_KEY, columns={**_BAR_KEY, "fetched_at": "timestamp_ntz", "feed_id": "bigint"}
+    "bar_deliveries",
+    key=BAR_KEY,
+    columns={**_BAR_KEY, "fetched_at": "timestamp_ntz", "feed_id": "bigint"},
+    dated_by="bar_date",
 )
+HIGH_WATER_MARKS = TableSpec("high_water_marks", key=("ticker",), columns=_BAR_KEY)
 HOURLY_BARS = TableSpec(
     "hourly_bars",
     key=("ticker", "bar_start"),
@@ -184,11 +194,12 @@ HOURLY_BARS = TableSpec(
         "n_ticks": "bigint",
         "batch_id": "bigint",
     },
+    dated_by="bar_start",
 )
 
 # Features and training data.
 
-INDICATOR_TABLE = TableSpec("indicators", key=BAR_KEY, columns=_BAR_KEY | _FEATURES)
+INDICATOR_TABLE = TableSpec("indicators", key=BAR_KEY, columns=_BAR_KEY | _FEATURES, dated_by="bar_date")
 CURRENT_INDICATORS = TableSpec(
     "current_indicators",
     key=("ticker",),
@@ -236,7 +247,13 @@ SCALERS = TableSpec(
 SCALED_SETS = TableSpec(
     "scaled_sets",
     key=("set_name", *_STEP_KEY),
-    columns={**_STEP, **_FEATURES, "target": "double", "target_price": "double", "set_name": "string"},
+    columns={
+        **_STEP,
+        **_FEATURES,
+        **dict.fromkeys(("target", "target_price", "last_close"), "double"),
+        "varied": "bigint",
+        "set_name": "string",
+    },
     partition_by=("set_name",),
 )
 TUNING_RESULTS = TableSpec(
@@ -283,7 +300,7 @@ DOCUMENT_HISTORY = TableSpec(
     "document_history",
     key=("basket_id", "target_date"),
     columns={**_DOCUMENT, "target_date": "date"},
-    partition_by=("target_date",),
+    dated_by="target_date",
     file_format="json",
 )
 LATEST_PREDICTIONS = TableSpec(
@@ -308,11 +325,13 @@ PERFORMANCE_LOG = TableSpec(
         "pass_no": "int",
         "unattributed_pass": "int",
     },
+    dated_by="target_date",
 )
 LIVE_PERFORMANCE_LOG = TableSpec(
     "live_performance_log",
     key=("target_date", "ticker"),
     columns={**_SCORE, "mape": "double", "alert": "boolean"},
+    dated_by="target_date",
 )
 MONITORING_DECISIONS = TableSpec(
     "monitoring_decisions",
@@ -334,7 +353,7 @@ INCUMBENTS = TableSpec(
     "incumbents", key=("basket_id",), columns={"basket_id": "bigint", "live_version": "int", "live_score": "double"}
 )
 
-# What a job skipped or doubts, and why. The ticker is null where a whole basket is meant.
+# What a job skipped or doubts, and why. The ticker is null where a whole basket is meant, and the other way round.
 FINDINGS = TableSpec(
     "findings", key=("basket_id", "ticker", "finding"), columns={**_MEMBER, "finding": "string"}
 )

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closecast.functions.sql import derive
 from closecast.runtime import scratch_folder
 from closecast.sources.files import Location
 from closecast.sources.schemas import FINDINGS, TableSpec
-from closecast.sources.tables import KeyedTable, MissingTableError, RunTable, load
+from closecast.sources.tables import KeyedTable, MissingTableError, RunTable, around_days, load, marker_name
 
 log = logging.getLogger(__name__)
 
 
+class RunConflictError(ValueError):
+    """A run is started again with other settings or for other baskets than the first time."""
+
+
 class Store:
     """A read-only input folder of ``<table>.parquet`` entries, and a folder for what jobs write.
 
@@ -29,6 +35,7 @@ class Store:
         self._inputs = Location(spark, input_dir)
         self._folder = Location(spark, store_dir) if store_dir else None
         self._folder_lock = Lock()
+        self._is_dry_run = not store_dir
 
     @property
     def folder(self) -> Location:
@@ -40,29 +47,36 @@ class Store:
     def input_location(self, spec: TableSpec) -> Location:
         return self._inputs / f"{spec.name}.parquet"
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The current rows of a table that must exist in the store or in the input folder."""
-        if self._folder and self.table(spec).exists():
-            return self.table(spec).read()
+    def read(self, spec: TableSpec, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows, or at least those of ``days``, of a table that the store or the input folder must have."""
         location = self.input_location(spec)
+        if self._folder and self.table(spec).exists():
+            return self.table(spec).read(days)
         if not location.exists():
             raise MissingTableError(f"{spec.name} is neither in the store nor at {location.path}")
-        return load(spec, location)
+        return around_days(spec, load(spec, location), days)
 
     def table(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(spec, self.folder / spec.name, seed=self.input_location(spec))
+        return KeyedTable(spec, self.folder / spec.name, self.input_location(spec), borrows=self._is_dry_run)
 
     def runs(self, spec: TableSpec) -> RunTable:
         return RunTable(spec, self.folder / spec.name)
 
     def report(self, subject: str, findings: DataFrame) -> None:
-        """Keep a job's findings about baskets or their members under ``subject``, and warn if there are any."""
-        if "ticker" not in findings.columns:
-            findings = findings.selectExpr("*", "string(NULL) AS ticker")
+        """Keep a job's findings about baskets or tickers under ``subject``, and warn if there are any."""
+        absent = {name: f"{kind}(NULL)" for name, kind in FINDINGS.columns.items() if name not in findings.columns}
+        findings = derive(findings, **absent)
         examples = [tuple(row) for row in self.runs(FINDINGS).write(subject, findings).take(3)]
         if examples:
             log.warning("%s has findings such as %s; see the %s table", subject, examples, FINDINGS.name)
 
+    def claim(self, run: str, *scope: object) -> None:
+        """Tie a run to its settings and scope. Its finished stages are skipped, so it cannot go on with others."""
+        folder, own = self.folder / "progress" / run, marker_name("scope", scope)
+        if any(name.startswith("scope-") and name != own for name in folder.names()):
+            raise RunConflictError(f"{run} was begun with other settings or baskets; choose another start_time")
+        (folder / own).touch()
+
     def once(self, run: str, stage: str, action: Callable[[], object]) -> None:
         """Do a stage of a run unless an earlier attempt finished it. The action must be repeatable."""
         marker = self.folder / "progress" / run / stage

@@ -7,8 +7,10 @@ a table while it writes the next version. A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from datetime import date, timedelta
 from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
@@ -16,7 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closecast.sources.files import Location, parquet_writer
+from closecast.functions.sql import literal
+from closecast.sources.files import Location, json_writer, parquet_writer
 from closecast.sources.schemas import TableSpec
 
 # Beyond this many, the partial versions of a keyed table are folded into one. The table itself is only rewritten
@@ -28,6 +31,7 @@ _VERSION_FOLDER = re.compile(r"(\d{8})-([\w.-]+)")
 _SUCCESS_MARKER = "_SUCCESS"
 _FULL, _APPENDED, _UPSERTED = "full", "appended", "upserted"
 _FOLDED, _RUN = "all-", "run-"
+_SEED, _MONTH = "seed", "month"
 
 
 class MissingTableError(LookupError):
@@ -39,6 +43,20 @@ class Version(NamedTuple):
     folder: Location
 
 
+def days_between(first: date, last: date) -> list[date]:
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def days_of(rows: DataFrame, column: str) -> list[date]:
+    """The distinct days in a column. The calendar bounds their number."""
+    return [day for (day,) in rows.select(F.to_date(column)).dropna().distinct().collect()]
+
+
+def marker_name(prefix: str, fact: object) -> str:
+    """The name of an empty file that records a fact, which can later be tested for but not read."""
+    return f"{prefix}-{hashlib.sha256(repr(fact).encode()).hexdigest()[:32]}"
+
+
 class Versions:
     """The ``<number>-<label>`` subfolders of a folder, one for each attempt to write there."""
 
@@ -78,6 +96,15 @@ def load(spec: TableSpec, location: Location) -> DataFrame:
     return location.spark.read.format(spec.file_format).schema(spec.ddl).load(location.path)
 
 
+def around_days(spec: TableSpec, rows: DataFrame, days: Collection[date] | None) -> DataFrame:
+    """The rows from the first through the last of ``days``, by a filter that reaches the scan; all rows for None."""
+    if not days:
+        return rows if days is None else rows.limit(0)
+    column, kind = spec.dated_by, spec.columns[spec.dated_by]
+    first, end = f"{literal(min(days))}::{kind}", f"date_add({literal(max(days))}, 1)::{kind}"
+    return rows.where(f"{column} >= {first} AND {column} < {end}")
+
+
 def _overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     newer_keys = newer.selectExpr(*(f"{name} AS newer_{name}" for name in key))
     same_key = F.expr(" AND ".join(f"{name} <=> newer_{name}" for name in key))
@@ -105,33 +132,63 @@ class _VersionedTable:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
         return self.folder.spark.range(1).selectExpr(*nulls).limit(0)
 
+    def _is_by_month(self, label: str) -> bool:
+        """Partial versions are small, and are not split."""
+        return bool(self.spec.dated_by) and label == _FULL
+
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        folder, rows = self.versions.next_folder(label), rows.selectExpr(*self.spec.columns)
-        if self.spec.file_format == "json":
-            writer = rows.write.format("json").option("ignoreNullFields", "false")
-        else:
-            writer = parquet_writer(rows)
+        spec, folder = self.spec, self.versions.next_folder(label)
+        rows, partition_by = rows.selectExpr(*spec.columns), spec.partition_by
+        if self._is_by_month(label):
+            by_month = rows.withColumn(_MONTH, F.trunc(spec.dated_by, "month")).hint("rebalance", _MONTH)
+            rows, partition_by = by_month.sortWithinPartitions(_MONTH, "ticker", spec.dated_by), [_MONTH]
+        writer = json_writer(rows) if spec.file_format == "json" else parquet_writer(rows)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.spec.partition_by).save(folder.path)
-        return load(self.spec, folder)
+        writer.partitionBy(*partition_by).save(folder.path)
+        return self._load(Version(label, folder))
+
+    def _load(self, version: Version, days: Collection[date] | None = None) -> DataFrame:
+        spec = self.spec
+        if self._is_by_month(version.label):
+            rows = self.folder.spark.read.schema(f"{spec.ddl}, {_MONTH} date").parquet(version.folder.path)
+            in_months = F.lit(True) if days is None else F.col(_MONTH).isin({day.replace(day=1) for day in days})
+            rows = rows.where(in_months).drop(_MONTH)
+        else:
+            rows = load(spec, version.folder)
+        return around_days(spec, rows, days)
 
 
 class KeyedTable(_VersionedTable):
     """A table with one row per key, where a small change costs a small write.
 
-    Until its first write the table holds the rows found at ``seed``, or none.
+    Until its first write the table holds the rows found at ``seed``, or none. That write imports them, which gives them
+    their layout. A table that ``borrows`` its seed, because it will not outlive it, keeps reading them in place.
     """
 
-    def __init__(self, spec: TableSpec, folder: Location, seed: Location | None = None):
+    def __init__(self, spec: TableSpec, folder: Location, seed: Location | None = None, borrows: bool = False):
         super().__init__(spec, folder)
         self.seed = seed
+        self.borrows = borrows
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
-        current = self._current_versions()
-        if not current:
-            return load(self.spec, self.seed) if self.seed and self.seed.exists() else self.empty()
-        return self._combine(current)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned frame.
+
+        With ``days``, only the files of their months are opened. Rows of other days may then be missing.
+        """
+        layers = self._layers()
+        return self._combine(layers, days) if layers else self.empty()
+
+    def base_and_changes(self) -> tuple[str | None, DataFrame, DataFrame]:
+        """The name of the last full version, if there is one, the rows that it holds, and all rows written since."""
+        base, *partials = self._layers() or [None]
+        changes = reduce(DataFrame.union, map(self._load, partials), self.empty())
+        name = base.folder.name if base and base.label == _FULL else None
+        return name, self._load(base) if base else self.empty(), changes
+
+    @property
+    def changes_pattern(self) -> str:
+        """Matches the folder of every append and upsert, once each, for a stream to follow."""
+        return f"{self.folder.path}/????????-{{{_APPENDED},{_UPSERTED}}}"
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -142,42 +199,38 @@ class KeyedTable(_VersionedTable):
         self._change(rows, _APPENDED)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, which hold each key once, in place of the stored rows with their keys.
-
-        Returns the same rows; read from the store, unless this is the table's first write.
-        """
+        """Add ``rows``, which hold each key once, in place of the stored rows with their keys; return them as stored."""
         return self._change(rows, _UPSERTED)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for the storage's retention policy to expire."""
-        current = [version.folder.path for version in self._current_versions()]
+        current = [version.folder.path for version in self._layers() if version.label != _SEED]
         folders = [version.folder.path for version in self.versions.attempts()]
         return [folder for folder in folders if current and folder < current[-1] and folder not in current]
 
     def _change(self, rows: DataFrame, kind: str) -> DataFrame:
-        if not self.exists():
-            rows = rows.selectExpr(*self.spec.columns)
-            self.replace(self._combiner(kind)(self.read(), rows))
-            return rows
-        self._compact()
+        base, *partials = self._layers() or [None]
+        if base is None:
+            return self.replace(rows)
+        if base.label == _SEED and not self.borrows:
+            self.replace(self.read())
+        elif len(partials) >= MAX_PARTIAL_VERSIONS:
+            self._compact(base, partials)
         return self._write(rows, kind)
 
-    def _compact(self) -> None:
-        full, *partials = self._current_versions()
-        if len(partials) < MAX_PARTIAL_VERSIONS:
-            return
-        if sum(version.folder.size() for version in partials) > MAX_PARTIAL_SHARE * full.folder.size():
+    def _compact(self, base: Version, partials: Sequence[Version]) -> None:
+        if sum(version.folder.size() for version in partials) > MAX_PARTIAL_SHARE * base.folder.size():
             self.replace(self.read())
         else:
             kind = _APPENDED if all(version.label.endswith(_APPENDED) for version in partials) else _UPSERTED
             self._write(self._combine(partials), _FOLDED + kind)
 
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
+    def _combine(self, versions: Sequence[Version], days: Collection[date] | None = None) -> DataFrame:
         # Neighbouring changes of one kind are combined first, so the large version is joined once for all.
-        rows = load(self.spec, versions[0].folder)
+        rows = self._load(versions[0], days)
         for kind, alike in groupby(versions[1:], key=lambda version: version.label.removeprefix(_FOLDED)):
             combine = self._combiner(kind)
-            rows = combine(rows, reduce(combine, (load(self.spec, version.folder) for version in alike)))
+            rows = combine(rows, reduce(combine, (self._load(version, days) for version in alike)))
         return rows
 
     def _combiner(self, kind: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -185,31 +238,53 @@ class KeyedTable(_VersionedTable):
             return lambda rows, newer: rows.unionByName(newer)
         return lambda rows, newer: _overlay(rows, newer, self.spec.key)
 
-    def _current_versions(self) -> list[Version]:
-        """The newest full version and the partial ones after it that have not been folded, oldest first."""
+    def _layers(self) -> list[Version]:
+        """The newest full version, or else the seed, and the partial ones after it that are not folded, in order."""
         current = []
         for version in self.versions.finished():
             if version.label == _FULL:
                 return [version, *reversed(current)]
             if not (current and current[-1].label.startswith(_FOLDED)):
                 current.append(version)
-        return []
+        seed = [Version(_SEED, self.seed)] if self.seed and self.seed.exists() else []
+        return [*seed, *reversed(current)]
 
 
 class RunTable(_VersionedTable):
-    """A table that holds one set of rows per run id. Writing a run again replaces that run only."""
+    """A table that holds one set of rows per run id. Writing a run again replaces that run only.
+
+    A run can note what it was ``made_from``, such as the :meth:`version` of another table's run. A reader that names
+    those sources is refused rows that were made from others, so derived data never outlives a change of its source.
+    """
 
     def run_ids(self) -> list[str]:
         """The stored runs in ascending order."""
         labels = {version.label for version in self.versions.finished()}
         return sorted(label.removeprefix(_RUN) for label in labels if label.startswith(_RUN))
 
-    def write(self, run_id: str, rows: DataFrame) -> DataFrame:
+    def write(self, run_id: str, rows: DataFrame, made_from: Sequence[object] = ()) -> DataFrame:
         """Make ``rows`` the content of a run, and return them as stored."""
-        return self._write(rows, _RUN + run_id)
-
-    def read(self, run_id: str) -> DataFrame:
-        return load(self.spec, self.versions.newest(_RUN + run_id))
+        stored = self._write(rows, _RUN + run_id)
+        for source in made_from:
+            (self.versions.newest(_RUN + run_id) / marker_name("_from", source)).touch()
+        return stored
+
+    def version(self, run_id: str) -> str:
+        """A name that changes whenever the run is written."""
+        return self.versions.newest(_RUN + run_id).name
+
+    def has(self, run_id: str, made_from: Sequence[object] = ()) -> bool:
+        try:
+            folder = self.versions.newest(_RUN + run_id)
+        except MissingTableError:
+            return False
+        return all((folder / marker_name("_from", source)).exists() for source in made_from)
+
+    def read(self, run_id: str, made_from: Sequence[object] = ()) -> DataFrame:
+        folder = self.versions.newest(_RUN + run_id)
+        if made_from and not self.has(run_id, made_from):
+            raise MissingTableError(f"{folder.path} is out of date: what it was made from has been written again")
+        return load(self.spec, folder)
 
     def read_all(self) -> DataFrame:
         """The rows of every run, with a ``run_id`` column."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closecast.columns import BAR_KEY, BAR_VALUES
 from closecast.functions.sql import derive
@@ -15,7 +14,8 @@ from closecast.plans.ingest import quarantine_rejected
 from closecast.runtime import in_parallel
 from closecast.sources.schemas import BAR_DELIVERIES, BAR_FEED, DAILY_BARS, HOURLY_BARS, TRADE_TICKS
 from closecast.sources.store import Store
-from closecast.streaming.sources import Arrivals, catch_up, ordered_source
+from closecast.sources.tables import days_of
+from closecast.streaming.sources import arrivals, catch_up, persisted
 
 
 def merge_deliveries(store: Store, batch: DataFrame, batch_id: int) -> None:
@@ -24,19 +24,17 @@ def merge_deliveries(store: Store, batch: DataFrame, batch_id: int) -> None:
     What was applied is recorded after the bars are written, so a batch that is repeated after a failure
     writes the same bars again.
     """
-    applied = store.table(BAR_DELIVERIES)
-    known = applied.read().selectExpr(*BAR_KEY, "struct(fetched_at, feed_id) AS applied")
+    applied, deliveries = store.table(BAR_DELIVERIES), feed.deliveries(batch)
+    days = days_of(deliveries, "bar_date")
+    known = applied.read(days).selectExpr(*BAR_KEY, "struct(fetched_at, feed_id) AS applied")
     is_newer = "applied IS NULL OR struct(fetched_at, feed_id) > applied"
-    newer = look_up(feed.deliveries(batch), known, BAR_KEY).where(is_newer).persist()
-    try:
+    with persisted(look_up(deliveries, known, BAR_KEY).where(is_newer)) as newer:
         in_parallel(
             store.spark,
-            lambda: store.table(DAILY_BARS).upsert(bars.as_stored_bars(newer, store.read(DAILY_BARS))),
+            lambda: store.table(DAILY_BARS).upsert(bars.as_stored_bars(newer, store.read(DAILY_BARS, days))),
             lambda: quarantine_rejected(store, batch),
         )
         applied.upsert(newer)
-    finally:
-        newer.unpersist()
 
 
 def stream_bar_ingest(
@@ -48,8 +46,8 @@ def stream_bar_ingest(
     the bar. Rows without a usable key go to the quarantine.
     """
     store = Store(spark, input_dir, store_dir)
-    source = Arrivals(store, BAR_FEED, max_files_per_batch)
-    catch_up(store, "bar_ingest", source.read().writeStream.foreachBatch(partial(merge_deliveries, store)), source)
+    deliveries = arrivals(store, BAR_FEED, max_files_per_batch)
+    catch_up(store, "bar_ingest", deliveries.writeStream.foreachBatch(partial(merge_deliveries, store)))
     delivered = store.table(BAR_DELIVERIES).read().select(*BAR_KEY, "feed_id")
     return store.read(DAILY_BARS).join(delivered, list(BAR_KEY), "left").select(*BAR_KEY, *BAR_VALUES, "feed_id")
 
@@ -69,10 +67,8 @@ def timely_trades(stream: DataFrame) -> DataFrame:
 def merge_hours(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Fold a batch of trades into the stored hours. A bar notes its last batch, so no batch counts twice."""
     table = store.table(HOURLY_BARS)
-    fresh = ticks.summarize(batch, minutes=60).persist()
-    try:
-        recent = table.read().where(F.col("bar_start") >= fresh.agg(F.min("bar_start")).scalar())
-        stored = recent.selectExpr(*HOURLY_BARS.key, "struct(*) AS stored")
+    with persisted(ticks.summarize(batch, minutes=60)) as fresh:
+        stored = table.read(days_of(fresh, "bar_start")).selectExpr(*HOURLY_BARS.key, "struct(*) AS stored")
         merged = derive(
             fresh.join(stored, list(HOURLY_BARS.key), "left").where(f"coalesce(stored.batch_id, -1) < {batch_id}"),
             first_tick="least(first_tick, stored.first_tick)",
@@ -84,20 +80,17 @@ def merge_hours(store: Store, batch: DataFrame, batch_id: int) -> None:
             batch_id=f"{batch_id}L",
         )
         table.upsert(merged)
-    finally:
-        fresh.unpersist()
 
 
 def stream_hourly_bars(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, replay: bool = True
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep a table of hourly bars current from a stream of trades, accepting trades up to one day late.
 
-    The table always includes the newest, unfinished hours. Turn ``replay`` off where the files of trades appear
-    in the order in which the trades were received.
+    The table always includes the newest, unfinished hours. Files must appear in the order in which their trades were
+    received, give or take a day; those of one batch may be in any order.
     """
     store = Store(spark, input_dir, store_dir)
-    source = ordered_source(store, "hourly_bars", TRADE_TICKS, "received_at", replay)
-    writer = timely_trades(source.read()).writeStream.foreachBatch(partial(merge_hours, store))
-    catch_up(store, "hourly_bars", writer, source)
+    trades = timely_trades(arrivals(store, TRADE_TICKS, max_files_per_batch))
+    catch_up(store, "hourly_bars", trades.writeStream.foreachBatch(partial(merge_hours, store)))
     return ticks.as_bars(store.table(HOURLY_BARS).read())

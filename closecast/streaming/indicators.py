@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from closecast.functions.numeric import finite_columns
 from closecast.functions.recurrences import trackers_for
 from closecast.functions.sql import derive
-from closecast.operators.series import finite_bars
-from closecast.runtime import materialize
 from closecast.sources.schemas import CURRENT_INDICATORS, DAILY_BARS
 from closecast.sources.store import Store
-from closecast.streaming.sources import catch_up, ordered_source
+from closecast.streaming.sources import catch_up, changes, persisted
 
 TRACKED = ("ema_50", "ema_200", "macd", "rsi", "atr", "obv", "psar")
 
 _INPUTS = ("high_price", "low_price", "close_price", "volume")
 _STATE = "n_bars bigint, last_day bigint, newest array<double>, trackers array<double>"
-_OUTPUT = "ticker string, n_bars bigint, last_day int, " + ", ".join(f"{name} double" for name in TRACKED)
+_OUTPUT = f"ticker string, n_bars bigint, last_day int, passed_over boolean, {' double, '.join(TRACKED)} double"
 
 
 def _advance(key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -33,11 +33,12 @@ def _advance(key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState)
         for tracker in trackers:
             tracker.restore(saved)
 
-    # A day that the state already covers cannot be taken in again; corrections are for the batch refresh.
-    batch = pd.concat(frames)
+    # Of several versions of a day the newest counts. A day that the state already covers cannot be taken in again.
+    batch = pd.concat(frames).sort_values("version", ascending=False)
     days, rows = np.unique(batch["day"].to_numpy(), return_index=True)
-    rows = rows[days > last_day]
+    rows, about = rows[days > last_day], {"ticker": key[0], "passed_over": bool(days[0] <= last_day)}
     if not len(rows):
+        yield pd.DataFrame([{**about, "n_bars": n_bars, "last_day": last_day, **newest}])
         return
     bars = {name: batch[name].to_numpy(float)[rows] for name in _INPUTS}
     with np.errstate(all="ignore"):
@@ -48,29 +49,36 @@ def _advance(key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState)
 
     n_bars, last_day = n_bars + len(rows), int(days[-1])
     state.update((n_bars, last_day, list(newest.values()), [value for t in trackers for value in t.state()]))
-    yield pd.DataFrame([{"ticker": key[0], "n_bars": n_bars, "last_day": last_day, **newest}])
+    yield pd.DataFrame([{**about, "n_bars": n_bars, "last_day": last_day, **newest}])
 
 
 def current_values(bars: DataFrame) -> DataFrame:
     """From a stream of bars in date order: after each batch, the newest indicators of the tickers in it."""
     updates = (
-        finite_bars(bars)
-        .selectExpr("ticker", "unix_date(bar_date) AS day", *_INPUTS)
+        finite_columns(bars, *_INPUTS)
+        .selectExpr("ticker", "version", "unix_date(bar_date) AS day", *_INPUTS)
         .groupBy("ticker")
         .applyInPandasWithState(_advance, _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout)
     )
     return derive(updates, last_date="date_from_unix_date(last_day)")
 
 
-def stream_indicator_state(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, replay: bool = True
-) -> DataFrame:
+def save_values(store: Store, batch: DataFrame, batch_id: int) -> None:
+    with persisted(batch) as updates:
+        store.table(CURRENT_INDICATORS).upsert(updates)
+        behind = updates.where("passed_over")
+        if not behind.isEmpty():
+            store.report(f"indicator_stream-{batch_id}", derive(behind, finding="'bar_behind_state'"))
+
+
+def stream_indicator_state(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each ticker's newest recursive indicators in a table, without ever rereading its history.
 
-    A ticker that stops trading keeps its row. Turn ``replay`` off where the files of bars appear in date order.
+    It reads only new input files and what other jobs have written to the bars since. A ticker that stops trading keeps
+    its row. A back-filled or corrected bar cannot enter a recursion that has passed its day: its ticker is reported as
+    a finding, and ``indicator_refresh`` has the exact values.
     """
     store = Store(spark, input_dir, store_dir)
-    source, table = ordered_source(store, "indicators", DAILY_BARS, "bar_date", replay), store.table(CURRENT_INDICATORS)
-    writer = current_values(source.read()).writeStream.outputMode("update")
-    catch_up(store, "indicators", writer.foreachBatch(lambda batch, _: table.upsert(materialize(batch))), source)
-    return table.read()
+    writer = current_values(changes(store, DAILY_BARS)).writeStream.outputMode("update")
+    catch_up(store, "indicators", writer.foreachBatch(partial(save_values, store)))
+    return store.table(CURRENT_INDICATORS).read()

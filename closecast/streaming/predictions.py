@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closecast.functions.numeric import finite, percentage_error
-from closecast.functions.sql import derive, literal, named
+from closecast.functions.numeric import finite_columns, percentage_error
+from closecast.functions.sql import derive, literal
 from closecast.operators.baskets import only_listed
-from closecast.operators.monitoring import since_first_prediction
-from closecast.operators.predictions import accepted_writes
+from closecast.operators.monitoring import only_scored
+from closecast.operators.predictions import PREDICTION_KEY, accepted_writes
 from closecast.operators.series import closes
 from closecast.operators.skew import top_rows
 from closecast.settings import DEFAULTS, Settings
@@ -22,8 +22,8 @@ from closecast.sources.schemas import (
     PREDICTIONS,
 )
 from closecast.sources.store import Store
-from closecast.sources.tables import KeyedTable, load
-from closecast.streaming.sources import Arrivals, Replay, catch_up
+from closecast.sources.tables import KeyedTable, days_of
+from closecast.streaming.sources import arrivals, catch_up, changes, persisted
 
 # The newest day wins; on that day a write beats the stored row, and a later write an earlier one.
 _NEWEST_FIRST = "target_date DESC, write_id IS NULL, logged_at DESC, write_id DESC"
@@ -40,60 +40,35 @@ def stream_latest_predictions(
 ) -> DataFrame:
     """Keep the dashboard's table of each ticker's newest prediction current from a stream of writes."""
     store = Store(spark, input_dir, store_dir)
-    serving, source = store.table(LATEST_PREDICTIONS), Arrivals(store, PREDICTION_WRITES, max_files_per_batch)
+    serving, writes = store.table(LATEST_PREDICTIONS), arrivals(store, PREDICTION_WRITES, max_files_per_batch)
     if not serving.exists():
         serving.replace(top_rows(derive(store.read(PREDICTIONS), write_id="bigint(NULL)"), ["ticker"], _NEWEST_FIRST))
-    writer = source.read().writeStream.foreachBatch(partial(merge_writes, serving))
-    catch_up(store, "latest_predictions", writer, source)
+    catch_up(store, "latest_predictions", writes.writeStream.foreachBatch(partial(merge_writes, serving)))
     return serving.read()
 
 
-def score_streams(predictions: DataFrame, bars: DataFrame, mape_max: float) -> DataFrame:
-    """Join a stream of predictions to a stream of bars, each in date order.
-
-    The watermark follows the slower stream, so a row waits for its partner however far the other lags behind,
-    and is dropped from the state once both have moved past its day.
-    """
-
-    def by_day(rows: DataFrame, date_column: str) -> DataFrame:
-        day = f"timestamp_seconds(unix_date({date_column}) * 86400L)"
-        return derive(rows, day=day).withWatermark("day", "1 day")
-
-    predicted = by_day(predictions.where(f"{finite('predicted_price')} IS NOT NULL"), "target_date")
-    mape = percentage_error("predicted_price", "close_price")
-    return predicted.join(by_day(closes(bars), "bar_date"), ["ticker", "day"]).select(
-        "target_date",
-        "ticker",
-        "model_run_id",
-        *named(
-            actual_price="close_price",
-            predicted_price="predicted_price",
-            mae="abs(predicted_price - close_price)",
-            mape=mape,
-            alert=f"({mape} > {literal(mape_max)}) IS TRUE",
-        ),
-    )
+def settle(store: Store, mape_max: float, touched: DataFrame, batch_id: int) -> None:
+    """Log the predictions of the ``touched`` days and tickers as they now stand, without errors if they lack a close."""
+    key = list(PREDICTION_KEY)
+    stored = store.read(PREDICTIONS, days_of(touched, "target_date"))
+    with persisted(finite_columns(stored.join(touched, key, "left_semi"), "predicted_price")) as predicted:
+        known = closes(store.read(DAILY_BARS, days_of(predicted, "target_date")))
+        paired = predicted.join(known.toDF("ticker", "target_date", "actual_price"), key, "left")
+        mae, mape = "abs(predicted_price - actual_price)", percentage_error("predicted_price", "actual_price")
+        entries = derive(paired, mae=mae, mape=mape, alert=f"({mape} > {literal(mape_max)}) IS TRUE")
+        store.table(LIVE_PERFORMANCE_LOG).upsert(entries)
 
 
 def stream_prediction_scoring(
-    spark: SparkSession,
-    input_dir: str,
-    store_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    replay: bool = True,
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score every prediction once its close arrives, flag large errors, and append it to a log exactly once.
+    """Score every prediction once its close arrives, flag large errors, and keep it in a log exactly once.
 
-    Turn ``replay`` off where the files of both tables appear in date order.
+    Both tables are followed as streams, with what other jobs write to them. Each new row looks its partner up in the
+    stored table. So there is no watermark: a close is never too late, and a correction is scored again.
     """
-    store, stream = Store(spark, input_dir, store_dir), "prediction_scoring"
-    if replay:
-        stored = store.read(PREDICTIONS)
-        predictions = Replay(store, stream, PREDICTIONS, stored, "target_date")
-        bars = Replay(store, stream, DAILY_BARS, since_first_prediction(store.read(DAILY_BARS), stored), "bar_date")
-    else:
-        predictions, bars = Arrivals(store, PREDICTIONS), Arrivals(store, DAILY_BARS)
-    log = store.folder / LIVE_PERFORMANCE_LOG.name
-    scored = score_streams(predictions.read(), bars.read(), settings.mape_max)
-    catch_up(store, stream, scored.writeStream.format("parquet").option("path", log.path), predictions, bars)
-    return load(LIVE_PERFORMANCE_LOG, log)
+    store = Store(spark, input_dir, store_dir)
+    new_closes = changes(store, DAILY_BARS).select("bar_date", "ticker")
+    touched = changes(store, PREDICTIONS).select(*PREDICTION_KEY).union(new_closes)
+    catch_up(store, "prediction_scoring", touched.writeStream.foreachBatch(partial(settle, store, settings.mape_max)))
+    return only_scored(store.table(LIVE_PERFORMANCE_LOG).read())

@@ -2,108 +2,35 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import zip_longest
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from closecast.functions.sql import count_true, derive, literal
+from closecast.functions.sql import derive
 from closecast.runtime import task_count
-from closecast.sources.files import Location, parquet_writer
 from closecast.sources.schemas import TableSpec
 from closecast.sources.store import Store
-from closecast.sources.tables import Versions, load
-
-# A backlog is replayed in this many slices at least, and in more if a task would get more rows than this.
-MIN_SLICES = 2
-ROWS_PER_TASK_AND_SLICE = 2_000_000
 
 _STARTING = Lock()
 
 
-def _stream_folder(store: Store, name: str) -> Location:
-    return store.folder / "streams" / name
-
-
-class Arrivals:
-    """The files of an input table, read in the order in which they appear there."""
-
-    def __init__(self, store: Store, spec: TableSpec, max_files_per_batch: int | None = None):
-        self.spark = store.spark
-        self.spec = spec
-        self.max_files_per_batch = max_files_per_batch
-        # As a pattern the path may name a single file as well as a folder.
-        self.pattern = store.input_location(spec).path.removesuffix("parquet") + "{parquet}"
-
-    def read(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.spec.ddl)
-        if self.max_files_per_batch:
-            reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.pattern)
-
-    def deliveries(self) -> Iterator[None]:
-        """Yield each time that more files have been made ready. Here somebody else delivers them."""
-        return iter(())
-
-
-class Replay(Arrivals):
-    """A backlog whose files are in no particular order, delivered in slices by ascending ``order``.
-
-    This lets watermarks advance, and state be dropped, while a long history is worked off. The rows are cut
-    into slices in one pass, and each slice is then moved to the stream's inbox. A stopped replay goes on with
-    the slices that are left, and a later one takes only the rows that were not delivered before.
-    """
+def arrivals(store: Store, spec: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
+    """The files of an input table, in the order in which they appear there. Without a limit a backlog is one batch."""
+    reader = store.spark.readStream.schema(spec.ddl)
+    if max_files_per_batch:
+        reader.option("maxFilesPerTrigger", max_files_per_batch)
+    # As a pattern the path may name a single file as well as a folder.
+    return reader.parquet(store.input_location(spec).path.removesuffix("parquet") + "{parquet}")
 
-    def __init__(self, store: Store, stream: str, spec: TableSpec, rows: DataFrame, order: str):
-        super().__init__(store, spec)
-        self.rows = rows
-        self.order = order
-        self.inbox = _stream_folder(store, stream) / "inbox" / spec.name
-        self.staged = Versions(_stream_folder(store, stream) / "staged" / spec.name)
-        self.pattern = self.inbox.path
-        self.inbox.make_folder()
 
-    def deliveries(self) -> Iterator[None]:
-        yield from self._deliver_staged()
-        self._stage(self._undelivered())
-        yield from self._deliver_staged()
-
-    def _undelivered(self) -> DataFrame:
-        if not self.inbox.names():
-            return self.rows
-        return self.rows.join(load(self.spec, self.inbox), list(self.spec.key), "left_anti")
-
-    def _stage(self, rows: DataFrame) -> None:
-        shares = ", ".join(str(percent / 100) for percent in range(100))
-        profile = rows.selectExpr("count(*)", f"percentile_approx({self.order}, array({shares}), 200)")
-        n_rows, percentiles = profile.first()
-        if not n_rows:
-            return
-        n_slices = max(math.ceil(n_rows / (task_count(self.spark) * ROWS_PER_TASK_AND_SLICE)), MIN_SLICES)
-        cuts = sorted({percentiles[100 * part // n_slices] for part in range(1, n_slices)})
-        slice_no = count_true(f"{self.order} > {literal(cut)}" for cut in cuts)
-        sliced = derive(rows, slice_no=f"lpad(string({slice_no}), 3, '0')")
-        folder = self.staged.next_folder("slices")
-        parquet_writer(sliced).partitionBy("slice_no").save(folder.path)
-        Versions.mark_finished(folder)
-
-    def _deliver_staged(self) -> Iterator[None]:
-        newest = next(self.staged.finished(), None)
-        for name in newest.folder.names() if newest else ():
-            files = (newest.folder / name).names() if name.startswith("slice_no=") else []
-            for file in files:
-                (newest.folder / name / file).move_to(self.inbox / f"{name.removeprefix('slice_no=')}-{file}")
-            if files:
-                yield
-
-
-def ordered_source(store: Store, stream: str, spec: TableSpec, order: str, replay: bool) -> Arrivals:
-    """A table as a stream in ``order``: replayed, or trusted to have its files arrive in that order."""
-    return Replay(store, stream, spec, store.read(spec), order) if replay else Arrivals(store, spec)
+def changes(store: Store, spec: TableSpec) -> DataFrame:
+    """The :func:`arrivals` of a table and the rows that jobs write to it, with a ``version`` that orders them."""
+    written = store.spark.readStream.schema(spec.ddl).parquet(store.table(spec).changes_pattern)
+    version = "int(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]+/[^/]+$'))"
+    return derive(arrivals(store, spec), version="0").union(derive(written, version=version))
 
 
 @contextmanager
@@ -125,18 +52,18 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
-def catch_up(store: Store, stream: str, writer: DataStreamWriter, *sources: Arrivals) -> None:
-    """Run a stream from its checkpoint until it has processed all that its sources have."""
-    writer.option("checkpointLocation", (_stream_folder(store, stream) / "checkpoint").path).trigger(availableNow=True)
+@contextmanager
+def persisted(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch that several actions read, kept only for as long as they run."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
-    def run() -> None:
-        with _stream_defaults(store.spark):
-            query = writer.start()
-        query.awaitTermination()
 
-    has_run = False
-    for _ in zip_longest(*(source.deliveries() for source in sources)):
-        run()
-        has_run = True
-    if not has_run:
-        run()
+def catch_up(store: Store, stream: str, writer: DataStreamWriter) -> None:
+    """Run a stream from its checkpoint until it has processed all that its sources have."""
+    checkpoint = store.folder / "streams" / stream / "checkpoint"
+    with _stream_defaults(store.spark):
+        query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
+    query.awaitTermination()

@@ -45,6 +45,13 @@ def _states(steps, w_ih, w_hh, b_gates):
     return np.array(states)
 
 
+def _layers(steps, t, ticker=...):
+    for suffix in ("", "_2", "_3"):
+        if f"w_hh{suffix}" in t:
+            steps = _states(steps, *(t[name + suffix][ticker] for name in ("w_ih", "w_hh", "b_gates")))
+    return steps
+
+
 def _attend(states, position, t):
     queries, keys, values = np.split(states @ t["w_qkv"].T + t["b_qkv"], 3, axis=1)
     heads = []
@@ -58,9 +65,9 @@ def network_output(model_type: str, t: dict[str, np.ndarray], window: np.ndarray
     """One scaled forecast per ticker from a [step, ticker, feature] window."""
     if model_type == "lstm_cross_attention":
         tickers = range(window.shape[1])
-        last = np.array([_states(window[:, n], t["w_ih"][n], t["w_hh"][n], t["b_gates"][n])[-1] for n in tickers])
+        last = np.array([_layers(window[:, n], t, n)[-1] for n in tickers])
         return np.concatenate([t["w_out"] @ _attend(last, n, t) + t["b_out"] for n in tickers])
-    states = _states(window.reshape(len(window), -1), t["w_ih"], t["w_hh"], t["b_gates"])
+    states = _layers(window.reshape(len(window), -1), t)
     if model_type == "lstm_attention":
         return t["w_out"] @ np.maximum(t["w_mid"] @ _attend(states, -1, t) + t["b_mid"], 0) + t["b_out"]
     return t["w_out"] @ states[-1] + t["b_out"]

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from closecast import definitions
 from closecast.sources.schemas import TableSpec
 
+if not os.environ.get("TEST_DATA_DIR"):
+    raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample inputs sf0.001 and sf0.01")
 DATA = Path(os.environ["TEST_DATA_DIR"])
 TINY, SMALL = str(DATA / "sf0.001"), str(DATA / "sf0.01")
 
@@ -104,6 +106,11 @@ def json_lines(store_dir: str, folders: str) -> list[dict]:
     return [json.loads(line, parse_constant=refuse) for line in lines]
 
 
+def json_files(store_dir: str) -> dict[Path, str]:
+    """Every JSON file of the store with its text."""
+    return {file: file.read_text() for file in Path(store_dir).rglob("*.json")}
+
+
 def by_key(rows: DataFrame | pa.Table, *key: str) -> dict:
     """Rows as dictionaries under their key, which must be unique."""
     records = (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()

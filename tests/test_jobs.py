@@ -11,7 +11,18 @@ from closecast.settings import DEFAULTS, Settings
 from closecast.sources import schemas
 from closecast.sources.store import Store
 from closecast.sources.validation import check_key
-from tests.support import TODAY, assert_same_rows, by_key, expected, json_lines, read_input
+from tests.support import (
+    NOON,
+    TODAY,
+    assert_same_rows,
+    by_key,
+    deliver,
+    expected,
+    json_files,
+    json_lines,
+    random_walk,
+    read_input,
+)
 
 RUN = DEFAULTS.run_id
 
@@ -29,7 +40,6 @@ def store(spark, awkward, store_dir) -> Store:
         (ingest.feed_cleaning, [schemas.ACCEPTED_BARS, schemas.FEED_QUARANTINE]),
         (indicators.indicator_refresh, [schemas.INDICATOR_TABLE, schemas.DAILY_BARS]),
         (serving.prediction_upsert, [schemas.PREDICTIONS, schemas.WRITE_QUARANTINE]),
-        (serving.prediction_json_export, [schemas.DOCUMENT_HISTORY, schemas.LATEST_DOCUMENTS]),
         (monitoring.daily_monitoring, [schemas.PERFORMANCE_LOG]),
         (monitoring.performance_log_upsert, [schemas.PERFORMANCE_LOG]),
         (registry.model_promotion, [schemas.MODEL_VERSIONS]),
@@ -68,6 +78,21 @@ def test_a_refreshed_indicator_table_equals_a_fresh_one(spark, awkward, store_di
     assert indicators.indicator_refresh(spark, awkward, store_dir).isEmpty()
 
 
+def test_a_refresh_catches_up_with_the_bars_that_later_days_have_added(spark, inputs, store_dir):
+    deliver(inputs, schemas.WATCHLIST, [{"basket_id": 1, "list_pos": 0, "ticker": "A"}])
+    deliver(inputs, schemas.DAILY_BARS, random_walk("A", 60, 1))
+    deliver(inputs, schemas.BAR_FEED, [])
+    assert indicators.indicator_refresh(spark, inputs, store_dir).isEmpty()
+    days = [TODAY, TODAY + timedelta(days=1)]
+    for day in days:
+        bar = {"feed_id": day.day, "ticker": "A", "bar_time": str(day), "close_price": "50", "fetched_at": NOON}
+        deliver(inputs, schemas.BAR_FEED, [bar])
+        ingest.incremental_bar_ingest(spark, inputs, store_dir, Settings(day))
+    assert sorted(row.bar_date for row in indicators.indicator_refresh(spark, inputs, store_dir).collect()) == days
+    stored = Store(spark, inputs, store_dir).read(schemas.INDICATOR_TABLE)
+    assert_same_rows(stored, indicators.indicator_table(spark, inputs, store_dir))
+
+
 def test_pruning_delivers_every_member_with_the_kept_features(spark, awkward, store_dir, store):
     decisions = by_key(features.correlated_feature_pruning(spark, awkward, store_dir), "basket_id", "feature")
     kept = [name for name in FEATURES if decisions[1, name]["kept"]]
@@ -78,14 +103,17 @@ def test_pruning_delivers_every_member_with_the_kept_features(spark, awkward, st
     assert_same_rows(delivered.selectExpr(*BAR_KEY, *columns), wanted.select([*BAR_KEY, *kept]))
 
 
-def test_exported_documents_are_strict_json(spark, awkward, store_dir):
+def test_exported_documents_are_strict_json_and_never_doubled(spark, awkward, store_dir):
+    serving.prediction_json_export(spark, awkward, store_dir)
+    first_files = json_files(store_dir)
     serving.prediction_json_export(spark, awkward, store_dir)
-    documents = json_lines(store_dir, "document_history/*/*")
+    assert json_files(store_dir) == first_files
+    documents = json_lines(store_dir, "document_history/**")
     assert len(documents) == expected("prediction_json_export", awkward).num_rows
     assert all(list(document) == ["basket_id", "date", "predictions", "model_run_id"] for document in documents)
-    todays = json_lines(store_dir, f"document_history/*/target_date={TODAY}")
+    todays = json_lines(store_dir, f"document_history/target_date={TODAY}")
     assert {document["date"] for document in todays} == {str(TODAY)}
-    assert sorted(map(str, json_lines(store_dir, "latest_documents/*"))) == sorted(map(str, todays))
+    assert sorted(map(str, json_lines(store_dir, "latest_documents/**"))) == sorted(map(str, todays))
 
 
 def test_monitoring_logs_errors_and_reports_gaps(spark, awkward, store_dir, store, caplog):

@@ -1,132 +1,40 @@
-"""The recurrent networks: their forward and backward passes, and training them on Spark."""
-
-import json
-from dataclasses import replace
+"""Networks of any width and depth are scored as a literal implementation scores them, however they are cut."""
 
 import numpy as np
 import pytest
 
-from closecast.functions import layers as layer_module
 from closecast.functions.architectures import NETWORKS, Size
-from closecast.functions.layers import Layers
-from closecast.functions.sql import derive, literal
-from closecast.operators import network_settings, network_training
-from closecast.plans import prediction, registry, training, workflows
-from closecast.settings import Settings
-from closecast.sources import schemas
-from closecast.sources.store import Store
+from closecast.operators import scoring
+from closecast.sources.schemas import MODEL_WEIGHTS
 from tests.brute_force import network_output
-from tests.support import NOON, by_key, deliver, random_walk
-
-SETTINGS = Settings(epochs=7, epochs_per_sync=3, max_hidden_size=8, max_layers=2)
-
-
-def random_network(model_type, n_layers):
-    random = np.random.default_rng(5)
-    shapes = NETWORKS[model_type].shapes(Size(tickers=3, features=4, steps=6, hidden=8, layers=n_layers))
-    return {name: random.normal(0, 0.5, shape) for name, shape in shapes.items()}, random.normal(size=(6, 3, 4, 5))
-
+from tests.support import by_key, frame
 
-@pytest.mark.parametrize("model_type", NETWORKS)
-def test_training_pass_matches_brute_force(model_type):
-    tensors, inputs = random_network(model_type, n_layers=1)
-    wanted = [network_output(model_type, tensors, inputs[..., sample]) for sample in range(5)]
-    np.testing.assert_allclose(NETWORKS[model_type].forward(Layers(tensors), inputs), wanted, atol=1e-12)
+SIZE = Size(tickers=7, features=3, steps=6, hidden=32, layers=3)
 
 
 @pytest.mark.parametrize("model_type", NETWORKS)
-@pytest.mark.parametrize(("n_layers", "dropout_rate", "attention_cells"), [(1, 0.0, 1 << 20), (3, 0.3, 1)])
-def test_gradients_match_finite_differences(monkeypatch, model_type, n_layers, dropout_rate, attention_cells):
-    monkeypatch.setattr(layer_module, "_ATTENTION_CELLS", attention_cells)
-    tensors, inputs = random_network(model_type, n_layers)
-    gradients = {name: np.zeros_like(tensor) for name, tensor in tensors.items()}
-
-    def run(values, into=None):
-        layers = Layers(values, into, dropout_rate, np.random.default_rng(0))
-        outputs = NETWORKS[model_type].forward(layers, inputs)
-        layers.backward(2 * outputs)
-        return np.sum(outputs**2)
-
-    run(tensors, gradients)
-    random = np.random.default_rng(1)
-    for name, tensor in tensors.items():
-        nudge = 1e-6 * random.normal(size=tensor.shape)
-        measured = (run(tensors | {name: tensor + nudge}) - run(tensors | {name: tensor - nudge})) / 2
-        assert np.sum(gradients[name] * nudge) == pytest.approx(measured, rel=1e-5, abs=1e-13), name
-
-
-@pytest.fixture(scope="module")
-def trained(spark, tmp_path_factory):
-    """Four baskets with their networks trained: one of each type, and one without usable tuned settings."""
-    inputs, store_dir = tmp_path_factory.mktemp("inputs"), str(tmp_path_factory.mktemp("store"))
-    deliver(inputs, schemas.DAILY_BARS, random_walk("A", 260, 1) + random_walk("B", 240, 2))
-    members = [{"basket_id": basket, "list_pos": n, "ticker": t} for basket in range(4) for n, t in enumerate("AB")]
-    deliver(inputs, schemas.WATCHLIST, members)
-    tuned = {"batch_size": 16, "hidden_size": 96, "num_layers": 3, "dropout_rate": 0.1, "learning_rate": 0.01}
-    texts = [json.dumps(tuned | {"model_type": name}) for name in NETWORKS] + [json.dumps(tuned | {"batch_size": 0})]
-    datasets = [
-        {"dataset_run_id": f"old-{basket}", "basket_id": basket, "best_params_json": text, "processed_at": NOON}
-        for basket, text in enumerate(texts)
+def test_deep_networks_match_brute_force_and_keep_their_notes(spark, model_type):
+    random = np.random.default_rng(5)
+    shapes = NETWORKS[model_type].shapes(SIZE)
+    tensors = {name: random.normal(0, 0.3, shape).astype(np.float32).astype(float) for name, shape in shapes.items()}
+    inputs = random.normal(size=(20, SIZE.tickers, SIZE.features))
+
+    model = {"basket_id": 1, "model_run_id": "run", "model_type": model_type, "n_tickers": 7, "n_features": 3}
+    weights = [
+        {"model_run_id": "run", "tensor_name": name, "dims": tensor.shape, "weights": tensor.ravel().tolist()}
+        for name, tensor in tensors.items()
     ]
-    deliver(inputs, schemas.DATASET_RUNS, datasets)
-    results = training.recurrent_network_training(spark, inputs, store_dir, SETTINGS)
-    return inputs, store_dir, by_key(results, "basket_id")
-
-
-def test_networks_learn_with_their_tuned_settings_and_keep_their_best_weights(spark, trained):
-    inputs, store_dir, results = trained
-    assert [results[basket]["model_type"] for basket in range(4)] == [*NETWORKS, "lstm_cross_attention"]
-    limited = {"batch_size": 16, "hidden_size": 96, "trained_hidden_size": 8, "trained_layers": 2}
-    assert json.loads(results[0]["params_json"]).items() >= limited.items()
-    assert json.loads(results[3]["params_json"])["batch_size"] == 64
-    for run in Store(spark, inputs, store_dir).read(schemas.MODEL_RUNS).collect():
-        scores = {(entry.metric, entry.epoch_no): entry.score for entry in run.metrics}
-        assert scores["train_loss", 6] < 0.6 * scores["train_loss", 0]
-        tested = {epoch + 1: score for (metric, epoch), score in scores.items() if metric == "test_loss"}
-        assert list(tested) == [3, 6, 7]
-        assert results[run.basket_id]["kept_epoch"] == min(tested, key=tested.get)
-        assert scores["final_test_loss", 0] == pytest.approx(min(tested.values()), rel=1e-4)
-
-
-def test_trained_networks_can_go_live(spark, trained):
-    inputs, store_dir, results = trained
-    registry.model_promotion(spark, inputs, store_dir)
-    forecasts = prediction.daily_prediction(spark, inputs, store_dir).collect()
-    assert len(forecasts) == 8
-    assert all(row.predicted_price > 0 for row in forecasts)
-    assert all(row.model_run_id == results[row.basket_id]["model_run_id"] for row in forecasts)
-
-
-def test_shards_hold_every_sample_once_and_still_learn(spark, trained):
-    store = Store(spark, *trained[:2])
-    steps, scalers = (store.runs(spec).read(SETTINGS.run_id) for spec in (schemas.SCALED_SETS, schemas.SCALERS))
-    networks = network_settings.saved(scalers, store.read(schemas.DATASET_RUNS), SETTINGS)
-
-    # Weights that cannot move have the same losses however the samples are divided.
-    params = json.loads(networks.where("basket_id = 2").first().params_json) | {"dropout_rate": 0, "learning_rate": 0}
-    frozen = derive(networks, params_json=literal(json.dumps(params)))
-    whole, divided = (
-        by_key(network_training.train(steps, frozen, Settings(epochs=1), cells), "basket_id") for cells in (10_000, 1)
+    steps = spark.createDataFrame(
+        [(1, ticker, step, inputs[step, ticker].tolist()) for step, ticker in np.ndindex(inputs.shape[:2])],
+        "basket_id long, ticker_idx int, step_no int, inputs array<double>",
     )
-    for loss in ("train_loss", "test_loss"):
-        assert divided[0][loss] == pytest.approx(whole[0][loss], rel=1e-5)
-
-    for row in network_training.train(steps, networks, SETTINGS, shard_cells=200).collect():
-        losses = [entry.score for entry in row.metrics if entry.metric == "train_loss"]
-        assert len(losses) == 7 and losses[-1] < losses[0]
-
-
-def test_the_retraining_cycle_can_tune_and_train_networks(spark, inputs, store_dir):
-    deliver(inputs, schemas.DAILY_BARS, random_walk("A", 260, 1))
-    deliver(inputs, schemas.BAR_FEED, [])
-    deliver(inputs, schemas.WATCHLIST, [{"basket_id": 1, "list_pos": 0, "ticker": "A"}])
-    settings = replace(SETTINGS, forecaster="network", n_trials=12, tuning_epochs=2, epochs=3)
-    assert workflows.retraining_cycle(spark, inputs, store_dir, settings).first().promoted
-
-    results = Store(spark, inputs, store_dir).runs(schemas.TUNING_RESULTS)
-    trials = results.read(f"{settings.run_id}-network").orderBy("loss").collect()
-    assert [trial.is_best for trial in trials] == [True] + [False] * 11
-    assert {(trial.scored_on, trial.n_scored) for trial in trials} == {("test", 22)}
-    assert {json.loads(trial.params_json)["model_type"] for trial in trials} == NETWORKS.keys()
-    saved = registry.best_params_catalog(spark, inputs, store_dir).first().asDict()
-    assert all(saved[name] == json.loads(trials[0].params_json)[name] for name in network_settings.UNTUNED)
+    crumbs = {"block_size": 3, "tile_cells": 1, "tile_tickers": 4}
+    models, stored = spark.createDataFrame([model]), frame(spark, MODEL_WEIGHTS, weights)
+    scores = scoring.score(models, stored, steps, SIZE.steps, ["step_no", "ticker_idx", "NULL"], **crumbs)
+
+    found = by_key(scores, "step_no", "ticker_idx")
+    assert len(found) == 15 * SIZE.tickers
+    for last in range(SIZE.steps - 1, len(inputs)):
+        for ticker, wanted in enumerate(network_output(model_type, tensors, inputs[last + 1 - SIZE.steps : last + 1])):
+            assert found[last, ticker]["predicted_scaled"] == pytest.approx(wanted, abs=1e-12)
+            assert found[last, ticker]["notes"] == [last, ticker, None]

@@ -9,6 +9,7 @@ import pytest
 from closecast import cli, runtime
 from closecast.catalog import jobs
 from closecast.settings import DEFAULTS, Settings
+from closecast.sources.files import Location
 from tests.support import by_key
 
 ROOT = Path(__file__).parent.parent
@@ -65,6 +66,19 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert folder.path.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_scratch_space_is_freed_when_its_block_ends(spark):
+    steps = []
+
+    def compute():
+        steps.extend(runtime.in_parallel(spark, lambda: runtime.materialize(spark.range(3))))
+        return steps[0]
+
+    with runtime.releasing_scratch():
+        result = runtime.materialize_only(spark, compute)
+        assert not Location(spark, steps[0].inputFiles()[0]).exists() and result.count() == 3
+    assert not Location(spark, result.inputFiles()[0]).exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

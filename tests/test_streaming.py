@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from closecast.plans import ingest, monitoring, serving
 from closecast.sources import schemas
 from closecast.sources.store import Store
 from closecast.sources.tables import KeyedTable
-from closecast.streaming import sources
 from closecast.streaming.bars import stream_bar_ingest, stream_hourly_bars
 from closecast.streaming.indicators import stream_indicator_state
 from closecast.streaming.predictions import stream_latest_predictions, stream_prediction_scoring
-from tests.support import assert_same_rows, by_key, deliver, expected, read_input
+from tests.support import assert_same_rows, by_key, deliver, expected, frame, random_walk, read_input
 
 
 def pieces(input_dir, spec, n_pieces, order=None):
@@ -71,7 +71,7 @@ def test_prediction_writes_in_any_order(spark, awkward, inputs, store_dir, monke
 def test_state_survives_failures(spark, awkward, inputs, store_dir, monkeypatch, job, spec, order, sink):
     for piece in pieces(awkward, spec, 4, order):
         deliver(inputs, spec, piece)
-        result = fail_once_then_resume(monkeypatch, sink, lambda: job(spark, inputs, store_dir, replay=False))
+        result = fail_once_then_resume(monkeypatch, sink, lambda: job(spark, inputs, store_dir))
     assert_same_rows(result, expected(job.__name__, awkward))
 
 
@@ -83,19 +83,25 @@ def test_scoring_does_not_care_which_side_comes_first(spark, awkward, inputs, st
         deliver(inputs, spec, [])
     for side in arrivals:
         deliver(inputs, specs[side], waiting[side].pop(0))
-        result = stream_prediction_scoring(spark, inputs, store_dir, replay=False)
+        result = stream_prediction_scoring(spark, inputs, store_dir)
     assert_same_rows(result, expected("stream_prediction_scoring", awkward))
 
 
-def test_a_stopped_replay_goes_on_with_its_remaining_slices(spark, awkward, store_dir, monkeypatch):
-    monkeypatch.setattr(sources, "MIN_SLICES", 5)
-    fail_once_then_resume(monkeypatch, schemas.HOURLY_BARS, lambda: stream_hourly_bars(spark, awkward, store_dir))
-    assert len(list(Path(store_dir).glob("streams/hourly_bars/checkpoint/commits/[0-9]*"))) >= 4
-    assert_same_rows(stream_hourly_bars(spark, awkward, store_dir), expected("stream_hourly_bars", awkward))
-
-
-def test_a_later_replay_takes_only_new_rows(spark, awkward, inputs, store_dir):
-    for piece in pieces(awkward, schemas.DAILY_BARS, 2, "bar_date"):
-        deliver(inputs, schemas.DAILY_BARS, piece)
-        result = stream_indicator_state(spark, inputs, store_dir)
-    assert_same_rows(result, expected("stream_indicator_state", awkward))
+def test_closes_and_corrections_are_scored_however_late_they_come(spark, awkward, store_dir):
+    n_first = stream_prediction_scoring(spark, awkward, store_dir).count()
+    assert {path.name for path in Path(store_dir).iterdir()} == {"live_performance_log", "streams"}
+    for job in (ingest.incremental_bar_ingest, ingest.bar_upsert, serving.prediction_upsert):
+        job(spark, awkward, store_dir)
+        logged = stream_prediction_scoring(spark, awkward, store_dir).drop("alert")
+        assert_same_rows(logged, monitoring.prediction_scoring(spark, awkward, store_dir).select(logged.columns))
+    assert logged.count() != n_first
+
+
+def test_indicators_follow_the_store_and_report_bars_that_come_too_late(spark, inputs, store_dir):
+    punctual, late = random_walk("A", 30, 1), random_walk("B", 30, 2)
+    deliver(inputs, schemas.DAILY_BARS, punctual[:-1] + late[1:])
+    stream_indicator_state(spark, inputs, store_dir)
+    store = Store(spark, inputs, store_dir)
+    store.table(schemas.DAILY_BARS).append(frame(spark, schemas.DAILY_BARS, [punctual[-1], late[0]]))
+    assert dict(stream_indicator_state(spark, inputs, store_dir).select("ticker", "n_bars").collect()) == {"A": 30, "B": 29}
+    assert store.runs(schemas.FINDINGS).read("indicator_stream-1").collect() == [(None, "B", "bar_behind_state")]

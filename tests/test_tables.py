@@ -8,11 +8,12 @@ import pytest
 from closecast.plans.initialize import store_initialize
 from closecast.sources import schemas, tables
 from closecast.sources.files import Location
+from closecast.sources.published import Published
 from closecast.sources.schemas import TableSpec
 from closecast.sources.store import Store
 from closecast.sources.tables import KeyedTable, MissingTableError, RunTable
 from closecast.sources.validation import InvalidTableError
-from tests.support import assert_same_rows, deliver, expected, frame, read_input
+from tests.support import assert_same_rows, deliver, expected, frame, json_lines, read_input
 
 PAIRS = TableSpec("pairs", key=("name",), columns={"name": "string", "value": "int"})
 
@@ -81,6 +82,23 @@ def test_a_table_comes_from_the_input_until_it_is_written(spark, inputs, store_d
     assert Store(spark, inputs).read(PAIRS).collect() == [("a", 1)]
 
 
+def test_published_documents_are_replaced_by_basket_and_other_files_stay(spark, store_dir):
+    def documents(day, *baskets):
+        return frame(spark, schemas.LATEST_DOCUMENTS, [{"basket_id": basket, "date": day} for basket in baskets])
+
+    def on_disk():
+        return sorted((document["basket_id"], document["date"]) for document in json_lines(store_dir, "**"))
+
+    latest = Published(schemas.LATEST_DOCUMENTS, Location(spark, store_dir))
+    latest.upsert(documents("first", -5000, 1, 2, 5000))
+    foreign = Path(latest.folder.path) / "_notes.txt"
+    foreign.write_text("kept")
+    latest.upsert(documents("second", 2, 3))
+    assert on_disk() == [(-5000, "first"), (1, "first"), (2, "second"), (3, "second"), (5000, "first")]
+    assert latest.replace(documents("third", 1)).count() == 1
+    assert on_disk() == [(1, "third")] and foreign.read_text() == "kept"
+
+
 def test_setting_up_again_keeps_the_store(spark, awkward, store_dir):
     store = Store(spark, awkward, store_dir)
     store.table(schemas.MODEL_RUNS).replace(store.read(schemas.MODEL_RUNS))

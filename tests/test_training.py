@@ -20,7 +20,6 @@ from tests.brute_force import median_percentage_error
 from tests.support import SMALL, assert_same_rows, by_key, deliver, expected, json_lines, random_walk, read_input
 
 RUN = DEFAULTS.run_id
-SEARCH = f"{RUN}-ridge"
 SAMPLE_KEY = ["basket_id", "sample_no", "ticker"]
 
 
@@ -96,6 +95,22 @@ def test_runs_are_replaced_one_by_one_and_small_sets_are_left_out(spark, inputs,
         training.model_training(spark, inputs, store_dir, dataset_run_id=RUN)
 
 
+def test_a_rewritten_dataset_outdates_its_sets_and_its_tuning(spark, inputs, store_dir):
+    for position, ticker in enumerate("AB"):
+        deliver(inputs, schemas.WATCHLIST, [{"basket_id": 1, "list_pos": position, "ticker": ticker}])
+        deliver(inputs, schemas.DAILY_BARS, random_walk(ticker, 210, position))
+        datasets.feature_dataset_build(spark, inputs, store_dir)
+        if ticker == "A":
+            training.hyperparameter_search(spark, inputs, store_dir)
+    with pytest.raises(MissingTableError, match="scaled_sets.*out of date"):
+        training.model_training(spark, inputs, store_dir, dataset_run_id=RUN)
+    store = Store(spark, inputs, store_dir)
+    datasets.ensure_training_sets(store, DEFAULTS)
+    with pytest.raises(MissingTableError, match="tuning_results.*out of date"):
+        training.model_training(spark, inputs, store_dir, dataset_run_id=RUN)
+    assert {row.ticker for row in training.model_training(spark, inputs, store_dir).collect()} == {"A", "B"}
+
+
 @pytest.mark.parametrize("job", [datasets.training_set_build, training.hyperparameter_search, training.model_training])
 def test_an_unknown_run_is_refused(spark, awkward, store_dir, job):
     with pytest.raises(MissingTableError):
@@ -103,7 +118,7 @@ def test_an_unknown_run_is_refused(spark, awkward, store_dir, job):
 
 
 def test_every_basket_gets_thirty_trials_and_one_winner(tuned, awkward):
-    trials = tuned.runs(schemas.TUNING_RESULTS).read(SEARCH).toPandas()
+    trials = tuned.runs(schemas.TUNING_RESULTS).read(RUN).toPandas()
     sizes = expected("training_set_build", awkward).to_pandas().groupby(["basket_id", "set_name"]).size()
     assert set(trials.basket_id) == set(sizes.index.get_level_values(0))
     exported = {document["basket_id"]: document for document in json_lines(tuned.folder.path, "best_settings/*")}
@@ -122,13 +137,14 @@ def test_trial_losses_equal_a_direct_fit_on_the_samples(tuned):
     for (set_name, ticker), rows in steps.groupby(["set_name", "ticker"]):
         values, closes, scaler = rows[list(FEATURES)].to_numpy(), rows.close_price.to_numpy(), scalers[ticker]
         prices = closes * (scaler["feature_maxs"][3] - scaler["feature_mins"][3]) + scaler["feature_mins"][3]
+        varied = np.less(scaler["feature_mins"], scaler["feature_maxs"])
         for last in range(29, len(rows) - 1):
             lags = [closes[last - lag] - closes[last] for lag in range(1, 30)]
-            x[set_name].append([*lags, *np.clip(values[last] - values[last - 1], -1, 1)])
+            x[set_name].append([*lags, *np.where(varied, values[last] - values[last - 1], 0)])
             move = rows.target_price.iloc[last + 1] - prices[last]
             y[set_name].append(move / (scaler["target_max"] - scaler["target_min"]))
 
-    for trial in tuned.runs(schemas.TUNING_RESULTS).read(SEARCH).where("basket_id = 1").collect():
+    for trial in tuned.runs(schemas.TUNING_RESULTS).read(RUN).where("basket_id = 1").collect():
         params = json.loads(trial.params_json)
         used = [*range(params["lags"]), *(29 + FEATURES.index(name) for name in FEATURE_GROUPS[params["features"]])]
         train, test = np.array(x["train"])[:, used], np.array(x["test"])[:, used]
@@ -138,16 +154,16 @@ def test_trial_losses_equal_a_direct_fit_on_the_samples(tuned):
 
 
 def test_tuning_does_not_depend_on_partitioning(tuned):
-    steps, scalers = tuned.runs(schemas.SCALED_SETS).read(RUN), tuned.runs(schemas.SCALERS).read(RUN)
-    again = ridge.search(ridge.sample_moments(steps.repartition(5), scalers, 30), 30, n_trials=30, seed=DEFAULTS.seed)
-    assert_same_rows(again, tuned.runs(schemas.TUNING_RESULTS).read(SEARCH), tolerance=0)
+    steps = tuned.runs(schemas.SCALED_SETS).read(RUN)
+    again = ridge.search(ridge.sample_moments(steps.repartition(5), 30), 30, n_trials=30, seed=DEFAULTS.seed)
+    assert_same_rows(again, tuned.runs(schemas.TUNING_RESULTS).read(RUN), tolerance=0)
 
 
 def test_test_labels_never_enter_a_fit(tuned):
     steps, scalers = tuned.runs(schemas.SCALED_SETS).read(RUN), tuned.runs(schemas.SCALERS).read(RUN)
-    chosen = tuned.runs(schemas.TUNING_RESULTS).read(SEARCH).where("is_best")
+    chosen = tuned.runs(schemas.TUNING_RESULTS).read(RUN).where("is_best")
     spoiled = steps.withColumn("target", steps.target + (steps.set_name == "test").cast("int") * steps.step_no)
-    fits = [ridge.fit(ridge.sample_moments(rows, scalers, 30), chosen, scalers) for rows in (steps, spoiled)]
+    fits = [ridge.fit(ridge.sample_moments(rows, 30), chosen, scalers) for rows in (steps, spoiled)]
     honest, tempted = (sorted(fit.select("basket_id", "tensors").collect()) for fit in fits)
     assert honest == tempted
 
@@ -187,7 +203,7 @@ def test_tuned_models_are_accurate_on_held_out_samples(spark):
     assert error <= 1.1 * median_percentage_error(rows.close_price, rows.actual_price)
 
 
-@pytest.mark.parametrize("model_type", ["linear", "random_forest"])
+@pytest.mark.parametrize("model_type", pooled.ESTIMATORS)
 def test_pooled_forecaster_is_accurate_and_loads_again(spark, store_dir, model_type):
     forecasts = baselines.pooled_forecaster(spark, SMALL, store_dir, model_type=model_type)
     rows = with_expected_samples(forecasts, SMALL)
