@@ -68,7 +68,7 @@ def _window_layers(series: Series, further: Mapping[str, str]) -> list[dict[str,
     }
     between_passes = {
         "money_flow": "typical * shares * coalesce(nanvl(sign(typical - previous_typical), 0), 0)",
-        "location": "IF(high = low, 0 * close, ((close - low) - (high - close)) / (high - low))",
+        "location": "IF(high - low = 0, 0 * close, ((close - low) - (high - close)) / (high - low))",
         "signed_volume": "IF(close - previous_close < 0, -volume, volume)",
         "stochastic_k": "100 * try_divide(close - lowest, highest - lowest)",
         "williams_r": "-100 * try_divide(highest - close, highest - lowest)",
