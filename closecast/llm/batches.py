@@ -24,6 +24,15 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def serialize(batch: pa.RecordBatch) -> bytes:
+    """A batch with its schema, to travel through Spark as one value."""
+    return batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
+
+
+def deserialize(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -51,6 +60,17 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def as_list(values: pa.Array) -> list:
+    """Strings or binary values as Python objects, many times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def release_memory() -> None:
+    """Give back what a large block has used. Spark keeps its Python workers, and they would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class Words(NamedTuple):
     """The words of many texts. Those of text ``i`` are ``values[offsets[i] : offsets[i + 1]]``."""
 

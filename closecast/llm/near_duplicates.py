@@ -25,7 +25,7 @@ from closecast.llm.batches import in_small_batches, lists_of
 from closecast.llm.components import connected_components
 from closecast.llm.rows import broadcast_if_small, join_named, quoted, text_digest
 from closecast.llm.shingles import MinMaxBanding, exact_overlaps, shingle_hashes
-from closecast.runtime import materialize, task_count
+from closecast.runtime import materialize, materialize_only, task_count
 
 # What a node weighs beyond the bytes of its text. It limits the nodes in a tile, and so the size of its matrix.
 _NODE_BYTES = 2048
@@ -92,7 +92,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     # Sorted, so that a task that is run again numbers its nodes the same way.
     nodes = materialize(nodes.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
 
-    roots = _link_nodes(docs, nodes, similarity)
+    roots = materialize_only(docs.sparkSession, lambda: _link_nodes(docs, nodes, similarity))
     rooted = materialize(_with_roots(nodes.select("node", "doc_id", "digest"), roots))
     leaders = rooted.groupBy("root").agg(F.min(_precedence()).alias("leader"))
     led = materialize(rooted.join(materialize(leaders), "root").select("digest", "leader"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from closecast.llm.batches import byte_classes, offsets_of, split_words, spread
+from closecast.llm.batches import as_list, byte_classes, offsets_of, split_words, spread
 
 _WORD_BYTES = byte_classes(lambda byte: not byte.isspace())
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -46,7 +46,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def shingle_hashes(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     """For each text, the distinct 64-bit hashes of its shingles."""
     vocabulary, places, offsets = _shingle_words(texts, n_words)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*vocabulary.to_pylist(), b""]), np.uint64)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*as_list(vocabulary), b""]), np.uint64)
     hashes = np.zeros(offsets[-1], np.uint64)
     for numbers in places:
         hashes = _mixed(hashes, word_hashes[numbers])
