@@ -7,6 +7,8 @@ table stays empty. What a stage does with nulls, empty texts and repeated rows i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from closecast.llm.pii import label_by_rules, mask_personal_data
 from closecast.llm.pii_training import fit_tagger
 from closecast.llm.quality import QualityModel, drop_low_quality
 from closecast.llm.queries import BPE_FILE, read_table, tokenizer_file, training_labels
-from closecast.runtime import materialize
+from closecast.runtime import materialize_only
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to shared storage and read from there."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
