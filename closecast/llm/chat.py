@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.llm.batches import in_small_batches
-from closecast.llm.quotations import own_text, parse_lines, passages
+from closecast.llm.batches import as_list, in_small_batches
+from closecast.llm.quotations import Passage, own_text, parse_lines, passages
 from closecast.llm.rows import broadcast_if_small
 from closecast.runtime import materialize, task_count
 
@@ -86,10 +86,11 @@ def _parse(messages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("content string, passages array<struct<fingerprint: long, level: int, length: int>>")
     def parse(texts: pa.Array) -> pa.Array:
-        parsed = map(parse_lines, texts.to_pylist())
-        return pa.array([(own_text(lines), [*passages(lines), (0, 0, 0), (0, _UNQUOTED, 0)]) for lines in parsed], fields)
+        parsed, imaginary = map(parse_lines, as_list(texts)), [Passage(0, 0, 0), Passage(0, _UNQUOTED, 0)]
+        return pa.array([(own_text(lines), [*passages(lines), *imaginary]) for lines in parsed], fields)
 
-    filled = in_small_batches(messages).select("conv_id", "turn", "role", "text").fillna({"role": UNKNOWN_ROLE, "text": ""})
+    filled = in_small_batches(messages).select("conv_id", "turn", "role", "text")
+    filled = filled.fillna({"role": UNKNOWN_ROLE, "text": ""})
     spread = filled.repartition(task_count(messages.sparkSession), *filled.columns).distinct()
     key = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("tie"))
     return spread.select(key.alias("key"), "role", parse("text").alias("parsed")).select("key", "role", "parsed.*")
@@ -111,21 +112,19 @@ def _sources(parsed: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("segment", "passage").orderBy("key", "is_own").rowsBetween(Window.unboundedPreceding, 0)
     latest = ranges.withColumn("holder", F.last(holder, True).over(so_far)).where("NOT is_own")
     latest = latest.join(F.broadcast(carried), "segment").withColumn("holder", F.coalesce("holder", "carried"))
-    return latest.where("holder.passage = passage").select("key", F.col("holder.key").alias("source"), "level", "length")
+    return latest.where("holder.passage = passage").selectExpr("key", "holder.key AS source", "level", "length")
 
 
 def _chains(keys: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each message's ``key``, the ``head`` of its chain and its ``position``. Only unfinished rows are written again."""
+    """Each message's ``key``, the ``head`` of its chain and its ``position``. Only open rows are written again."""
     first_answers = replies.groupBy("parent").agg(F.min("key").alias("key"))
-    is_head = F.col("parent").isNull()
-    state = keys.join(first_answers, "key", "left").select(
-        "key", F.coalesce("parent", "key").alias("head"), (~is_head).cast("long").alias("position"), is_head.alias("done")
-    )
-    state = materialize(state)
+    links = keys.join(first_answers, "key", "left")
+    start = ["coalesce(parent, key) AS head", "bigint(parent IS NOT NULL) AS position", "parent IS NULL AS done"]
+    state = materialize(links.selectExpr("key", *start))
     finished, going = state.where("done"), state.where("NOT done")
     while not going.isEmpty():
         ahead = finished.union(going).toDF("head", "next_head", "steps", "next_done")
         jumped = ahead.join(broadcast_if_small(going), "head")
-        state = materialize(jumped.select("key", "next_head", F.expr("position + steps"), "next_done").toDF(*state.columns))
+        state = materialize(jumped.selectExpr("key", "next_head", "position + steps", "next_done").toDF(*state.columns))
         finished, going = finished.union(state.where("done")), state.where("NOT done")
     return finished.drop("done")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from closecast.llm.batches import in_small_batches
+from closecast.llm.batches import as_list, in_small_batches
 from closecast.llm.learning import sigmoid
 
 UNDETERMINED = "und"
@@ -49,6 +50,10 @@ _EPOCHS, _COST = 8, 2.0
 # A margin of 1, which training asks of every example, counts as 98% sure.
 _MARGIN_SLOPE = 4.0
 
+_EXAMPLES = pa.schema(
+    {"draw": pa.int64(), "lang": pa.string(), "features": pa.list_(pa.int16()), "shares": pa.list_(pa.float32())}
+)
+
 
 class Profile(NamedTuple):
     """A sparse unit vector: the roots of the shares that hashed character n-grams have in a text."""
@@ -129,8 +134,7 @@ class LanguageModel:
         all languages in turn. Only their profiles are fetched.
         """
         drawn = _draw(labelled, examples_per_language, max_examples, seed)
-        schema = "draw long, lang string, features array<short>, shares array<float>"
-        examples = drawn.mapInArrow(_profile_examples, schema).toArrow().sort_by("draw")
+        examples = drawn.mapInArrow(_profile_examples, from_arrow_schema(_EXAMPLES)).toArrow().sort_by("draw")
 
         family_of = {language: family for family, languages in families.items() for language in languages}
         by_family, by_language = {}, {}
@@ -160,7 +164,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("family string, lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        return pa.array([model.identify(text) for text in texts.to_pylist()], fields)
+        return pa.array([model.identify(text) for text in as_list(texts)], fields)
 
     return in_small_batches(docs).select("doc_id", identify("text").alias("found")).select("doc_id", "found.*")
 
@@ -174,15 +178,18 @@ def _draw(labelled: DataFrame, examples_per_language: int, max_examples: int, se
     return usable.join(F.broadcast(chosen), "draw", "left_semi").distinct()
 
 
+def _excerpts(text: str, random: np.random.Generator) -> list[str]:
+    """Short runs of whole words that hold a letter."""
+    starts = [text.rfind(" ", 0, end) + 1 for end in random.integers(len(text), size=len(_EXCERPT_LENGTHS))]
+    runs = (text[start : start + length].rsplit(" ", 1)[0] for start, length in zip(starts, _EXCERPT_LENGTHS))
+    return [run for run in runs if any(map(str.isalpha, run))]
+
+
 def _profile_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fields = {"draw": pa.int64(), "lang": pa.string(), "features": pa.list_(pa.int16()), "shares": pa.list_(pa.float32())}
     for batch in batches:
         examples = []
         for row in batch.to_pylist():
-            text, random = row["text"], np.random.default_rng(abs(row["draw"]))
-            starts = [text.rfind(" ", 0, end) + 1 for end in random.integers(len(text), size=len(_EXCERPT_LENGTHS))]
-            excerpts = [text[start : start + length].rsplit(" ", 1)[0] for start, length in zip(starts, _EXCERPT_LENGTHS)]
-            for shown in (text, *(excerpt for excerpt in excerpts if any(map(str.isalpha, excerpt)))):
+            for shown in (row["text"], *_excerpts(row["text"], np.random.default_rng(abs(row["draw"])))):
                 features, values = Profile.of(shown)
                 examples.append(row | {"features": features.astype(np.int16), "shares": values})
-        yield pa.RecordBatch.from_pylist(examples, pa.schema(fields))
+        yield pa.RecordBatch.from_pylist(examples, _EXAMPLES)

@@ -135,8 +135,8 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     first_tiles = materialize(_tiles(materialize(followers.where("node != group").unionByName(hubs)), similarity))
     roots = connected_components(_confirm(first_tiles, texts, similarity))
 
-    unsettled = _open_groups(_with_roots(members, roots)).join(candidates.select("node", "weight", "n_shingles"), "node")
-    unsettled = materialize(unsettled)
+    sizes = candidates.select("node", "weight", "n_shingles")
+    unsettled = materialize(_open_groups(_with_roots(members, roots)).join(sizes, "node"))
     if unsettled.isEmpty():
         return roots
     tiles = _tiles(_without_loners(unsettled, texts, similarity), similarity).join(first_tiles, "nodes", "left_anti")
@@ -194,7 +194,8 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     partners = F.sequence(F.lit(0), n_stray - 1 + F.when(is_stray, n_main).otherwise(0))
     dealt = members.join(broadcast_if_small(materialize(sizes.where(n_stray > 0))), "group")
     dealt = dealt.select("group", "node", chunk.alias("chunk"), F.explode(partners).alias("partner"))
-    tiles = dealt.where("chunk != partner").groupBy("group", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
+    pair = F.least("chunk", "partner"), F.greatest("chunk", "partner")
+    tiles = dealt.where("chunk != partner").groupBy("group", *pair)
     return tiles.agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
 
 
@@ -210,6 +211,7 @@ def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             roots = lowest[lowest]
         return pa.table({"node": tile["node"], "root": tile["node"].take(roots)})
 
-    name = F.md5(F.col("nodes").cast("string"))
-    placed = tiles.select(name.alias("tile"), "nodes").select("tile", F.explode("nodes").alias("node")).join(texts, "node")
-    return placed.repartition(task_count(tiles.sparkSession), "tile").groupBy("tile").applyInArrow(link, "node long, root long")
+    named = tiles.withColumn("tile", F.md5(F.col("nodes").cast("string")))
+    placed = named.select("tile", F.explode("nodes").alias("node")).join(texts, "node")
+    by_tile = placed.repartition(task_count(tiles.sparkSession), "tile").groupBy("tile")
+    return by_tile.applyInArrow(link, "node long, root long")

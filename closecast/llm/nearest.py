@@ -67,10 +67,10 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     queries, data = _usable(queries), _usable(data)
     space = _Space.fit(queries, data, n_pivots)
-    located = data.select("vec_id", "vector", F.inline(F.array(space.cell_and_reach(None, k))))
-    summaries = space.lift(space.matrix(top_rows(located, ["cell"], "reach, vec_id", k + 1).toArrow()["vector"]))
+    innermost = top_rows(data.select("*", space.locate_data()), ["cell"], "distance, vec_id", k + 1)
+    summaries = space.lift(space.matrix(innermost.toArrow()["vector"]))
 
-    queries = materialize(queries.select("*", F.inline(F.array(space.cell_and_reach(summaries, k)))))
+    queries = materialize(queries.select("*", space.locate_queries(summaries, k)))
     cells = queries.groupBy("cell").agg(F.count("*").alias("n_queries"), F.max("reach").alias("reach")).toArrow()
     routes = _Routes(space, cells, queries_per_group)
 
@@ -100,6 +100,10 @@ def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def _in_steps(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_QUERIES_PER_PRODUCT, len(rows), _QUERIES_PER_PRODUCT))
+
+
 @dataclass
 class _Space:
     """The sphere that vectors are mapped to, and the pivots in it."""
@@ -138,23 +142,35 @@ class _Space:
         lengths = np.linalg.norm(queries.astype(np.float64), axis=1, keepdims=True)
         return np.column_stack([queries / np.maximum(lengths, 1), np.zeros(len(queries))])
 
-    def cell_and_reach(self, summaries: np.ndarray | None, k: int) -> Column:
-        """A data vector's cell and its distance from the pivot; or, given the summaries, a query's cell and reach.
+    def locate_data(self) -> Column:
+        """The ``cell`` of a data vector, and its ``distance`` from the pivot."""
+
+        @F.arrow_udf("cell long, distance double")
+        def locate(vectors: pa.Array) -> pa.Array:
+            to_pivots = _distances(self.lift(self.matrix(vectors)), self.pivots)
+            return pa.StructArray.from_arrays([to_pivots.argmin(axis=1), to_pivots.min(axis=1)], ["cell", "distance"])
+
+        return F.inline(F.array(locate("vector")))
+
+    def locate_queries(self, summaries: np.ndarray, k: int) -> Column:
+        """The ``cell`` of a query, and the ``reach`` around the pivot within which all its neighbours lie.
 
         At least ``k`` of any ``k + 1`` rows have another id, so no neighbour is farther than the farthest of them.
         """
 
-        @F.arrow_udf("cell int, reach double")
+        def radius(points: np.ndarray) -> np.ndarray | float:
+            return np.partition(_distances(points, summaries), k)[:, k] if len(summaries) > k else np.inf
+
+        @F.arrow_udf("cell long, reach double")
         def locate(vectors: pa.Array) -> pa.Array:
-            points = (self.lift if summaries is None else self.direct)(self.matrix(vectors))
+            points = self.direct(self.matrix(vectors))
             to_pivots = _distances(points, self.pivots)
             reach = to_pivots.min(axis=1)
-            for start in range(0, 0 if summaries is None else len(points), _QUERIES_PER_PRODUCT):
-                some = slice(start, start + _QUERIES_PER_PRODUCT)
-                reach[some] += np.partition(_distances(points[some], summaries), k)[:, k] if len(summaries) > k else np.inf
-            return pa.StructArray.from_arrays([to_pivots.argmin(axis=1).astype(np.int32), reach], ["cell", "reach"])
+            for some in _in_steps(np.arange(len(points))):
+                reach[some] += radius(points[some])
+            return pa.StructArray.from_arrays([to_pivots.argmin(axis=1), reach], ["cell", "reach"])
 
-        return locate("vector")
+        return F.inline(F.array(locate("vector")))
 
 
 class _Routes:
@@ -217,8 +233,7 @@ def _solve(tile: pa.Table, routes: _Routes, k: int) -> pa.Table:
     cells, cell_numbers = np.unique(asked["cell"].to_numpy(), return_inverse=True)
     found = [np.zeros((3, 0), np.int64)]
     for number, near in enumerate(routes.reached(vectors, cells).T):
-        own = np.flatnonzero(cell_numbers == number)
-        for some in np.split(own, range(_QUERIES_PER_PRODUCT, len(own), _QUERIES_PER_PRODUCT)):
+        for some in _in_steps(np.flatnonzero(cell_numbers == number)):
             found += _best(_inner_products(queries[some], vectors[near]), query_ids[some], data_ids[near], k)
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 

@@ -55,7 +55,8 @@ def _matches(text: str) -> Iterator[Span]:
     has_digit = any(digit in text for digit in "0123456789")
     for kind, pattern in _PATTERNS.items():
         if "@" in text if kind == "email" else has_digit:
-            yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if kind != "email" or "@" in match[0])
+            matches = (match for match in pattern.finditer(text) if kind != "email" or "@" in match[0])
+            yield from (Span(kind, *match.span()) for match in matches)
 
 
 def _passes(kind: str, match: str) -> bool:

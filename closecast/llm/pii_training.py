@@ -28,7 +28,7 @@ _NOTATIONS = {
     "card": ("#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+###########"),
 }
-_HARMLESS = ("####", "######", "####-##-##", "##/##/####", "##:##:##", "#.##.#", "$#,###.##", "##.#%", "(####)", "##-##")
+_HARMLESS = "#### ###### ####-##-## ##/##/#### ##:##:## #.##.# $#,###.## ##.#% (####) ##-##".split()
 _AT_SIGNS = (" @ ", "[at]", "(at)", " [at] ", " (at) ")
 
 _NUMBER = re.compile(r"[0-9@]\S*")
@@ -76,7 +76,8 @@ def _cut(text: str, spans: Sequence[Span]) -> Iterator[tuple[str, str, str]]:
         marks[start:end] = str(KINDS.index(kind)).encode() * len(marks[start:end])
     marks = marks.decode()
     centres = [(kind, (start + end) // 2) for kind, start, end in spans]
-    centres += [("number", sum(match.span()) // 2) for match in _NUMBER.finditer(text) if marks[match.start()] == _OUTSIDE]
+    numbers = (match for match in _NUMBER.finditer(text) if marks[match.start()] == _OUTSIDE)
+    centres += [("number", sum(match.span()) // 2) for match in numbers]
     for stratum, centre in [*centres, ("plain", zlib.crc32(text.encode()) % len(text))]:
         around = slice(max(centre - _CONTEXT, 0), centre + _CONTEXT)
         yield stratum, text[around], marks[around]
@@ -108,7 +109,8 @@ def _in_another_notation(kind: str, value: str, random: Random) -> str:
     if kind == "ip" or random.random() < 0.4:
         return value
     if kind == "email":
-        return (value if random.random() < 0.5 else re.sub(r"\.?[0-9]", "", value)).replace("@", random.choice(_AT_SIGNS)) or value
+        plain = random.choice([value, re.sub(r"\.?[0-9]", "", value) or value])
+        return plain.replace("@", random.choice(_AT_SIGNS))
     return _filled(random.choice(_NOTATIONS[kind]), random)
 
 

@@ -1,7 +1,9 @@
 """A character-level bidirectional LSTM under a CRF, run on many windows at once.
 
 Windows lie along the last axis of every array, so that a step is one matrix product for both directions and a few
-passes over contiguous rows. Tag 0 is outside any span; kind ``k`` begins with tag ``2k + 1`` and goes on with ``2k + 2``.
+passes over contiguous rows.
+
+Tag 0 is outside any span. Kind ``k`` begins with tag ``2k + 1`` and goes on with tag ``2k + 2``.
 """
 
 from __future__ import annotations

@@ -96,7 +96,7 @@ class MinMaxBanding:
         return cls(n_bands, permutations)
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        """For each set of hashes, a row of minima and a row of maxima. Multiplying by an odd number is a permutation."""
+        """For each set of hashes, a row of minima and a row of maxima. An odd factor permutes the hashes."""
         n_permutations = self.n_bands * self.permutations_per_band
         factors = np.random.default_rng(self.seed).integers(1 << 32, size=(n_permutations, 1), dtype=np.uint32) | 1
         signatures = np.zeros((len(sets), 2, n_permutations), np.uint32)

@@ -23,7 +23,7 @@ UNKNOWN_PENALTY = 10.0
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
-    """Pieces with their log probabilities. An unknown character is one token, or with ``byte_fallback`` one per byte."""
+    """Pieces and their log probabilities. An unknown character is a token, or with ``byte_fallback`` one per byte."""
 
     scores: dict[str, float]
     byte_fallback: bool = False
@@ -68,7 +68,7 @@ class Trie(NamedTuple):
 
     @classmethod
     def of(cls, words: list[str]) -> Trie:
-        """Insert distinct, non-empty words. In sorted order each adds the nodes that it does not share with the last."""
+        """Insert distinct, non-empty words. In sorted order each adds what it does not share with the last."""
         depths, endings, terminals, previous = [], [], {}, ""
         for word in sorted(words):
             shared = 0

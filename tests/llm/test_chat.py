@@ -64,7 +64,8 @@ def test_a_long_thread_with_one_passage_in_every_message_is_recovered(spark):
         positions.append(positions[parents[turn]] + 1 if parents.index(parents[turn]) == turn else 0)
 
     linked = link_replies(documents(spark, random.sample(rows, len(rows)), MESSAGES))
-    assert bag(linked.select("turn", "reply_to", "position", "content")) == bag(zip(range(400), parents, positions, contents))
+    wanted = zip(range(400), parents, positions, contents)
+    assert bag(linked.select("turn", "reply_to", "position", "content")) == bag(wanted)
     parts = format_conversations(linked).collect()
     assert max(part.n_messages for part in parts) == 64
     assert all([parents[turn] for turn in part.turns] == [part.answers, *part.turns[:-1]] for part in parts)
@@ -72,7 +73,7 @@ def test_a_long_thread_with_one_passage_in_every_message_is_recovered(spark):
 
 
 def test_nulls_repeated_rows_and_tied_turns(spark):
-    rows = [(None, None, None, None), (None, 1, "user", ""), (None, 1, "user", ""), (3, 1, "user", "a"), (3, 1, "user", "b")]
+    rows = [(None, None, None, None), *[(None, 1, "user", "")] * 2, (3, 1, "user", "a"), (3, 1, "user", "b")]
     linked = link_replies(documents(spark, rows, MESSAGES))
     wanted = [(None, None, "unknown", 0), (None, 1, "user", 1), (3, 1, "user", 0), (3, 1, "user", 1)]
     assert bag(linked.select("conv_id", "turn", "role", "position")) == bag(wanted)

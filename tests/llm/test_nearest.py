@@ -1,3 +1,5 @@
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ LARGEST = 2**63 - 1
 
 def brute_force(queries: dict, data: dict, k: int):
     for query_id, query in queries.items():
-        scores = {vec_id: sum(a * b for a, b in zip(query, vector)) for vec_id, vector in data.items() if vec_id != query_id}
+        scores = {vec_id: sum(map(mul, query, vector)) for vec_id, vector in data.items() if vec_id != query_id}
         scores = {vec_id: max(-LARGEST, min(score, LARGEST)) for vec_id, score in scores.items()}
         for rank, vec_id in enumerate(sorted(scores, key=lambda vec_id: (-scores[vec_id], vec_id))[:k], 1):
             yield query_id, rank, vec_id, scores[vec_id]

@@ -8,7 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from closecast.llm.pii import OVERLAP, WINDOW, Proposal, find_personal_data, label_by_rules, mask_personal_data, reconcile
+from closecast.llm.pii import (
+    OVERLAP,
+    WINDOW,
+    Proposal,
+    find_personal_data,
+    label_by_rules,
+    mask_personal_data,
+    reconcile,
+)
 from closecast.llm.pii_rules import Span, rule_spans
 from closecast.llm.pii_training import fit_tagger
 from closecast.llm.sequence_tagger import SequenceTagger
@@ -50,7 +58,7 @@ def tagger(spark):
 
 def test_the_rules_equal_the_plain_patterns():
     random = Random(14)
-    parts = ["a", "é", "@", "@b.c", ".", ".", "-", " ", "+1", "(", ")", "0", "25", "256", "1.2", "4111 1111", "11111111"]
+    parts = [*"aé@..- ()0", "@b.c", "+1", "25", "256", "1.2", "4111 1111", "11111111"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 14))) for _ in range(20_000)]
     wanted = list(map(plain_rule_spans, texts))
     assert {span[0] for spans in wanted for span in spans} == PLAIN_PATTERNS.keys()
@@ -97,7 +105,8 @@ def test_viterbi_finds_the_likeliest_of_all_paths(random_tagger):
 
 def test_reconciling_joins_cut_pieces_and_takes_the_best_set():
     text = "201-555-0100 202-555-0101 and 203-555-0102"
-    phones = [Proposal(0, 12, "phone", 3, False), Proposal(13, 20, "phone", 2, True), Proposal(17, 25, "phone", 3, True)]
+    phones = [Proposal(0, 12, "phone", 3, False)]
+    phones += [Proposal(13, 20, "phone", 2, True), Proposal(17, 25, "phone", 3, True)]
     under_a_rule = [Proposal(30, 42, "phone", 9, False)]
     for score, wanted in ((5, [("phone", 0, 12), ("phone", 13, 25)]), (7, [("card", 0, 20)])):
         proposals = [Proposal(0, 20, "card", score, False), *phones, *under_a_rule]
@@ -106,7 +115,8 @@ def test_reconciling_joins_cut_pieces_and_takes_the_best_set():
 
 def test_the_network_adds_unseen_notations_wherever_the_windows_are_cut(spark, tagger):
     random, rows, wanted = Random(18), [], set()
-    templates = {"(###) 555-####": "phone", "###-555-####": "phone", "####.####.####.####": "card", "~[at]example.com": "email"}
+    templates = {"(###) 555-####": "phone", "###-555-####": "phone"}
+    templates |= {"####.####.####.####": "card", "~[at]example.com": "email"}
     for start in [*range(WINDOW - OVERLAP - 25, WINDOW + 5), 400_000]:
         template = random.choice(list(templates))
         value = filled(template, random)

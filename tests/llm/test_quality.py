@@ -55,7 +55,8 @@ def test_the_filter_keeps_whole_rows(spark, rows, model):
 
 def test_context_vectors_are_the_sums_of_their_neighbours_index_vectors(spark, rows, small_batches):
     some = rows[:40] + ODD_ROWS
-    dimensions, wanted = random_indexing.index_dimensions(0), np.zeros((random_indexing.N_SLOTS, random_indexing.DIMENSIONS))
+    dimensions = random_indexing.index_dimensions(0)
+    wanted = np.zeros((random_indexing.N_SLOTS, random_indexing.DIMENSIONS))
     for _, text in some:
         slots, _ = random_indexing.word_slots(pa.array([text], pa.string()))
         for place, slot in enumerate(slots):

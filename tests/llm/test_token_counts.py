@@ -25,7 +25,8 @@ def exhaustive_counter(vocabulary: UnigramVocabulary):
     def cheapest(word: str) -> tuple[float, int]:
         if not word:
             return 0.0, 0
-        firsts = [(end, vocabulary.scores[word[:end]], 1) for end in range(1, len(word) + 1) if word[:end] in vocabulary.scores]
+        ends = [end for end in range(1, len(word) + 1) if word[:end] in vocabulary.scores]
+        firsts = [(end, vocabulary.scores[word[:end]], 1) for end in ends]
         if word[0] not in vocabulary.scores:
             firsts.append((1, unknown, len(word[0].encode()) if vocabulary.byte_fallback else 1))
         return min((cheapest(word[end:])[0] - score, cheapest(word[end:])[1] + count) for end, score, count in firsts)
