@@ -45,7 +45,8 @@ def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` of every row, and a digest of the text that the ids decode to."""
     vocabulary = bpe.ByteLevelVocabulary(tokenizer_file(BPE_FILE))
-    encoded = bpe.encode(docs, vocabulary).withColumns({"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")})
+    kept = {"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")}
+    encoded = bpe.encode(docs, vocabulary).withColumns(kept)
     return bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
