@@ -16,6 +16,12 @@ from closecast.operators.ridge import RidgeSettings
 from closecast.runtime import build_session
 from closecast.settings import Settings
 
+
+def _basket_and_version(text: str) -> tuple[int, int]:
+    basket, version = text.split(":")
+    return int(basket), int(version)
+
+
 # The options that only some jobs take, by the name of the job's parameter.
 _JOB_OPTIONS = {
     "dataset_run_id": {"help": "the stored dataset to work on, such as 20250313_020000"},
@@ -23,6 +29,8 @@ _JOB_OPTIONS = {
     "params": {"type": RidgeSettings.from_json, "help": "ridge settings for all baskets, as JSON"},
     "export_json": {"action": "store_true", "help": "also write the best settings as JSON files"},
     "model_type": {"help": "the kind of model to fit"},
+    "versions": {"nargs": "+", "type": _basket_and_version, "metavar": "BASKET:VERSION", "help": "the models to use"},
+    "intervals": {"nargs": "+", "type": int, "metavar": "MINUTES", "help": "the lengths of the bars"},
     "tickers": {"nargs": "+", "help": "look up these tickers only"},
     "since": {"type": date.fromisoformat, "help": "the first day to include"},
     "days": {"type": int, "help": "how many days to look back"},
@@ -43,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", dest="input_dir", required=True, help="the folder of <table>.parquet inputs")
         command.add_argument("--output", help="a new folder for the result as Parquet; otherwise a few rows are shown")
         if "store_dir" in parameters:
-            command.add_argument("--store", dest="store_dir", help="the store's folder; without it nothing is kept")
+            needed = parameters["store_dir"].default is not None
+            about = "the store's folder" if needed else "the store's folder; without it nothing is kept"
+            command.add_argument("--store", dest="store_dir", required=needed, help=about)
         if "settings" in parameters:
             command.add_argument("--settings", dest="settings_file", help="a TOML file of settings")
             command.add_argument("--today", type=date.fromisoformat, help="the business date; by default today in UTC")

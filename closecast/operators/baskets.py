@@ -48,6 +48,17 @@ def calendars(member_bars: DataFrame, **summaries: str) -> DataFrame:
     return member_bars.groupBy("basket_id").agg(*named(calendar="sort_array(collect_set(bar_date))", **summaries))
 
 
+def hand_out(numbered_members: DataFrame, basket_rows: DataFrame, **derived: str) -> DataFrame:
+    """Join members to rows of their basket, which hold ``n_tickers``, with a large basket spread over many tasks.
+
+    The ``derived`` columns are computed from the basket's rows after the shuffle.
+    """
+    part = f"explode(sequence(0, (n_tickers - 1) DIV {_MEMBERS_PER_TASK}))"
+    copies = derive(basket_rows, part=part).repartition(task_count(basket_rows.sparkSession), "basket_id", "part")
+    parts = derive(numbered_members, part=f"ticker_idx DIV {_MEMBERS_PER_TASK}")
+    return parts.join(derive(copies, **derived).hint("shuffle_hash"), ["basket_id", "part"]).drop("part")
+
+
 def schedule(numbered_members: DataFrame, basket_calendars: DataFrame) -> DataFrame:
     """Give each member its basket's ``calendar`` and ``n_tickers``; members of other baskets drop out.
 
@@ -57,12 +68,8 @@ def schedule(numbered_members: DataFrame, basket_calendars: DataFrame) -> DataFr
     steps_before = """
         flatten(transform(calendar, (day, step) ->
             array_repeat(step, coalesce(datediff(day, get(calendar, step - 1)), 1))))"""
-    copies = basket_calendars.selectExpr(
-        "basket_id", "n_tickers", "calendar", f"explode(sequence(0, (n_tickers - 1) DIV {_MEMBERS_PER_TASK})) AS part"
-    ).repartition(task_count(basket_calendars.sparkSession), "basket_id", "part")
-    parts = derive(numbered_members, part=f"ticker_idx DIV {_MEMBERS_PER_TASK}")
-    indexed = derive(copies, steps_before=steps_before)
-    return parts.join(indexed.hint("shuffle_hash"), ["basket_id", "part"]).drop("part")
+    basket_rows = basket_calendars.select("basket_id", "n_tickers", "calendar")
+    return hand_out(numbered_members, basket_rows, steps_before=steps_before)
 
 
 def align(member_bars: DataFrame) -> DataFrame:

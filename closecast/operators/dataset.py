@@ -58,15 +58,19 @@ class Panel:
         return baskets.align(self._fan_out.join(remaining, self.members, sizes_known=True))
 
     def findings(self) -> DataFrame:
-        """The listed tickers that have no bars or incomplete ones, and the baskets left without rows."""
-        tickers = (
-            baskets.members(self.watchlist)
-            .join(self.tickers, "ticker", "left")
-            .where("is_complete IS NOT TRUE")
-            .select("basket_id", "ticker", *named(finding="IF(is_complete IS NULL, 'no_bars', 'incomplete')"))
-        )
-        empty = baskets.basket_ids(self.watchlist).join(self.members.where("ticker_idx = 0"), "basket_id", "left_anti")
-        return tickers.unionByName(derive(empty, finding="'no_rows'"), allowMissingColumns=True)
+        return findings(self.watchlist, self.tickers, self.members)
+
+
+def findings(watchlist: DataFrame, tickers: DataFrame, members: DataFrame) -> DataFrame:
+    """The listed tickers that have no bars or incomplete ones, and the baskets left without rows."""
+    lacking = (
+        baskets.members(watchlist)
+        .join(tickers, "ticker", "left")
+        .where("is_complete IS NOT TRUE")
+        .select("basket_id", "ticker", *named(finding="IF(is_complete IS NULL, 'no_bars', 'incomplete')"))
+    )
+    empty = baskets.basket_ids(watchlist).join(members.where("ticker_idx = 0"), "basket_id", "left_anti")
+    return lacking.unionByName(derive(empty, finding="'no_rows'"), allowMissingColumns=True)
 
 
 def bar_panel(watchlist: DataFrame, bars: DataFrame) -> Panel:

@@ -43,6 +43,11 @@ def live_versions(versions: DataFrame) -> DataFrame:
 
 def lineage(watchlist: DataFrame, versions: DataFrame, runs: DataFrame, datasets: DataFrame) -> DataFrame:
     """Follow each basket from its alias to version, run and dataset, and name the first broken link."""
+    return trace(basket_ids(watchlist).join(live_versions(versions), "basket_id", "left"), runs, datasets)
+
+
+def trace(chosen: DataFrame, runs: DataFrame, datasets: DataFrame, no_version: str = "no_alias") -> DataFrame:
+    """Follow each row's ``live_version`` and ``model_run_id`` on to the run and its dataset."""
 
     def if_usable(names: str) -> str:
         is_usable = f"size({names}) > 0 AND size(array_distinct(array_compact({names}))) = size({names})"
@@ -57,21 +62,14 @@ def lineage(watchlist: DataFrame, versions: DataFrame, runs: DataFrame, datasets
             features=json_string_list("feature_columns_json"),
         ),
     )
-    chain = (
-        basket_ids(watchlist)
-        .join(live_versions(versions), "basket_id", "left")
-        .join(known_runs, "model_run_id", "left")
-        .join(known_datasets, "dataset_run_id", "left")
-    )
+    chain = chosen.join(known_runs, "model_run_id", "left").join(known_datasets, "dataset_run_id", "left")
     return derive(chain, tickers=if_usable("tickers"), features=if_usable("features")).selectExpr(
-        "basket_id",
-        "live_version",
-        "model_run_id",
+        *chosen.columns,
         "model_type",
         "dataset_run_id",
         "tickers",
         "features",
-        """CASE WHEN live_version IS NULL THEN 'no_alias'
+        f"""CASE WHEN live_version IS NULL THEN {literal(no_version)}
                 WHEN has_run IS NULL THEN 'no_run'
                 WHEN nullif(dataset_run_id, '') IS NULL THEN 'no_dataset_id'
                 WHEN has_dataset IS NULL THEN 'no_dataset'

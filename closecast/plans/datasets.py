@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.columns import BAR_KEY, FEATURES, TARGET
-from closecast.functions.sql import derive, literal
+from closecast.functions.sql import array_of, derive, literal
 from closecast.operators import training_sets
 from closecast.operators.baskets import basket_ids
 from closecast.operators.dataset import feature_panel, ordered_lists
+from closecast.operators.skew import top_rows
 from closecast.operators.training_sets import Split
-from closecast.runtime import in_parallel
+from closecast.runtime import in_parallel, materialize, releasing_scratch
 from closecast.settings import DEFAULTS, Settings
 from closecast.sources.schemas import DAILY_BARS, DATASET_LISTS, PROCESSED_FEATURES, SCALED_SETS, SCALERS, WATCHLIST
 from closecast.sources.store import Store
+from closecast.sources.tables import MissingTableError
 
 
 class NoBarsError(ValueError):
     """None of the listed tickers has a stored bar, so there is nothing to build a dataset from."""
 
 
+@releasing_scratch()
 def build_dataset(store: Store, settings: Settings, watchlist: DataFrame) -> DataFrame:
     """Write the baskets' dataset, its ordered lists and its findings under the settings' run id."""
     panel, run_id = feature_panel(watchlist, store.read(DAILY_BARS)), settings.run_id
@@ -78,6 +81,29 @@ def feature_dataset_build(
     return steps.selectExpr("basket_id", *BAR_KEY, "ticker_idx", "step_no", *FEATURES, TARGET)
 
 
+def newest_dataset_load(
+    spark: SparkSession, input_dir: str, store_dir: str, dataset_run_id: str | None = None
+) -> DataFrame:
+    """Read each basket's most recently processed dataset from the store, or the datasets of the named run.
+
+    A basket's dataset comes whole from one run, also if newer runs left that basket out. Nothing is built: an unknown
+    run and a store without datasets are refused.
+    """
+    store = Store(spark, input_dir, store_dir)
+    datasets, lists = store.runs(PROCESSED_FEATURES), store.runs(DATASET_LISTS)
+    if dataset_run_id:
+        steps = datasets.read_all([dataset_run_id])
+    elif complete_runs := set(datasets.run_ids()) & set(lists.run_ids()):
+        newest = top_rows(lists.read_all(complete_runs), ["basket_id"], "processed_at DESC, run_id DESC")
+        chosen = materialize(newest.select("basket_id", "run_id"))
+        in_use = [row.run_id for row in chosen.select("run_id").distinct().collect()]
+        steps = datasets.read_all(in_use).join(chosen, chosen.columns, "left_semi")
+    else:
+        raise MissingTableError(f"{datasets.folder.path} holds no dataset")
+    loaded = derive(steps, dataset_run_id="run_id", features=array_of(FEATURES))
+    return loaded.select("basket_id", *BAR_KEY, "dataset_run_id", "ticker_idx", "step_no", "features", TARGET)
+
+
 def training_set_build(
     spark: SparkSession,
     input_dir: str,
@@ -95,6 +121,27 @@ def training_set_build(
     return training_sets.sample_summaries(scaled, settings.sequence_length)
 
 
+def multi_step_training_set(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    dataset_run_id: str | None = None,
+    horizon: int = 5,
+) -> DataFrame:
+    """Like ``training_set_build``, for models that forecast ``horizon`` steps: each sample has a list of labels.
+
+    All labels of a member share one range, that of its training samples' first labels. The sets take the place of
+    any others of the same dataset.
+    """
+    store, split = Store(spark, input_dir, store_dir), Split.of(settings, horizon)
+    scaled = build_training_sets(store, split, dataset_run_id or ensure_dataset(store, settings))
+    summaries = training_sets.sample_summaries(scaled, settings.sequence_length, horizon)
+    if horizon == 1:
+        summaries = derive(summaries, label_price="array(label_price)", label_scaled="array(label_scaled)")
+    return summaries.withColumnsRenamed({"label_price": "label_prices", "label_scaled": "labels_scaled"})
+
+
 def time_split(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -231,6 +231,19 @@ DATASET_LISTS = TableSpec(
         "processed_at": "timestamp_ntz",
     },
 )
+INTRADAY_FEATURES = TableSpec(
+    "intraday_features",
+    key=_STEP_KEY,
+    columns={
+        **_MEMBER,
+        "bar_start": "timestamp_ntz",
+        "ticker_idx": "int",
+        "step_no": "int",
+        **_FEATURES,
+        "target": "double",
+    },
+)
+INTRADAY_LISTS = TableSpec("intraday_lists", key=DATASET_LISTS.key, columns=DATASET_LISTS.columns)
 SCALERS = TableSpec(
     "scalers",
     key=("basket_id", "ticker"),

@@ -199,7 +199,7 @@ class KeyedTable(_VersionedTable):
         self._change(rows, _APPENDED)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, which hold each key once, in place of the stored rows with their keys; return them as stored."""
+        """Add ``rows``, which hold each key once, in place of any with their keys, and return them as stored."""
         return self._change(rows, _UPSERTED)
 
     def superseded(self) -> list[str]:
@@ -286,9 +286,9 @@ class RunTable(_VersionedTable):
             raise MissingTableError(f"{folder.path} is out of date: what it was made from has been written again")
         return load(self.spec, folder)
 
-    def read_all(self) -> DataFrame:
-        """The rows of every run, with a ``run_id`` column."""
+    def read_all(self, run_ids: Collection[str] | None = None) -> DataFrame:
+        """The rows of every run, or of those named, with a ``run_id`` column."""
         rows = self.empty().withColumn("run_id", F.lit(""))
-        for run_id in self.run_ids():
+        for run_id in self.run_ids() if run_ids is None else run_ids:
             rows = rows.unionByName(self.read(run_id).withColumn("run_id", F.lit(run_id)))
         return rows

@@ -48,7 +48,7 @@ def stream_latest_predictions(
 
 
 def settle(store: Store, mape_max: float, touched: DataFrame, batch_id: int) -> None:
-    """Log the predictions of the ``touched`` days and tickers as they now stand, without errors if they lack a close."""
+    """Log the predictions of the ``touched`` days and tickers as they now stand, also those without a close."""
     key = list(PREDICTION_KEY)
     stored = store.read(PREDICTIONS, days_of(touched, "target_date"))
     with persisted(finite_columns(stored.join(touched, key, "left_semi"), "predicted_price")) as predicted:

@@ -177,6 +177,14 @@ def _ticks() -> list[dict]:
         tick |= oddity
     for tick, delay in zip(ticks[50:], (timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(hours=60))):
         tick["received_at"] = tick["traded_at"] + delay
+    # Listed tickers that begin at different times and trade at different paces; the last two trade too little.
+    paces = {"PLAIN": (400, 3), "HOLES": (230, 7), "HALTED": (300, 1), "SHORT": (199, 5), "LATE": (1, 1)}
+    for ticker, (n_trades, minutes) in paces.items():
+        for number in range(n_trades):
+            traded_at = start + timedelta(minutes=minutes * (number + 9))
+            trade = {"price": float(random.uniform(50, 60)), "quantity": int(random.integers(1, 500))}
+            times = dict.fromkeys(("traded_at", "received_at"), traded_at)
+            ticks.append({"tick_id": len(ticks), "ticker": ticker, **trade, **times})
     return ticks + ticks[::9] + [ticks[200]] * 300
 
 

@@ -18,6 +18,7 @@ from tests.support import (
     by_key,
     deliver,
     expected,
+    frame,
     json_files,
     json_lines,
     random_walk,
@@ -128,6 +129,17 @@ def test_monitoring_logs_errors_and_reports_gaps(spark, awkward, store_dir, stor
     assert "has findings" in caplog.text
 
 
+def test_the_log_is_served_as_it_was_written(spark, awkward, store_dir, store):
+    logged = [("A", 0, "x"), ("A", 7, "x"), ("A", 7, None), ("A", 8, "x"), ("A", -1, "x"), ("a", 0, "x")]
+    entries = [
+        {"ticker": ticker, "target_date": TODAY - timedelta(days=age), "model_run_id": run, "mae": float(number)}
+        for number, (ticker, age, run) in enumerate(logged)
+    ]
+    store.table(schemas.PERFORMANCE_LOG).upsert(frame(spark, schemas.PERFORMANCE_LOG, entries))
+    served = monitoring.performance_log_lookup(spark, awkward, store_dir, tickers=["A"], days=7)
+    assert sorted(served.select("mae", "day_no").collect()) == [(0, 1), (1, 2), (2, 2)]
+
+
 def test_monitoring_follows_its_lag_and_limits(spark, awkward):
     lenient = Settings(evaluation_lag_days=3, mape_max=1e30, direction_min=0.0)
     decisions = by_key(monitoring.daily_monitoring(spark, awkward, settings=lenient), "basket_id")

@@ -103,5 +103,6 @@ def test_indicators_follow_the_store_and_report_bars_that_come_too_late(spark, i
     stream_indicator_state(spark, inputs, store_dir)
     store = Store(spark, inputs, store_dir)
     store.table(schemas.DAILY_BARS).append(frame(spark, schemas.DAILY_BARS, [punctual[-1], late[0]]))
-    assert dict(stream_indicator_state(spark, inputs, store_dir).select("ticker", "n_bars").collect()) == {"A": 30, "B": 29}
+    current = stream_indicator_state(spark, inputs, store_dir)
+    assert dict(current.select("ticker", "n_bars").collect()) == {"A": 30, "B": 29}
     assert store.runs(schemas.FINDINGS).read("indicator_stream-1").collect() == [(None, "B", "bar_behind_state")]

@@ -17,7 +17,7 @@ from closecast.sources import schemas
 from closecast.sources.store import Store
 from closecast.sources.tables import MissingTableError
 from tests.brute_force import median_percentage_error
-from tests.support import SMALL, assert_same_rows, by_key, deliver, expected, json_lines, random_walk, read_input
+from tests.support import SMALL, assert_same_rows, by_key, deliver, expected, frame, json_lines, random_walk, read_input
 
 RUN = DEFAULTS.run_id
 SAMPLE_KEY = ["basket_id", "sample_no", "ticker"]
@@ -95,6 +95,37 @@ def test_runs_are_replaced_one_by_one_and_small_sets_are_left_out(spark, inputs,
         training.model_training(spark, inputs, store_dir, dataset_run_id=RUN)
 
 
+def test_each_basket_loads_its_newest_dataset_whole(spark, inputs, store_dir):
+    deliver(inputs, schemas.DAILY_BARS, random_walk("A", 210, 1) + random_walk("B", 205, 2))
+    with pytest.raises(MissingTableError):
+        datasets.newest_dataset_load(spark, inputs, store_dir)
+    later = Settings(start_time=time(9))
+    for settings, lists in ((later, {1: "B"}), (DEFAULTS, {1: "A", 2: "A"})):
+        members = [{"basket_id": basket, "list_pos": 0, "ticker": ticker} for basket, ticker in lists.items()]
+        datasets.build_dataset(Store(spark, inputs, store_dir), settings, frame(spark, schemas.WATCHLIST, members))
+
+    def loaded(run_id=None):
+        steps = datasets.newest_dataset_load(spark, inputs, store_dir, run_id)
+        return sorted(steps.groupBy("basket_id", "ticker", "dataset_run_id").count().collect())
+
+    assert loaded() == [(1, "B", later.run_id, 203), (2, "A", RUN, 208)]
+    assert loaded(RUN) == [(1, "A", RUN, 208), (2, "A", RUN, 208)]
+    with pytest.raises(MissingTableError):
+        loaded("20000101_000000")
+
+
+@pytest.mark.parametrize("horizon", [1, 3])
+def test_labels_of_several_steps_share_the_range_of_the_first(spark, inputs, horizon):
+    # The close of step n is n, so its target is n + 1. Of 200 steps 160 train, and their first label is 31.
+    deliver(inputs, schemas.DAILY_BARS, [bar | {"close_price": n} for n, bar in enumerate(random_walk("A", 202, 1))])
+    deliver(inputs, schemas.WATCHLIST, [{"basket_id": 1, "list_pos": 0, "ticker": "A"}])
+    samples = by_key(datasets.multi_step_training_set(spark, inputs, horizon=horizon), "set_name", "sample_no")
+    assert len(samples) == (131 - horizon) + (11 - horizon)
+    last = samples["train", 130 - horizon]
+    assert last["label_prices"] == list(range(161 - horizon, 161)) and last["last_close_scaled"] == 1
+    assert last["labels_scaled"] == pytest.approx([1 + ahead / (130 - horizon) for ahead in range(horizon)])
+
+
 def test_a_rewritten_dataset_outdates_its_sets_and_its_tuning(spark, inputs, store_dir):
     for position, ticker in enumerate("AB"):
         deliver(inputs, schemas.WATCHLIST, [{"basket_id": 1, "list_pos": position, "ticker": ticker}])
