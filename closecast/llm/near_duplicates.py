@@ -153,31 +153,27 @@ def _open_groups(members: DataFrame) -> DataFrame:
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the strays of large groups that cannot have a link to another component, so that they need no tiles.
+    """Leave out the strays that cannot have a link to another component, so that they need no tiles.
 
     Such a link only consists of shingles that occur in several components. Most documents that merely quote a common
     passage, and most copies that are edited too much, lack enough of these even for the group's smallest partner.
     """
-    sizes = members.groupBy("group").agg(F.sum("weight").alias("total"), F.min("n_shingles").alias("smallest"))
-    large = materialize(sizes.where(F.col("total") > similarity.chunk_bytes))
-    if large.isEmpty():
-        return members
-    crowd = members.join(broadcast_if_small(large), "group")
 
     @F.arrow_udf("array<long>")
     def shingles_of(texts: pa.Array) -> pa.Array:
         sets = shingle_hashes(texts, similarity.shingle_words)
         return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
 
-    holders = crowd.groupBy("node", "root").agg(F.max("is_stray").alias("is_stray")).join(texts, "node")
+    holders = members.groupBy("node", "root").agg(F.max("is_stray").alias("is_stray")).join(texts, "node")
     held = materialize(holders.select("node", "root", "is_stray", F.explode(shingles_of("text")).alias("shingle")))
     spans = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("crosses"))
     crossing = held.where("is_stray").join(materialize(spans.where("crosses")), "shingle", "left_semi")
     at_most = crossing.groupBy("node").agg(F.count("*").alias("overlap"))
 
-    overlap = F.coalesce("overlap", F.lit(0))
-    union = F.col("n_shingles") + F.greatest("smallest", overlap) - overlap
-    loners = crowd.where("is_stray").join(at_most, "node", "left").where(100 * overlap < similarity.percent * union)
+    smallest = materialize(members.groupBy("group").agg(F.min("n_shingles").alias("smallest")))
+    strays = members.where("is_stray").join(smallest, "group").join(at_most, "node", "left").fillna(0, ["overlap"])
+    least_union = F.col("n_shingles") + F.greatest("smallest", "overlap") - F.col("overlap")
+    loners = strays.where(100 * F.col("overlap") < similarity.percent * least_union)
     return materialize(members.join(loners, ["group", "node"], "left_anti"))
 
 
