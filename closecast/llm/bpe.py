@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
-from closecast.llm.batches import bytes_of, offsets_of
+from closecast.llm.batches import as_list, bytes_of, deserialize, from_bytes, in_small_batches, offsets_of, serialize
 from closecast.llm.rows import quoted
 from closecast.llm.word_table import BLOCK_WORDS, Solver, join_word_values
 
@@ -74,17 +75,16 @@ def encode(docs: DataFrame, vocabulary: ByteLevelVocabulary, block_words: int =
 def decode(encoded: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
     """Each row with the ``text`` of its ``ids`` in their place, and in place of any column of that name.
 
-    The ids are joined to the pieces, which are broadcast because a vocabulary has a fixed size. So nothing is shuffled,
-    and a row's pieces stay together and in order. As in the tokenizer, unknown ids are skipped and bytes that are not
-    UTF-8 become U+FFFD. Null ids are skipped too, and a null or empty list gives an empty text.
+    The distinct ids of each task are joined to the pieces, which are broadcast because a vocabulary has a fixed size,
+    and are then put in place by position. Nothing is shuffled. As in the tokenizer, unknown ids are skipped and bytes
+    that are not UTF-8 become U+FFFD. Null ids are skipped too, and a null or empty list gives an empty text.
     """
     kept = encoded.drop("ids", "text").columns
     carried = F.struct(*map(quoted, kept)) if kept else F.lit(True)
-    tokens = encoded.select(carried.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
+    rows = in_small_batches(encoded).select(carried.alias("row"), F.col("ids").cast("array<int>"))
     pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
-    opens_row = F.coalesce("position", F.lit(0)) == 0
-    joined = tokens.join(pieces, "id", "left").select(F.when(opens_row, F.col("row")).alias("row"), "piece")
-    texts = joined.mapInArrow(_concatenate, StructType([joined.schema["row"]]).add("text", StringType()))
+    joined = rows.mapInArrow(_announce_ids, "id int, batch binary").join(pieces, "id", "left")
+    texts = joined.mapInArrow(_place_pieces, StructType([rows.schema["row"]]).add("text", StringType()))
     return texts.select("row.*", "text") if kept else texts.select("text")
 
 
@@ -101,25 +101,25 @@ def _word_encoder(source: str) -> Solver:
     return lambda words: pa.concat_arrays([encode_some(some) for some in batched(words, _WORDS_PER_CALL)])
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run of pieces into a text. A run begins where ``row`` is set, and may span any number of batches."""
-
-    def finished(rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-        decoded = [text.decode(errors="replace") for text in texts]
-        return pa.record_batch({"row": rows, "text": pa.array(decoded, pa.string())})
-
-    open_row, open_text = None, bytearray()
+def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch: a row for every id that is new to this task, and after them one row that holds the batch."""
+    fields, seen = pa.schema({"id": pa.int32(), "batch": pa.binary()}), pa.array([], pa.int32())
     for batch in batches:
-        data, offsets = bytes_of(batch["piece"])
-        data, rows = data.tobytes(), batch["row"].drop_null()
-        starts = offsets[np.flatnonzero(batch["row"].is_valid())]
-        if not len(starts):
-            open_text += data
-            continue
-        closed, texts = rows[:-1], [data[start:end] for start, end in pairwise(starts)]
-        if open_row is not None:
-            closed, texts = pa.concat_arrays([open_row, closed]), [open_text + data[: starts[0]], *texts]
-        yield finished(closed, texts)
-        open_row, open_text = rows.take([len(rows) - 1]), bytearray(data[starts[-1] :])
-    if open_row is not None:
-        yield finished(open_row, [open_text])
+        ids = batch["ids"].flatten().unique().drop_null()
+        new = ids.filter(pc.invert(pc.is_in(ids, seen)))
+        seen = pa.concat_arrays([seen, new])
+        yield pa.record_batch([new, pa.nulls(len(new), pa.binary())], schema=fields)
+        yield pa.RecordBatch.from_pylist([{"batch": serialize(batch)}], fields)
+
+
+def _place_pieces(joined: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A broadcast join keeps the order of its rows, so the pieces of a batch have all come by when it arrives."""
+    ids, pieces = pa.array([], pa.int32()), pa.array([], pa.binary())
+    for rows in joined:
+        found = rows.filter(rows["id"].is_valid())
+        ids, pieces = pa.concat_arrays([ids, found["id"]]), pa.concat_arrays([pieces, found["piece"]])
+        for batch in map(deserialize, rows["batch"].drop_null().to_pylist()):
+            data, offsets = bytes_of(pieces.take(pc.index_in(batch["ids"].flatten(), ids)))
+            ends = offsets[offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())]
+            texts = [text.decode(errors="replace") for text in as_list(from_bytes(data, ends))]
+            yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.string())})

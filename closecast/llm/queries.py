@@ -58,9 +58,10 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = bpe.ByteLevelVocabulary(tokenizer_file(BPE_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, input_dir, "documents"), vocabulary).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": _sha256_of_list(F.col("ids").cast("array<string>"))}
-    )
+    # JSON is the quickest way to the ids between commas.
+    listed = F.replace(F.substr(F.to_json("ids"), F.lit(2)), F.lit("]"))
+    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)}
+    encoded = bpe.encode(read_table(spark, input_dir, "documents"), vocabulary).withColumns(digests)
     return bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 

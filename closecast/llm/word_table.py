@@ -27,7 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from closecast.llm.batches import bytes_of, from_bytes, in_small_batches, offsets_of
+from closecast.llm.batches import (
+    as_list,
+    bytes_of,
+    deserialize,
+    from_bytes,
+    in_small_batches,
+    offsets_of,
+    release_memory,
+    serialize,
+    spread,
+)
 from closecast.runtime import task_count
 
 BLOCK_WORDS = 2_000_000
@@ -54,12 +64,17 @@ def join_word_values(
     fields = to_arrow_schema(schema)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parcels(block, n_buckets) for block in _blocks(batches, block_words))
+        yield from (_parcels(block, n_buckets) for block in _blocks(batches, block_words))
+        release_memory()
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _answer(batches, make_solver)
+        release_memory()
 
     # The order makes a task that is run again after a failure cut the very same blocks.
     ordered = in_small_batches(docs).select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     posted = ordered.select("doc_id", words.alias("words")).mapInArrow(post, _PARCELS).repartition(n_buckets, "address")
-    answers = posted.mapInArrow(lambda batches: _answer(batches, make_solver), _PARCELS)
+    answers = posted.mapInArrow(answer, _PARCELS)
     # Naming the partition keeps this filter above the shuffle, which both branches then share: texts are split once.
     layouts = posted.where(F.col("reply_to").isNull() | (F.spark_partition_id() < 0))
     blocks = layouts.groupBy("address").cogroup(answers.groupBy("address"))
@@ -87,9 +102,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.
         yield pa.Table.from_batches(gathered)
 
 
-def _stem(word: bytes) -> bytes:
-    """What picks a word's bucket. Words that differ only in their ending meet, but no common prefix fills a bucket."""
-    return word[: max(6, (len(word) - 1) // 3 * 3)]
+def _buckets(words: pa.Array, n_buckets: int) -> np.ndarray:
+    """Hash all but the last few bytes. Words that differ only there meet, but no common prefix fills a bucket."""
+    data, offsets = bytes_of(words)
+    lengths = np.diff(offsets)
+    lengths = np.minimum(lengths, np.maximum(6, (lengths - 1) // 3 * 3))
+    stems = from_bytes(data[spread(offsets[:-1], lengths)], offsets_of(lengths))
+    return np.fromiter(map(zlib.crc32, as_list(stems)), np.int64) % n_buckets
 
 
 def _parcels(block: pa.Table, n_buckets: int) -> pa.RecordBatch:
@@ -100,11 +119,10 @@ def _parcels(block: pa.Table, n_buckets: int) -> pa.RecordBatch:
     by_frequency = np.argsort(-np.bincount(codes), kind="stable")
     positions = np.argsort(by_frequency).astype(np.int32)[codes]
     words = coded.dictionary.take(by_frequency).cast(pa.large_binary())
-    buckets = np.array([zlib.crc32(_stem(word)) for word in words.to_pylist()], np.int64) % n_buckets
+    buckets = _buckets(words, n_buckets)
 
     ids = pa.record_batch({"doc_id": block["doc_id"].combine_chunks()})
-    layout = [ids.schema.serialize().to_pybytes(), ids.serialize().to_pybytes()]
-    layout += [_pack(pc.list_value_length(block["words"])), _pack(positions), _pack(buckets)]
+    layout = [serialize(ids), _pack(pc.list_value_length(block["words"])), _pack(positions), _pack(buckets)]
     address = xxhash.xxh3_128_hexdigest(b"".join([*layout, *(part.tobytes() for part in bytes_of(words))]))
     parcels = [{"address": address, "parts": layout}]
 
@@ -133,7 +151,7 @@ def _answer(batches: Iterator[pa.RecordBatch], make_solver: Callable[[], Solver]
         distinct = pa.chunked_array(asked).unique()
         new = distinct.filter(pc.invert(pc.is_in(distinct, known_words)))
         if len(new):
-            solved = solve(new.cast(pa.large_string()).to_pylist()).cast(known_values.type)
+            solved = solve(as_list(new.cast(pa.large_string()))).cast(known_values.type)
             known_words, known_values = pa.concat_arrays([known_words, new]), pa.concat_arrays([known_values, solved])
 
         rows = pc.index_in(pa.chunked_array(asked), known_words).to_numpy()
@@ -147,7 +165,7 @@ def _answer(batches: Iterator[pa.RecordBatch], make_solver: Callable[[], Solver]
 
 def _assemble(layouts: pa.Table, answers: pa.Table, fields: pa.Schema) -> pa.Table:
     """The documents of one block. Blocks are named after their content, so equal ones arrive together."""
-    id_schema, ids, *packed = layouts["parts"][0].as_py()
+    ids, *packed = layouts["parts"][0].as_py()
     n_words, positions, buckets = map(_unpack, packed)
     by_bucket = dict(zip(answers["bucket"].to_pylist(), answers["parts"].to_pylist()))
     answered = [
@@ -158,5 +176,4 @@ def _assemble(layouts: pa.Table, answers: pa.Table, fields: pa.Schema) -> pa.Tab
     row_of_word = np.argsort(np.argsort(buckets, kind="stable")).astype(np.int32)
     placed = table.take(row_of_word[positions])
     values = pa.ListArray.from_arrays(placed.offsets.take(offsets_of(n_words)), placed.values)
-    ids = pa.ipc.read_record_batch(pa.py_buffer(ids), pa.ipc.read_schema(pa.py_buffer(id_schema)))
-    return pa.concat_tables([pa.table([ids["doc_id"], values], schema=fields)] * len(layouts))
+    return pa.concat_tables([pa.table([deserialize(ids)["doc_id"], values], schema=fields)] * len(layouts))
