@@ -88,13 +88,13 @@ def test_scoring_does_not_care_which_side_comes_first(spark, awkward, inputs, st
 
 
 def test_closes_and_corrections_are_scored_however_late_they_come(spark, awkward, store_dir):
-    n_first = stream_prediction_scoring(spark, awkward, store_dir).count()
+    first = by_key(stream_prediction_scoring(spark, awkward, store_dir), "target_date", "ticker")
     assert {path.name for path in Path(store_dir).iterdir()} == {"live_performance_log", "streams"}
     for job in (ingest.incremental_bar_ingest, ingest.bar_upsert, serving.prediction_upsert):
         job(spark, awkward, store_dir)
         logged = stream_prediction_scoring(spark, awkward, store_dir).drop("alert")
         assert_same_rows(logged, monitoring.prediction_scoring(spark, awkward, store_dir).select(logged.columns))
-    assert logged.count() != n_first
+    assert by_key(logged, "target_date", "ticker").keys() - first.keys()
 
 
 def test_indicators_follow_the_store_and_report_bars_that_come_too_late(spark, inputs, store_dir):
