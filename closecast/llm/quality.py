@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm.batches import in_small_batches, lists_of, matrix_of
 from closecast.llm.learning import Weights, descend, sigmoid
-from closecast.llm.random_indexing import N_POOLED, WordVectors
+from closecast.llm.random_indexing import DIMENSIONS, N_POOLED, WordVectors
 
 MAX_EXAMPLES = 30_000
 THRESHOLD = 0.3
@@ -19,18 +19,21 @@ THRESHOLD = 0.3
 _HIDDEN_UNITS = 32
 _STEPS, _BATCH_ROWS, _RATE, _DECAY = 2000, 256, 0.01, 1e-4
 
+# A single pooled figure weighs as much as a whole pooled vector, whose many dimensions would otherwise drown it.
+_EMPHASIS = np.where(np.arange(N_POOLED) < 2 * DIMENSIONS, 1, DIMENSIONS**0.5)
+
 # Every fifth example is kept from the network, to fit the temperature on.
 _CALIBRATION_STRIDE = 5
 _TEMPERATURES = np.geomspace(0.1, 10, 201)
 
 
 class Network:
-    """Two layers over standardised inputs, trained on the cross entropy. Without examples every logit is 0."""
+    """Two layers over standardised pools, trained on the cross entropy. Without examples every logit is 0."""
 
     def __init__(self, inputs: np.ndarray, labels: np.ndarray, seed: int):
         random, width = np.random.default_rng(seed), inputs.shape[1]
         self.centre = inputs.mean(axis=0) if len(inputs) else np.zeros(width)
-        self.scale = inputs.std(axis=0) + 1e-3 if len(inputs) else np.ones(width)
+        self.scale = (inputs.std(axis=0) + 1e-3) / _EMPHASIS if len(inputs) else np.ones(width)
         self.weights = {
             "hidden": random.normal(0, width**-0.5, (width, _HIDDEN_UNITS)),
             "hidden_bias": np.zeros(_HIDDEN_UNITS),

@@ -73,7 +73,7 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document's personal data: counts and a digest of what the rules find, and all spans as ``kind:start:end``."""
+    """Every document's personal data as ``kind:start:end``, with counts and a digest of what the rules find."""
     docs = read_table(spark, input_dir, "documents")
     found = find_personal_data(docs, fit_tagger(label_by_rules(docs)))
     by_rule = F.filter("spans", lambda span: span["by_rule"])
