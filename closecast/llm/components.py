@@ -12,9 +12,9 @@ from closecast.runtime import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it can reach, for each linked node that is not a root itself.
 
-    ``links`` has the same two columns, in either order of size. In each round a node takes its smallest neighbour as
-    parent, moves on to its grandparent, and hands its other links to the parents. Paths halve, so the rounds are few.
-    Every round is stored, which cuts the lineage and lets adaptive execution split the joins on a large root.
+    ``links`` has the same two columns, in either order of size. In each pass a node takes its smallest neighbour as
+    parent, moves on to its grandparent, and hands its other links to the parents. Paths halve, so the passes are few.
+    Every pass is stored, which cuts the lineage and lets adaptive execution split the joins on a large root.
     """
     node, root = F.col("node"), F.col("root")
 

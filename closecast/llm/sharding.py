@@ -16,7 +16,7 @@ from closecast.operators.skew import number_rows, sorted_segments
 from closecast.runtime import materialize, task_count
 
 # How much bytes, tokens and rows count in the dot product. Where they cannot all be even, bytes are.
-PRIORITIES = (128.0, 16.0, 1.0)
+PRIORITIES = (64.0, 16.0, 1.0)
 
 GROUPS_PER_LANE = 32_768
 
