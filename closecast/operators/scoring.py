@@ -27,10 +27,14 @@ from closecast.runtime import task_count
 
 TICKERS_PER_BLOCK = 16
 
-# Ticker-windows that are combined at once, and how many tickers of them attend to their basket at once.
+# Ticker-windows that are combined at once, and the fewest tickers of them that attend to their basket at once.
 CELLS_PER_TILE = 8192
 ATTENDING_TICKERS_PER_TILE = 2048
 
+# Each share of the attending tickers needs a copy of all encodings. So a basket is only shared out until it has this
+# many tiles for each task, which keeps the shuffle linear in its size.
+_TILES_PER_TASK = 8
+
 # The steps of one member, for the windows in the ``notes`` of :func:`score`. They need no shuffle of their own.
 MEMBER_STEPS = Series(("basket_id", "block", "ticker_idx"), "step_no")
 
@@ -123,7 +127,7 @@ def _read_tensors(parts: pa.Table, encodes: bool) -> Tensors:
     return tensors
 
 
-def _encode(steps: pa.Table, parts: pa.Table, length: int, cells: int, attending: int) -> pa.Table:
+def _encode(steps: pa.Table, parts: pa.Table, length: int, cells: int, attending: int, n_tasks: int) -> pa.Table:
     if not steps.num_rows or not parts.num_rows:
         return _TILES.empty_table()
     block = parts.select(["basket_id", "block", "model_type", "n_tickers"])[:1].to_pylist()[0]
@@ -140,7 +144,8 @@ def _encode(steps: pa.Table, parts: pa.Table, length: int, cells: int, attending
     # Tiles of lines per step overlap. They are at least as long as that overlap, so no line travels more than twice.
     overlap = len(encoded) - n_windows
     tile_windows = max(cells // n_tickers, overlap, 1)
-    tile_tickers = attending if architecture.is_quadratic else n_tickers
+    n_shares = math.ceil(_TILES_PER_TASK * n_tasks * tile_windows / n_windows) if architecture.is_quadratic else 1
+    tile_tickers = max(attending, math.ceil(n_tickers / n_shares))
     tiles = []
     for window in range(0, n_windows, tile_windows):
         lines = encoded[window : window + tile_windows + overlap]
@@ -192,7 +197,7 @@ def score(
     n_tasks, block, tile = task_count(steps.sparkSession), ("basket_id", "block"), _TILES.names[:3]
 
     def encode(block_steps: pa.Table, parts: pa.Table) -> pa.Table:
-        return _encode(block_steps, parts, length, tile_cells, tile_tickers)
+        return _encode(block_steps, parts, length, tile_cells, tile_tickers, n_tasks)
 
     tensors = _block_tensors(models, weights, length, block_size).repartition(n_tasks, *block)
     blocked = derive(steps, block=f"int(ticker_idx DIV {block_size})").repartition(n_tasks, *block)

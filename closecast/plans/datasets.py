@@ -53,14 +53,15 @@ def build_training_sets(store: Store, split: Split, run_id: str) -> DataFrame:
 
 
 def ensure_dataset(store: Store, settings: Settings) -> str:
-    """The settings' run id, with its dataset built if the store lacks it."""
-    if not store.runs(PROCESSED_FEATURES).has(settings.run_id):
+    """The dataset to use if none is named: that of the settings' run, else the newest stored, else a new one."""
+    stored = store.runs(PROCESSED_FEATURES).run_ids()
+    if not stored:
         build_dataset(store, settings, store.read(WATCHLIST))
-    return settings.run_id
+    return settings.run_id if settings.run_id in stored or not stored else stored[-1]
 
 
 def ensure_training_sets(store: Store, settings: Settings) -> str:
-    """The settings' run id, with its training sets built unless the store has them for this dataset and split."""
+    """The id of :func:`ensure_dataset`, with its sets built unless the store has them for this version and split."""
     run_id, split = ensure_dataset(store, settings), Split.of(settings)
     sources = [store.runs(PROCESSED_FEATURES).version(run_id), split]
     if not all(store.runs(spec).has(run_id, sources) for spec in (SCALED_SETS, SCALERS)):
@@ -113,8 +114,8 @@ def training_set_build(
 ) -> DataFrame:
     """Split a dataset in time, scale it by its training ranges, and store the sets and the scalers.
 
-    Without ``dataset_run_id`` the dataset of the settings' run is used, and built if need be. Returns one
-    summary row per sample and ticker.
+    Without ``dataset_run_id`` the dataset of the settings' run is used, or else the newest; an empty store gets a new
+    one. Returns one summary row per sample and ticker.
     """
     store = Store(spark, input_dir, store_dir)
     scaled = build_training_sets(store, Split.of(settings), dataset_run_id or ensure_dataset(store, settings))

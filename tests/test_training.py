@@ -112,6 +112,8 @@ def test_each_basket_loads_its_newest_dataset_whole(spark, inputs, store_dir):
     assert loaded(RUN) == [(1, "A", RUN, 208), (2, "A", RUN, 208)]
     with pytest.raises(MissingTableError):
         loaded("20000101_000000")
+    unnamed = datasets.training_set_build(spark, inputs, store_dir, Settings(start_time=time(23)))
+    assert unnamed.select("basket_id", "ticker").distinct().collect() == [(1, "B")]
 
 
 @pytest.mark.parametrize("horizon", [1, 3])
