@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 4 << 20
 _BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -24,6 +28,35 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def release_memory() -> None:
+    """Give freed memory back. Spark keeps its Python workers between tasks, and each would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over small batches, in a worker that gives its memory back when the task is done."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return in_small_batches(rows).mapInArrow(run, schema)
+
+
+def batch_udf(returns: str) -> Callable[[Callable[[pa.Array], pa.Array]], Callable[[Column | str], Column]]:
+    """Makes a function of one Arrow array a column function, whose worker gives its memory back after a task."""
+
+    def as_udf(function: Callable[[pa.Array], pa.Array]) -> Callable[[Column | str], Column]:
+        def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(function, arrays)
+            release_memory()
+
+        return F.arrow_udf(run, returns)
+
+    return as_udf
+
+
 def serialize(batch: pa.RecordBatch) -> bytes:
     """A batch with its schema, to travel through Spark as one value."""
     return batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
@@ -65,12 +98,6 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def release_memory() -> None:
-    """Give back what a large block has used. Spark keeps its Python workers, and they would each keep their peak."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
 class Words(NamedTuple):
     """The words of many texts. Those of text ``i`` are ``values[offsets[i] : offsets[i + 1]]``."""
 

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
-from closecast.llm.batches import as_list, bytes_of, deserialize, from_bytes, in_small_batches, offsets_of, serialize
+from closecast.llm.batches import (
+    as_list,
+    bytes_of,
+    deserialize,
+    from_bytes,
+    map_batches,
+    offsets_of,
+    release_memory,
+    serialize,
+)
 from closecast.llm.rows import quoted
 from closecast.llm.word_table import BLOCK_WORDS, Solver, join_word_values
 
@@ -23,10 +32,11 @@ from closecast.llm.word_table import BLOCK_WORDS, Solver, join_word_values
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _WORDS_PER_CALL = 2048
+_IDS_PER_STEP = 100_000
 
 
 class ByteLevelVocabulary:
-    """A byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library. Only the submitter reads the file."""
+    """A byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library. Executors need no copy of it."""
 
     def __init__(self, path: str | Path):
         self.source = Path(path).read_text(encoding="utf-8")
@@ -81,10 +91,10 @@ def decode(encoded: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
     """
     kept = encoded.drop("ids", "text").columns
     carried = F.struct(*map(quoted, kept)) if kept else F.lit(True)
-    rows = in_small_batches(encoded).select(carried.alias("row"), F.col("ids").cast("array<int>"))
+    rows = encoded.select(carried.alias("row"), F.col("ids").cast("array<int>"))
     pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
-    joined = rows.mapInArrow(_announce_ids, "id int, batch binary").join(pieces, "id", "left")
-    texts = joined.mapInArrow(_place_pieces, StructType([rows.schema["row"]]).add("text", StringType()))
+    joined = map_batches(rows, _announce_ids, "id int, batch binary").join(pieces, "id", "left")
+    texts = map_batches(joined, _place_pieces, StructType([rows.schema["row"]]).add("text", StringType()))
     return texts.select("row.*", "text") if kept else texts.select("text")
 
 
@@ -118,8 +128,11 @@ def _place_pieces(joined: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in joined:
         found = rows.filter(rows["id"].is_valid())
         ids, pieces = pa.concat_arrays([ids, found["id"]]), pa.concat_arrays([pieces, found["piece"]])
-        for batch in map(deserialize, rows["batch"].drop_null().to_pylist()):
-            data, offsets = bytes_of(pieces.take(pc.index_in(batch["ids"].flatten(), ids)))
-            ends = offsets[offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())]
-            texts = [text.decode(errors="replace") for text in as_list(from_bytes(data, ends))]
-            yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.string())})
+        for batch in map(deserialize, as_list(rows["batch"].drop_null())):
+            step = max(_IDS_PER_STEP * len(batch) // (len(batch["ids"].flatten()) + 1), 1)
+            for some in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                data, offsets = bytes_of(pieces.take(pc.index_in(some["ids"].flatten(), ids)))
+                ends = offsets[offsets_of(some["ids"].value_lengths().fill_null(0).to_numpy())]
+                texts = [text.decode(errors="replace") for text in as_list(from_bytes(data, ends))]
+                yield pa.record_batch({"row": some["row"], "text": pa.array(texts, pa.string())})
+        release_memory()

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.llm.batches import as_list, in_small_batches
+from closecast.llm.batches import as_list, batch_udf, in_small_batches
 from closecast.llm.quotations import Passage, own_text, parse_lines, passages
 from closecast.llm.rows import broadcast_if_small
 from closecast.runtime import materialize, task_count
@@ -84,7 +84,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     passage = pa.struct({"fingerprint": pa.int64(), "level": pa.int32(), "length": pa.int32()})
     fields = pa.struct({"content": pa.string(), "passages": pa.list_(passage)})
 
-    @F.arrow_udf("content string, passages array<struct<fingerprint: long, level: int, length: int>>")
+    @batch_udf("content string, passages array<struct<fingerprint: long, level: int, length: int>>")
     def parse(texts: pa.Array) -> pa.Array:
         parsed, imaginary = map(parse_lines, as_list(texts)), [Passage(0, 0, 0), Passage(0, _UNQUOTED, 0)]
         return pa.array([(own_text(lines), [*passages(lines), *imaginary]) for lines in parsed], fields)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closecast.llm.batches import byte_classes, in_small_batches, offsets_of, split_words, spread
+from closecast.llm.batches import batch_udf, byte_classes, in_small_batches, offsets_of, split_words, spread
 from closecast.llm.rows import join_named, text_digest
 from closecast.runtime import materialize
 
@@ -58,7 +58,7 @@ def find_contamination(
 
     def search(number: int) -> DataFrame:
         index = BenchmarkIndex(excerpts.where(F.pmod("draw", n_passes) == number).toArrow(), window_words)
-        occurrences = F.arrow_udf(lambda texts: index.search(texts), _OCCURRENCES)
+        occurrences = batch_udf(_OCCURRENCES)(index.search)
         found = texts.select("doc_id", "digest", F.inline(F.array(occurrences("text"))))
         found = found.withColumn("n_rows", F.lit(int(number == 0)))
         return found if number == 0 else found.where(F.size("hit_words") > 0)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from closecast.llm.batches import as_list, in_small_batches
+from closecast.llm.batches import as_list, batch_udf, in_small_batches, map_batches
 from closecast.llm.learning import sigmoid
 
 UNDETERMINED = "und"
@@ -134,7 +134,7 @@ class LanguageModel:
         all languages in turn. Only their profiles are fetched.
         """
         drawn = _draw(labelled, examples_per_language, max_examples, seed)
-        examples = drawn.mapInArrow(_profile_examples, from_arrow_schema(_EXAMPLES)).toArrow().sort_by("draw")
+        examples = map_batches(drawn, _profile_examples, from_arrow_schema(_EXAMPLES)).toArrow().sort_by("draw")
 
         family_of = {language: family for family, languages in families.items() for language in languages}
         by_family, by_language = {}, {}
@@ -162,7 +162,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     fields = pa.struct({"family": pa.string(), "lang_pred": pa.string(), "score": pa.float64()})
 
-    @F.arrow_udf("family string, lang_pred string, score double")
+    @batch_udf("family string, lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         return pa.array([model.identify(text) for text in as_list(texts)], fields)
 
@@ -170,7 +170,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _draw(labelled: DataFrame, examples_per_language: int, max_examples: int, seed: int) -> DataFrame:
-    usable = in_small_batches(labelled).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.xxhash64("text", "lang", F.lit(seed)).alias("draw"), "lang", "text")
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     turns = usable.select("lang", "draw").distinct().withColumn("turn", turn)

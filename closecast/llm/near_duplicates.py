@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from closecast.llm.batches import in_small_batches, lists_of
+from closecast.llm.batches import batch_udf, lists_of, map_batches
 from closecast.llm.components import connected_components
 from closecast.llm.rows import broadcast_if_small, join_named, quoted, text_digest
 from closecast.llm.shingles import MinMaxBanding, exact_overlaps, shingle_hashes
@@ -85,7 +85,7 @@ def _precedence() -> Column:
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id``, ``digest`` and ``n_shingles`` of every row, and the least precedence in its group as ``leader``."""
-    docs = in_small_batches(docs).select("doc_id", "text")
+    docs = docs.select("doc_id", "text")
     rows = materialize(_signed(docs, similarity))
     shared = (F.first(name).alias(name) for name in ("weight", "n_shingles", "buckets"))
     nodes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
@@ -112,7 +112,7 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     weight = F.octet_length("text").cast("long") + _NODE_BYTES
     named = docs.select("doc_id", text_digest().alias("digest"), weight.alias("weight"), "text")
     schema = StructType(named.schema.fields[:-1]).add("n_shingles", LongType()).add("buckets", ArrayType(LongType()))
-    return named.mapInArrow(sign, schema)
+    return map_batches(named, sign, schema)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     passage, and most copies that are edited too much, lack enough of these even for the group's smallest partner.
     """
 
-    @F.arrow_udf("array<long>")
+    @batch_udf("array<long>")
     def shingles_of(texts: pa.Array) -> pa.Array:
         sets = shingle_hashes(texts, similarity.shingle_words)
         return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))

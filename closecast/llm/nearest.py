@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.llm.batches import in_small_batches, offsets_of
+from closecast.llm.batches import batch_udf, in_small_batches, offsets_of
 from closecast.llm.rows import broadcast_if_small
 from closecast.operators.skew import top_rows
 from closecast.runtime import materialize, task_count
@@ -145,7 +145,7 @@ class _Space:
     def locate_data(self) -> Column:
         """The ``cell`` of a data vector, and its ``distance`` from the pivot."""
 
-        @F.arrow_udf("cell long, distance double")
+        @batch_udf("cell long, distance double")
         def locate(vectors: pa.Array) -> pa.Array:
             to_pivots = _distances(self.lift(self.matrix(vectors)), self.pivots)
             return pa.StructArray.from_arrays([to_pivots.argmin(axis=1), to_pivots.min(axis=1)], ["cell", "distance"])
@@ -161,7 +161,7 @@ class _Space:
         def radius(points: np.ndarray) -> np.ndarray | float:
             return np.partition(_distances(points, summaries), k)[:, k] if len(summaries) > k else np.inf
 
-        @F.arrow_udf("cell long, reach double")
+        @batch_udf("cell long, reach double")
         def locate(vectors: pa.Array) -> pa.Array:
             points = self.direct(self.matrix(vectors))
             to_pivots = _distances(points, self.pivots)
@@ -206,7 +206,7 @@ class _Routes:
         cuts = np.union1d(first, last + 1)
         covers = ((first[:, None] <= cuts[:-1]) & (cuts[:-1] <= last[:, None])).astype(np.float32)
 
-        @F.arrow_udf("array<struct<first: long, last: long>>")
+        @batch_udf("array<struct<first: long, last: long>>")
         def runs_of_groups(vectors: pa.Array) -> pa.Array:
             needed = self.reached(self.space.matrix(vectors), cells).astype(np.float32) @ covers > 0
             runs = np.nonzero(needed)[1]

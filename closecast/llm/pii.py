@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.llm.batches import as_list, in_small_batches
+from closecast.llm.batches import as_list, batch_udf, in_small_batches
 from closecast.llm.pii_rules import KINDS, Span, in_order, is_plausible, rule_spans, weak_labels
 from closecast.llm.sequence_tagger import PADDING, SequenceTagger, symbols_of
 
@@ -158,4 +158,4 @@ def _lists(fields: dict[str, pa.DataType]) -> pa.DataType:
 
 def _per_text(compute: Callable[[list[str]], list], spark_type: str, arrow_type: pa.DataType) -> Column:
     """Apply ``compute`` to the batches of the column ``text``, with null as empty."""
-    return F.arrow_udf(lambda texts: pa.array(compute(as_list(texts.fill_null(""))), arrow_type), spark_type)("text")
+    return batch_udf(spark_type)(lambda texts: pa.array(compute(as_list(texts.fill_null(""))), arrow_type))("text")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from closecast.llm.batches import in_small_batches
+from closecast.llm.batches import map_batches
 from closecast.llm.learning import descend
 from closecast.llm.pii_rules import KINDS, Span
 from closecast.llm.sequence_tagger import PADDING, SequenceTagger, symbols_of
@@ -45,8 +45,7 @@ def fit_tagger(
     the spans in other notations, which is what lets the tagger find more than the patterns that may have labelled them.
     Without any text the tagger stays untrained and finds nothing.
     """
-    texts = in_small_batches(labelled).select("text", "spans")
-    snippets = texts.mapInArrow(_snippets, "stratum string, text string, marks string")
+    snippets = map_batches(labelled.select("text", "spans"), _snippets, "stratum string, text string, marks string")
     drawn = top_rows(snippets.distinct(), ["stratum"], f"xxhash64(text, marks, {seed})", snippets_per_stratum)
     strata = [list(rows) for _, rows in groupby(sorted(drawn.collect()), key=lambda row: row.stratum)]
     tagger, random = SequenceTagger(len(KINDS), seed), Random(seed)

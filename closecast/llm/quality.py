@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.llm.batches import in_small_batches, lists_of, matrix_of
+from closecast.llm.batches import batch_udf, in_small_batches, lists_of, matrix_of
 from closecast.llm.learning import Weights, descend, sigmoid
 from closecast.llm.random_indexing import DIMENSIONS, N_POOLED, WordVectors
 
@@ -101,7 +101,7 @@ class QualityModel:
         known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
         draw = F.xxhash64("doc_id", F.lit(seed))
         drawn = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(draw).limit(max_examples)
-        pool = F.arrow_udf(lambda texts: lists_of(vectors.pool(texts)), "array<float>")
+        pool = batch_udf("array<float>")(lambda texts: lists_of(vectors.pool(texts)))
         examples = (
             docs.select("doc_id", "text")
             .join(F.broadcast(drawn), "doc_id")
@@ -121,7 +121,7 @@ class QualityModel:
         return sigmoid(self.network.logits(self.vectors.pool(texts)) / self.temperature)
 
     def score(self, text: Column | str) -> Column:
-        return F.arrow_udf(lambda texts: pa.array(self.probabilities(texts)), "double")(text)
+        return batch_udf("double")(lambda texts: pa.array(self.probabilities(texts)))(text)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -14,15 +14,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from closecast.llm.batches import byte_classes, in_small_batches, lists_of, matrix_of, split_words
+from closecast.llm.batches import as_list, byte_classes, bytes_of, lists_of, map_batches, matrix_of, split_words
 
 DIMENSIONS = 64
 CONTEXT_WORDS = 2
 INDEX_SIGNS = (1, 1, -1, -1)
 
-# Only words of one shape share a slot, so that even a rare word's vector says something about it.
+# Only words of one shape (small, capital, mixed, signs) share a slot, so even a rare word's vector tells something.
 _N_SHAPES, _SLOTS_PER_SHAPE = 4, 8192
 N_SLOTS = _N_SHAPES * _SLOTS_PER_SHAPE
 
@@ -44,16 +45,15 @@ def _byte_class(byte: bytes) -> int:
 _CLASSES = byte_classes(_byte_class)
 
 
-def _slot(word: bytes) -> int:
-    shape = 0 if word.islower() else 1 if word.isupper() else 2 if _CLASSES[word[0]] == 1 else 3
-    return shape * _SLOTS_PER_SHAPE + zlib.crc32(word) % _SLOTS_PER_SHAPE
-
-
 def word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The slots of the words of all texts, and the offsets of each text in them."""
     words, offsets = split_words(texts, _CLASSES)
     coded = words.dictionary_encode()
-    return np.fromiter(map(_slot, coded.dictionary.to_pylist()), np.intp)[coded.indices.to_numpy()], offsets
+    distinct, (data, starts) = coded.dictionary.view(pa.large_string()), bytes_of(coded.dictionary)
+    is_sign = np.frombuffer(_CLASSES, np.uint8)[data[starts[:-1]]] > 1
+    shapes = np.select([pc.ascii_is_lower(distinct), pc.ascii_is_upper(distinct), is_sign], [0, 1, 3], 2)
+    hashes = np.fromiter(map(zlib.crc32, as_list(coded.dictionary)), np.intp)
+    return (shapes * _SLOTS_PER_SHAPE + hashes % _SLOTS_PER_SHAPE)[coded.indices.to_numpy()], offsets
 
 
 def index_dimensions(seed: int) -> np.ndarray:
@@ -89,7 +89,7 @@ def context_sums(docs: DataFrame, seed: int) -> np.ndarray:
         yield pa.record_batch({"stripe": [key[0].as_py()], "sums": lists_of(sums)})
 
     width = N_SLOTS * DIMENSIONS // _N_STRIPES
-    partial = in_small_batches(docs).select("text").mapInArrow(sum_texts, _STRIPES)
+    partial = map_batches(docs.select("text"), sum_texts, _STRIPES)
     summed = partial.groupBy("stripe").applyInArrow(sum_stripe, _STRIPES).toArrow()
     table = np.zeros((_N_STRIPES, width), np.int64)
     table[summed["stripe"].to_numpy()] = matrix_of(summed["sums"], width)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from closecast.llm.batches import (
     bytes_of,
     deserialize,
     from_bytes,
-    in_small_batches,
+    map_batches,
     offsets_of,
     release_memory,
     serialize,
@@ -41,6 +42,7 @@ from closecast.llm.batches import (
 from closecast.runtime import task_count
 
 BLOCK_WORDS = 2_000_000
+_WORDS_PER_STEP = 100_000
 
 # Turns distinct words into one list of non-negative integers each.
 Solver = Callable[[list[str]], pa.ListArray]
@@ -60,25 +62,26 @@ def join_word_values(
     ``words`` is a non-null array of strings. ``make_solver`` runs once in each task that has words to solve.
     """
     n_buckets = task_count(docs.sparkSession)
-    schema = StructType().add("doc_id", docs.select("doc_id").schema[0].dataType).add("values", ArrayType(IntegerType()))
+    schema = StructType(docs.select("doc_id").schema.fields).add("values", ArrayType(IntegerType()))
     fields = to_arrow_schema(schema)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from (_parcels(block, n_buckets) for block in _blocks(batches, block_words))
-        release_memory()
+        return (_parcels(block, n_buckets) for block in _blocks(batches, block_words))
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _answer(batches, make_solver)
+    def assemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
+        documents = _assemble(layouts, answers, fields)
         release_memory()
+        return documents
 
     # The order makes a task that is run again after a failure cut the very same blocks.
-    ordered = in_small_batches(docs).select("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    posted = ordered.select("doc_id", words.alias("words")).mapInArrow(post, _PARCELS).repartition(n_buckets, "address")
-    answers = posted.mapInArrow(answer, _PARCELS)
+    ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    posted = map_batches(ordered.select("doc_id", words.alias("words")), post, _PARCELS)
+    posted = posted.repartition(n_buckets, "address")
+    answers = map_batches(posted, lambda batches: _answer(batches, make_solver), _PARCELS)
     # Naming the partition keeps this filter above the shuffle, which both branches then share: texts are split once.
     layouts = posted.where(F.col("reply_to").isNull() | (F.spark_partition_id() < 0))
     blocks = layouts.groupBy("address").cogroup(answers.groupBy("address"))
-    return blocks.applyInArrow(lambda layout, answered: _assemble(layout, answered, fields), schema)
+    return blocks.applyInArrow(assemble, schema)
 
 
 def _pack(numbers: np.ndarray | pa.Array) -> bytes:
@@ -173,7 +176,12 @@ def _assemble(layouts: pa.Table, answers: pa.Table, fields: pa.Schema) -> pa.Tab
         for lengths, values in (by_bucket[bucket] for bucket in np.unique(buckets).tolist())
     ]
     table = pa.chunked_array(answered, pa.list_(pa.int32())).combine_chunks()
-    row_of_word = np.argsort(np.argsort(buckets, kind="stable")).astype(np.int32)
-    placed = table.take(row_of_word[positions])
-    values = pa.ListArray.from_arrays(placed.offsets.take(offsets_of(n_words)), placed.values)
-    return pa.concat_tables([pa.table([deserialize(ids)["doc_id"], values], schema=fields)] * len(layouts))
+    row_of_word, starts = np.argsort(np.argsort(buckets, kind="stable")), offsets_of(n_words)
+
+    values, step_starts = [], np.unique(starts[:-1] // _WORDS_PER_STEP, return_index=True)[1]
+    for first, end in pairwise([*step_starts, len(n_words)]):
+        placed = table.take(row_of_word[positions[starts[first] : starts[end]]])
+        ends = placed.offsets.take(starts[first : end + 1] - starts[first])
+        values.append(pa.ListArray.from_arrays(ends, placed.values))
+    documents = pa.table([deserialize(ids)["doc_id"], pa.chunked_array(values)], schema=fields)
+    return pa.concat_tables([documents] * len(layouts))
