@@ -19,7 +19,7 @@ from closecast.llm.pii import label_by_rules, mask_personal_data
 from closecast.llm.pii_training import fit_tagger
 from closecast.llm.quality import QualityModel, drop_low_quality
 from closecast.llm.queries import BPE_FILE, read_table, tokenizer_file, training_labels
-from closecast.runtime import materialize_only
+from closecast.runtime import materialize, materialize_only
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` of every row, and a digest of the text that the ids decode to."""
     vocabulary = bpe.ByteLevelVocabulary(tokenizer_file(BPE_FILE))
     kept = {"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")}
-    encoded = bpe.encode(docs, vocabulary).withColumns(kept)
+    encoded = materialize(bpe.encode(docs, vocabulary)).withColumns(kept)
     return bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
