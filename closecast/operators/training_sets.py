@@ -6,12 +6,15 @@ the 30 samples that overlap them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from closecast.columns import FEATURES, TARGET
+from closecast.functions.arrays import to_vector, whole_runs
 from closecast.functions.numeric import finite, scaled, span
 from closecast.functions.sql import array_of, count_true, derive, named, text_array
 from closecast.operators.series import Series, sequences
@@ -24,6 +27,9 @@ MEMBER_KEY = ("basket_id", "ticker")
 # The steps of one member within one set. Samples never cross from one set into the other.
 SET_STEPS = Series(("basket_id", "set_name", "ticker"), "step_no")
 
+_STEP_COLUMNS = (*MEMBER_KEY, "ticker_idx", "step_no", "bar_date", "set_name")
+_TARGET_SCALE = ("target_price", "target_low", "target_span", "last_close")
+
 
 @dataclass(frozen=True)
 class Split:
@@ -57,10 +63,15 @@ class Split:
     def is_trainable(self) -> str:
         return f"{self.train_steps} >= {self.sample_steps}"
 
-    def in_training(self, name: str) -> str:
-        """A feature on the steps that are inputs of training samples, or the target on those that are first labels."""
-        first = self.sequence_length if name == TARGET else 0
-        return f"IF(step_no BETWEEN {first} AND train_steps - {self.horizon + (name != TARGET)}, {name}, NULL)"
+    @property
+    def is_input(self) -> str:
+        """Whether a step is an input of some training sample, given ``train_steps``."""
+        return f"step_no < train_steps - {self.horizon}"
+
+    @property
+    def is_label(self) -> str:
+        """Whether a step's target is the first label of some training sample, given ``train_steps``."""
+        return f"step_no BETWEEN {self.sequence_length} AND train_steps - {self.horizon}"
 
 
 def dataset_shapes(steps: DataFrame) -> DataFrame:
@@ -102,7 +113,8 @@ def split_report(basket_ids: DataFrame, scheduled_members: DataFrame, split: Spl
 
 def fit_scalers(steps: DataFrame, split: Split, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per member of a trainable basket, with the ranges that its training samples cover."""
-    inputs, label = list(map(split.in_training, features)), split.in_training(TARGET)
+    inputs = [f"IF({split.is_input}, {name}, NULL)" for name in features]
+    label = f"IF({split.is_label}, {TARGET}, NULL)"
     return (
         derive(steps.where(split.is_trainable), train_steps=split.train_steps)
         .where("step_no < train_steps")
@@ -148,25 +160,34 @@ def scale_steps(steps: DataFrame, split: Split, features: Sequence[str] = FEATUR
     sampled = derive(steps.where(split.is_trainable), train_steps=split.train_steps).where(
         f"step_no < train_steps OR n_steps - train_steps >= {split.sample_steps}"
     )
-    by_member = sampled.repartition(task_count(steps.sparkSession), *MEMBER_KEY)
-    names, whole = [*features, TARGET], Series(MEMBER_KEY, "step_no").whole
-    bounded = derive(
-        by_member,
-        **{f"{name}_low": f"min({split.in_training(name)}) {whole}" for name in names},
-        **{f"{name}_high": f"max({split.in_training(name)}) {whole}" for name in names},
-    )
-    return bounded.select(
-        *MEMBER_KEY,
-        *("ticker_idx", "step_no", "bar_date", "target_low"),
-        *named(
-            **{name: scaled(name, f"{name}_low", f"{name}_high") for name in names},
-            target_price=TARGET,
-            target_span=span("target_low", "target_high"),
-            last_close=scaled("close_price", "target_low", "target_high"),
-            varied=" | ".join(f"IF({name}_low < {name}_high, {1 << n}L, 0)" for n, name in enumerate(features)),
-            set_name="IF(step_no < train_steps, 'train', 'test')",
-        ),
-    )
+    marked = derive(
+        sampled.repartition(task_count(steps.sparkSession), *MEMBER_KEY).sortWithinPartitions(*MEMBER_KEY),
+        is_input=split.is_input,
+        is_label=split.is_label,
+        set_name="IF(step_no < train_steps, 'train', 'test')",
+    ).select(*_STEP_COLUMNS, "is_input", "is_label", *features, TARGET)
+    added = ", ".join(f"{name} double" for name in (*features, TARGET, *_TARGET_SCALE))
+    schema = f"{marked.select(*_STEP_COLUMNS).schema.toDDL()}, {added}, varied bigint"
+    return marked.mapInArrow(lambda batches: _scale_members(batches, features), schema)
+
+
+def _scale_members(batches: Iterable[pa.RecordBatch], features: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One pass over steps that are sorted by member. It costs half as much as 72 window aggregates would."""
+    for batch, runs in whole_runs(batches, MEMBER_KEY):
+        starts, lengths = [run.start for run in runs], [run.stop - run.start for run in runs]
+        is_input, is_label = to_vector(batch, "is_input"), to_vector(batch, "is_label")
+        columns, varied = {}, np.zeros(len(runs), np.int64)
+        for position, name in enumerate([*features, TARGET]):
+            values = to_vector(batch, name)
+            seen = np.where(is_label if name == TARGET else is_input, values, np.nan)
+            lows, highs = np.fmin.reduceat(seen, starts), np.fmax.reduceat(seen, starts)
+            low, width = np.repeat(lows, lengths), np.repeat(np.where(lows < highs, highs - lows, 1), lengths)
+            columns[name] = (values - low) / width
+            varied |= (lows < highs) << position
+        # The target came last, so these are its values and its scale.
+        columns |= zip(_TARGET_SCALE, (values, low, width, (to_vector(batch, "close_price") - low) / width))
+        kept = {name: batch[name] for name in _STEP_COLUMNS}
+        yield pa.record_batch(kept | columns | {"varied": np.repeat(varied, lengths)})
 
 
 def samples(scaled_steps: DataFrame, length: int, horizon: int = 1, **inputs: str) -> DataFrame:
