@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from closecast.llm.batches import as_list, batch_udf, in_small_batches, map_batches
 from closecast.llm.learning import sigmoid
+from closecast.llm.rows import stratified_draw
 
 UNDETERMINED = "und"
 
@@ -172,9 +173,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _draw(labelled: DataFrame, examples_per_language: int, max_examples: int, seed: int) -> DataFrame:
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.xxhash64("text", "lang", F.lit(seed)).alias("draw"), "lang", "text")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    turns = usable.select("lang", "draw").distinct().withColumn("turn", turn)
-    chosen = turns.where(F.col("turn") <= examples_per_language).orderBy("turn", "draw").limit(max_examples)
+    drawn = stratified_draw(usable.select("lang", "draw").distinct(), "lang", examples_per_language)
+    turns = drawn.withColumn("turn", F.row_number().over(Window.partitionBy("lang", "lot").orderBy("draw")))
+    chosen = turns.orderBy("turn", "draw").limit(max_examples)
     return usable.join(F.broadcast(chosen), "draw", "left_semi").distinct()
 
 

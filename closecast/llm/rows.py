@@ -1,13 +1,17 @@
-"""Joins between a corpus and the decisions made about some of its rows."""
+"""Drawing some rows of a corpus, and joining it to the decisions made about some."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closecast.operators.skew import top_rows
+
 # At about 100 bytes a row, the most that is broadcast is some 25 MB.
 MAX_BROADCAST_ROWS = 250_000
 
+_ROWS_PER_LOT = 20
+
 
 def text_digest() -> Column:
     """Sixteen bytes that stand for the column ``text``. Null counts as empty."""
@@ -32,3 +36,12 @@ def join_named(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
     named = broadcast_if_small(named.withColumn("name", F.struct("doc_id", "digest")).drop("doc_id", "digest"))
     name = F.struct("doc_id", text_digest().alias("digest"))
     return docs.join(named, name == named["name"], how).drop(named["name"])
+
+
+def stratified_draw(rows: DataFrame, stratum: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows of each ``stratum``, chosen by the hash in their column ``draw``.
+
+    A stratum is dealt into lots that each give their share, so a large one never meets in one task.
+    """
+    n_lots = max(limit // _ROWS_PER_LOT, 1)
+    return top_rows(rows.withColumn("lot", F.pmod("draw", n_lots)), [stratum, "lot"], "draw", limit // n_lots)

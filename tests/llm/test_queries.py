@@ -96,7 +96,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, docs, tokenizer):
     assert rows.count() > 0.7 * len(docs) and rows.where("doc_id = -5").first().text.startswith("<EMAIL> ")
 
     encoded = corpus_pipeline.tokenize(spark, rows, SMALL).collect()
-    assert bag((row.doc_id, tokenizer.decode(row.token_ids)) for row in encoded) == bag(rows.select("doc_id", "text"))
+    decoded = [(row.doc_id, tokenizer.decode(row.token_ids)) for row in encoded]
+    assert bag(decoded) == bag(rows.select("doc_id", "text").fillna(""))
 
 
 def test_the_pipeline_leaves_an_empty_corpus_empty(spark, tmp_path):
