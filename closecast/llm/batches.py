@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

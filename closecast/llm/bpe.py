@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from itertools import batched
 from pathlib import Path
 
@@ -15,16 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
-from closecast.llm.batches import (
-    as_list,
-    bytes_of,
-    deserialize,
-    from_bytes,
-    map_batches,
-    offsets_of,
-    release_memory,
-    serialize,
-)
+from closecast.llm.batches import as_list, bytes_of, from_bytes, map_batches, offsets_of
 from closecast.llm.rows import quoted
 from closecast.llm.word_table import BLOCK_WORDS, Solver, join_word_values
 
@@ -32,7 +22,6 @@ from closecast.llm.word_table import BLOCK_WORDS, Solver, join_word_values
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _WORDS_PER_CALL = 2048
-_IDS_PER_STEP = 100_000
 
 
 class ByteLevelVocabulary:
@@ -61,13 +50,13 @@ class ByteLevelVocabulary:
         before_special = "".join(rf"\s+(?=\Q{token}\E)|" for token in self.special_ids)
         return F.regexp_extract_all(text, F.lit(rf"(?U) ?\S++|{before_special}\s+(?!\S)|\s"), 0)
 
-    def pieces(self) -> pa.Table:
+    def pieces(self) -> pa.RecordBatch:
         """The bytes that each id stands for."""
         others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         to_latin = {0x100 + number: code for number, code in enumerate(others)}
         pieces = {number: piece.translate(to_latin).encode("latin-1") for piece, number in self.ids.items()}
         pieces |= {number: token.encode() for token, number in self.special_ids.items()}
-        return pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": pa.array(pieces.values(), pa.binary())})
+        return pa.record_batch({"id": pa.array(pieces.keys(), pa.int32()), "piece": list(pieces.values())})
 
 
 def encode(docs: DataFrame, vocabulary: ByteLevelVocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -85,16 +74,15 @@ def encode(docs: DataFrame, vocabulary: ByteLevelVocabulary, block_words: int =
 def decode(encoded: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
     """Each row with the ``text`` of its ``ids`` in their place, and in place of any column of that name.
 
-    The distinct ids of each task are joined to the pieces, which are broadcast because a vocabulary has a fixed size,
-    and are then put in place by position. Nothing is shuffled. As in the tokenizer, unknown ids are skipped and bytes
-    that are not UTF-8 become U+FFFD. Null ids are skipped too, and a null or empty list gives an empty text.
+    A vocabulary has a fixed size, so the table of pieces is broadcast and each task hash-joins its ids to it in place.
+    No token becomes a Spark row and nothing is shuffled. As in the tokenizer, unknown ids are skipped and bytes that
+    are not UTF-8 become U+FFFD. Null ids are skipped too, and a null or empty list gives an empty text.
     """
-    kept = encoded.drop("ids", "text").columns
+    kept, pieces = encoded.drop("ids", "text").columns, encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
     carried = F.struct(*map(quoted, kept)) if kept else F.lit(True)
     rows = encoded.select(carried.alias("row"), F.col("ids").cast("array<int>"))
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
-    joined = map_batches(rows, _announce_ids, "id int, batch binary").join(pieces, "id", "left")
-    texts = map_batches(joined, _place_pieces, StructType([rows.schema["row"]]).add("text", StringType()))
+    schema = StructType([rows.schema["row"]]).add("text", StringType())
+    texts = map_batches(rows, lambda batches: (_join_pieces(batch, pieces.value) for batch in batches), schema)
     return texts.select("row.*", "text") if kept else texts.select("text")
 
 
@@ -111,28 +99,9 @@ def _word_encoder(source: str) -> Solver:
     return lambda words: pa.concat_arrays([encode_some(some) for some in batched(words, _WORDS_PER_CALL)])
 
 
-def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch: a row for every id that is new to this task, and after them one row that holds the batch."""
-    fields, seen = pa.schema({"id": pa.int32(), "batch": pa.binary()}), pa.array([], pa.int32())
-    for batch in batches:
-        ids = batch["ids"].flatten().unique().drop_null()
-        new = ids.filter(pc.invert(pc.is_in(ids, seen)))
-        seen = pa.concat_arrays([seen, new])
-        yield pa.record_batch([new, pa.nulls(len(new), pa.binary())], schema=fields)
-        yield pa.RecordBatch.from_pylist([{"batch": serialize(batch)}], fields)
-
-
-def _place_pieces(joined: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A broadcast join keeps the order of its rows, so the pieces of a batch have all come by when it arrives."""
-    ids, pieces = pa.array([], pa.int32()), pa.array([], pa.binary())
-    for rows in joined:
-        found = rows.filter(rows["id"].is_valid())
-        ids, pieces = pa.concat_arrays([ids, found["id"]]), pa.concat_arrays([pieces, found["piece"]])
-        for batch in map(deserialize, as_list(rows["batch"].drop_null())):
-            step = max(_IDS_PER_STEP * len(batch) // (len(batch["ids"].flatten()) + 1), 1)
-            for some in (batch.slice(start, step) for start in range(0, len(batch), step)):
-                data, offsets = bytes_of(pieces.take(pc.index_in(some["ids"].flatten(), ids)))
-                ends = offsets[offsets_of(some["ids"].value_lengths().fill_null(0).to_numpy())]
-                texts = [text.decode(errors="replace") for text in as_list(from_bytes(data, ends))]
-                yield pa.record_batch({"row": some["row"], "text": pa.array(texts, pa.string())})
-        release_memory()
+def _join_pieces(batch: pa.RecordBatch, pieces: pa.RecordBatch) -> pa.RecordBatch:
+    matches = pc.index_in(batch["ids"].flatten(), pieces["id"])
+    data, offsets = bytes_of(pieces["piece"].take(matches))
+    ends = offsets[offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())]
+    texts = [text.decode(errors="replace") for text in as_list(from_bytes(data, ends))]
+    return pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.string())})
