@@ -16,16 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from closecast.llm.batches import as_list, batch_udf, in_small_batches
-from closecast.llm.pii_rules import KINDS, Span, in_order, is_plausible, rule_spans, weak_labels
+from closecast.llm.pii_rules import KINDS, Span, in_order, is_plausible, rule_spans
 from closecast.llm.sequence_tagger import PADDING, SequenceTagger, symbols_of
 
 WINDOW, OVERLAP = 512, 64
 _WINDOWS_PER_CALL = 768
 
-_SPAN = "kind: string, start: int, end: int"
-_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()}))
 
 
 class Proposal(NamedTuple):
@@ -38,12 +38,6 @@ class Proposal(NamedTuple):
     is_cut: bool
 
 
-def label_by_rules(docs: DataFrame) -> DataFrame:
-    """``text`` with the ``spans`` that the patterns suggest, to train on where no labels by hand exist."""
-    label = _per_text(lambda texts: list(map(weak_labels, texts)), f"array<struct<{_SPAN}>>", _lists(_SPAN_FIELDS))
-    return in_small_batches(docs).select("text", label.alias("spans"))
-
-
 def find_personal_data(docs: DataFrame, tagger: SequenceTagger) -> DataFrame:
     """``doc_id`` and the ``spans`` of each whole text: ``kind``, ``start``, ``end`` and ``by_rule``, by kind and start.
 
@@ -54,8 +48,7 @@ def find_personal_data(docs: DataFrame, tagger: SequenceTagger) -> DataFrame:
     def find(texts: list[str]) -> list[list[tuple]]:
         return [[(*span, span in sure) for span in in_order([*sure, *added])] for sure, added in _spans(tagger, texts)]
 
-    spans = _per_text(find, f"array<struct<{_SPAN}, by_rule: boolean>>", _lists(_SPAN_FIELDS | {"by_rule": pa.bool_()}))
-    return in_small_batches(docs).select("doc_id", spans.alias("spans"))
+    return in_small_batches(docs).select("doc_id", _per_text(find, _SPANS).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, tagger: SequenceTagger) -> DataFrame:
@@ -69,7 +62,7 @@ def mask_personal_data(docs: DataFrame, tagger: SequenceTagger) -> DataFrame:
         found = zip(texts, _spans(tagger, texts))
         return [_masked(text, [*sure, *added]) if sure or added else None for text, (sure, added) in found]
 
-    masked = _per_text(mask, "string", pa.string())
+    masked = _per_text(mask, pa.string())
     changes = {"text": F.coalesce(masked, "text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(masked).cast(docs.schema["n_chars"].dataType), "n_chars")
@@ -152,10 +145,11 @@ def _masked(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _lists(fields: dict[str, pa.DataType]) -> pa.DataType:
-    return pa.list_(pa.struct(fields))
+def _per_text(compute: Callable[[list[str]], list], returns: pa.DataType) -> Column:
+    """Apply ``compute`` to the batches of the column ``text``, with null as empty."""
 
+    @batch_udf(from_arrow_type(returns).simpleString())
+    def per_batch(texts: pa.Array) -> pa.Array:
+        return pa.array(compute(as_list(texts.fill_null(""))), returns)
 
-def _per_text(compute: Callable[[list[str]], list], spark_type: str, arrow_type: pa.DataType) -> Column:
-    """Apply ``compute`` to the batches of the column ``text``, with null as empty."""
-    return batch_udf(spark_type)(lambda texts: pa.array(compute(as_list(texts.fill_null(""))), arrow_type))("text")
+    return per_batch("text")

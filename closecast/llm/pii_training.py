@@ -10,11 +10,12 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from closecast.llm.batches import map_batches
+from closecast.llm.batches import as_list, map_batches
 from closecast.llm.learning import descend
-from closecast.llm.pii_rules import KINDS, Span
+from closecast.llm.pii_rules import KINDS, Span, weak_labels
 from closecast.llm.sequence_tagger import PADDING, SequenceTagger, symbols_of
 from closecast.operators.skew import top_rows
 
@@ -36,16 +37,23 @@ _OUTSIDE = "."
 
 
 def fit_tagger(
-    labelled: DataFrame, snippets_per_stratum: int = SNIPPETS_PER_STRATUM, n_steps: int = TRAINING_STEPS, seed: int = 0
+    docs: DataFrame,
+    spans: Column | str | None = None,
+    snippets_per_stratum: int = SNIPPETS_PER_STRATUM,
+    n_steps: int = TRAINING_STEPS,
+    seed: int = 0,
 ) -> SequenceTagger:
-    """Learn from ``text`` and its ``spans`` (structs of ``kind``, ``start`` and ``end``); null is empty in both.
+    """Learn from ``text`` and its labelled ``spans``, an array of ``kind``, ``start`` and ``end``.
+
+    Where there are no such labels, or they are null, the patterns label the text. Null and empty texts are ignored.
 
     Snippets are cut around every span, around every other number, and from the plain text of every document. Of each
     kind and of those two strata, at most ``snippets_per_stratum`` are drawn by hash and fetched. Training also shows
     the spans in other notations, which is what lets the tagger find more than the patterns that may have labelled them.
     Without any text the tagger stays untrained and finds nothing.
     """
-    snippets = map_batches(labelled.select("text", "spans"), _snippets, "stratum string, text string, marks string")
+    labelled = docs.select("text", F.lit(None).cast("array<int>") if spans is None else spans).toDF("text", "spans")
+    snippets = map_batches(labelled, _snippets, "stratum string, text string, marks string")
     drawn = top_rows(snippets.distinct(), ["stratum"], f"xxhash64(text, marks, {seed})", snippets_per_stratum)
     strata = [list(rows) for _, rows in groupby(sorted(drawn.collect()), key=lambda row: row.stratum)]
     tagger, random = SequenceTagger(len(KINDS), seed), Random(seed)
@@ -63,8 +71,10 @@ def fit_tagger(
 def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fields = pa.struct(dict.fromkeys(["stratum", "text", "marks"], pa.string()))
     for batch in batches:
-        rows = (row for row in batch.to_pylist() if row["text"])
-        cut = [part for row in rows for part in _cut(row["text"], [Span(**span) for span in row["spans"] or ()])]
+        cut = []
+        for text, given in zip(as_list(batch["text"]), batch["spans"].to_pylist()):
+            if text:
+                cut += _cut(text, weak_labels(text) if given is None else [Span(**span) for span in given])
         yield pa.RecordBatch.from_struct_array(pa.array(cut, fields))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from closecast.llm import bpe, near_duplicates, nearest
 from closecast.llm.decontamination import find_contamination
 from closecast.llm.language import LanguageModel, identify_languages
-from closecast.llm.pii import find_personal_data, label_by_rules
+from closecast.llm.pii import find_personal_data
 from closecast.llm.pii_rules import KINDS
 from closecast.llm.pii_training import fit_tagger
 from closecast.llm.quality import QualityModel, score_quality
@@ -75,7 +75,7 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's personal data as ``kind:start:end``, with counts and a digest of what the rules find."""
     docs = read_table(spark, input_dir, "documents")
-    found = find_personal_data(docs, fit_tagger(label_by_rules(docs)))
+    found = find_personal_data(docs, fit_tagger(docs))
     by_rule = F.filter("spans", lambda span: span["by_rule"])
 
     def listed(spans: Column | str) -> Column:

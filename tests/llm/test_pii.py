@@ -8,15 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from closecast.llm.pii import (
-    OVERLAP,
-    WINDOW,
-    Proposal,
-    find_personal_data,
-    label_by_rules,
-    mask_personal_data,
-    reconcile,
-)
+from closecast.llm.pii import OVERLAP, WINDOW, Proposal, find_personal_data, mask_personal_data, reconcile
 from closecast.llm.pii_rules import Span, rule_spans
 from closecast.llm.pii_training import fit_tagger
 from closecast.llm.sequence_tagger import SequenceTagger
@@ -53,7 +45,7 @@ def tagger(spark):
     random = Random(13)
     templates = ["~.##@mail#.example.com", "1##.##.#.1##", "4###############", "+1 (###) 555-####", "4.0", "a#f##e#c"]
     texts = [f"{prose(random, 20)} {filled(random.choice(templates), random)} {prose(random, 20)}" for _ in range(900)]
-    return fit_tagger(label_by_rules(documents(spark, [*enumerate(texts), *ODD_ROWS])))
+    return fit_tagger(documents(spark, [*enumerate(texts), *ODD_ROWS]))
 
 
 def test_the_rules_equal_the_plain_patterns():
@@ -129,6 +121,17 @@ def test_the_network_adds_unseen_notations_wherever_the_windows_are_cut(spark, t
     assert not [span for span in found if span[0] == -1]
 
 
+def test_spans_labelled_by_hand_teach_what_no_pattern_finds(spark):
+    random = Random(25)
+    texts = [f"{prose(random, 20)[:19]} {filled('0##/#######', random)} {prose(random, 9)}" for _ in range(220)]
+    rows = [(number, text, [("phone", 20, 31)]) for number, text in enumerate(texts)]
+    docs = documents(spark, rows, "doc_id long, text string, marked array<struct<kind: string, start: int, end: int>>")
+    tagger = fit_tagger(docs.where("doc_id >= 20"), "marked", n_steps=120)
+    assert bag(find_personal_data(docs.where("doc_id < 20"), tagger).select("spans")) == bag(
+        [([("phone", 20, 31, False)],)] * 20
+    )
+
+
 def test_masking_changes_only_texts_with_personal_data(spark, tagger):
     rows = [(1, "🙂 mail jo@example.org or +1 4222222222222 at 10.0.0.1.", 0), *((*row, -1) for row in ODD_ROWS)]
     docs = documents(spark, rows, "doc_id long, text string, n_chars long")
@@ -139,7 +142,7 @@ def test_masking_changes_only_texts_with_personal_data(spark, tagger):
 
 
 def test_without_training_text_only_the_rules_find_anything(spark):
-    tagger = fit_tagger(label_by_rules(documents(spark, [])))
+    tagger = fit_tagger(documents(spark, []))
     assert not find_personal_data(documents(spark, []), tagger).collect()
     found = find_personal_data(documents(spark, [(1, "é 1.2.3.4"), *ODD_ROWS]), tagger)
     assert bag(found) == bag([(1, [("ip", 2, 9, True)]), *((doc_id, []) for doc_id, _ in ODD_ROWS)])
