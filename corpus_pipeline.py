@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from closecast.llm import bpe
 from closecast.llm.decontamination import drop_contaminated
 from closecast.llm.near_duplicates import Similarity, drop_near_duplicates
-from closecast.llm.pii import label_by_rules, mask_personal_data
+from closecast.llm.pii import mask_personal_data
 from closecast.llm.pii_training import fit_tagger
 from closecast.llm.quality import QualityModel, drop_low_quality
 from closecast.llm.queries import BPE_FILE, read_table, tokenizer_file, training_labels
@@ -39,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks. Every row stays, and a text that holds none is unchanged."""
-    return mask_personal_data(docs, fit_tagger(label_by_rules(docs)))
+    return mask_personal_data(docs, fit_tagger(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
