@@ -93,7 +93,7 @@ def reconcile(text: str, proposals: Sequence[Proposal], sure: Sequence[Span]) ->
     """The set of proposals without overlaps that has the highest total score, by dynamic programming over the text.
 
     Pieces cut by a window's edge are first joined to what the next window saw there. Proposals that overlap a ``sure``
-    span, end inside a word or lack what their kind needs take no part.
+    span, end inside a word or lack what their kind needs take no part; see also :func:`_tidied`.
     """
     if not proposals:
         return []
@@ -113,7 +113,8 @@ def reconcile(text: str, proposals: Sequence[Proposal], sure: Sequence[Span]) ->
         splits_word = any(0 < at < len(text) and text[at - 1 : at + 1].encode().isalnum() for at in (start, end))
         return not splits_word and 1 not in taken[start:end] and is_plausible(kind, text[start:end])
 
-    rivals = sorted((proposal for proposal in whole if may_stand(*proposal[:3])), key=lambda proposal: proposal.end)
+    rivals = (proposal for proposal in (_tidied(text, rough) for rough in whole) if may_stand(*proposal[:3]))
+    rivals = sorted(rivals, key=lambda proposal: proposal.end)
     ends, totals = [rival.end for rival in rivals], [0.0]
     for rival in rivals:
         totals.append(max(totals[-1], totals[bisect_right(ends, rival.start)] + rival.score))
@@ -128,6 +129,15 @@ def reconcile(text: str, proposals: Sequence[Proposal], sure: Sequence[Span]) ->
     return chosen[::-1]
 
 
+def _tidied(text: str, proposal: Proposal) -> Proposal:
+    """Without white space at its ends. The network counts digits poorly, so their number tells cards from phones."""
+    value = text[proposal.start : proposal.end]
+    start, kind = proposal.end - len(value.lstrip()), proposal.kind
+    if kind in ("card", "phone") and not is_plausible(kind, value):
+        kind = "card" if kind == "phone" else "phone"
+    return proposal._replace(start=start, end=start + len(value.strip()), kind=kind)
+
+
 def _spans(tagger: SequenceTagger, texts: list[str]) -> Iterator[tuple[set[Span], list[Span]]]:
     """For each text, the spans of the rules and those that the network adds."""
     proposals = propose(tagger, texts)

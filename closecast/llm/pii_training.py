@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.batches import as_list, map_batches
-from closecast.llm.learning import descend
 from closecast.llm.pii_rules import KINDS, Span, weak_labels
 from closecast.llm.sequence_tagger import PADDING, SequenceTagger, symbols_of
 from closecast.operators.skew import top_rows
@@ -58,13 +57,12 @@ def fit_tagger(
     strata = [list(rows) for _, rows in groupby(sorted(drawn.collect()), key=lambda row: row.stratum)]
     tagger, random = SequenceTagger(len(KINDS), seed), Random(seed)
 
-    def on_a_batch() -> dict[str, np.ndarray]:
+    def next_batch() -> tuple[np.ndarray, np.ndarray]:
         chosen = (random.choice(random.choice(strata)) for _ in range(_BATCH_WINDOWS))
-        windows, tags = np.stack([_window(row.text, row.marks, random) for row in chosen], axis=-1)
-        return tagger.loss_and_gradients(windows, tags)[1]
+        return tuple(np.stack([_window(row.text, row.marks, random) for row in chosen], axis=-1))
 
     if strata:
-        descend(tagger.weights, on_a_batch, n_steps, _RATE)
+        tagger.fit(next_batch, n_steps, _RATE)
     return tagger
 
 

@@ -9,12 +9,13 @@ Tag 0 is outside any span. Kind ``k`` begins with tag ``2k + 1`` and goes on wit
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
-from closecast.llm.learning import Weights
+from closecast.llm.learning import Weights, descend
 
 # The symbols are the ASCII characters, one for all others, and one that pads a window.
 BEYOND_ASCII, PADDING = 128, 129
@@ -24,6 +25,9 @@ _STATE = slice(_EMBEDDING, _EMBEDDING + _HIDDEN)
 _INPUT_GATE, _FORGET_GATE, _OUTPUT_GATE, _UPDATE = (slice(n * _HIDDEN, (n + 1) * _HIDDEN) for n in range(4))
 _IMPOSSIBLE = -1e4
 
+# In training, this many short windows in a row hand their state on.
+_WINDOWS_PER_RUN = 8
+
 
 def symbols_of(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), BEYOND_ASCII).astype(np.uint8)
@@ -76,9 +80,30 @@ class SequenceTagger:
         margins = np.take_along_axis(emissions, tags[:, None], axis=1)[:, 0] - emissions[:, 0]
         return zip(tagged.tolist(), tags.T, margins.T)
 
+    def fit(self, next_batch: Callable[[], tuple[np.ndarray, np.ndarray]], n_steps: int, rate: float) -> None:
+        """Train on batches of windows and their tags.
+
+        Most windows start in the state that the batch before has left. Otherwise the cells learn to count from the
+        start of a short window, and drift out of range in a long one.
+        """
+        state, cell, n_done = 0.0, 0.0, 0
+
+        def on_a_batch() -> Weights:
+            nonlocal state, cell, n_done
+            windows, tags = next_batch()
+            steps, n_done = list(self._steps(windows, state, cell)), n_done + 1
+            goes_on = (np.arange(windows.shape[1]) + n_done) % _WINDOWS_PER_RUN > 0
+            state, cell = steps[-1].inputs[:, _STATE] * goes_on, steps[-1].old_cell * goes_on
+            return self._backward(windows, tags, steps)[1]
+
+        descend(self.weights, on_a_batch, n_steps, rate)
+
     def loss_and_gradients(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
         """The negative log likelihood of ``tags`` per window, and its slope along every weight."""
-        steps, n_windows = list(self._steps(windows)), windows.shape[1]
+        return self._backward(windows, tags, list(self._steps(windows)))
+
+    def _backward(self, windows: np.ndarray, tags: np.ndarray, steps: list[_Step]) -> tuple[float, Weights]:
+        n_windows = windows.shape[1]
         loss, errors, transition_errors = self._crf_errors(self._emissions(windows, iter(steps)), tags)
         slopes = {name: np.zeros_like(values) for name, values in self.weights.items()}
         slopes["transitions"] += transition_errors
@@ -105,9 +130,8 @@ class SequenceTagger:
         np.add.at(slopes["embedding"], windows, (embedding_errors[:, 0] + embedding_errors[::-1, 1]).mT)
         return loss / n_windows, {name: slope / n_windows for name, slope in slopes.items()}
 
-    def _steps(self, windows: np.ndarray) -> Iterator[_Step]:
+    def _steps(self, windows: np.ndarray, state: ArrayLike = 0.0, cell: ArrayLike = 0.0) -> Iterator[_Step]:
         """Step ``n`` reads the ``n``-th symbol from the left and the ``n``-th from the right."""
-        state = cell = np.zeros((2, _HIDDEN, windows.shape[1]), np.float32)
         for symbols in np.stack([windows, windows[::-1]], axis=1):
             inputs = np.empty((2, _EMBEDDING + _HIDDEN + 1, windows.shape[1]), np.float32)
             inputs[:, :_EMBEDDING] = self.weights["embedding"].take(symbols, axis=0).mT
