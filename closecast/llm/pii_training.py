@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from closecast.llm.batches import as_list, map_batches
 from closecast.llm.pii_rules import KINDS, Span, weak_labels
+from closecast.llm.rows import stratified_draw
 from closecast.llm.sequence_tagger import PADDING, SequenceTagger, symbols_of
-from closecast.operators.skew import top_rows
 
 SNIPPETS_PER_STRATUM = 1000
 TRAINING_STEPS = 400
@@ -53,7 +53,8 @@ def fit_tagger(
     """
     labelled = docs.select("text", F.lit(None).cast("array<int>") if spans is None else spans).toDF("text", "spans")
     snippets = map_batches(labelled, _snippets, "stratum string, text string, marks string")
-    drawn = top_rows(snippets.distinct(), ["stratum"], f"xxhash64(text, marks, {seed})", snippets_per_stratum)
+    hashed = snippets.distinct().withColumn("draw", F.xxhash64("text", "marks", F.lit(seed)))
+    drawn = stratified_draw(hashed, "stratum", snippets_per_stratum)
     strata = [list(rows) for _, rows in groupby(sorted(drawn.collect()), key=lambda row: row.stratum)]
     tagger, random = SequenceTagger(len(KINDS), seed), Random(seed)
 
