@@ -67,7 +67,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A tie goes to the smaller digest of the text, and of rows that agree in both only one stays.
     """
-    grouped = _grouped(docs, similarity)
+    # Stored, or the aggregation would lean on the last join's partitions and keep Spark from splitting a hot text.
+    grouped = materialize(_grouped(docs, similarity))
     votes = grouped.groupBy("doc_id", "digest", (F.col("leader") == _precedence()).alias("leads")).count()
     doubtful = materialize(votes.where("NOT leads OR count > 1"))
     single = join_named(docs, doubtful.select("doc_id", "digest"), "left_anti")
