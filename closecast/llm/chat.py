@@ -1,14 +1,20 @@
 """Turn threads of messages that quote each other into chat conversations without the quotes.
 
-A thread (``conv_id``) may hold a third of all messages, and a passage may stand in all of them. So nothing here
-gathers a thread or pairs the holders of a passage: originals are found by an as-of join over sorted ranges, and chains
-of replies by pointer doubling.
+Quotes only link within a thread (``conv_id``), so one shuffle by thread brings them to their originals, and a hash join
+in the task matches them. But a thread may hold a third of all messages, and a passage may stand in all of them. Threads
+are therefore weighed first, and a long one is never gathered: its originals are found by an as-of join over sorted
+ranges, and its chains of replies by pointer doubling.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from itertools import islice
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.llm.batches import as_list, batch_udf, in_small_batches
@@ -20,12 +26,25 @@ from closecast.runtime import materialize, task_count
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 MESSAGES_PER_PART = 64
 UNKNOWN_ROLE = "unknown"
+THREAD_BYTES = 1 << 20
+
+# What a passage adds to the weight of its thread. Even an empty message has two, so messages are bounded as well.
+_PASSAGE_BYTES = 40
 
 # Every message both holds and quotes one imaginary passage at this level, which links it to the one before it.
 _UNQUOTED = 2**31 - 1
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+class _Link(NamedTuple):
+    """The place of a message in its thread, whose messages are numbered in the order in which they were sent."""
+
+    parent: int | None
+    level: int | None
+    head: int
+    position: int
+
+
+def link_replies(messages: DataFrame, thread_bytes: int = THREAD_BYTES) -> DataFrame:
     """Place each message (``conv_id``, ``turn``, ``role``, ``text``) in a chain of replies, and strip its quotes.
 
     A quoted passage stems from the latest earlier message of the thread that has it as its own text. A message answers
@@ -37,26 +56,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``reply_to``, the ``quote_level`` that showed this (else null), and its ``content``. Repeated rows count once.
     Different messages of one turn are all kept, in the order of a hash. A null ``conv_id`` is a thread like any other,
     a null turn comes first, a null role is ``unknown`` and a null text is empty.
+
+    A thread that weighs more than ``thread_bytes`` is spread over all tasks. That shapes the plan, never the result.
     """
     parsed = materialize(_parse(messages))
-    sources = _sources(parsed).groupBy("key", "source", "level").agg(F.sum("length").alias("length"))
-    strongest = F.max(F.struct((-F.col("level")).alias("height"), "length", "source"))
-    replies = sources.groupBy("key").agg(strongest["source"].alias("parent"), (-strongest["height"]).alias("level"))
-    replies = materialize(replies)
-    return (
-        parsed.join(_chains(parsed.select("key"), replies), "key")
-        .join(replies, "key", "left")
-        .select(
-            "key.conv_id",
-            F.xxhash64("head").alias("branch"),
-            "position",
-            "key.turn",
-            "role",
-            F.col("parent.turn").alias("reply_to"),
-            F.nullif("level", F.lit(_UNQUOTED)).alias("quote_level"),
-            "content",
-        )
-    )
+    weights = parsed.groupBy(F.col("key.conv_id").alias("thread")).agg(F.sum("weight").alias("weight"))
+    long_threads = materialize(weights.where(F.col("weight") > thread_bytes).select("thread"))
+    if long_threads.isEmpty():
+        return _link_within_tasks(parsed)
+    long_threads, belongs = broadcast_if_small(long_threads), F.col("key.conv_id").eqNullSafe(F.col("thread"))
+    short, long = (parsed.join(long_threads, belongs, how) for how in ("left_anti", "left_semi"))
+    return _link_within_tasks(short).unionByName(_link_across_tasks(long))
 
 
 def format_conversations(
@@ -80,7 +90,7 @@ def format_conversations(
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """``key``, which sorts as the messages were sent, ``role``, ``content`` and ``passages``."""
+    """``key``, which sorts as the messages were sent, ``role``, ``content``, ``passages`` and their ``weight``."""
     passage = pa.struct({"fingerprint": pa.int64(), "level": pa.int32(), "length": pa.int32()})
     fields = pa.struct({"content": pa.string(), "passages": pa.list_(passage)})
 
@@ -91,9 +101,75 @@ def _parse(messages: DataFrame) -> DataFrame:
 
     filled = in_small_batches(messages).select("conv_id", "turn", "role", "text")
     filled = filled.fillna({"role": UNKNOWN_ROLE, "text": ""})
-    spread = filled.repartition(task_count(messages.sparkSession), *filled.columns).distinct()
     key = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("tie"))
-    return spread.select(key.alias("key"), "role", parse("text").alias("parsed")).select("key", "role", "parsed.*")
+    parsed = filled.select(key.alias("key"), "role", parse("text").alias("parsed")).select("key", "role", "parsed.*")
+    weight = F.size("passages").cast("long") * _PASSAGE_BYTES + F.octet_length("content") + F.octet_length("role")
+    return parsed.withColumn("weight", weight)
+
+
+def _placed(message: Column, parent: Column, level: Column, head: Column, position: Column) -> list[Column]:
+    """The columns of :func:`link_replies` after ``conv_id``. Both ``parent`` and ``head`` are keys of messages."""
+    return [
+        F.xxhash64(head).alias("branch"),
+        position.alias("position"),
+        message["key"]["turn"].alias("turn"),
+        message["role"].alias("role"),
+        parent["turn"].alias("reply_to"),
+        F.when(level != _UNQUOTED, level).alias("quote_level"),
+        message["content"].alias("content"),
+    ]
+
+
+def _link_within_tasks(parsed: DataFrame) -> DataFrame:
+    """Link threads of bounded weight on one shuffle. Python sees only their fingerprints."""
+    fields = pa.struct({"parent": pa.int32(), "level": pa.int32(), "head": pa.int32(), "position": pa.int64()})
+
+    @batch_udf("array<struct<parent: int, level: int, head: int, position: long>>")
+    def links_of(threads: pa.Array) -> pa.Array:
+        lists = threads.flatten()
+        found = zip(*(field.to_numpy().tolist() for field in lists.flatten().flatten()))
+        messages = (list(islice(found, size)) for size in as_list(lists.value_lengths()))
+        links = [_link_thread(islice(messages, size)) for size in as_list(threads.value_lengths())]
+        return pa.array(links, pa.list_(fields))
+
+    def placed(message: Column, link: Column) -> Column:
+        parent, head = (F.get("messages", link[name])["key"] for name in ("parent", "head"))
+        return F.struct(*_placed(message, parent, link["level"], head, link["position"]))
+
+    by_thread = parsed.withColumn("conv_id", F.col("key.conv_id"))
+    by_thread = by_thread.repartition(task_count(parsed.sparkSession), "conv_id").dropDuplicates(["conv_id", "key"])
+    in_order = F.sort_array(F.collect_list(F.struct("key", "role", "content", "passages")))
+    threads = by_thread.groupBy("conv_id").agg(in_order.alias("messages"))
+    return threads.select("conv_id", F.inline(F.zip_with("messages", links_of("messages.passages"), placed)))
+
+
+def _link_thread(messages: Iterable[Sequence[tuple[int, int, int]]]) -> list[_Link]:
+    """Join the quoted passages of each message to their latest holders, and follow the strongest of those sources."""
+    holders, answered, links = {}, set(), []
+    for number, found in enumerate(messages):
+        quoted = Counter()
+        for fingerprint, level, length in found:
+            if level and fingerprint in holders:
+                quoted[level, holders[fingerprint]] += length
+        holders.update((fingerprint, number) for fingerprint, level, _ in found if not level)
+        level, parent = max(quoted, key=lambda source: (-source[0], quoted[source], source[1]), default=(None, None))
+        if parent is None or parent in answered:
+            links.append(_Link(parent, level, number, 0))
+        else:
+            links.append(_Link(parent, level, links[parent].head, links[parent].position + 1))
+        answered.add(parent)
+    return links
+
+
+def _link_across_tasks(parsed: DataFrame) -> DataFrame:
+    """Link threads of any length, with each passage as a row."""
+    parsed = materialize(parsed.dropDuplicates(["key"]))
+    sources = _sources(parsed).groupBy("key", "source", "level").agg(F.sum("length").alias("length"))
+    strongest = F.max(F.struct((-F.col("level")).alias("height"), "length", "source"))
+    replies = sources.groupBy("key").agg(strongest["source"].alias("parent"), (-strongest["height"]).alias("level"))
+    replies = materialize(replies)
+    linked = parsed.join(_chains(parsed.select("key"), replies), "key").join(replies, "key", "left")
+    return linked.select("key.conv_id", *_placed(F.struct("key", "role", "content"), *map(F.col, _Link._fields)))
 
 
 def _sources(parsed: DataFrame) -> DataFrame:

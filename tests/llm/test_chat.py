@@ -2,9 +2,11 @@
 
 from random import Random
 
-from closecast.llm.chat import format_conversations, link_replies
+import pytest
+
+from closecast.llm.chat import THREAD_BYTES, format_conversations, link_replies
 from closecast.llm.quotations import own_text, parse_lines, passages
-from tests.llm.corpus import bag, documents, prose
+from tests.llm.corpus import bag, documents, final_plan, prose
 
 MESSAGES = "conv_id long, turn long, role string, text string"
 
@@ -53,7 +55,8 @@ def test_replies_follow_their_quotes_and_branch(spark):
     )
 
 
-def test_a_long_thread_with_one_passage_in_every_message_is_recovered(spark):
+@pytest.mark.parametrize("thread_bytes", [0, THREAD_BYTES])
+def test_a_long_thread_with_one_passage_in_every_message_is_recovered(spark, thread_bytes):
     random = Random(24)
     contents = [f"Note {turn} {prose(random, 40_000 if turn == 5 else 8)}.\nKind regards." for turn in range(400)]
     parents = [None] + [turn - 1 if turn < 150 else random.randrange(turn) for turn in range(1, 400)]
@@ -63,7 +66,7 @@ def test_a_long_thread_with_one_passage_in_every_message_is_recovered(spark):
     for turn in range(1, 400):
         positions.append(positions[parents[turn]] + 1 if parents.index(parents[turn]) == turn else 0)
 
-    linked = link_replies(documents(spark, random.sample(rows, len(rows)), MESSAGES))
+    linked = link_replies(documents(spark, random.sample(rows, len(rows)), MESSAGES), thread_bytes)
     wanted = zip(range(400), parents, positions, contents)
     assert bag(linked.select("turn", "reply_to", "position", "content")) == bag(wanted)
     parts = format_conversations(linked).collect()
@@ -72,9 +75,30 @@ def test_a_long_thread_with_one_passage_in_every_message_is_recovered(spark):
     assert sum(part.text.count("<|im_start|>user\n") for part in parts) == 400
 
 
-def test_nulls_repeated_rows_and_tied_turns(spark):
+def test_spreading_the_longer_threads_changes_no_row(spark):
+    random = Random(26)
+
+    def message() -> str:
+        return "\n".join(f"{'>' * random.randrange(3)} {'la' * random.randint(1, 9)}." for _ in range(4))
+
+    sizes = {None: 30, 1: 30, 2: 3, 3: 1}
+    rows = [(thread, random.randrange(size), "user", message()) for thread, size in sizes.items() for _ in range(size)]
+    messages = documents(spark, rows + rows[::7], MESSAGES)
+    gathered, mixed = link_replies(messages), link_replies(messages, thread_bytes=3000)
+    assert gathered.dtypes == mixed.dtypes
+    assert bag(gathered) == bag(mixed)
+    assert gathered.count() == len(set(rows))
+
+
+def test_short_threads_are_linked_on_one_shuffle(spark):
+    plan = final_plan(link_replies(documents(spark, THREAD, MESSAGES)))
+    assert plan.count("Exchange") == plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("thread_bytes", [0, THREAD_BYTES])
+def test_nulls_repeated_rows_and_tied_turns(spark, thread_bytes):
     rows = [(None, None, None, None), *[(None, 1, "user", "")] * 2, (3, 1, "user", "a"), (3, 1, "user", "b")]
-    linked = link_replies(documents(spark, rows, MESSAGES))
+    linked = link_replies(documents(spark, rows, MESSAGES), thread_bytes)
     wanted = [(None, None, "unknown", 0), (None, 1, "user", 1), (3, 1, "user", 0), (3, 1, "user", 1)]
     assert bag(linked.select("conv_id", "turn", "role", "position")) == bag(wanted)
     assert bag(format_conversations(linked).select("conv_id", "n_messages")) == bag([(None, 2), (3, 2)])
