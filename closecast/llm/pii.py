@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from closecast.llm.batches import as_list, batch_udf, in_small_batches
-from closecast.llm.pii_rules import KINDS, Span, in_order, is_plausible, rule_spans
+from closecast.llm.pii_rules import KINDS, Span, has_digits_of, in_order, is_plausible, rule_spans
 from closecast.llm.sequence_tagger import PADDING, SequenceTagger, symbols_of
 
 WINDOW, OVERLAP = 512, 64
@@ -93,7 +93,8 @@ def reconcile(text: str, proposals: Sequence[Proposal], sure: Sequence[Span]) ->
     """The set of proposals without overlaps that has the highest total score, by dynamic programming over the text.
 
     Pieces cut by a window's edge are first joined to what the next window saw there. Proposals that overlap a ``sure``
-    span, end inside a word or lack what their kind needs take no part; see also :func:`_tidied`.
+    span, end inside a word or lack what their kind needs, such as a card's checksum, take no part; see also
+    :func:`_tidied`.
     """
     if not proposals:
         return []
@@ -133,7 +134,7 @@ def _tidied(text: str, proposal: Proposal) -> Proposal:
     """Without white space at its ends. The network counts digits poorly, so their number tells cards from phones."""
     value = text[proposal.start : proposal.end]
     start, kind = proposal.end - len(value.lstrip()), proposal.kind
-    if kind in ("card", "phone") and not is_plausible(kind, value):
+    if kind in ("card", "phone") and not has_digits_of(kind, value):
         kind = "card" if kind == "phone" else "phone"
     return proposal._replace(start=start, end=start + len(value.strip()), kind=kind)
 

@@ -37,9 +37,17 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def weak_labels(text: str) -> list[Span]:
-    """Spans to learn from where nobody has marked any: those of the rules, and card numbers with a wrong checksum."""
+    """Spans to learn from where nobody has marked any: those of the rules, and all numbers as long as a card's.
+
+    A network cannot learn a checksum, so it learns the shape, and :func:`is_plausible` checks what it proposes.
+    """
     found = ((span, text[span.start : span.end]) for span in _matches(text))
-    return [span for span, value in found if (is_plausible if span.kind == "card" else _passes)(span.kind, value)]
+    return [span for span, value in found if (has_digits_of if span.kind == "card" else _passes)(span.kind, value)]
+
+
+def has_digits_of(kind: str, value: str) -> bool:
+    """Whether ``value`` has as many digits as a ``card`` or a ``phone`` number."""
+    return len(_DIGIT.findall(value)) in (range(13, 20) if kind == "card" else range(9, 16))
 
 
 def is_plausible(kind: str, value: str) -> bool:
@@ -48,7 +56,7 @@ def is_plausible(kind: str, value: str) -> bool:
         return _AT_SIGN.search(value) is not None
     if kind == "ip":
         return _PATTERNS[kind].fullmatch(value) is not None and _passes(kind, value)
-    return len(_DIGIT.findall(value)) in (range(13, 20) if kind == "card" else range(9, 16))
+    return has_digits_of(kind, value) and (kind == "phone" or _passes_luhn(value))
 
 
 def _matches(text: str) -> Iterator[Span]:
@@ -62,7 +70,7 @@ def _matches(text: str) -> Iterator[Span]:
 def _passes(kind: str, match: str) -> bool:
     if kind == "ip":
         return all(len(part := number.lstrip("0")) <= 3 and int(part or 0) <= 255 for number in match.split("."))
-    return kind == "email" or is_plausible(kind, match) and (kind == "phone" or _passes_luhn(match))
+    return kind == "email" or is_plausible(kind, match)
 
 
 def _passes_luhn(number: str) -> bool:

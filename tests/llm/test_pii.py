@@ -40,6 +40,12 @@ def filled(template: str, random: Random) -> str:
     return re.sub("[#~]", lambda sign: str(random.randrange(10)) if sign[0] == "#" else prose(random, 1), template)
 
 
+def with_check_digit(number: str, error: int = 0) -> str:
+    stem = re.sub("[^0-9]", "", number)[:-1]
+    right = next(digit for digit in range(10) if plain_rule_spans(f"{stem}{digit}"))
+    return f"{number[:-1]}{(right + error) % 10}"
+
+
 @pytest.fixture(scope="module")
 def tagger(spark):
     random = Random(13)
@@ -96,7 +102,7 @@ def test_viterbi_finds_the_likeliest_of_all_paths(random_tagger):
 
 
 def test_reconciling_joins_cut_pieces_and_takes_the_best_set():
-    text = "201-555-0100 202-555-0101 and 203-555-0102"
+    text = with_check_digit("201-555-0100 202-555") + "-0101 and 203-555-0102"
     phones = [Proposal(0, 12, "phone", 3, False)]
     phones += [Proposal(13, 20, "phone", 2, True), Proposal(17, 25, "phone", 3, True)]
     under_a_rule = [Proposal(30, 42, "phone", 9, False)]
@@ -112,6 +118,7 @@ def test_the_network_adds_unseen_notations_wherever_the_windows_are_cut(spark, t
     for start in [*range(WINDOW - OVERLAP - 25, WINDOW + 5), 400_000]:
         template = random.choice(list(templates))
         value = filled(template, random)
+        value = with_check_digit(value) if templates[template] == "card" else value
         rows.append((start, f"{prose(random, start)[: start - 1]} {value} {prose(random, 30)}"))
         wanted.add((start, templates[template], start, start + len(value), False))
     harmless = ["2024-05-17", "12:30:45", "1999", "3.14.1", "$1,250.00", "999.1.1.1", ""]
@@ -121,6 +128,14 @@ def test_the_network_adds_unseen_notations_wherever_the_windows_are_cut(spark, t
     assert not [span for span in found if span[0] == -1]
 
 
+def test_numbers_with_a_wrong_checksum_are_left_alone(spark, tagger):
+    random = Random(27)
+    templates = ["4###############", "4### #### #### ####", "4###.####.####.####"] * 10
+    numbers = [with_check_digit(filled(template, random), random.randint(1, 9)) for template in templates]
+    rows = [(row, f"{prose(random, 20)} {number} {prose(random, 20)}") for row, number in enumerate(numbers)]
+    assert bag(mask_personal_data(documents(spark, rows), tagger).select("doc_id", "text")) == bag(rows)
+
+
 def test_spans_labelled_by_hand_teach_what_no_pattern_finds(spark):
     random = Random(25)
     texts = [f"{prose(random, 20)[:19]} {filled('0##/#######', random)} {prose(random, 9)}" for _ in range(220)]
