@@ -31,6 +31,8 @@ _NOTATIONS = {
 _HARMLESS = "#### ###### ####-##-## ##/##/#### ##:##:## #.##.# $#,###.## ##.#% (####) ##-##".split()
 _AT_SIGNS = (" @ ", "[at]", "(at)", " [at] ", " (at) ")
 
+_ANY_NOTATION = "|".join(f"(?P<{kind}>{'|'.join(map(re.escape, forms))})" for kind, forms in _NOTATIONS.items())
+_NOTATED = re.compile(rf"(?=[0-9(+])(?<!\w)(?:{_ANY_NOTATION})(?!\w)".replace(re.escape("#"), "[0-9]"))
 _NUMBER = re.compile(r"[0-9@]\S*")
 _OUTSIDE = "."
 
@@ -73,10 +75,15 @@ def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = []
         for text, given in zip(as_list(batch["text"]), batch["spans"].to_pylist()):
             if text:
-                cut += _cut(text, weak_labels(text) if given is None else [Span(**span) for span in given])
+                cut += _cut(text, _labels(text) if given is None else [Span(**span) for span in given])
         yield pa.RecordBatch.from_struct_array(pa.array(cut, fields))
 
 
+def _labels(text: str) -> list[Span]:
+    """The weak labels, and numbers in the other notations, which would else be learned as harmless."""
+    return [*(Span(match.lastgroup, *match.span()) for match in _NOTATED.finditer(text)), *weak_labels(text)]
+
+
 def _cut(text: str, spans: Sequence[Span]) -> Iterator[tuple[str, str, str]]:
     """Snippets with their stratum, and with a mark for each character: the number of its kind, or ``_OUTSIDE``."""
     marks = bytearray(_OUTSIDE * len(text), "ascii")

@@ -4,6 +4,7 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -59,14 +60,19 @@ def test_token_digests_are_those_of_the_tokenizer(spark, docs, tokenizer):
     assert bag(queries.bpe_round_trip(spark, SMALL)) == bag(wanted)
 
 
-def test_spans_hold_those_of_the_rules_and_few_more(spark, docs):
-    result = by_key(queries.personal_data_spans(spark, SMALL), "doc_id")
+def test_spans_hold_those_of_the_rules_and_few_more(spark, docs, tmp_path):
+    # Phone numbers made up for the test, in a notation that no rule finds.
+    planted = {doc_id: f"Call me at (201) 555-01{doc_id:02} or write. {docs[doc_id]['text']}" for doc_id in range(10)}
+    docs = docs | {doc_id: docs[doc_id] | {"text": text} for doc_id, text in planted.items()}
+    pq.write_table(pa.Table.from_pylist(list(docs.values())), tmp_path / "documents.parquet")
+    result = by_key(queries.personal_data_spans(spark, str(tmp_path)), "doc_id")
     for doc_id, doc in docs.items():
         row, sure = result[doc_id], [f"{kind}:{start}:{end}" for kind, start, end in rule_spans(doc["text"])]
         assert row["base_sha256"] == digest(",".join(sure))
         assert [span for span in row["spans"].split(",") if span in sure] == sure
         assert [row[f"n_{kind}"] for kind in KINDS] == [sum(span.startswith(kind) for span in sure) for kind in KINDS]
     assert 0 < sum(row["n_added"] for row in result.values()) < 0.05 * len(docs)
+    assert {doc_id for doc_id, row in result.items() if row["n_added"]} == planted.keys()
 
 
 def test_shards_hold_nearly_equal_bytes(spark, docs):
