@@ -14,7 +14,7 @@ How much is pruned depends on the data. Vectors without cluster structure are co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,11 +40,11 @@ _QUERIES_PER_PRODUCT = 256
 _SLACK = 1e-5
 
 
-def quantize(rows: DataFrame, scale: int, column: str = "embedding") -> DataFrame:
-    """``vec_id`` and the integer ``vector`` of ``floor(scale * x)``; null if any component is null or not finite."""
+def quantize(rows: DataFrame, scale: int, column: str = "embedding", keep: Sequence[str] = ("vec_id",)) -> DataFrame:
+    """``keep`` and the integer ``vector`` of ``floor(scale * x)``; null if any component is null or not finite."""
     doubles = F.col(column).cast("array<double>")
     is_finite = F.forall(doubles, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return rows.select("vec_id", F.when(is_finite, F.transform(doubles, lambda x: F.floor(x * scale))).alias("vector"))
+    return rows.select(*keep, F.when(is_finite, F.transform(doubles, lambda x: F.floor(x * scale))).alias("vector"))
 
 
 def top_inner_products(
