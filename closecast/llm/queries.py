@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from closecast.llm import bpe, near_duplicates, nearest
 from closecast.llm.decontamination import find_contamination
+from closecast.llm.hard_negatives import mine_hard_negatives
+from closecast.llm.hash_forest import approximate_neighbours
 from closecast.llm.language import LanguageModel, identify_languages
+from closecast.llm.periodic_runs import find_runs
 from closecast.llm.pii import find_personal_data
 from closecast.llm.pii_rules import KINDS
 from closecast.llm.pii_training import fit_tagger
@@ -124,3 +127,30 @@ def balanced_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     placed = assign_shards(read_table(spark, input_dir, "documents"), 8, ["doc_id", checksum])
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "n_tokens")
+
+
+def nearest_by_cosine(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest that a forest of hash prefixes finds among all others."""
+    vectors = read_table(spark, input_dir, "embeddings")
+    return approximate_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth labelled embedding: five positives, each with five negatives, in steps of 1/256."""
+    vectors = nearest.quantize(embeddings, 256, keep=["vec_id", "label"])
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs and its longest, with digests of all and of the text without them."""
+    found = find_runs(docs)
+    longest = F.get("runs", F.array_position("runs.length", F.array_max("runs.length")).cast("int") - 1)
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
