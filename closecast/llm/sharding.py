@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -10,11 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closecast.functions.sql import named
 from closecast.llm.batches import matrix_of
 from closecast.llm.rows import text_digest
 from closecast.operators.skew import number_rows, sorted_segments
 from closecast.runtime import materialize, task_count
 
+log = logging.getLogger(__name__)
+
 # How much bytes, tokens and rows count in the dot product. Where they cannot all be even, bytes are.
 PRIORITIES = (64.0, 16.0, 1.0)
 
@@ -23,9 +27,6 @@ GROUPS_PER_LANE = 32_768
 # A group is heavy above this part of a shard in any measure. So there are at most 3 * 64 heavy groups per shard.
 _HEAVY_SHARE = 1 / 64
 
-# A group that is too large for any shard is cut into parts of about this share of one.
-_PART_SHARE = 1 / 8
-
 
 def assign_shards(
     docs: DataFrame,
@@ -37,9 +38,10 @@ def assign_shards(
     """The columns ``keep`` of each row, its ``size``, ``n_tokens``, ``shard`` and ``slot``, which replace namesakes.
 
     The size is the text's UTF-8 bytes plus a separator. Tokens are the words between white space, unless ``n_tokens``
-    gives better counts. Equal texts, null and empty alike, are a group and share a shard; only a group with more bytes
-    than a whole shard is cut up, by ``doc_id``. Slots number a shard's rows from 0 in an order that mixes them but is
-    the same in every run. Repeated rows and rows without an id get a slot each.
+    gives better counts. Equal texts, null and empty alike, are a group and always share a shard. A group with more
+    bytes than an even share gets a shard to itself, with a warning, and the other shards are balanced among themselves.
+    Slots number a shard's rows from 0 in an order that mixes them but is the same in every run. Repeated rows and rows
+    without an id get a slot each, and an empty table gives no rows.
 
     The few heavy groups are packed first, in one place. All others are hashed into lanes of about ``groups_per_lane``,
     and each lane packs its groups into its share of the room that is left.
@@ -60,9 +62,7 @@ def assign_shards(
     groups = materialize(rows.groupBy("digest").agg(load.alias("load")))
     places = materialize(_place_groups(groups, n_shards, groups_per_lane))
 
-    shard = F.get("shards", F.pmod("draw", F.size("shards")).cast("int"))
-    placed = rows.join(places, "digest").withColumn("shard", shard).drop("shards")
-    order = ["draw", "digest", "row"]
+    placed, order = rows.join(places, "digest"), ["draw", "digest", "row"]
     slotted = number_rows(sorted_segments(placed, ["shard", *order]), "slot", ["shard"], ", ".join(order))
     added = ["size", "n_tokens", "shard", "slot"]
     kept = [name for name in rows.schema["kept"].dataType.names if name.lower() not in added]
@@ -76,6 +76,12 @@ def write_shards(docs: DataFrame, n_shards: int, path: str, n_tokens: Column | N
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def shard_loads(assigned: DataFrame, n_shards: int) -> DataFrame:
+    """Per shard of :func:`assign_shards`: its ``size``, ``n_tokens``, ``n_rows`` and bytes above an even share."""
+    loads = assigned.groupBy("shard").agg(*named(size="sum(size)", n_tokens="sum(n_tokens)", n_rows="count(*)"))
+    return loads.withColumn("excess", F.expr(f"size - sum(size) OVER () / {n_shards}"))
+
+
 def pack(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
     """Put each load into the bin whose residual ``room`` has the highest dot product with it, and take it from there.
 
@@ -90,20 +96,24 @@ def pack(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
 
 
 def _place_groups(groups: DataFrame, n_shards: int, groups_per_lane: int) -> DataFrame:
-    """Each group's ``digest`` with the ``shards`` of its parts. Loads are counted in shards, so each has room for 1."""
+    """Each group's ``digest`` and ``shard``. Loads are counted in shared shards, so each of those has room for 1."""
     n_measures = len(PRIORITIES)
     n_groups, *totals = groups.agg(F.count("*"), *(F.sum(F.col("load")[n]) for n in range(n_measures))).first()
-    per_shard = np.array([total or 1 for total in totals]) / n_shards
+    left, loners = np.array([total or 0.0 for total in totals]), []
+    for group in groups.orderBy(F.col("load")[0].desc(), "digest").limit(n_shards - 1).collect():
+        if group.load[0] <= left[0] / (n_shards - len(loners)):
+            break
+        log.warning("shard %d holds one text, at %.2f even shares", len(loners), group.load[0] * n_shards / totals[0])
+        left -= group.load
+        loners.append(bytes(group.digest))
+    shared = np.arange(len(loners), n_shards, dtype=np.int32)
+    sharing, per_shard = groups.where(~F.col("digest").isin(loners)), np.maximum(left, 1) / len(shared)
     is_heavy = F.greatest(*(F.col("load")[n] / share for n, share in enumerate(per_shard.tolist()))) > _HEAVY_SHARE
 
-    heavy = groups.where(is_heavy).toArrow().sort_by("digest")
-    loads = matrix_of(heavy["load"], n_measures)
-    bytes_share, n_rows = loads[:, 0] / per_shard[0], loads[:, 2]
-    n_parts = np.where(bytes_share > 1, np.minimum(np.ceil(bytes_share / _PART_SHARE), n_rows), 1).astype(int)
-    room = np.ones((n_shards, n_measures))
-    shards = pack(np.repeat(loads / per_shard / n_parts[:, None], n_parts, axis=0), room)
-    shards = pa.ListArray.from_arrays(np.append(0, n_parts.cumsum()), shards)
-    heavy_places = groups.sparkSession.createDataFrame(pa.table({"digest": heavy["digest"], "shards": shards}))
+    heavy, room = sharing.where(is_heavy).toArrow().sort_by("digest"), np.ones((len(shared), n_measures))
+    shards = [*range(len(loners)), *shared[pack(matrix_of(heavy["load"], n_measures) / per_shard, room)]]
+    digests = pa.array([*loners, *heavy["digest"].to_pylist()], pa.binary())
+    placed_first = pa.table({"digest": digests, "shard": pa.array(shards, pa.int32())})
 
     room = np.maximum(room, 1e-12)
     room_shares = room / room.sum(axis=0)
@@ -112,10 +122,11 @@ def _place_groups(groups: DataFrame, n_shards: int, groups_per_lane: int) -> Dat
         lane = lane.sort_by("digest")
         own_loads = matrix_of(lane["load"], n_measures) / per_shard
         # Each lane breaks ties from another shard on, so that their rounding errors do not add up.
-        turn = np.roll(np.arange(n_shards, dtype=np.int32), lane["lane"][0].as_py())
+        turn = np.roll(np.arange(len(shared)), lane["lane"][0].as_py())
         bins = turn[pack(own_loads, room_shares[turn] * own_loads.sum(axis=0))]
-        return pa.table({"digest": lane["digest"], "shards": pa.ListArray.from_arrays(np.arange(len(bins) + 1), bins)})
+        return pa.table({"digest": lane["digest"], "shard": shared[bins]})
 
     n_lanes = math.ceil(max(n_groups, 1) / groups_per_lane)
-    lanes = groups.where(~is_heavy).withColumn("lane", F.pmod(F.xxhash64("digest"), n_lanes)).groupBy("lane")
-    return lanes.applyInArrow(pack_lane, "digest binary, shards array<int>").unionByName(heavy_places)
+    lanes = sharing.where(~is_heavy).withColumn("lane", F.pmod(F.xxhash64("digest"), n_lanes)).groupBy("lane")
+    placed_in_lanes = lanes.applyInArrow(pack_lane, "digest binary, shard int")
+    return placed_in_lanes.unionByName(groups.sparkSession.createDataFrame(placed_first))
