@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closecast.functions.sql import named
 from closecast.llm.batches import as_list, batch_udf, in_small_batches
-from closecast.llm.quotations import Passage, own_text, parse_lines, passages
+from closecast.llm.quotations import Passage, parse_blocks, passages
 from closecast.llm.rows import broadcast_if_small
 from closecast.runtime import materialize, task_count
 
@@ -36,12 +37,13 @@ _UNQUOTED = 2**31 - 1
 
 
 class _Link(NamedTuple):
-    """The place of a message in its thread, whose messages are numbered in the order in which they were sent."""
+    """The place of a message in its thread, whose messages are numbered as they were sent, and its linked blocks."""
 
     parent: int | None
     level: int | None
     head: int
     position: int
+    quotes: list[int]
 
 
 def link_replies(messages: DataFrame, thread_bytes: int = THREAD_BYTES) -> DataFrame:
@@ -50,12 +52,13 @@ def link_replies(messages: DataFrame, thread_bytes: int = THREAD_BYTES) -> DataF
     A quoted passage stems from the latest earlier message of the thread that has it as its own text. A message answers
     the source of its shallowest matched quotes; among several, that of the most characters, then the latest. So a
     nested quote bridges a missing message. Without any match it answers the message before it. The first answer to a
-    message continues its chain, and each later one starts a new ``branch``.
+    message continues its chain, and each later one starts a new ``branch``. A quoted block is only stripped if some
+    passage of it has a source. Any other, such as a citation or a console prompt, stays as it is.
 
     Returns ``conv_id``, ``branch``, the ``position`` in it from 0, ``turn``, ``role``, the turn that it is a
     ``reply_to``, the ``quote_level`` that showed this (else null), and its ``content``. Repeated rows count once.
     Different messages of one turn are all kept, in the order of a hash. A null ``conv_id`` is a thread like any other,
-    a null turn comes first, a null role is ``unknown`` and a null text is empty.
+    a null turn comes first, a null role is ``unknown`` and a null text is empty. An empty table gives no rows.
 
     A thread that weighs more than ``thread_bytes`` is spread over all tasks. That shapes the plan, never the result.
     """
@@ -90,25 +93,31 @@ def format_conversations(
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """``key``, which sorts as the messages were sent, ``role``, ``content``, ``passages`` and their ``weight``."""
-    passage = pa.struct({"fingerprint": pa.int64(), "level": pa.int32(), "length": pa.int32()})
-    fields = pa.struct({"content": pa.string(), "passages": pa.list_(passage)})
+    """``key``, which sorts as the messages were sent, ``role``, ``blocks``, ``passages`` and their ``weight``."""
+    passage = pa.struct({"fingerprint": pa.int64(), "level": pa.int32(), "length": pa.int32(), "block": pa.int32()})
+    fields = pa.struct({"blocks": pa.list_(pa.string()), "passages": pa.list_(passage)})
 
-    @batch_udf("content string, passages array<struct<fingerprint: long, level: int, length: int>>")
+    @batch_udf("blocks array<string>, passages array<struct<fingerprint: long, level: int, length: int, block: int>>")
     def parse(texts: pa.Array) -> pa.Array:
-        parsed, imaginary = map(parse_lines, as_list(texts)), [Passage(0, 0, 0), Passage(0, _UNQUOTED, 0)]
-        return pa.array([(own_text(lines), [*passages(lines), *imaginary]) for lines in parsed], fields)
+        imaginary, rows = [Passage(0, 0, 0, -1), Passage(0, _UNQUOTED, 0, -1)], []
+        for blocks in map(parse_blocks, as_list(texts)):
+            rows.append((["".join(line.raw for line in lines) for lines in blocks], [*passages(blocks), *imaginary]))
+        return pa.array(rows, fields)
 
     filled = in_small_batches(messages).select("conv_id", "turn", "role", "text")
     filled = filled.fillna({"role": UNKNOWN_ROLE, "text": ""})
     key = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("tie"))
     parsed = filled.select(key.alias("key"), "role", parse("text").alias("parsed")).select("key", "role", "parsed.*")
-    weight = F.size("passages").cast("long") * _PASSAGE_BYTES + F.octet_length("content") + F.octet_length("role")
+    weight = F.size("passages").cast("long") * _PASSAGE_BYTES + F.octet_length(F.concat_ws("", "role", "blocks"))
     return parsed.withColumn("weight", weight)
 
 
-def _placed(message: Column, parent: Column, level: Column, head: Column, position: Column) -> list[Column]:
+def _placed(
+    message: Column, parent: Column, level: Column, head: Column, position: Column, quotes: Column
+) -> list[Column]:
     """The columns of :func:`link_replies` after ``conv_id``. Both ``parent`` and ``head`` are keys of messages."""
+    kept = F.array_except(F.transform(message["blocks"], lambda _, number: number), F.coalesce(quotes, F.array()))
+    content = F.array_join(F.transform(kept, lambda number: message["blocks"][number]), "")
     return [
         F.xxhash64(head).alias("branch"),
         position.alias("position"),
@@ -116,15 +125,15 @@ def _placed(message: Column, parent: Column, level: Column, head: Column, positi
         message["role"].alias("role"),
         parent["turn"].alias("reply_to"),
         F.when(level != _UNQUOTED, level).alias("quote_level"),
-        message["content"].alias("content"),
+        F.btrim(content, F.lit("\r\n")).alias("content"),
     ]
 
 
 def _link_within_tasks(parsed: DataFrame) -> DataFrame:
     """Link threads of bounded weight on one shuffle. Python sees only their fingerprints."""
-    fields = pa.struct({"parent": pa.int32(), "level": pa.int32(), "head": pa.int32(), "position": pa.int64()})
+    fields = pa.struct(zip(_Link._fields, [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int32())]))
 
-    @batch_udf("array<struct<parent: int, level: int, head: int, position: long>>")
+    @batch_udf("array<struct<parent: int, level: int, head: int, position: long, quotes: array<int>>>")
     def links_of(threads: pa.Array) -> pa.Array:
         lists = threads.flatten()
         found = zip(*(field.to_numpy().tolist() for field in lists.flatten().flatten()))
@@ -134,29 +143,30 @@ def _link_within_tasks(parsed: DataFrame) -> DataFrame:
 
     def placed(message: Column, link: Column) -> Column:
         parent, head = (F.get("messages", link[name])["key"] for name in ("parent", "head"))
-        return F.struct(*_placed(message, parent, link["level"], head, link["position"]))
+        return F.struct(*_placed(message, parent, link["level"], head, link["position"], link["quotes"]))
 
     by_thread = parsed.withColumn("conv_id", F.col("key.conv_id"))
     by_thread = by_thread.repartition(task_count(parsed.sparkSession), "conv_id").dropDuplicates(["conv_id", "key"])
-    in_order = F.sort_array(F.collect_list(F.struct("key", "role", "content", "passages")))
+    in_order = F.sort_array(F.collect_list(F.struct("key", "role", "blocks", "passages")))
     threads = by_thread.groupBy("conv_id").agg(in_order.alias("messages"))
     return threads.select("conv_id", F.inline(F.zip_with("messages", links_of("messages.passages"), placed)))
 
 
-def _link_thread(messages: Iterable[Sequence[tuple[int, int, int]]]) -> list[_Link]:
+def _link_thread(messages: Iterable[Sequence[tuple[int, int, int, int]]]) -> list[_Link]:
     """Join the quoted passages of each message to their latest holders, and follow the strongest of those sources."""
     holders, answered, links = {}, set(), []
     for number, found in enumerate(messages):
-        quoted = Counter()
-        for fingerprint, level, length in found:
+        quoted, quotes = Counter(), set()
+        for fingerprint, level, length, block in found:
             if level and fingerprint in holders:
                 quoted[level, holders[fingerprint]] += length
-        holders.update((fingerprint, number) for fingerprint, level, _ in found if not level)
+                quotes.add(block)
+        holders.update((fingerprint, number) for fingerprint, level, _, _ in found if not level)
         level, parent = max(quoted, key=lambda source: (-source[0], quoted[source], source[1]), default=(None, None))
         if parent is None or parent in answered:
-            links.append(_Link(parent, level, number, 0))
+            links.append(_Link(parent, level, number, 0, list(quotes)))
         else:
-            links.append(_Link(parent, level, links[parent].head, links[parent].position + 1))
+            links.append(_Link(parent, level, links[parent].head, links[parent].position + 1, list(quotes)))
         answered.add(parent)
     return links
 
@@ -164,18 +174,19 @@ def _link_thread(messages: Iterable[Sequence[tuple[int, int, int]]]) -> list[_Li
 def _link_across_tasks(parsed: DataFrame) -> DataFrame:
     """Link threads of any length, with each passage as a row."""
     parsed = materialize(parsed.dropDuplicates(["key"]))
-    sources = _sources(parsed).groupBy("key", "source", "level").agg(F.sum("length").alias("length"))
-    strongest = F.max(F.struct((-F.col("level")).alias("height"), "length", "source"))
-    replies = sources.groupBy("key").agg(strongest["source"].alias("parent"), (-strongest["height"]).alias("level"))
-    replies = materialize(replies)
+    matched = named(length="sum(length)", quotes="collect_set(block)")
+    sources = _sources(parsed).groupBy("key", "source", "level").agg(*matched)
+    strongest = "max(struct(-level AS height, length, source))"
+    chosen = named(parent=f"{strongest}.source", level=f"-{strongest}.height", quotes="flatten(collect_list(quotes))")
+    replies = materialize(sources.groupBy("key").agg(*chosen))
     linked = parsed.join(_chains(parsed.select("key"), replies), "key").join(replies, "key", "left")
-    return linked.select("key.conv_id", *_placed(F.struct("key", "role", "content"), *map(F.col, _Link._fields)))
+    return linked.select("key.conv_id", *_placed(F.struct("key", "role", "blocks"), *map(F.col, _Link._fields)))
 
 
 def _sources(parsed: DataFrame) -> DataFrame:
     """Join each quoted passage to its ``source``: the last message before it, in sorted order, that holds the same."""
     rows = parsed.select("key", F.inline("passages")).withColumn("passage", F.struct("key.conv_id", "fingerprint"))
-    rows = rows.select("passage", "key", (F.col("level") == 0).alias("is_own"), "level", "length")
+    rows = rows.select("passage", "key", (F.col("level") == 0).alias("is_own"), "level", "length", "block")
     ranges = rows.repartitionByRange(task_count(parsed.sparkSession), "passage", "key", "is_own")
     ranges = materialize(ranges.withColumn("segment", F.spark_partition_id()))
 
@@ -188,7 +199,8 @@ def _sources(parsed: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("segment", "passage").orderBy("key", "is_own").rowsBetween(Window.unboundedPreceding, 0)
     latest = ranges.withColumn("holder", F.last(holder, True).over(so_far)).where("NOT is_own")
     latest = latest.join(F.broadcast(carried), "segment").withColumn("holder", F.coalesce("holder", "carried"))
-    return latest.where("holder.passage = passage").selectExpr("key", "holder.key AS source", "level", "length")
+    matched = latest.where("holder.passage = passage")
+    return matched.selectExpr("key", "holder.key AS source", "level", "length", "block")
 
 
 def _chains(keys: DataFrame, replies: DataFrame) -> DataFrame:

@@ -15,63 +15,66 @@ _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*+")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b.{0,80}:\s*$")
 _SEPARATOR = re.compile(r"\s*-{3,} ?(?:original|forwarded) message ?-{3,}\s*", re.IGNORECASE)
 
+_LINE = re.compile(r"[^\n]*+\n|[^\n]+")
 _CODE_FENCE = "```"
 _SENTENCE_ENDS = ".!?。"
 _SENTENCE = re.compile(f"[^{_SENTENCE_ENDS}]+")
 
 
 class Line(NamedTuple):
-    """Level 0 is the author's own text, level 1 a quotation, level 2 a quotation within one."""
+    """Level 0 is the author's own text, level 1 a quotation, level 2 a quotation within one.
+
+    ``text`` is the ``raw`` line without its quote marks, and empty if the line only introduces a quotation.
+    """
 
     level: int
     text: str
+    raw: str
 
 
 class Passage(NamedTuple):
     fingerprint: int
     level: int
     length: int
+    block: int
 
 
-def parse_lines(text: str) -> list[Line]:
-    """The lines without their quote marks, and without those that only introduce a quotation. Code is not quoted."""
+def parse_blocks(text: str) -> list[list[Line]]:
+    """All lines of a message, cut into blocks wherever own text and quotation take turns. Code is not quoted."""
     lines, n_separators, in_code = [], 0, False
-    for raw in re.split(r"\r?\n", text):
+    for raw in _LINE.findall(text):
         marks = "" if in_code else _QUOTE_MARKS.match(raw)[0]
-        line = Line(n_separators + marks.count(">"), raw[len(marks) :])
-        if not in_code and not marks and _SEPARATOR.fullmatch(raw):
-            n_separators += 1
-            continue
+        is_separator = not in_code and bool(_SEPARATOR.fullmatch(raw))
+        n_separators += is_separator
+        line = Line(n_separators + marks.count(">"), "" if is_separator else raw[len(marks) :], raw)
         in_code ^= line.level == 0 and raw.lstrip().startswith(_CODE_FENCE) and raw.count(_CODE_FENCE) == 1
         if lines and line.level > lines[-1].level:
-            while lines and not lines[-1].text.strip():
-                lines.pop()
-            if lines and lines[-1].level < line.level and _ATTRIBUTION.search(lines[-1].text):
-                lines.pop()
+            start = len(lines)
+            while start and lines[start - 1].text.isspace():
+                start -= 1
+            if start and lines[start - 1].level < line.level and _ATTRIBUTION.search(lines[start - 1].text):
+                lines[start - 1 :] = [Line(line.level, "", opening.raw) for opening in lines[start - 1 :]]
         lines.append(line)
-    return lines
-
-
-def own_text(lines: list[Line]) -> str:
-    return "\n".join(line.text for line in lines if line.level == 0).strip("\n")
+    return [list(block) for _, block in groupby(lines, key=lambda line: line.level > 0)]
 
 
-def passages(lines: list[Line]) -> set[Passage]:
-    """The sentences of every level, and the lines that break off in one.
+def passages(blocks: list[list[Line]]) -> set[Passage]:
+    """The sentences of every block and level, and the lines that break off in one.
 
     They are hashed in compatibility form, without case and white space, so that wrapping a quotation anew changes
     nothing. No fingerprint is 0.
     """
     return {
-        Passage(xxhash.xxh3_64_intdigest(part.encode()) >> 1 | 1, level, len(part))
+        Passage(xxhash.xxh3_64_intdigest(part.encode()) >> 1 | 1, level, len(part), number)
+        for number, lines in enumerate(blocks)
         for level, part in _normalised_parts(lines)
     }
 
 
-def _normalised_parts(lines: list[Line]) -> Iterator[Line]:
-    squeezed = (Line(level, "".join(unicodedata.normalize("NFKC", text).casefold().split())) for level, text in lines)
-    for (level, has_text), paragraph in groupby(squeezed, key=lambda line: (line.level, bool(line.text))):
+def _normalised_parts(lines: list[Line]) -> Iterator[tuple[int, str]]:
+    squeezed = ((line.level, "".join(unicodedata.normalize("NFKC", line.text).casefold().split())) for line in lines)
+    for (level, has_text), paragraph in groupby(squeezed, key=lambda line: (line[0], bool(line[1]))):
         if has_text:
-            texts = [line.text for line in paragraph]
+            texts = [text for _, text in paragraph]
             broken = [text for text in texts if text[-1] not in _SENTENCE_ENDS]
-            yield from (Line(level, part) for part in [*_SENTENCE.findall("".join(texts)), *broken])
+            yield from ((level, part) for part in [*_SENTENCE.findall("".join(texts)), *broken])

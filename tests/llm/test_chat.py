@@ -1,11 +1,12 @@
 """All messages in these tests are made up."""
 
+from collections import Counter
 from random import Random
 
 import pytest
 
 from closecast.llm.chat import THREAD_BYTES, format_conversations, link_replies
-from closecast.llm.quotations import own_text, parse_lines, passages
+from closecast.llm.quotations import parse_blocks, passages
 from tests.llm.corpus import bag, documents, final_plan, prose
 
 MESSAGES = "conv_id long, turn long, role string, text string"
@@ -23,14 +24,43 @@ THREAD = [
 
 def test_levels_attributions_code_and_forwarding():
     text = "Lee wrote:\r\n> a\n> Sam writes:\n>> b\nmine\n```\n>>> 1 + 1\n```\n--- Original Message ---\nc\n> d"
-    lines = parse_lines(text)
-    assert [(level, line.strip()) for level, line in lines if level] == [(1, "a"), (2, "b"), (1, "c"), (2, "d")]
-    assert own_text(lines) == "mine\n```\n>>> 1 + 1\n```"
+    quoted, own, forwarded = parse_blocks(text)
+    said = [(line.level, line.text.strip()) for line in quoted + forwarded if line.text]
+    assert said == [(1, "a"), (2, "b"), (1, "c"), (2, "d")]
+    assert "".join(line.raw for line in own) == "mine\n```\n>>> 1 + 1\n```\n"
+    assert "".join(line.raw for line in quoted + own + forwarded) == text
 
 
 def test_wrapping_case_and_ligatures_do_not_change_a_fingerprint():
-    (original,) = passages(parse_lines("The ﬁrst sentence."))
-    assert original._replace(level=1) in passages(parse_lines("> the FIRST\n>   sentence."))
+    (original,) = passages(parse_blocks("The ﬁrst sentence."))
+    assert original._replace(level=1) in passages(parse_blocks("> the FIRST\n>   sentence."))
+
+
+@pytest.mark.parametrize("thread_bytes", [0, THREAD_BYTES])
+def test_only_blocks_with_a_source_are_stripped(spark, thread_bytes):
+    console, citation = "Try this:\n>>> 1 + 1\n2\n>= 5 is needed", "The manual said:\n\n> Never do that.\nSo do not."
+    rows = [(1, 0, "user", "How do I add?"), (1, 1, "assistant", f"Kim wrote:\n> How do I add?\n\n{console}")]
+    rows.append((1, 2, "user", f"> Try this:\n\n{citation}"))
+    linked = link_replies(documents(spark, rows, MESSAGES), thread_bytes)
+    assert bag(linked.select("turn", "content")) == bag(enumerate(["How do I add?", console, citation]))
+
+
+def test_links_and_contents_equal_those_of_comparing_every_pair(spark):
+    random, rows, wanted = Random(25), [], []
+    for thread in range(20):
+        messages = [[(random.randrange(3), "la" * random.randint(1, 12)) for _ in range(3)] for _ in range(12)]
+        for turn, lines in enumerate(messages):
+            strengths, kept, raw = Counter(), [], [f"{'>' * level} {said}.\n" for level, said in lines]
+            for (level, said), line in zip(lines, raw):
+                sources = [earlier for earlier in range(turn) if level and (0, said) in messages[earlier]]
+                strengths.update({(level, sources[-1]): len(said)} if sources else {})
+                kept.append("" if sources else line)
+            ranked = sorted((level, -length, -source) for (level, source), length in strengths.items())
+            parent = -ranked[0][2] if ranked else turn - 1 if turn else None
+            rows.append((thread, turn, "user", "\n".join(raw)))
+            wanted.append((thread, turn, parent, "\n".join(kept).strip("\n")))
+    linked = link_replies(documents(spark, rows, MESSAGES))
+    assert bag(linked.select("conv_id", "turn", "reply_to", "content")) == bag(wanted)
 
 
 def test_replies_follow_their_quotes_and_branch(spark):
