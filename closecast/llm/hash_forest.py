@@ -2,9 +2,9 @@
 
 Each tree gives a vector a string of bits, one per random hyperplane, and is kept as the sorted array of those strings.
 A search descends to the longest prefix that the query shares with any row. It then ascends in all trees together, one
-bit at a time, and scores the rows that each shorter prefix adds (Bawa et al., "LSH Forest"). It stops when a row as near
-as the k-th best would most likely have been met by now (Aumüller et al., "PUFFINN"), so recall does not depend on the
-size or the shape of the data. Only the cost does.
+bit at a time, and scores the rows that each shorter prefix adds (Bawa et al., "LSH Forest"). It stops when a row as
+near as the k-th best would most likely have been met by now (Aumüller et al., "PUFFINN"), so recall does not depend on
+the size or the shape of the data. Only the cost does.
 
 The forest is cut into segments along its first tree. A query first searches the segment that it falls into, where its
 neighbours tend to be. The k-th score there lets it leave all other segments after a few long prefixes.
@@ -138,7 +138,7 @@ class PrefixArrays:
         self.strings, self.rows = strings[order], (order // forest.n_trees).astype(np.int32)
 
     def __call__(self, queries: pa.RecordBatch) -> pa.RecordBatch:
-        """The best rows of each query. Its ``floor`` is a score that ``k`` rows of other segments are known to reach."""
+        """The best rows of each query. Its ``floor`` is a score that ``k`` rows of another segment have reached."""
         ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
         vectors = _scaled(queries["embedding"], self.width)
         rows, scores = zip(*map(self._nearest, ids, vectors, _hash_strings(vectors, self.hyperplanes), floors))

@@ -47,7 +47,7 @@ def find_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFra
 
 
 def collapse_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
-    """All rows and columns, with each run cut down to its first period. Texts without runs, and nulls, do not change."""
+    """All rows and columns, with each run cut down to its first period. Nulls and texts without runs stay."""
     found = _analysis(repetition)
     text = F.when(F.size(found["runs"]) > 0, found["collapsed"]).otherwise(F.col("text"))
     return in_small_batches(docs).withColumn("text", text)

@@ -65,7 +65,7 @@ def search_segments(
 
 
 def best_answers(answers: DataFrame, question: Sequence[str], k: int) -> DataFrame:
-    """Merge the segments' answers: each question's ``k`` highest by ``score``, then lowest ``vec_id``, with ``rank``."""
+    """Of all segments' answers, each question's ``k`` highest by ``score``, then lowest ``vec_id``, with ``rank``."""
     rank = F.row_number().over(Window.partitionBy(*question).orderBy(F.desc("score"), "vec_id"))
     return answers.withColumn("rank", rank).where(F.col("rank") <= k)
 

@@ -18,7 +18,8 @@ VECTORS = "vec_id long, label string, vector array<long>"
 def clustered(n_rows: int, width: int = 16) -> np.ndarray:
     random = np.random.default_rng(3)
     centres = random.normal(size=(40, width)) * random.uniform(30, 100, (40, 1))
-    return np.floor(centres[random.integers(40, size=n_rows)] + 6 * random.normal(size=(n_rows, width))).astype(np.int64)
+    points = centres[random.integers(40, size=n_rows)] + 6 * random.normal(size=(n_rows, width))
+    return np.floor(points).astype(np.int64)
 
 
 def every_triple(rows: list[tuple], anchor_ids: range, mining: Mining) -> list[tuple]:

@@ -62,8 +62,8 @@ def test_very_long_texts_and_periods(spark):
     phrase = [f"w{number}" for number in range(30_000)]
     rows = [(1, "intro " + " ".join(phrase * 4 + phrase[:7])), (2, "na " * 300_000 + "end")]
     found = find_runs(documents(spark, rows))
-    wanted = [(1, 120_008, [(1, 120_007, 30_000)], " ".join(["intro", *phrase])), (2, 300_001, [(0, 300_000, 1)], "na end")]
-    assert bag(found) == bag(wanted)
+    long_period = (1, 120_008, [(1, 120_007, 30_000)], " ".join(["intro", *phrase]))
+    assert bag(found) == bag([long_period, (2, 300_001, [(0, 300_000, 1)], "na end")])
     assert "Exchange" not in final_plan(found)
 
 
