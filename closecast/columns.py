@@ -48,3 +48,6 @@ FEATURES = BAR_VALUES + INDICATORS
 
 # The label column, and the feature name under which its scaler range is kept.
 TARGET = "target"
+
+# The entry in the ticker column's metadata that says into how many buckets the rows were stored.
+TICKER_BUCKETS = "buckets"

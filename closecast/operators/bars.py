@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from closecast.columns import BAR_KEY, BAR_VALUES
 from closecast.functions.numeric import finite
 from closecast.functions.sql import derive, literal, named
+from closecast.operators.series import DAILY, Series
 from closecast.operators.skew import look_up
 from closecast.settings import WARM_UP_BARS
 
@@ -21,6 +22,20 @@ def high_water_marks(bars: DataFrame) -> DataFrame:
     return bars.groupBy("ticker").agg(*named(last_date="max(bar_date)"))
 
 
+def monthly_marks(bars: DataFrame) -> DataFrame:
+    """Per ticker and month: the newest date, the number of bars, and whether it ``is_newest`` of that ticker."""
+    months = bars.groupBy("ticker", *named(month="trunc(bar_date, 'month')"))
+    marks = months.agg(*named(bar_date="max(bar_date)", n_bars="count(*)"))
+    return derive(marks, is_newest=f"lead(bar_date) {DAILY.ordered} IS NULL")
+
+
+def months_holding(marks: DataFrame, cutoffs: DataFrame, n_bars: int) -> DataFrame:
+    """From :func:`monthly_marks`: the months in which some ticker has one of its ``n_bars`` before its ``cutoff``."""
+    earlier = derive(marks, month="trunc(bar_date, 'month')").join(cutoffs, "ticker").where("month < cutoff")
+    newer_bars = f"sum(IF(bar_date < cutoff, n_bars, 0)) {Series(('ticker', 'cutoff'), 'month DESC').earlier}"
+    return derive(earlier, n_newer=f"coalesce({newer_bars}, 0)").where(f"n_newer < {n_bars}").select("month").distinct()
+
+
 def plan_fetch(watchlist: DataFrame, bars: DataFrame, today: date, history_years: int) -> DataFrame:
     """Per listed ticker: fetch the full history, the days after its newest bar, or nothing."""
     day = literal(today)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from closecast.columns import BAR_KEY, BAR_VALUES
+from closecast.columns import BAR_KEY, BAR_VALUES, TICKER_BUCKETS
 from closecast.functions.numeric import finite
 from closecast.functions.sql import all_present, count_true, derive, named
 from closecast.operators.skew import top_rows
@@ -37,6 +37,11 @@ class Series:
     def earlier(self) -> str:
         return self._over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
+    @property
+    def below(self) -> str:
+        """The rows whose whole-number ``order`` is lower."""
+        return self._over("RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+
     @property
     def so_far(self) -> str:
         return self._over("ROWS UNBOUNDED PRECEDING")
@@ -73,9 +78,11 @@ def by_ticker(rows: DataFrame) -> DataFrame:
     """Shuffle rows to where their ticker's windows will run.
 
     Windows would ask for the same shuffle, but bars compress so well that adaptive execution would then give a
-    lot of window work to very few tasks.
+    lot of window work to very few tasks. Rows of an indexed table ask for the partitions that they have, and Spark
+    leaves that shuffle out.
     """
-    return rows.repartition(task_count(rows.sparkSession), "ticker")
+    n_buckets = rows.schema["ticker"].metadata.get(TICKER_BUCKETS)
+    return rows.repartition(n_buckets or task_count(rows.sparkSession), "ticker")
 
 
 def histories(bars: DataFrame) -> DataFrame:

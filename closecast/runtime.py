@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecast.sources.files import Location, TemporaryFolder, parquet_writer
 
+MAX_PARALLEL_ACTIONS = 16
+
 _TO_RELEASE: ContextVar[list[TemporaryFolder]] = ContextVar("to_release")
 
 
@@ -96,6 +98,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# The file that ends a finished write, and the option that has Spark create it.
+SUCCESS_MARKER = "_SUCCESS"
+SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Location:
     """A path on any file system that the session can reach."""
@@ -30,14 +35,31 @@ class Location:
     def _file_system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._file_system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
-    def names(self) -> list[str]:
-        """The sorted names of this folder's entries; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of this folder's entries that match a glob pattern; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._handle))
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._handle, matches))
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._handle)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which readers find whole or not at all."""
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        with closing(self._file_system.create(draft._handle)) as stream:
+            stream.write(text.encode())
+        draft.move_over(self)
 
     def size(self) -> int:
         """The bytes of all files here."""

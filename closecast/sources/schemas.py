@@ -12,7 +12,8 @@ class TableSpec:
     """A table's columns with their Spark types, its key and its file layout.
 
     A table that grows with time is ``dated_by`` one of its key columns. It is stored in one folder per month and
-    sorted by ticker within, so that a job on a few days, or a lookup of a few tickers, skips all the rest.
+    sorted by ticker within, so that a job on a few days skips all the rest. A table of one row per ticker and day can
+    also be ``indexed``: its files are then bucketed by ticker.
     """
 
     name: str
@@ -21,6 +22,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     dated_by: str | None = None
+    indexed: bool = False
 
     @property
     def ddl(self) -> str:
@@ -82,8 +84,11 @@ DAILY_BARS = TableSpec(
     key=BAR_KEY,
     columns={"bar_id": "bigint", **_BAR_KEY, **_BAR_VALUES, "fetched_at": "timestamp_ntz"},
     dated_by="bar_date",
+    indexed=True,
+)
+PREDICTIONS = TableSpec(
+    "predictions", key=("target_date", "ticker"), columns=_PREDICTION, dated_by="target_date", indexed=True
 )
-PREDICTIONS = TableSpec("predictions", key=("target_date", "ticker"), columns=_PREDICTION, dated_by="target_date")
 
 # The model registry.
 
@@ -158,7 +163,9 @@ HOLDOUT_OUTPUTS = TableSpec(
 )
 CANDIDATES = TableSpec("candidates", key=("basket_id",), columns=MODEL_RUNS.columns | {"params_json": "string"})
 MODEL_SETTINGS = TableSpec(
-    "model_settings", key=("model_run_id",), columns={"model_run_id": "string", "params_json": "string"}
+    "model_settings",
+    key=("model_run_id",),
+    columns={"model_run_id": "string", "params_json": "string", "interval_minutes": "int"},
 )
 
 # Ingest.
@@ -179,7 +186,9 @@ BAR_DELIVERIES = TableSpec(
     columns={**_BAR_KEY, "fetched_at": "timestamp_ntz", "feed_id": "bigint"},
     dated_by="bar_date",
 )
-HIGH_WATER_MARKS = TableSpec("high_water_marks", key=("ticker",), columns=_BAR_KEY)
+HIGH_WATER_MARKS = TableSpec(
+    "high_water_marks", key=BAR_KEY, columns={**_BAR_KEY, "n_bars": "bigint", "is_newest": "boolean"}
+)
 HOURLY_BARS = TableSpec(
     "hourly_bars",
     key=("ticker", "bar_start"),
@@ -197,6 +206,15 @@ HOURLY_BARS = TableSpec(
     dated_by="bar_start",
 )
 
+
+def closed_bars_table(minutes: int) -> TableSpec:
+    """The finished bars of one length. A stream appends to it, and Spark reads it as plain Parquet."""
+    prices = dict.fromkeys(BAR_VALUES[:4], "double")
+    sizes = {"volume": "bigint", "n_ticks": "bigint"}
+    columns = {"ticker": "string", "bar_start": "timestamp_ntz", **prices, **sizes, "bar_date": "date"}
+    return TableSpec(f"closed_bars_{minutes}min", ("ticker", "bar_start"), columns, partition_by=("bar_date",))
+
+
 # Features and training data.
 
 INDICATOR_TABLE = TableSpec("indicators", key=BAR_KEY, columns=_BAR_KEY | _FEATURES, dated_by="bar_date")
@@ -210,6 +228,19 @@ CURRENT_INDICATORS = TableSpec(
         **dict.fromkeys(("ema_50", "ema_200", "macd", "rsi", "atr", "obv", "psar"), "double"),
     },
 )
+INDICATOR_STATES = TableSpec(
+    "indicator_states",
+    key=("ticker",),
+    columns={
+        "ticker": "string",
+        "n_bars": "bigint",
+        "last_date": "date",
+        **_FEATURES,
+        "settled": "struct<n_bars:bigint,last_date:date,trackers:array<double>>",
+        "recent": f"array<struct<bar_date:date,{','.join(f'{name}:double' for name in BAR_VALUES)}>>",
+    },
+)
+INDICATOR_RUNS = TableSpec("indicator_runs", key=BAR_KEY, columns=INDICATOR_TABLE.columns)
 KEPT_FEATURES = TableSpec(
     "kept_features", key=("basket_id",), columns={"basket_id": "bigint", "features": "array<string>"}
 )
@@ -239,6 +270,7 @@ INTRADAY_FEATURES = TableSpec(
         "bar_start": "timestamp_ntz",
         "ticker_idx": "int",
         "step_no": "int",
+        "n_steps": "int",
         **_FEATURES,
         "target": "double",
     },
@@ -263,7 +295,7 @@ SCALED_SETS = TableSpec(
     columns={
         **_STEP,
         **_FEATURES,
-        **dict.fromkeys(("target", "target_price", "last_close"), "double"),
+        **dict.fromkeys(("target", "target_price", "target_low", "target_span", "last_close"), "double"),
         "varied": "bigint",
         "set_name": "string",
     },
@@ -288,6 +320,33 @@ BEST_SETTINGS = TableSpec(
     columns={"basket_id": "bigint", "settings": "variant"},
     file_format="json",
 )
+POOLED_TRIALS = TableSpec(
+    "pooled_trials",
+    key=("trial_no",),
+    columns={
+        "trial_no": "int",
+        "model_type": "string",
+        "params_json": "string",
+        "n_inputs": "int",
+        "loss": "double",
+        "is_best": "boolean",
+    },
+)
+POOLED_SETTINGS = TableSpec(
+    "pooled_settings", key=("dataset_run_id",), columns={"dataset_run_id": "string", "params_json": "string"}
+)
+BOOSTING_ROUNDS = TableSpec(
+    "boosting_rounds",
+    key=("round_no",),
+    columns={
+        "round_no": "int",
+        "n_train": "bigint",
+        "n_test": "bigint",
+        **dict.fromkeys(("train_loss", "test_loss", "baseline_loss"), "double"),
+        "is_best": "boolean",
+        "params_json": "string",
+    },
+)
 SEQUENCE_MODELS = TableSpec(
     "sequence_models",
     key=("epoch_no",),
@@ -297,6 +356,11 @@ SEQUENCE_MODELS = TableSpec(
 # Prediction and monitoring.
 
 MODEL_INPUTS = TableSpec("model_inputs", key=_STEP_KEY, columns={**_STEP, "inputs": "array<double>"})
+INPUT_VALUES = TableSpec(
+    "model_input_values",
+    key=(*_STEP_KEY, "feature"),
+    columns={**_STEP, "feature": "string", "feature_idx": "int", "scaled_value": "double"},
+)
 FORECASTS = TableSpec(
     "forecasts",
     key=("basket_id", "ticker"),
@@ -365,8 +429,28 @@ RETRAIN_REQUESTS = TableSpec(
 INCUMBENTS = TableSpec(
     "incumbents", key=("basket_id",), columns={"basket_id": "bigint", "live_version": "int", "live_score": "double"}
 )
+AUDIT_FIGURES = TableSpec(
+    "audit_figures",
+    key=("table_name", "column_name"),
+    columns={
+        "table_name": "string",
+        "column_name": "string",
+        "n_rows": "bigint",
+        "n_null": "bigint",
+        "min_value": "double",
+        "max_value": "double",
+    },
+)
 
 # What a job skipped or doubts, and why. The ticker is null where a whole basket is meant, and the other way round.
 FINDINGS = TableSpec(
     "findings", key=("basket_id", "ticker", "finding"), columns={**_MEMBER, "finding": "string"}
 )
+
+# What a desk has to keep, because it cannot be made again from anything else.
+RECORD_TABLES = (DAILY_BARS, PREDICTIONS, DATASET_RUNS, SCALER_RANGES, MODEL_RUNS, MODEL_VERSIONS, MODEL_WEIGHTS)
+PUBLISHED_TABLES = (LATEST_DOCUMENTS, DOCUMENT_HISTORY)
+
+
+def declared_tables() -> list[TableSpec]:
+    return [spec for spec in globals().values() if isinstance(spec, TableSpec)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Collection
 from datetime import date
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from closecast.functions.sql import derive
 from closecast.runtime import scratch_folder
 from closecast.sources.files import Location
+from closecast.sources.runs import RunTable
 from closecast.sources.schemas import FINDINGS, TableSpec
-from closecast.sources.tables import KeyedTable, MissingTableError, RunTable, around_days, load, marker_name
+from closecast.sources.tables import KeyedTable, MissingTableError, around_days, load
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +49,14 @@ class Store:
     def input_location(self, spec: TableSpec) -> Location:
         return self._inputs / f"{spec.name}.parquet"
 
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether a job has written the table, so that it no longer comes from the input folder."""
+        return self._folder is not None and self.table(spec).exists()
+
     def read(self, spec: TableSpec, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, or at least those of ``days``, of a table that the store or the input folder must have."""
         location = self.input_location(spec)
-        if self._folder and self.table(spec).exists():
+        if self.holds(spec):
             return self.table(spec).read(days)
         if not location.exists():
             raise MissingTableError(f"{spec.name} is neither in the store nor at {location.path}")
@@ -59,6 +65,12 @@ class Store:
     def table(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable(spec, self.folder / spec.name, self.input_location(spec), borrows=self._is_dry_run)
 
+    def imported(self, spec: TableSpec) -> KeyedTable:
+        """The table, after copying it from the input folder unless the store holds it already."""
+        if not self.holds(spec):
+            self.table(spec).replace(self.read(spec))
+        return self.table(spec)
+
     def runs(self, spec: TableSpec) -> RunTable:
         return RunTable(spec, self.folder / spec.name)
 
@@ -72,7 +84,7 @@ class Store:
 
     def claim(self, run: str, *scope: object) -> None:
         """Tie a run to its settings and scope. Its finished stages are skipped, so it cannot go on with others."""
-        folder, own = self.folder / "progress" / run, marker_name("scope", scope)
+        folder, own = self.folder / "progress" / run, f"scope-{hashlib.sha256(repr(scope).encode()).hexdigest()[:32]}"
         if any(name.startswith("scope-") and name != own for name in folder.names()):
             raise RunConflictError(f"{run} was begun with other settings or baskets; choose another start_time")
         (folder / own).touch()

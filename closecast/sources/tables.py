@@ -7,19 +7,24 @@ a table while it writes the next version. A table has one writer at a time.
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date, timedelta
-from functools import reduce
-from itertools import groupby
+from functools import partial, reduce
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from closecast.columns import TICKER_BUCKETS
 from closecast.functions.sql import literal
-from closecast.sources.files import Location, json_writer, parquet_writer
+from closecast.runtime import task_count
+from closecast.sources.buckets import bucket_count, read_buckets, write_buckets
+from closecast.sources.files import SUCCESS_MARKER, SUCCESS_OPTION, Location, json_writer, parquet_writer
 from closecast.sources.schemas import TableSpec
 
 # Beyond this many, the partial versions of a keyed table are folded into one. The table itself is only rewritten
@@ -28,10 +33,8 @@ MAX_PARTIAL_VERSIONS = 8
 MAX_PARTIAL_SHARE = 0.1
 
 _VERSION_FOLDER = re.compile(r"(\d{8})-([\w.-]+)")
-_SUCCESS_MARKER = "_SUCCESS"
 _FULL, _APPENDED, _UPSERTED = "full", "appended", "upserted"
-_FOLDED, _RUN = "all-", "run-"
-_SEED, _MONTH = "seed", "month"
+_FOLDED, _SEED, _MONTH = "all-", "seed", "month"
 
 
 class MissingTableError(LookupError):
@@ -52,11 +55,6 @@ def days_of(rows: DataFrame, column: str) -> list[date]:
     return [day for (day,) in rows.select(F.to_date(column)).dropna().distinct().collect()]
 
 
-def marker_name(prefix: str, fact: object) -> str:
-    """The name of an empty file that records a fact, which can later be tested for but not read."""
-    return f"{prefix}-{hashlib.sha256(repr(fact).encode()).hexdigest()[:32]}"
-
-
 class Versions:
     """The ``<number>-<label>`` subfolders of a folder, one for each attempt to write there."""
 
@@ -70,7 +68,7 @@ class Versions:
 
     def finished(self) -> Iterator[Version]:
         """Those that were written to the end, newest first."""
-        return (version for version in reversed(self.attempts()) if (version.folder / _SUCCESS_MARKER).exists())
+        return (version for version in reversed(self.attempts()) if (version.folder / SUCCESS_MARKER).exists())
 
     def newest(self, label: str) -> Location:
         for version in self.finished():
@@ -88,7 +86,7 @@ class Versions:
     @staticmethod
     def mark_finished(folder: Location) -> None:
         """For writers that leave no success marker of their own."""
-        (folder / _SUCCESS_MARKER).touch()
+        (folder / SUCCESS_MARKER).touch()
 
 
 def load(spec: TableSpec, location: Location) -> DataFrame:
@@ -96,6 +94,24 @@ def load(spec: TableSpec, location: Location) -> DataFrame:
     return location.spark.read.format(spec.file_format).schema(spec.ddl).load(location.path)
 
 
+def empty(spec: TableSpec, spark: SparkSession) -> DataFrame:
+    """No rows, with the table's columns."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def from_records(spec: TableSpec, spark: SparkSession, records: Sequence[Mapping]) -> DataFrame:
+    """A few rows that a job has worked out itself."""
+    schema = StructType.fromDDL(spec.ddl)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
+
+
+def writer_of(spec: TableSpec, rows: DataFrame) -> DataFrameWriter:
+    """A writer of the table's columns, in its format and its partitions."""
+    writer = json_writer if spec.file_format == "json" else parquet_writer
+    return writer(rows.selectExpr(*spec.columns)).option(SUCCESS_OPTION, "true").partitionBy(*spec.partition_by)
+
+
 def around_days(spec: TableSpec, rows: DataFrame, days: Collection[date] | None) -> DataFrame:
     """The rows from the first through the last of ``days``, by a filter that reaches the scan; all rows for None."""
     if not days:
@@ -105,17 +121,30 @@ def around_days(spec: TableSpec, rows: DataFrame, days: Collection[date] | None)
     return rows.where(f"{column} >= {first} AND {column} < {end}")
 
 
-def _overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    newer_keys = newer.selectExpr(*(f"{name} AS newer_{name}" for name in key))
-    same_key = F.expr(" AND ".join(f"{name} <=> newer_{name}" for name in key))
-    return rows.join(newer_keys, same_key, "left_anti").unionByName(newer)
+def _overlay(spec: TableSpec, rows: DataFrame, newer: DataFrame) -> DataFrame:
+    if spec.indexed and TICKER_BUCKETS in rows.schema["ticker"].metadata:
+        # A join on the ticker alone goes bucket by bucket, so the result keeps its buckets at any size.
+        replaced = newer.groupBy("ticker").agg(F.collect_list(spec.dated_by)).toDF("newer_ticker", "newer_days")
+        same_key = f"ticker = newer_ticker AND array_contains(newer_days, {spec.dated_by})"
+    else:
+        replaced = newer.selectExpr(*(f"{name} AS newer_{name}" for name in spec.key))
+        same_key = " AND ".join(f"{name} <=> newer_{name}" for name in spec.key)
+    return rows.join(replaced, F.expr(same_key), "left_anti").unionByName(newer)
+
 
+class KeyedTable:
+    """A table with one row per key, where a small change costs a small write.
+
+    Until its first write the table holds the rows found at ``seed``, or none. That write imports them, which gives them
+    their layout. A table that ``borrows`` its seed, because it will not outlive it, keeps reading them in place.
+    """
 
-class _VersionedTable:
-    def __init__(self, spec: TableSpec, folder: Location):
+    def __init__(self, spec: TableSpec, folder: Location, seed: Location | None = None, borrows: bool = False):
         self.spec = spec
         self.folder = folder
         self.versions = Versions(folder)
+        self.seed = seed
+        self.borrows = borrows
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -125,70 +154,46 @@ class _VersionedTable:
         """Write a first version that holds the schema and no rows."""
         if self.exists():
             raise FileExistsError(self.folder.path)
-        self._write(self.empty(), _FULL)
-
-    def empty(self) -> DataFrame:
-        """No rows, with the table's columns."""
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
-        return self.folder.spark.range(1).selectExpr(*nulls).limit(0)
-
-    def _is_by_month(self, label: str) -> bool:
-        """Partial versions are small, and are not split."""
-        return bool(self.spec.dated_by) and label == _FULL
-
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        spec, folder = self.spec, self.versions.next_folder(label)
-        rows, partition_by = rows.selectExpr(*spec.columns), spec.partition_by
-        if self._is_by_month(label):
-            by_month = rows.withColumn(_MONTH, F.trunc(spec.dated_by, "month")).hint("rebalance", _MONTH)
-            rows, partition_by = by_month.sortWithinPartitions(_MONTH, "ticker", spec.dated_by), [_MONTH]
-        writer = json_writer(rows) if spec.file_format == "json" else parquet_writer(rows)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).save(folder.path)
-        return self._load(Version(label, folder))
-
-    def _load(self, version: Version, days: Collection[date] | None = None) -> DataFrame:
-        spec = self.spec
-        if self._is_by_month(version.label):
-            rows = self.folder.spark.read.schema(f"{spec.ddl}, {_MONTH} date").parquet(version.folder.path)
-            in_months = F.lit(True) if days is None else F.col(_MONTH).isin({day.replace(day=1) for day in days})
-            rows = rows.where(in_months).drop(_MONTH)
-        else:
-            rows = load(spec, version.folder)
-        return around_days(spec, rows, days)
-
-
-class KeyedTable(_VersionedTable):
-    """A table with one row per key, where a small change costs a small write.
-
-    Until its first write the table holds the rows found at ``seed``, or none. That write imports them, which gives them
-    their layout. A table that ``borrows`` its seed, because it will not outlive it, keeps reading them in place.
-    """
-
-    def __init__(self, spec: TableSpec, folder: Location, seed: Location | None = None, borrows: bool = False):
-        super().__init__(spec, folder)
-        self.seed = seed
-        self.borrows = borrows
+        self.replace(empty(self.spec, self.folder.spark))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame.
 
         With ``days``, only the files of their months are opened. Rows of other days may then be missing.
         """
-        layers = self._layers()
-        return self._combine(layers, days) if layers else self.empty()
+        return self.combine(self._layers(), days, days)
 
-    def base_and_changes(self) -> tuple[str | None, DataFrame, DataFrame]:
-        """The name of the last full version, if there is one, the rows that it holds, and all rows written since."""
-        base, *partials = self._layers() or [None]
-        changes = reduce(DataFrame.union, map(self._load, partials), self.empty())
-        name = base.folder.name if base and base.label == _FULL else None
-        return name, self._load(base) if base else self.empty(), changes
+    def read_months(self, months: Collection[date]) -> DataFrame:
+        """The current rows of some months, and all that were written since the last full version."""
+        return self.combine(self._layers(), months)
+
+    def base_name(self) -> str | None:
+        """The name of the last full version, if there is one."""
+        return next((version.folder.name for version in self._layers() if version.label == _FULL), None)
+
+    def read_base(self) -> DataFrame:
+        return self.combine(self._layers()[:1])
 
-    @property
-    def changes_pattern(self) -> str:
-        """Matches the folder of every append and upsert, once each, for a stream to follow."""
-        return f"{self.folder.path}/????????-{{{_APPENDED},{_UPSERTED}}}"
+    def read_since_base(self) -> DataFrame:
+        return self.combine(self._layers()[1:])
+
+    def changes(self, after: str = "") -> list[Version]:
+        """Every finished append and upsert whose folder name comes ``after`` the given one, oldest first."""
+        newer = takewhile(lambda version: version.folder.name > after, self.versions.finished())
+        return [version for version in newer if version.label in (_APPENDED, _UPSERTED)][::-1]
+
+    def combine(
+        self, versions: Sequence[Version], months: Collection[date] | None = None, days: Collection[date] | None = None
+    ) -> DataFrame:
+        """The rows of some versions, each laid over those before it."""
+        if not versions:
+            return empty(self.spec, self.folder.spark)
+        # Neighbouring changes of one kind are combined first, so the large version is joined once for all.
+        rows = self._load(versions[0], months, days)
+        for kind, alike in groupby(versions[1:], key=lambda version: version.label.removeprefix(_FOLDED)):
+            lay_over = (lambda rows, more: rows.union(more)) if kind == _APPENDED else partial(_overlay, self.spec)
+            rows = lay_over(rows, reduce(lay_over, (self._load(version, months, days) for version in alike)))
+        return rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -223,20 +228,40 @@ class KeyedTable(_VersionedTable):
             self.replace(self.read())
         else:
             kind = _APPENDED if all(version.label.endswith(_APPENDED) for version in partials) else _UPSERTED
-            self._write(self._combine(partials), _FOLDED + kind)
+            self._write(self.combine(partials), _FOLDED + kind)
 
-    def _combine(self, versions: Sequence[Version], days: Collection[date] | None = None) -> DataFrame:
-        # Neighbouring changes of one kind are combined first, so the large version is joined once for all.
-        rows = self._load(versions[0], days)
-        for kind, alike in groupby(versions[1:], key=lambda version: version.label.removeprefix(_FOLDED)):
-            combine = self._combiner(kind)
-            rows = combine(rows, reduce(combine, (self._load(version, days) for version in alike)))
-        return rows
+    def _is_by_month(self, label: str) -> bool:
+        """Partial versions are small, and are not split."""
+        return bool(self.spec.dated_by) and label == _FULL
 
-    def _combiner(self, kind: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-        if kind == _APPENDED:
-            return lambda rows, newer: rows.unionByName(newer)
-        return lambda rows, newer: _overlay(rows, newer, self.spec.key)
+    def _write(self, rows: DataFrame, label: str) -> DataFrame:
+        spec, folder, n_buckets = self.spec, self.versions.next_folder(label), None
+        if spec.indexed:
+            # A change takes the buckets of the version that it lies on.
+            n_buckets = task_count(folder.spark) if label == _FULL else bucket_count(self._layers()[0].folder)
+        rows, by_month = rows.selectExpr(*spec.columns), [_MONTH] if self._is_by_month(label) else []
+        if by_month:
+            rows = rows.withColumn(_MONTH, F.trunc(spec.dated_by, "month"))
+        if n_buckets:
+            write_buckets(rows, folder, n_buckets, spec.dated_by, by_month)
+        elif by_month:
+            in_order = rows.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, "ticker", spec.dated_by)
+            parquet_writer(in_order).option(SUCCESS_OPTION, "true").partitionBy(_MONTH).save(folder.path)
+        else:
+            writer_of(spec, rows).save(folder.path)
+        return self.combine([Version(label, folder)])
+
+    def _load(self, version: Version, months: Collection[date] | None, days: Collection[date] | None) -> DataFrame:
+        spec = self.spec
+        if self._is_by_month(version.label):
+            rows = read_buckets(version.folder, f"{spec.ddl}, {_MONTH} date")
+            in_months = F.lit(True) if months is None else F.col(_MONTH).isin({day.replace(day=1) for day in months})
+            rows = rows.where(in_months).drop(_MONTH)
+        elif spec.indexed and version.label != _SEED:
+            rows = read_buckets(version.folder, spec.ddl)
+        else:
+            rows = load(spec, version.folder)
+        return around_days(spec, rows, days)
 
     def _layers(self) -> list[Version]:
         """The newest full version, or else the seed, and the partial ones after it that are not folded, in order."""
@@ -248,47 +273,3 @@ class KeyedTable(_VersionedTable):
                 current.append(version)
         seed = [Version(_SEED, self.seed)] if self.seed and self.seed.exists() else []
         return [*seed, *reversed(current)]
-
-
-class RunTable(_VersionedTable):
-    """A table that holds one set of rows per run id. Writing a run again replaces that run only.
-
-    A run can note what it was ``made_from``, such as the :meth:`version` of another table's run. A reader that names
-    those sources is refused rows that were made from others, so derived data never outlives a change of its source.
-    """
-
-    def run_ids(self) -> list[str]:
-        """The stored runs in ascending order."""
-        labels = {version.label for version in self.versions.finished()}
-        return sorted(label.removeprefix(_RUN) for label in labels if label.startswith(_RUN))
-
-    def write(self, run_id: str, rows: DataFrame, made_from: Sequence[object] = ()) -> DataFrame:
-        """Make ``rows`` the content of a run, and return them as stored."""
-        stored = self._write(rows, _RUN + run_id)
-        for source in made_from:
-            (self.versions.newest(_RUN + run_id) / marker_name("_from", source)).touch()
-        return stored
-
-    def version(self, run_id: str) -> str:
-        """A name that changes whenever the run is written."""
-        return self.versions.newest(_RUN + run_id).name
-
-    def has(self, run_id: str, made_from: Sequence[object] = ()) -> bool:
-        try:
-            folder = self.versions.newest(_RUN + run_id)
-        except MissingTableError:
-            return False
-        return all((folder / marker_name("_from", source)).exists() for source in made_from)
-
-    def read(self, run_id: str, made_from: Sequence[object] = ()) -> DataFrame:
-        folder = self.versions.newest(_RUN + run_id)
-        if made_from and not self.has(run_id, made_from):
-            raise MissingTableError(f"{folder.path} is out of date: what it was made from has been written again")
-        return load(self.spec, folder)
-
-    def read_all(self, run_ids: Collection[str] | None = None) -> DataFrame:
-        """The rows of every run, or of those named, with a ``run_id`` column."""
-        rows = self.empty().withColumn("run_id", F.lit(""))
-        for run_id in self.run_ids() if run_ids is None else run_ids:
-            rows = rows.unionByName(self.read(run_id).withColumn("run_id", F.lit(run_id)))
-        return rows

@@ -1,7 +1,11 @@
 import pytest
 
+from closecast import runtime
 from closecast.runtime import build_session
+from closecast.sources import buckets, tables
+from closecast.sources.files import parquet_writer
 from tests import awkward_tables
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +44,28 @@ def inputs(spark, tmp_path):
     folder = tmp_path / "inputs"
     folder.mkdir()
     return folder
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Has Spark plan without broadcasts, and print its plans in full."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    yield
+    for name in options:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def written(monkeypatch, as_if_large) -> list[str]:
+    """The plans of everything that is written during the test."""
+    plans = []
+
+    def noting_writer(rows):
+        plans.append(plan_of(rows))
+        return parquet_writer(rows)
+
+    for module in (runtime, tables, buckets):
+        monkeypatch.setattr(module, "parquet_writer", noting_writer)
+    return plans

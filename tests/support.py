@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 from functools import cache
@@ -139,3 +140,23 @@ def random_walk(ticker: str, n_bars: int, seed: int, last: date = YESTERDAY, ste
         }
         for number, close in enumerate(closes.tolist())
     ]
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scans(plans: list[str], table: str) -> list[str]:
+    """The scans of a stored table's full version."""
+    return [line for plan in plans for line in plan.splitlines() if re.search(rf"FileScan.*/{table}/\d+-full", line)]
+
+
+def pieces(input_dir: str, spec: TableSpec, n_pieces: int, order: str | None = None) -> list[pa.Table]:
+    """A table cut into consecutive pieces by ``order``, or into random ones. Each piece is shuffled."""
+    table, random = read_input(input_dir, spec), np.random.default_rng(0)
+    table = table.sort_by(order) if order else table.take(random.permutation(table.num_rows))
+    return [table.take(random.permutation(rows)) for rows in np.array_split(np.arange(table.num_rows), n_pieces)]
+
+
+def file_contents(folder: str | Path) -> dict[Path, bytes]:
+    return {file: file.read_bytes() for file in Path(folder).rglob("*") if file.is_file()}

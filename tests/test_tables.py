@@ -9,11 +9,12 @@ from closecast.plans.initialize import store_initialize
 from closecast.sources import schemas, tables
 from closecast.sources.files import Location
 from closecast.sources.published import Published
+from closecast.sources.runs import RunTable
 from closecast.sources.schemas import TableSpec
 from closecast.sources.store import Store
-from closecast.sources.tables import KeyedTable, MissingTableError, RunTable
+from closecast.sources.tables import KeyedTable, MissingTableError
 from closecast.sources.validation import InvalidTableError
-from tests.support import assert_same_rows, deliver, expected, frame, json_lines, read_input
+from tests.support import assert_same_rows, deliver, expected, frame, json_lines, plan_of, read_input
 
 PAIRS = TableSpec("pairs", key=("name",), columns={"name": "string", "value": "int"})
 
@@ -71,6 +72,25 @@ def test_run_ids_cannot_leave_their_table(spark, store_dir):
         RunTable(PAIRS, Location(spark, store_dir)).write("../elsewhere", pairs(spark, {}))
 
 
+def test_all_runs_are_one_scan_that_opens_only_the_wanted_writes(spark, store_dir, as_if_large):
+    table = RunTable(PAIRS, Location(spark, store_dir))
+    assert not table.exists() and table.read_all().isEmpty()
+    for value, run_id in enumerate(["007", "b", "c", "007"]):
+        table.write(run_id, pairs(spark, {"x": value}))
+    with pytest.raises(Exception, match="boom"):
+        table.write("b", spark.range(8).selectExpr("'y' AS name", "int(IF(id = 7, raise_error('boom'), id)) AS value"))
+    assert table.run_ids() == ["007", "b", "c"]
+    assert sorted(table.read_all().collect()) == [("x", 1, "b"), ("x", 2, "c"), ("x", 3, "007")]
+
+    # Files that are spoiled for the test, so that opening any other write would fail.
+    for file in Path(store_dir).glob("rows/*/*/*.parquet"):
+        if table.record("007").write_id not in str(file):
+            file.write_text("spoiled")
+    chosen = table.read_all(spark.createDataFrame([("007",), ("unknown",)], "run_id string"))
+    assert plan_of(chosen).count("FileScan parquet") == 1
+    assert chosen.collect() == [("x", 3, "007")]
+
+
 def test_a_table_comes_from_the_input_until_it_is_written(spark, inputs, store_dir):
     store = Store(spark, inputs, store_dir)
     with pytest.raises(MissingTableError):
