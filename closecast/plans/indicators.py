@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.columns import BAR_KEY
-from closecast.operators import bars, feed, indicators
-from closecast.operators.series import histories
+from closecast.operators import bars, feed, indicators, smoothed
+from closecast.operators.scan import Scan
+from closecast.operators.series import DAILY, histories
 from closecast.runtime import materialize
 from closecast.settings import DEFAULTS, Settings
 from closecast.sources.schemas import BAR_FEED, DAILY_BARS, INDICATOR_TABLE
@@ -17,6 +20,10 @@ def _per_bar(store: Store, *names: str) -> DataFrame:
     return indicators.with_indicators(histories(store.read(DAILY_BARS)), names, keep=BAR_KEY)
 
 
+def _smoothed(store: Store, family: Callable[[DataFrame, Scan], DataFrame], *names: str) -> DataFrame:
+    return family(histories(store.read(DAILY_BARS)), Scan(DAILY)).select(*BAR_KEY, *names)
+
+
 def simple_moving_averages(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """The mean close of 50 bars and the mean volume of 20."""
     return _per_bar(Store(spark, input_dir, store_dir), "sma_50", "volume_sma")
@@ -69,22 +76,22 @@ def on_balance_volume(spark: SparkSession, input_dir: str, store_dir: str | None
 
 def exponential_averages(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Exponential averages of the close with spans 50 and 200, and the MACD line (span 12 less span 26)."""
-    return _per_bar(Store(spark, input_dir, store_dir), "ema_50", "ema_200", "macd")
+    return _smoothed(Store(spark, input_dir, store_dir), smoothed.with_momentum, "ema_50", "ema_200", "macd")
 
 
 def relative_strength_index(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """The share of gains in the smoothed price changes of 14 bars, in percent."""
-    return _per_bar(Store(spark, input_dir, store_dir), "rsi")
+    return _smoothed(Store(spark, input_dir, store_dir), smoothed.with_momentum, "rsi")
 
 
 def average_true_range(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """The smoothed true range of 14 bars; 0 until there are that many."""
-    return _per_bar(Store(spark, input_dir, store_dir), "atr")
+    return _smoothed(Store(spark, input_dir, store_dir), smoothed.with_ranges, "atr")
 
 
 def directional_movement(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 14-bar directional indicators and the trend strength ADX; 0 while they warm up."""
-    return _per_bar(Store(spark, input_dir, store_dir), "di_positive", "di_negative", "adx")
+    return _smoothed(Store(spark, input_dir, store_dir), smoothed.with_ranges, "di_positive", "di_negative", "adx")
 
 
 def parabolic_sar(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -94,7 +101,7 @@ def parabolic_sar(spark: SparkSession, input_dir: str, store_dir: str | None = N
 
 def force_index(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """The exponential average, of span 13, of price change times volume."""
-    return _per_bar(Store(spark, input_dir, store_dir), "force_index")
+    return _smoothed(Store(spark, input_dir, store_dir), smoothed.with_force, "force_index")
 
 
 def indicator_table(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
