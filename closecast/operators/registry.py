@@ -23,6 +23,16 @@ REAL_SETTINGS = ("dropout_rate", "learning_rate")
 
 _VERSION_NUMBER = r"\A[1-9][0-9]{0,8}\z"
 
+# The type of a model for intraday bars ends in their length, as in ``ridge_on_changes@5min``. Daily jobs know no such
+# type, so they neither serve nor promote it.
+_INTERVAL_SUFFIX = r"@[0-9]+min\z"
+ARCHITECTURE = f"regexp_replace(model_type, {literal(_INTERVAL_SUFFIX)}, '')"
+
+
+def type_at_interval(minutes: int | None) -> str:
+    """The ``model_type`` under which a model for bars of that length is registered."""
+    return f"concat(model_type, '@{minutes}min')" if minutes else "model_type"
+
 
 def last_score(metric: str) -> str:
     """The score that a run last logged under ``metric``, or null."""
@@ -157,8 +167,8 @@ def incumbents(runs: DataFrame, versions: DataFrame, metric: str) -> DataFrame:
 
 
 def newest_runs(runs: DataFrame) -> DataFrame:
-    """Each basket's most recently started run, whatever its status."""
-    return top_rows(runs, ["basket_id"], "started_at DESC, model_run_id DESC")
+    """Each basket's most recently started run on daily bars, whatever its status."""
+    return top_rows(runs.where(f"model_type <=> {ARCHITECTURE}"), ["basket_id"], "started_at DESC, model_run_id DESC")
 
 
 def challenge(candidates: DataFrame, live: DataFrame, metric: str, higher_is_better: bool) -> DataFrame:

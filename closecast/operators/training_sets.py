@@ -131,13 +131,13 @@ def fit_scalers(steps: DataFrame, split: Split, features: Sequence[str] = FEATUR
     )
 
 
-def as_ranges(scalers: DataFrame) -> DataFrame:
+def as_ranges(scalers: DataFrame, key: Sequence[str] = MEMBER_KEY) -> DataFrame:
     """Scalers as one row per member and feature, the target included."""
     ranges = f"""inline(arrays_zip(
         {text_array([*FEATURES, TARGET])},
         array_append(feature_mins, target_min),
         array_append(feature_maxs, target_max))) AS (feature, data_min, data_max)"""
-    return scalers.selectExpr(*MEMBER_KEY, ranges)
+    return scalers.selectExpr(*key, ranges)
 
 
 def close_conversion(scalers: DataFrame) -> DataFrame:

@@ -2,70 +2,120 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.columns import BAR_KEY, FEATURES, TARGET
 from closecast.functions.sql import array_of, derive, literal
 from closecast.operators import training_sets
 from closecast.operators.baskets import basket_ids
-from closecast.operators.dataset import feature_panel, ordered_lists
+from closecast.operators.dataset import Panel, feature_panel, ordered_lists
 from closecast.operators.skew import top_rows
 from closecast.operators.training_sets import Split
-from closecast.runtime import in_parallel, materialize, releasing_scratch
+from closecast.plans.lookups import NoBarsError
+from closecast.runtime import in_parallel, releasing_scratch
 from closecast.settings import DEFAULTS, Settings
-from closecast.sources.schemas import DAILY_BARS, DATASET_LISTS, PROCESSED_FEATURES, SCALED_SETS, SCALERS, WATCHLIST
+from closecast.sources.runs import Facts
+from closecast.sources.schemas import (
+    DAILY_BARS,
+    DATASET_LISTS,
+    INTRADAY_FEATURES,
+    INTRADAY_LISTS,
+    PROCESSED_FEATURES,
+    SCALED_SETS,
+    SCALERS,
+    WATCHLIST,
+)
 from closecast.sources.store import Store
 from closecast.sources.tables import MissingTableError
 
 
-class NoBarsError(ValueError):
-    """None of the listed tickers has a stored bar, so there is nothing to build a dataset from."""
+def run_id_at(settings: Settings, minutes: int | None) -> str:
+    """The settings' run id; for intraday bars it also says their length, as in ``20250313_020000-5min``."""
+    return f"{settings.run_id}-{minutes}min" if minutes else settings.run_id
 
 
-@releasing_scratch()
-def build_dataset(store: Store, settings: Settings, watchlist: DataFrame) -> DataFrame:
-    """Write the baskets' dataset, its ordered lists and its findings under the settings' run id."""
-    panel, run_id = feature_panel(watchlist, store.read(DAILY_BARS)), settings.run_id
-    if panel.tickers.isEmpty():
-        raise NoBarsError("no listed ticker has bars")
+class Dataset:
+    """A stored dataset of daily or intraday bars, and the training sets that are made from it."""
+
+    def __init__(self, store: Store, run_id: str):
+        interval = re.search(r"-(\d+)min$", run_id)
+        self.store = store
+        self.run_id = run_id
+        self.minutes = int(interval[1]) if interval else None
+        self._steps = store.runs(INTRADAY_FEATURES if interval else PROCESSED_FEATURES)
+        self._lists = store.runs(INTRADAY_LISTS if interval else DATASET_LISTS)
+
+    def steps(self) -> DataFrame:
+        steps = self._steps.read(self.run_id)
+        return derive(steps, bar_date="date(bar_start)") if self.minutes else steps
+
+    def lists(self) -> DataFrame:
+        return self._lists.read(self.run_id)
+
+    def build_sets(self, split: Split) -> DataFrame:
+        """Write the scalers and the scaled sets, in place of any others of this dataset."""
+        store, run_id, steps, origin = self.store, self.run_id, self.steps(), self._origin(split)
+        too_short = steps.where(f"step_no = 0 AND ticker_idx = 0 AND NOT ({split.is_trainable})").select("basket_id")
+        scaled, *_ = in_parallel(
+            store.spark,
+            lambda: store.runs(SCALED_SETS).write(run_id, training_sets.scale_steps(steps, split), origin),
+            lambda: store.runs(SCALERS).write(run_id, training_sets.fit_scalers(steps, split), origin),
+            lambda: store.report(f"training_sets-{run_id}", derive(too_short, finding="'too_short'")),
+        )
+        return scaled
+
+    def ensure_sets(self, split: Split) -> None:
+        """Build the sets unless the store has them for this version of the dataset and this split."""
+        if not all(self.store.runs(spec).has(self.run_id, self._origin(split)) for spec in (SCALED_SETS, SCALERS)):
+            self.build_sets(split)
+
+    def sets(self, split: Split) -> list[DataFrame]:
+        """The scaled steps and the scalers. Those of another split, interval or version of the dataset are refused."""
+        origin = self._origin(split)
+        return [self.store.runs(spec).read(self.run_id, origin) for spec in (SCALED_SETS, SCALERS)]
+
+    def _origin(self, split: Split) -> Facts:
+        return {"dataset": self._steps.version(self.run_id), "interval_minutes": self.minutes, **asdict(split)}
+
+
+def write_dataset(store: Store, settings: Settings, panel: Panel, steps: DataFrame) -> DataFrame:
+    """Write a panel's steps, its ordered lists and its findings under the settings' run id."""
     lists = derive(ordered_lists(panel.members), processed_at=literal(settings.run_time))
-    steps, *_ = in_parallel(
+    stored, *_ = in_parallel(
         store.spark,
-        lambda: store.runs(PROCESSED_FEATURES).write(run_id, panel.steps()),
-        lambda: store.runs(DATASET_LISTS).write(run_id, lists),
-        lambda: store.report(f"dataset-{run_id}", panel.findings()),
+        lambda: store.runs(PROCESSED_FEATURES).write(settings.run_id, steps),
+        lambda: store.runs(DATASET_LISTS).write(settings.run_id, lists),
+        lambda: store.report(f"dataset-{settings.run_id}", panel.findings()),
     )
-    return steps
+    return stored
 
 
-def build_training_sets(store: Store, split: Split, run_id: str) -> DataFrame:
-    """Write the scalers and the scaled sets of a stored dataset."""
-    dataset = store.runs(PROCESSED_FEATURES)
-    steps, sources = dataset.read(run_id), [dataset.version(run_id), split]
-    too_short = steps.where(f"step_no = 0 AND ticker_idx = 0 AND NOT ({split.is_trainable})").select("basket_id")
-    scaled, *_ = in_parallel(
-        store.spark,
-        lambda: store.runs(SCALED_SETS).write(run_id, training_sets.scale_steps(steps, split), sources),
-        lambda: store.runs(SCALERS).write(run_id, training_sets.fit_scalers(steps, split), sources),
-        lambda: store.report(f"training_sets-{run_id}", derive(too_short, finding="'too_short'")),
-    )
-    return scaled
+@releasing_scratch()
+def build_dataset(store: Store, settings: Settings, watchlist: DataFrame) -> DataFrame:
+    """Compute and write the dataset of the baskets in ``watchlist``."""
+    panel = feature_panel(watchlist, store.read(DAILY_BARS))
+    if panel.tickers.isEmpty():
+        raise NoBarsError("no listed ticker has bars")
+    return write_dataset(store, settings, panel, panel.steps())
 
 
 def ensure_dataset(store: Store, settings: Settings) -> str:
     """The dataset to use if none is named: that of the settings' run, else the newest stored, else a new one."""
-    stored = store.runs(PROCESSED_FEATURES).run_ids()
-    if not stored:
+    datasets = store.runs(PROCESSED_FEATURES)
+    if not datasets.has(settings.run_id):
+        if stored := datasets.run_ids():
+            return stored[-1]
         build_dataset(store, settings, store.read(WATCHLIST))
-    return settings.run_id if settings.run_id in stored or not stored else stored[-1]
+    return settings.run_id
 
 
 def ensure_training_sets(store: Store, settings: Settings) -> str:
     """The id of :func:`ensure_dataset`, with its sets built unless the store has them for this version and split."""
-    run_id, split = ensure_dataset(store, settings), Split.of(settings)
-    sources = [store.runs(PROCESSED_FEATURES).version(run_id), split]
-    if not all(store.runs(spec).has(run_id, sources) for spec in (SCALED_SETS, SCALERS)):
-        build_training_sets(store, split, run_id)
+    run_id = ensure_dataset(store, settings)
+    Dataset(store, run_id).ensure_sets(Split.of(settings))
     return run_id
 
 
@@ -93,14 +143,13 @@ def newest_dataset_load(
     store = Store(spark, input_dir, store_dir)
     datasets, lists = store.runs(PROCESSED_FEATURES), store.runs(DATASET_LISTS)
     if dataset_run_id:
-        steps = datasets.read_all([dataset_run_id])
-    elif complete_runs := set(datasets.run_ids()) & set(lists.run_ids()):
-        newest = top_rows(lists.read_all(complete_runs), ["basket_id"], "processed_at DESC, run_id DESC")
-        chosen = materialize(newest.select("basket_id", "run_id"))
-        in_use = [row.run_id for row in chosen.select("run_id").distinct().collect()]
-        steps = datasets.read_all(in_use).join(chosen, chosen.columns, "left_semi")
+        steps = derive(datasets.read(dataset_run_id), run_id=literal(dataset_run_id))
     else:
-        raise MissingTableError(f"{datasets.folder.path} holds no dataset")
+        stored = datasets.current_writes()
+        if stored.isEmpty():
+            raise MissingTableError(f"{datasets.folder.path} holds no dataset")
+        newest = top_rows(lists.read_all(stored), ["basket_id"], "processed_at DESC, run_id DESC")
+        steps = datasets.read_all(newest).join(newest, ["basket_id", "run_id"], "left_semi")
     loaded = derive(steps, dataset_run_id="run_id", features=array_of(FEATURES))
     return loaded.select("basket_id", *BAR_KEY, "dataset_run_id", "ticker_idx", "step_no", "features", TARGET)
 
@@ -118,7 +167,7 @@ def training_set_build(
     one. Returns one summary row per sample and ticker.
     """
     store = Store(spark, input_dir, store_dir)
-    scaled = build_training_sets(store, Split.of(settings), dataset_run_id or ensure_dataset(store, settings))
+    scaled = Dataset(store, dataset_run_id or ensure_dataset(store, settings)).build_sets(Split.of(settings))
     return training_sets.sample_summaries(scaled, settings.sequence_length)
 
 
@@ -136,7 +185,7 @@ def multi_step_training_set(
     any others of the same dataset.
     """
     store, split = Store(spark, input_dir, store_dir), Split.of(settings, horizon)
-    scaled = build_training_sets(store, split, dataset_run_id or ensure_dataset(store, settings))
+    scaled = Dataset(store, dataset_run_id or ensure_dataset(store, settings)).build_sets(split)
     summaries = training_sets.sample_summaries(scaled, settings.sequence_length, horizon)
     if horizon == 1:
         summaries = derive(summaries, label_price="array(label_price)", label_scaled="array(label_scaled)")

@@ -113,3 +113,16 @@ def after_ingest(name: str, input_dir: str) -> pa.Table:
 
 def median_percentage_error(predicted: pd.Series, actual: pd.Series) -> float:
     return float(((predicted - actual).abs() / actual.abs())[actual != 0].median())
+
+
+def with_expected_samples(forecasts, input_dir):
+    """Forecasts of exactly the test samples, with each ticker's mean train label and last input close."""
+    samples = expected("training_set_build", input_dir).to_pandas()
+    test, train = samples[samples.set_name == "test"], samples[samples.set_name == "train"]
+    forecasts = forecasts.toPandas()
+    rows = forecasts.merge(test, on=["basket_id", "sample_no", "ticker", "last_date"], validate="1:1")
+    assert len(rows) == len(test) == len(forecasts)
+    assert (rows.actual_price == rows.label_price).all() and np.isfinite(rows.predicted_price).all()
+    closes = expected("feature_dataset_build", input_dir).to_pandas().rename(columns={"bar_date": "last_date"})
+    means = train.groupby(["basket_id", "ticker"]).label_price.mean().rename("mean_label")
+    return rows.join(means, on=["basket_id", "ticker"]).merge(closes, on=["basket_id", "ticker", "last_date"])

@@ -9,14 +9,15 @@ import numpy as np
 import pytest
 
 from closecast.columns import FEATURES
-from closecast.operators import pooled, ridge, training_sets
+from closecast.operators import candidates, ridge, training_sets
 from closecast.operators.ridge import FEATURE_GROUPS, RidgeSettings
-from closecast.plans import baselines, datasets, evaluation, training
+from closecast.operators.training_sets import Split
+from closecast.plans import baselines, datasets, evaluation, intraday, prediction, registry, training
 from closecast.settings import DEFAULTS, Settings
 from closecast.sources import schemas
 from closecast.sources.store import Store
 from closecast.sources.tables import MissingTableError
-from tests.brute_force import median_percentage_error
+from tests.brute_force import median_percentage_error, with_expected_samples
 from tests.support import SMALL, assert_same_rows, by_key, deliver, expected, frame, json_lines, random_walk, read_input
 
 RUN = DEFAULTS.run_id
@@ -31,18 +32,6 @@ def tuned(spark, awkward, tmp_path_factory) -> Store:
     return Store(spark, awkward, folder)
 
 
-def with_expected_samples(forecasts, input_dir):
-    """Forecasts of exactly the test samples, with each ticker's mean train label and last input close."""
-    samples = expected("training_set_build", input_dir).to_pandas()
-    test, train = samples[samples.set_name == "test"], samples[samples.set_name == "train"]
-    rows = forecasts.toPandas().merge(test, on=[*SAMPLE_KEY, "last_date"], validate="1:1")
-    assert len(rows) == len(test) == forecasts.count()
-    assert (rows.actual_price == rows.label_price).all() and np.isfinite(rows.predicted_price).all()
-    closes = expected("feature_dataset_build", input_dir).to_pandas().rename(columns={"bar_date": "last_date"})
-    means = train.groupby(["basket_id", "ticker"]).label_price.mean().rename("mean_label")
-    return rows.join(means, on=["basket_id", "ticker"]).merge(closes, on=["basket_id", "ticker", "last_date"])
-
-
 def test_dataset_lists_and_findings(tuned):
     lists = by_key(tuned.runs(schemas.DATASET_LISTS).read(RUN), "basket_id")
     assert json.loads(lists[1]["tickers_json"]) == ["PLAIN", "HOLES", "ALTERNATE"]
@@ -86,13 +75,13 @@ def test_runs_are_replaced_one_by_one_and_small_sets_are_left_out(spark, inputs,
 
     only_training = Settings(train_share=1.0)
     assert datasets.training_set_build(spark, inputs, store_dir, only_training, later.run_id).count() == 178
-    assert not list(Path(store_dir).glob("scaled_sets/*/set_name=test"))
+    assert [folder.name for folder in Path(store_dir).glob("scaled_sets/**/set_name=*")] == ["set_name=train"]
     trials = training.hyperparameter_search(spark, inputs, store_dir, only_training, later.run_id)
     assert trials.select("scored_on", "n_scored").distinct().collect() == [("train", 178)]
     assert training.model_training(spark, inputs, store_dir, only_training, later.run_id).isEmpty()
     assert [row.version_no for row in store.read(schemas.MODEL_VERSIONS).collect()] == ["1"]
     with pytest.raises(MissingTableError, match="tuning_results"):
-        training.model_training(spark, inputs, store_dir, dataset_run_id=RUN)
+        training.model_training(spark, inputs, store_dir, Settings(train_share=0.1), RUN)
 
 
 def test_each_basket_loads_its_newest_dataset_whole(spark, inputs, store_dir):
@@ -154,7 +143,7 @@ def test_every_basket_gets_thirty_trials_and_one_winner(tuned, awkward):
     trials = tuned.runs(schemas.TUNING_RESULTS).read(RUN).toPandas()
     sizes = expected("training_set_build", awkward).to_pandas().groupby(["basket_id", "set_name"]).size()
     assert set(trials.basket_id) == set(sizes.index.get_level_values(0))
-    exported = {document["basket_id"]: document for document in json_lines(tuned.folder.path, "best_settings/*")}
+    exported = {document["basket_id"]: document for document in json_lines(tuned.folder.path, "best_settings/**")}
     for basket, rows in trials.groupby("basket_id"):
         assert sorted(rows.trial_no) == list(range(30)) and rows.params_json.nunique() > 25
         assert (rows.scored_on == "test").all() and (rows.n_scored == sizes[basket, "test"]).all()
@@ -236,21 +225,55 @@ def test_tuned_models_are_accurate_on_held_out_samples(spark):
     assert error <= 1.1 * median_percentage_error(rows.close_price, rows.actual_price)
 
 
-@pytest.mark.parametrize("model_type", pooled.ESTIMATORS)
-def test_pooled_forecaster_is_accurate_and_loads_again(spark, store_dir, model_type):
-    forecasts = baselines.pooled_forecaster(spark, SMALL, store_dir, model_type=model_type)
-    rows = with_expected_samples(forecasts, SMALL)
-    last_close_error = median_percentage_error(rows.close_price, rows.actual_price)
-    assert median_percentage_error(rows.predicted_price, rows.actual_price) <= 1.2 * last_close_error
+def test_no_later_training_changes_a_registered_version(spark, inputs, store_dir):
+    deliver(inputs, schemas.WATCHLIST, [{"basket_id": 1, "list_pos": 0, "ticker": "A"}])
+    deliver(inputs, schemas.DAILY_BARS, random_walk("A", 260, 1) + random_walk("B", 260, 2))
+    params = RidgeSettings(lags=3, features="all", alpha=1.0)
 
-    store = Store(spark, SMALL, store_dir)
-    examples = baselines.pooled_examples(store, DEFAULTS).where("set_name = 'test'")
-    assert_same_rows(pooled.as_prices(baselines.load_pooled_model(store, RUN).transform(examples)), forecasts, 1e-12)
+    def train_and_forecast(settings):
+        training.model_training(spark, inputs, store_dir, settings, params=params)
+        return by_key(prediction.named_version_prediction(spark, inputs, store_dir), "version_no", "ticker")
 
+    first = train_and_forecast(DEFAULTS)
+    datasets.multi_step_training_set(spark, inputs, store_dir)
+    with pytest.raises(MissingTableError, match="horizon 5, not 1"):
+        training.hyperparameter_search(spark, inputs, store_dir, dataset_run_id=RUN)
+    with pytest.raises(MissingTableError, match="train_share 0.8, not 0.5"):
+        training.model_training(spark, inputs, store_dir, Settings(train_share=0.5), RUN, params)
 
-def test_unknown_model_types_are_refused(spark):
-    with pytest.raises(ValueError, match="unknown model type"):
-        baselines.pooled_forecaster(spark, SMALL, model_type="oracle")
+    # The same run id and start time, but another split of a dataset that has been written again with a further member.
+    deliver(inputs, schemas.WATCHLIST, [{"basket_id": 1, "list_pos": 1, "ticker": "B"}])
+    datasets.feature_dataset_build(spark, inputs, store_dir)
+    later = train_and_forecast(Settings(train_share=0.5))
+    assert later.keys() == {(1, "A"), (2, "A"), (2, "B")} and later[1, "A"] == first[1, "A"]
+    assert later[2, "A"]["predicted_price"] != first[1, "A"]["predicted_price"]
+
+
+def test_intraday_models_are_accurate_saved_and_kept_from_daily_use(spark, awkward, store_dir):
+    rows = intraday.intraday_model_training(spark, awkward, store_dir).toPandas()
+    wanted, steps = [], expected("intraday_dataset_build", awkward).to_pandas().sort_values("step_no")
+    for (minutes, basket, ticker), own in steps.groupby(["interval_minutes", "basket_id", "ticker"]):
+        n_train = len(own) * 8 // 10
+        samples = zip(own.bar_start[n_train + 29 :], own.close_price[n_train + 29 :], own.target[n_train + 30 :])
+        wanted += [(minutes, basket, number, ticker, n_train - 30, *sample) for number, sample in enumerate(samples)]
+    assert sorted(rows.iloc[:, :-1].itertuples(index=False)) == sorted(wanted) and set(rows.interval_minutes) == {1, 5}
+    for _, own in rows.groupby("interval_minutes"):
+        errors = [median_percentage_error(prices, own.actual_price) for prices in (own.predicted_price, own.last_close)]
+        assert errors[0] <= 2 * errors[1] and not np.allclose(own.predicted_price, own.last_close)
+
+    store, run_id = Store(spark, awkward, store_dir), f"{RUN}-5min"
+    runs = store.read(schemas.MODEL_RUNS).where("model_type = 'ridge_on_changes@5min'")
+    registered = runs.join(store.read(schemas.MODEL_VERSIONS), ["basket_id", "model_run_id"])
+    described = registered.join(store.read(schemas.MODEL_SETTINGS), "model_run_id").where("basket_id = 1").first()
+    assert (described.version_no, described.alias_name, described.interval_minutes) == ("102", None, 5)
+    sized = runs.join(store.read(schemas.DATASET_RUNS), ["dataset_run_id", "basket_id"])
+    sized = sized.selectExpr("*", "size(scaler_tickers) AS n_tickers", "35 AS n_features")
+    sets = datasets.Dataset(store, run_id).sets(Split.of(DEFAULTS))
+    again = candidates.holdout_forecasts(sized, store.read(schemas.MODEL_WEIGHTS), *sets, 30)
+    assert sorted(again.toPandas().predicted_price) == sorted(rows[rows.interval_minutes == 5].predicted_price)
+    assert_same_rows(registry.model_promotion(spark, awkward, store_dir), expected("model_promotion", awkward))
+    with pytest.raises(ValueError, match="not the id of an intraday dataset"):
+        intraday.intraday_model_training(spark, awkward, store_dir, dataset_run_id=RUN)
 
 
 @pytest.mark.parametrize(("learning_rate", "stops_early"), [(0.01, False), (0.2, True)])
