@@ -76,7 +76,7 @@ def stream_indicator_state(spark: SparkSession, input_dir: str, store_dir: str |
 
     It reads only new input files and what other jobs have written to the bars since. A ticker that stops trading keeps
     its row. A back-filled or corrected bar cannot enter a recursion that has passed its day: its ticker is reported as
-    a finding, and ``indicator_refresh`` has the exact values.
+    a finding, and ``stream_indicator_corrections`` is the stream that takes such bars in.
     """
     store = Store(spark, input_dir, store_dir)
     writer = current_values(changes(store, DAILY_BARS)).writeStream.outputMode("update")

@@ -20,6 +20,7 @@ from closecast.sources.schemas import (
     LIVE_PERFORMANCE_LOG,
     PREDICTION_WRITES,
     PREDICTIONS,
+    TableSpec,
 )
 from closecast.sources.store import Store
 from closecast.sources.tables import KeyedTable, days_of
@@ -28,6 +29,8 @@ from closecast.streaming.sources import arrivals, catch_up, changes, persisted
 # The newest day wins; on that day a write beats the stored row, and a later write an earlier one.
 _NEWEST_FIRST = "target_date DESC, write_id IS NULL, logged_at DESC, write_id DESC"
 
+_SCORED_TABLES = (PREDICTIONS, DAILY_BARS)
+
 
 def merge_writes(serving: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Let a batch's writes compete with the served rows. Doing so twice changes nothing."""
@@ -47,8 +50,21 @@ def stream_latest_predictions(
     return serving.read()
 
 
+def take_in_late_files(store: Store, spec: TableSpec, batch: DataFrame) -> None:
+    """Add to a stored table the rows of input files that came after it was imported. What jobs have written wins."""
+    if store.holds(spec):
+        arrived = batch.where(f"version = 0 AND {spec.name} IS NOT NULL").select(f"{spec.name}.*")
+        if days := days_of(arrived, spec.dated_by):
+            unknown = arrived.join(store.read(spec, days), list(spec.key), "left_anti")
+            with persisted(unknown.dropDuplicates(list(spec.key))) as late:
+                if not late.isEmpty():
+                    store.table(spec).upsert(late)
+
+
 def settle(store: Store, mape_max: float, touched: DataFrame, batch_id: int) -> None:
     """Log the predictions of the ``touched`` days and tickers as they now stand, also those without a close."""
+    for spec in _SCORED_TABLES:
+        take_in_late_files(store, spec, touched)
     key = list(PREDICTION_KEY)
     stored = store.read(PREDICTIONS, days_of(touched, "target_date"))
     with persisted(finite_columns(stored.join(touched, key, "left_semi"), "predicted_price")) as predicted:
@@ -65,10 +81,17 @@ def stream_prediction_scoring(
     """Score every prediction once its close arrives, flag large errors, and keep it in a log exactly once.
 
     Both tables are followed as streams, with what other jobs write to them. Each new row looks its partner up in the
-    stored table. So there is no watermark: a close is never too late, and a correction is scored again.
+    stored table. So there is no watermark: a close is never too late, and a correction is scored again. Input files
+    that appear after the store has taken their table over are added to it first, so the log always equals
+    ``prediction_scoring`` on the same store.
     """
     store = Store(spark, input_dir, store_dir)
-    new_closes = changes(store, DAILY_BARS).select("bar_date", "ticker")
-    touched = changes(store, PREDICTIONS).select(*PREDICTION_KEY).union(new_closes)
+    predicted, closed = (
+        changes(store, spec).selectExpr(
+            f"{spec.dated_by} AS target_date", "ticker", "version", f"struct({', '.join(spec.columns)}) AS {spec.name}"
+        )
+        for spec in _SCORED_TABLES
+    )
+    touched = predicted.unionByName(closed, allowMissingColumns=True)
     catch_up(store, "prediction_scoring", touched.writeStream.foreachBatch(partial(settle, store, settings.mape_max)))
     return only_scored(store.table(LIVE_PERFORMANCE_LOG).read())

@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from closecast.functions.sql import derive
 from closecast.runtime import task_count
+from closecast.sources.files import Location
 from closecast.sources.schemas import TableSpec
 from closecast.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 _STARTING = Lock()
 
 
+def _reader(store: Store, spec: TableSpec) -> DataStreamReader:
+    # By default Spark passes over a file that was modified a week before the newest, as a copied backlog may be.
+    return store.spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
+
+
 def arrivals(store: Store, spec: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
-    """The files of an input table, in the order in which they appear there. Without a limit a backlog is one batch."""
-    reader = store.spark.readStream.schema(spec.ddl)
+    """The files of an input table, in the order in which they appear there. Without a limit a backlog is one batch.
+
+    Writers keep unfinished files under names that begin with ``_`` or ``.``, and those are ignored.
+    """
+    reader = _reader(store, spec)
     if max_files_per_batch:
         reader.option("maxFilesPerTrigger", max_files_per_batch)
     # As a pattern the path may name a single file as well as a folder.
@@ -27,19 +39,24 @@ def arrivals(store: Store, spec: TableSpec, max_files_per_batch: int | None = No
 
 
 def changes(store: Store, spec: TableSpec) -> DataFrame:
-    """The :func:`arrivals` of a table and the rows that jobs write to it, with a ``version`` that orders them."""
-    written = store.spark.readStream.schema(spec.ddl).parquet(store.table(spec).changes_pattern)
+    """The :func:`arrivals` of a table and the rows that jobs have written to it, with a ``version`` that orders them.
+
+    Only writes that are finished by now are followed. The next start of the stream picks up the others.
+    """
+    table = store.table(spec)
+    finished = ",".join(version.folder.name for version in table.changes()) or "none"
+    written = _reader(store, spec).parquet(f"{table.folder.path}/{{{finished}}}")
     version = "int(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]+/[^/]+$'))"
     return derive(arrivals(store, spec), version="0").union(derive(written, version=version))
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, emits_on_watermark: bool) -> Iterator[None]:
     """Options that a query copies when it starts. Those that the session sets itself are left alone."""
     defaults = {
         "spark.sql.shuffle.partitions": str(task_count(spark)),
-        # No job here waits for the watermark to emit, so old state can be dropped along with the next batch.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Unless rows wait for the watermark, old state can be dropped along with the next batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower(),
     }
     with _STARTING:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
@@ -61,9 +78,17 @@ def persisted(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def catch_up(store: Store, stream: str, writer: DataStreamWriter) -> None:
+def stream_folder(store: Store, stream: str) -> Location:
+    """Where a stream keeps its progress."""
+    return store.folder / "streams" / stream
+
+
+def catch_up(store: Store, stream: str, writer: DataStreamWriter, emits_on_watermark: bool = False) -> None:
     """Run a stream from its checkpoint until it has processed all that its sources have."""
-    checkpoint = store.folder / "streams" / stream / "checkpoint"
-    with _stream_defaults(store.spark):
+    checkpoint = stream_folder(store, stream) / "checkpoint"
+    with _stream_defaults(store.spark, emits_on_watermark):
         query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
     query.awaitTermination()
+    n_dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if n_dropped:
+        log.warning("%s dropped %d rows whose files appeared out of order", stream, n_dropped)

@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,14 +12,7 @@ from closecast.sources.tables import KeyedTable
 from closecast.streaming.bars import stream_bar_ingest, stream_hourly_bars
 from closecast.streaming.indicators import stream_indicator_state
 from closecast.streaming.predictions import stream_latest_predictions, stream_prediction_scoring
-from tests.support import assert_same_rows, by_key, deliver, expected, frame, random_walk, read_input
-
-
-def pieces(input_dir, spec, n_pieces, order=None):
-    """A table cut into consecutive pieces by ``order``, or into random ones. Each piece is shuffled."""
-    table, random = read_input(input_dir, spec), np.random.default_rng(0)
-    table = table.sort_by(order) if order else table.take(random.permutation(table.num_rows))
-    return [table.take(random.permutation(rows)) for rows in np.array_split(np.arange(table.num_rows), n_pieces)]
+from tests.support import assert_same_rows, by_key, deliver, expected, frame, pieces, random_walk, read_input
 
 
 def fail_once_then_resume(monkeypatch, failing_table, run):
@@ -106,3 +98,28 @@ def test_indicators_follow_the_store_and_report_bars_that_come_too_late(spark, i
     current = stream_indicator_state(spark, inputs, store_dir)
     assert dict(current.select("ticker", "n_bars").collect()) == {"A": 30, "B": 29}
     assert store.runs(schemas.FINDINGS).read("indicator_stream-1").collect() == [(None, "B", "bar_behind_state")]
+
+
+def test_input_files_are_scored_after_the_store_has_taken_their_tables_over(spark, awkward, inputs, store_dir):
+    store, specs = Store(spark, inputs, store_dir), (schemas.PREDICTIONS, schemas.DAILY_BARS)
+    for halves in zip(*(pieces(awkward, spec, 2) for spec in specs)):
+        for spec, half in zip(specs, halves):
+            deliver(inputs, spec, half)
+            store.imported(spec)
+        logged = stream_prediction_scoring(spark, inputs, store_dir)
+        batch = monitoring.prediction_scoring(spark, inputs, store_dir)
+        assert_same_rows(logged.drop("alert"), batch.select(logged.columns[:-1]))
+    assert_same_rows(logged, expected("stream_prediction_scoring", awkward))
+
+
+def test_a_write_reaches_a_stream_only_once_it_is_finished(spark, inputs, store_dir):
+    deliver(inputs, schemas.DAILY_BARS, random_walk("A", 5, 1))
+    bars = Store(spark, inputs, store_dir).table(schemas.DAILY_BARS)
+    for seed, ticker in enumerate("BC", 2):
+        bars.append(frame(spark, schemas.DAILY_BARS, random_walk(ticker, 5, seed)))
+    marker = Path(bars.changes()[0].folder.path) / "_SUCCESS"
+    marker.unlink()
+    assert by_key(stream_indicator_state(spark, inputs, store_dir), "ticker").keys() == {"A", "C"}
+    marker.touch()
+    counts = stream_indicator_state(spark, inputs, store_dir).select("ticker", "n_bars")
+    assert dict(counts.collect()) == dict.fromkeys("ABC", 5)
