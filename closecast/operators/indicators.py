@@ -47,6 +47,7 @@ _BARS_NEEDED = {
     **dict.fromkeys(("volume_sma", "chaikin_money_flow"), 20),
     "sma_50": 50,
 }
+LONGEST_WINDOW = max(_BARS_NEEDED.values())
 
 
 def _window_layers(series: Series, further: Mapping[str, str]) -> list[dict[str, str]]:
