@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.columns import TARGET
-from closecast.functions.sql import derive
 from closecast.operators import autoregression, pooled, training_sets
 from closecast.operators.dataset import feature_panel
 from closecast.operators.training_sets import Split
@@ -16,9 +12,6 @@ from closecast.runtime import materialize
 from closecast.settings import DEFAULTS, Settings
 from closecast.sources.schemas import DAILY_BARS, SEQUENCE_MODELS, WATCHLIST
 from closecast.sources.store import Store
-from closecast.sources.tables import Versions
-
-POOLED_MODELS = "pooled_models"
 
 
 def ar1_baseline(
@@ -35,44 +28,6 @@ def walk_forward_backtest(
     return autoregression.walk_forward(Store(spark, input_dir, store_dir).read(DAILY_BARS), min_pairs)
 
 
-def _scaled_steps(store: Store, settings: Settings, features: Sequence[str]) -> DataFrame:
-    """The training sets narrowed to ``features``."""
-    panel = feature_panel(store.read(WATCHLIST), store.read(DAILY_BARS), [*features, TARGET])
-    return training_sets.scale_steps(panel.steps(), Split.of(settings), features)
-
-
-def pooled_examples(store: Store, settings: Settings) -> DataFrame:
-    """The train and test samples of all baskets as the pooled forecaster reads them."""
-    return pooled.examples(_scaled_steps(store, settings, pooled.POOLED_FEATURES), settings.sequence_length)
-
-
-def load_pooled_model(store: Store, run_id: str) -> PipelineModel:
-    """The pooled forecaster that a run saved."""
-    return PipelineModel.load(Versions(store.folder / POOLED_MODELS).newest(run_id).path)
-
-
-def pooled_forecaster(
-    spark: SparkSession,
-    input_dir: str,
-    store_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    model_type: str = "linear",
-) -> DataFrame:
-    """Fit one model to the train samples of all baskets, save it, and forecast every test sample.
-
-    ``model_type`` is 'linear', 'boosted_trees' or 'random_forest'.
-    """
-    store, pipeline = Store(spark, input_dir, store_dir), pooled.pipeline(model_type, settings)
-    examples = materialize(pooled_examples(store, settings))
-    if examples.isEmpty():
-        return pooled.as_prices(derive(examples, prediction="0D"))
-    model = pipeline.fit(examples.where("set_name = 'train'"))
-    folder = Versions(store.folder / POOLED_MODELS).next_folder(settings.run_id)
-    model.save(folder.path)
-    Versions.mark_finished(folder)
-    return pooled.as_prices(model.transform(examples.where("set_name = 'test'")))
-
-
 def early_stopping_fit(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -81,7 +36,8 @@ def early_stopping_fit(
     Returns every epoch that ran before the test loss stopped improving.
     """
     store = Store(spark, input_dir, store_dir)
-    steps = _scaled_steps(store, settings, ["close_price"])
+    panel = feature_panel(store.read(WATCHLIST), store.read(DAILY_BARS), ["close_price", TARGET])
+    steps = training_sets.scale_steps(panel.steps(), Split.of(settings), ["close_price"])
     epochs = materialize(pooled.descend(steps, settings))
     store.runs(SEQUENCE_MODELS).write(settings.run_id, epochs.where("is_best"))
     return epochs.drop("weights")
