@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecast.catalog import jobs
 from closecast.operators.ridge import RidgeSettings
+from closecast.operators.selection import Boosting
 from closecast.runtime import build_session
 from closecast.settings import Settings
 
@@ -29,6 +31,8 @@ _JOB_OPTIONS = {
     "params": {"type": RidgeSettings.from_json, "help": "ridge settings for all baskets, as JSON"},
     "export_json": {"action": "store_true", "help": "also write the best settings as JSON files"},
     "model_type": {"help": "the kind of model to fit"},
+    "grid": {"type": json.loads, "help": 'the settings to try, such as {"linear": {"regParam": [0.1, 1]}}'},
+    "boosting": {"type": Boosting.from_json, "help": 'boosting settings, such as {"n_rounds": 80, "max_depth": 3}'},
     "versions": {"nargs": "+", "type": _basket_and_version, "metavar": "BASKET:VERSION", "help": "the models to use"},
     "intervals": {"nargs": "+", "type": int, "metavar": "MINUTES", "help": "the lengths of the bars"},
     "tickers": {"nargs": "+", "help": "look up these tickers only"},
@@ -38,6 +42,8 @@ _JOB_OPTIONS = {
     "horizon": {"type": int, "help": "how many steps each sequence is labelled with"},
     "min_pairs": {"type": int, "help": "pairs of closes needed before the first forecast"},
     "max_files_per_batch": {"type": int, "help": "the most files that one micro-batch takes"},
+    "recent_bars": {"type": int, "help": "how many bars back a correction can be applied from the state alone"},
+    "dump_dir": {"required": True, "help": "a new folder for the dump"},
 }
 
 
