@@ -12,6 +12,7 @@ from closecast.functions.sql import derive, literal
 from closecast.operators import bars, feed
 from closecast.operators.baskets import only_listed
 from closecast.operators.series import BAR_PLACE
+from closecast.runtime import scratch_folder
 from closecast.sources.schemas import BAR_FEED, DAILY_BARS, HIGH_WATER_MARKS, WATCHLIST
 from closecast.sources.store import Store
 
@@ -98,7 +99,7 @@ def ticker_history_lookup(spark: SparkSession, input_dir: str, store_dir: str |
 
     Listed tickers without bars are reported as findings. ``ticker_history`` is the lookup alone.
     """
-    store = Store(spark, input_dir, store_dir)
+    store = Store(spark, input_dir, store_dir or scratch_folder(spark).path)
     table = store.imported(DAILY_BARS)
     table.upsert(bars.as_stored_bars(feed.deliveries(store.read(BAR_FEED)), table.read()))
     numbered, missing = _histories(store, store.read(WATCHLIST).select("ticker").distinct())

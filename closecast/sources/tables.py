@@ -136,7 +136,8 @@ class KeyedTable:
     """A table with one row per key, where a small change costs a small write.
 
     Until its first write the table holds the rows found at ``seed``, or none. That write imports them, which gives them
-    their layout. A table that ``borrows`` its seed, because it will not outlive it, keeps reading them in place.
+    their layout. A table that ``borrows`` its seed, because it will not outlive it, keeps reading them in place, and
+    builds no index for readers that it will never have.
     """
 
     def __init__(self, spec: TableSpec, folder: Location, seed: Location | None = None, borrows: bool = False):
@@ -236,7 +237,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
         spec, folder, n_buckets = self.spec, self.versions.next_folder(label), None
-        if spec.indexed:
+        if spec.indexed and not self.borrows:
             # A change takes the buckets of the version that it lies on.
             n_buckets = task_count(folder.spark) if label == _FULL else bucket_count(self._layers()[0].folder)
         rows, by_month = rows.selectExpr(*spec.columns), [_MONTH] if self._is_by_month(label) else []
