@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 import string
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +12,21 @@ from pyspark.sql import functions as F
 
 from closecast.llm.batches import batch_udf, byte_classes, in_small_batches, offsets_of, split_words, spread
 from closecast.llm.rows import join_named, text_digest
+from closecast.llm.shared_tables import STOPS, SharedTables
+from closecast.llm.wu_manber import WuManber
 from closecast.runtime import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# The benchmark words whose search tables a task holds at once, at about 60 bytes each.
-WORDS_PER_PASS = 1_000_000
+# Up to this many benchmark words, at about 60 bytes each, every task holds the patterns themselves.
+MAX_INDEXED_WORDS = 1_000_000
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 _WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_BYTES = byte_classes(lambda byte: byte.isalnum() or not byte.isascii())
 
 _WINDOWS_PER_EXCERPT = 1024
-_POSITIONS_PER_CURSOR = 256
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _OCCURRENCES = "n_words long, hit_words array<int>, item_ids array<string>"
 
@@ -38,7 +36,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     contaminated_percent: int = CONTAMINATED_PERCENT,
-    words_per_pass: int = WORDS_PER_PASS,
+    max_indexed_words: int = MAX_INDEXED_WORDS,
 ) -> DataFrame:
     """For each document, the words that lie in a window of a benchmark item (``item_id``, ``text``).
 
@@ -47,23 +45,18 @@ def find_contamination(
     number ``n_hit``, the sorted ``item_ids`` found, as strings, and whether so many words are hit that the document is
     ``contaminated``.
 
-    A benchmark of more than ``words_per_pass`` words is searched in several passes, so that no larger table is ever
-    fetched or broadcast. Every row of ``docs`` gives one row, also if it is repeated or has no id. Null and empty
-    texts have no words and match nothing. Items that share an id are one item; one without an id hits words but is
-    not listed.
+    The corpus is scanned once. A benchmark of more than ``max_indexed_words`` is never fetched: tasks then get tables
+    of a fixed size, and a join confirms their stops. Every row of ``docs`` gives one row, also if it is repeated or has
+    no id, and an empty table gives none. Null and empty texts have no words and match nothing, as with an empty
+    benchmark. Items that share an id are one item; one without an id hits words but is not listed.
     """
     excerpts = materialize(_excerpts(benchmark, window_words))
-    n_passes = math.ceil((excerpts.agg(F.sum(F.size("words"))).first()[0] or 1) / words_per_pass)
     texts = in_small_batches(docs).select("doc_id", text_digest().alias("digest"), "text")
-
-    def search(number: int) -> DataFrame:
-        index = BenchmarkIndex(excerpts.where(F.pmod("draw", n_passes) == number).toArrow(), window_words)
-        occurrences = batch_udf(_OCCURRENCES)(index.search)
+    if (excerpts.agg(F.sum(F.size("words"))).first()[0] or 0) <= max_indexed_words:
+        occurrences = batch_udf(_OCCURRENCES)(BenchmarkIndex(excerpts.toArrow(), window_words).search)
         found = texts.select("doc_id", "digest", F.inline(F.array(occurrences("text"))))
-        found = found.withColumn("n_rows", F.lit(int(number == 0)))
-        return found if number == 0 else found.where(F.size("hit_words") > 0)
-
-    found = _merge_passes([search(number) for number in range(n_passes)])
+    else:
+        found = _search_by_join(texts, excerpts, window_words)
     n_hit = F.size("hit_words").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= contaminated_percent * F.col("n_words"))
     return found.withColumns({"item_ids": F.sort_array("item_ids"), "n_hit": n_hit, "contaminated": contaminated})
@@ -82,77 +75,32 @@ def _excerpts(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), words.alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)), F.lit(_WINDOWS_PER_EXCERPT))
     cut = F.transform(starts, lambda start: F.slice("words", start, _WINDOWS_PER_EXCERPT + window_words - 1))
-    excerpts = items.select("item_id", F.explode(cut).alias("words")).distinct()
-    return excerpts.withColumn("draw", F.xxhash64("item_id", "words"))
-
-
-def _merge_passes(passes: list[DataFrame]) -> DataFrame:
-    if len(passes) == 1:
-        return passes[0].drop("n_rows")
-    merged = reduce(DataFrame.unionByName, passes).groupBy("doc_id", "digest", "n_words")
-    merged = merged.agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("hit_words")))).alias("hit_words"),
-        F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
-        F.sum("n_rows").alias("n_rows"),
-    )
-    return merged.withColumn("n_rows", F.explode(F.sequence(F.lit(1), "n_rows"))).drop("n_rows")
-
-
-def _hash_before(symbols: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` symbols before each end, of which the high bits are the best."""
-    hashed = np.zeros(len(ends), np.uint64)
-    for back in range(length, 0, -1):
-        hashed = (hashed + symbols[ends - back]) * _MIXER
-    return hashed
-
-
-class WuManber:
-    """Finds many patterns of one length in a sequence of symbols. The patterns end at ``ends`` in ``symbols``.
-
-    The shift table says how far a cursor may move, given the block of symbols before it, without passing the end of a
-    pattern. Where it may not move, the hash of the suffix before it selects a bucket of patterns to compare. That
-    suffix is as long as the patterns, so buckets stay small when thousands of items end alike.
-    """
-
-    def __init__(self, symbols: np.ndarray, ends: np.ndarray, length: int):
-        self.symbols, self.length = symbols, length
-        self.block = min(3, (length + 1) // 2)
-        n_bits = max(12, (8 * len(ends)).bit_length())
-        self.unused_bits = np.uint64(64 - n_bits)
-
-        longest_shift = length - self.block + 1
-        self.shifts = np.full(1 << n_bits, longest_shift, np.min_scalar_type(longest_shift))
-        for shift in reversed(range(longest_shift)):
-            self.shifts[_hash_before(symbols, ends - shift, self.block) >> self.unused_bits] = shift
-
-        suffixes = _hash_before(symbols, ends, length)
-        by_suffix = np.argsort(suffixes)
-        self.suffixes, self.ends = suffixes[by_suffix], ends[by_suffix]
-
-    def find(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each occurrence ends in ``text``, and where its pattern ends among the patterns' symbols."""
-        stops = self.stops(text)
-        suffixes = _hash_before(text, stops, self.length)
-        first = np.searchsorted(self.suffixes, suffixes)
-        sizes = np.searchsorted(self.suffixes, suffixes, "right") - first
-        in_text, in_patterns = np.repeat(stops, sizes), self.ends[spread(first, sizes)]
-        for back in range(1, self.length + 1):
-            same = text[in_text - back] == self.symbols[in_patterns - back]
-            in_text, in_patterns = in_text[same], in_patterns[same]
-        return in_text, in_patterns
-
-    def stops(self, text: np.ndarray) -> np.ndarray:
-        """The positions that the shift table cannot skip. Many cursors, each in a stretch of its own, move together."""
-        cursors = np.arange(self.length, len(text) + 1, _POSITIONS_PER_CURSOR)
-        limits = np.minimum(cursors + _POSITIONS_PER_CURSOR, len(text) + 1)
-        stops = [cursors[:0]]
-        while len(cursors):
-            shifts = self.shifts[_hash_before(text, cursors, self.block) >> self.unused_bits]
-            stops.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
-            going = cursors < limits
-            cursors, limits = cursors[going], limits[going]
-        return np.concatenate(stops)
+    return items.select("item_id", F.explode(cut).alias("words")).distinct()
+
+
+def _search_by_join(texts: DataFrame, excerpts: DataFrame, window_words: int) -> DataFrame:
+    """Scan the corpus with tables of a fixed size, and join its stops to the benchmark's windows in Spark."""
+    windows = materialize(_windows(excerpts, window_words))
+    tables = texts.sparkSession.sparkContext.broadcast(SharedTables.of(excerpts, window_words))
+    stops_of = batch_udf(STOPS)(lambda batch: tables.value.stops(split_words(pc.ascii_lower(batch), _WORD_BYTES)))
+    scanned = materialize(texts.select("doc_id", "digest", F.inline(F.array(stops_of("text")))))
+
+    # Each side is stored before a join, so that Spark can split a window that many texts or items hold.
+    stops = materialize(scanned.select("digest", F.inline("stops")).distinct())
+    confirmed = materialize(stops.join(materialize(windows.select("window").distinct()), "window"))
+    words = confirmed.select("digest", F.explode(F.sequence("first", "last")).alias("word"))
+    hits = words.groupBy("digest").agg(F.sort_array(F.collect_set("word")).alias("hit_words"))
+    owners = materialize(confirmed.select("digest", "window").distinct()).join(windows, "window")
+    found = materialize(hits.join(owners.groupBy("digest").agg(F.collect_set("item_id").alias("item_ids")), "digest"))
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
+    return scanned.join(found, "digest", "left").select("doc_id", "digest", "n_words", *lists)
+
+
+def _windows(excerpts: DataFrame, window_words: int) -> DataFrame:
+    """Each ``item_id`` with every ``window`` of it, as words between spaces."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+    cut = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " ").cast("binary"))
+    return excerpts.select("item_id", F.explode(cut).alias("window")).distinct()
 
 
 class BenchmarkIndex:

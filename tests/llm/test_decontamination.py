@@ -2,10 +2,15 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from closecast.llm.decontamination import WuManber, drop_contaminated, find_contamination
+from closecast.llm.batches import Words
+from closecast.llm.decontamination import drop_contaminated, find_contamination
+from closecast.llm.shared_tables import SharedTables
+from closecast.llm.wu_manber import WuManber
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words
+from tests.support import plan_of
 
 ITEMS = "item_id long, text string"
 
@@ -49,14 +54,27 @@ def corpus():
     return [*enumerate(texts), *ODD_ROWS, (0, texts[0])], items
 
 
-@pytest.mark.parametrize("words_per_pass", [1_000_000, 1000])
-def test_hits_equal_brute_force_in_one_pass_or_several(spark, corpus, words_per_pass):
+@pytest.mark.parametrize("max_indexed_words", [1_000_000, 1000])
+def test_hits_equal_brute_force_in_one_scan_however_large_the_benchmark(spark, corpus, written, max_indexed_words):
     rows, items = corpus
-    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS), words_per_pass=words_per_pass)
+    tables = documents(spark, rows), documents(spark, items, ITEMS)
+    found = find_contamination(*tables, max_indexed_words=max_indexed_words)
+    assert sum(plan.count("ArrowEvalPython") for plan in [*written, plan_of(found)]) == 1
     assert bag(found.drop("digest")) == bag(brute_force(rows, items))
 
 
-def test_a_twentieth_of_the_words_is_enough_to_be_dropped(spark):
+def test_shared_tables_stop_at_little_but_occurrences(spark):
+    random = Random(8)
+    items = [words(random, 40) for _ in range(2000)]
+    tables = SharedTables.of(spark.createDataFrame(zip(items), "words array<string>"), 13)
+    text = [*words(random, 50_000), *items[7][:13]]
+    (found,) = tables.stops(Words(pa.array(text).cast(pa.large_binary()), np.array([0, len(text)]))).to_pylist()
+    assert len(found["stops"]) < 5 and found["stops"][-1]["first"] == 50_000
+
+
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_a_twentieth_of_the_words_is_enough_to_be_dropped(spark, monkeypatch, as_if_large, max_broadcast):
+    monkeypatch.setattr("closecast.llm.rows.MAX_BROADCAST_ROWS", max_broadcast)
     item = " ".join(f"w{number}" for number in range(13))
     filler = words(Random(6), 248)
     rows = [(1, " ".join([item, *filler[:247]])), (1, " ".join([item, *filler])), (None, item), *ODD_ROWS]
