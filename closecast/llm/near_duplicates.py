@@ -7,7 +7,8 @@ all links within a tile by one matrix product and returns a spanning forest of t
 1. Each node shares a tile with its *hub*, the smallest node of any of its buckets. That takes one copy of its text,
    and already connects nearly every group.
 2. A bucket that still spans several components is open. Its *strays*, the nodes outside its largest component, share
-   a tile with each other member. No candidate is skipped unless it is already connected or provably too different.
+   a tile with each other member. Open buckets that overlap much are merged first, so that a pair meets once. No
+   candidate is skipped unless it is already connected or provably too different.
 """
 
 from __future__ import annotations
@@ -55,7 +56,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     ``kept`` says that this is its own id. Null, empty and blank texts have no shingles and are linked with nothing.
     Repeated rows are copies of each other and get the same result. Rows that share only an id are different documents.
-    A row without an id links others, but is never the smallest id.
+    A row without an id links others, but is never the smallest id. An empty table gives no rows, and other columns are
+    ignored whatever their names.
     """
     grouped = _grouped(docs, similarity)
     component_id = F.col("leader.doc_id").alias("component_id")
@@ -140,7 +142,8 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     unsettled = materialize(_open_groups(_with_roots(members, roots)).join(sizes, "node"))
     if unsettled.isEmpty():
         return roots
-    tiles = _tiles(_without_loners(unsettled, texts, similarity), similarity).join(first_tiles, "nodes", "left_anti")
+    groups = _merged_where_cheaper(_without_loners(unsettled, texts, similarity), similarity)
+    tiles = _tiles(groups, similarity).join(first_tiles, "nodes", "left_anti")
     return connected_components(roots.unionByName(_confirm(materialize(tiles), texts, similarity)))
 
 
@@ -178,14 +181,43 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     return materialize(members.join(loners, ["group", "node"], "left_anti"))
 
 
-def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Distinct lists of ``nodes`` in which each stray of a ``group`` meets each other member at least once."""
+def _group_sizes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``group``: its chunks of strays and of other members, and the copies of nodes that its tiles take."""
 
     def n_chunks(belongs: Column) -> Column:
         return F.ceil(F.sum(F.when(belongs, F.least("weight", F.lit(limit))).otherwise(0)) / limit)
 
-    limit, is_stray, draw = similarity.chunk_bytes, F.col("is_stray"), F.xxhash64("node")
-    sizes = members.groupBy("group").agg(n_chunks(is_stray).alias("n_stray"), n_chunks(~is_stray).alias("n_main"))
+    limit, is_stray = similarity.chunk_bytes, F.col("is_stray")
+    n_stray, n_main = n_chunks(is_stray), n_chunks(~is_stray)
+    n_copies = F.count_if(is_stray) * (n_stray + n_main - 1) + F.count_if(~is_stray) * n_stray
+    return members.groupBy("group").agg(n_stray.alias("n_stray"), n_main.alias("n_main"), n_copies.alias("n_copies"))
+
+
+def _merged_where_cheaper(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make one group of all that are connected by common members, if its tiles take fewer copies than theirs.
+
+    Pages from one template stand in dozens of groups with much the same members. A chain of small groups stays apart.
+    """
+    firsts = members.groupBy("node").agg(F.min("group").alias("first"), F.collect_list("group").alias("groups"))
+    clouds = connected_components(firsts.select(F.explode("groups"), "first").toDF("node", "root"))
+    if clouds.isEmpty():
+        return members
+    placed = members.join(broadcast_if_small(clouds.toDF("group", "cloud")), "group", "left")
+    placed = materialize(placed.withColumn("cloud", F.coalesce("cloud", "group")))
+    as_one = {"group": F.col("cloud"), "is_stray": F.col("root") != F.col("cloud")}
+    merged = placed.withColumns(as_one).distinct()
+
+    apart = _group_sizes(placed, similarity).join(placed.select("group", "cloud").distinct(), "group")
+    together = _group_sizes(merged, similarity).selectExpr("group AS cloud", "-n_copies")
+    savings = apart.select("cloud", "n_copies").union(together).groupBy("cloud").agg(F.sum("n_copies").alias("saved"))
+    chosen = placed.join(broadcast_if_small(materialize(savings.where("saved > 0"))), "cloud", "left")
+    changes = {name: F.when(F.col("saved") > 0, value).otherwise(F.col(name)) for name, value in as_one.items()}
+    return materialize(chosen.withColumns(changes).select(members.columns).distinct())
+
+
+def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Distinct lists of ``nodes`` in which each stray of a ``group`` meets each other member at least once."""
+    sizes, is_stray, draw = _group_sizes(members, similarity), F.col("is_stray"), F.xxhash64("node")
     n_stray, n_main = F.col("n_stray"), F.col("n_main")
     chunk = F.when(is_stray, F.pmod(draw, n_stray)).otherwise(n_stray + F.pmod(draw, n_main))
     partners = F.sequence(F.lit(0), n_stray - 1 + F.when(is_stray, n_main).otherwise(0))
