@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import batched, pairwise
 from typing import NamedTuple
 
@@ -42,7 +42,7 @@ def find_personal_data(docs: DataFrame, tagger: SequenceTagger) -> DataFrame:
     """``doc_id`` and the ``spans`` of each whole text: ``kind``, ``start``, ``end`` and ``by_rule``, by kind and start.
 
     Spans of the rules always stay, and those of the network never overlap them or each other. Every row gives one row,
-    also if it is repeated or has no id; null and empty texts have no spans.
+    also if it is repeated or has no id; null and empty texts have no spans, and an empty table gives no rows.
     """
 
     def find(texts: list[str]) -> list[list[tuple]]:
@@ -89,12 +89,14 @@ def propose(tagger: SequenceTagger, texts: Sequence[str]) -> dict[int, list[Prop
     return proposals
 
 
-def reconcile(text: str, proposals: Sequence[Proposal], sure: Sequence[Span]) -> list[Span]:
+def reconcile(
+    text: str, proposals: Sequence[Proposal], sure: Sequence[Span], unchecked_kinds: Collection[str] = ()
+) -> list[Span]:
     """The set of proposals without overlaps that has the highest total score, by dynamic programming over the text.
 
     Pieces cut by a window's edge are first joined to what the next window saw there. Proposals that overlap a ``sure``
-    span, end inside a word or lack what their kind needs, such as a card's checksum, take no part; see also
-    :func:`_tidied`.
+    span, end inside a word or lack what their kind needs, such as a card's checksum, take no part. The last rule
+    does not hold for ``unchecked_kinds``. See also :func:`_tidied`.
     """
     if not proposals:
         return []
@@ -112,10 +114,11 @@ def reconcile(text: str, proposals: Sequence[Proposal], sure: Sequence[Span]) ->
 
     def may_stand(start: int, end: int, kind: str) -> bool:
         splits_word = any(0 < at < len(text) and text[at - 1 : at + 1].encode().isalnum() for at in (start, end))
-        return not splits_word and 1 not in taken[start:end] and is_plausible(kind, text[start:end])
+        passes = kind in unchecked_kinds or is_plausible(kind, text[start:end])
+        return passes and not splits_word and 1 not in taken[start:end]
 
-    rivals = (proposal for proposal in (_tidied(text, rough) for rough in whole) if may_stand(*proposal[:3]))
-    rivals = sorted(rivals, key=lambda proposal: proposal.end)
+    tidied = (_tidied(text, rough, unchecked_kinds) for rough in whole)
+    rivals = sorted((proposal for proposal in tidied if may_stand(*proposal[:3])), key=lambda proposal: proposal.end)
     ends, totals = [rival.end for rival in rivals], [0.0]
     for rival in rivals:
         totals.append(max(totals[-1], totals[bisect_right(ends, rival.start)] + rival.score))
@@ -130,13 +133,14 @@ def reconcile(text: str, proposals: Sequence[Proposal], sure: Sequence[Span]) ->
     return chosen[::-1]
 
 
-def _tidied(text: str, proposal: Proposal) -> Proposal:
-    """Without white space at its ends. The network counts digits poorly, so their number tells cards from phones."""
+def _tidied(text: str, proposal: Proposal, unchecked_kinds: Collection[str]) -> Proposal:
+    """Without white space at its ends. The network counts digits poorly, so their number decides the kind."""
     value = text[proposal.start : proposal.end]
-    start, kind = proposal.end - len(value.lstrip()), proposal.kind
-    if kind in ("card", "phone") and not has_digits_of(kind, value):
-        kind = "card" if kind == "phone" else "phone"
-    return proposal._replace(start=start, end=start + len(value.strip()), kind=kind)
+    start, kind, value = proposal.end - len(value.lstrip()), proposal.kind, value.strip()
+    fits = kind in ("email", *unchecked_kinds) or (is_plausible if kind == "ip" else has_digits_of)(kind, value)
+    if not fits and not (kind == "ip" and value.count(".") == 3):
+        kind = "phone" if has_digits_of("phone", value) else "card"
+    return proposal._replace(start=start, end=start + len(value), kind=kind)
 
 
 def _spans(tagger: SequenceTagger, texts: list[str]) -> Iterator[tuple[set[Span], list[Span]]]:
@@ -144,7 +148,7 @@ def _spans(tagger: SequenceTagger, texts: list[str]) -> Iterator[tuple[set[Span]
     proposals = propose(tagger, texts)
     for row, text in enumerate(texts):
         sure = rule_spans(text)
-        yield set(sure), reconcile(text, proposals.get(row, ()), sure)
+        yield set(sure), reconcile(text, proposals.get(row, ()), sure, tagger.unchecked_kinds)
 
 
 def _masked(text: str, spans: list[Span]) -> str:

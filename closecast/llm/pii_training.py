@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.batches import as_list, map_batches
-from closecast.llm.pii_rules import KINDS, Span, weak_labels
+from closecast.llm.pii_rules import KINDS, Span, is_plausible, weak_labels
 from closecast.llm.rows import stratified_draw
 from closecast.llm.sequence_tagger import PADDING, SequenceTagger, symbols_of
 
@@ -29,6 +29,7 @@ _NOTATIONS = {
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+###########"),
 }
 _HARMLESS = "#### ###### ####-##-## ##/##/#### ##:##:## #.##.# $#,###.## ##.#% (####) ##-##".split()
+_SHOWN_AS_WRITTEN = {"email": 0.4, "ip": 1.0, "card": 0.4, "phone": 0.15}
 _AT_SIGNS = (" @ ", "[at]", "(at)", " [at] ", " (at) ")
 
 _ANY_NOTATION = "|".join(f"(?P<{kind}>{'|'.join(map(re.escape, forms))})" for kind, forms in _NOTATIONS.items())
@@ -51,24 +52,39 @@ def fit_tagger(
     Snippets are cut around every span, around every other number, and from the plain text of every document. Of each
     kind and of those two strata, at most ``snippets_per_stratum`` are drawn by hash and fetched. Training also shows
     the spans in other notations, which is what lets the tagger find more than the patterns that may have labelled them.
-    Without any text the tagger stays untrained and finds nothing.
+    Where given spans show a kind in a form that its pattern would refuse, such as an IPv6 address, the tagger's
+    proposals of that kind are no longer held to the pattern. Without any text it stays untrained and finds nothing.
     """
     labelled = docs.select("text", F.lit(None).cast("array<int>") if spans is None else spans).toDF("text", "spans")
     snippets = map_batches(labelled, _snippets, "stratum string, text string, marks string")
     hashed = snippets.distinct().withColumn("draw", F.xxhash64("text", "marks", F.lit(seed)))
     drawn = stratified_draw(hashed, "stratum", snippets_per_stratum)
     strata = [list(rows) for _, rows in groupby(sorted(drawn.collect()), key=lambda row: row.stratum)]
+    tagger = _trained([[(row.text, row.marks) for row in rows] for rows in strata], n_steps, seed)
+    if spans is not None:
+        marked = (span for rows in strata for row in rows for span in _whole_spans(row.text, row.marks))
+        tagger.unchecked_kinds = {kind for kind, value in marked if not is_plausible(kind, value)}
+    return tagger
+
+
+def _trained(strata: Sequence[Sequence[tuple[str, str]]], n_steps: int, seed: int) -> SequenceTagger:
     tagger, random = SequenceTagger(len(KINDS), seed), Random(seed)
 
     def next_batch() -> tuple[np.ndarray, np.ndarray]:
         chosen = (random.choice(random.choice(strata)) for _ in range(_BATCH_WINDOWS))
-        return tuple(np.stack([_window(row.text, row.marks, random) for row in chosen], axis=-1))
+        return tuple(np.stack([_window(*snippet, random) for snippet in chosen], axis=-1))
 
     if strata:
         tagger.fit(next_batch, n_steps, _RATE)
     return tagger
 
 
+def _whole_spans(text: str, marks: str) -> Iterator[tuple[str, str]]:
+    """The kind and the text of each span that a snippet does not cut off."""
+    runs = (run for run in re.finditer(r"([0-9])\1*", marks) if 0 < run.start() and run.end() < len(marks))
+    return ((KINDS[int(run[1])], text[run.start() : run.end()]) for run in runs)
+
+
 def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fields = pa.struct(dict.fromkeys(["stratum", "text", "marks"], pa.string()))
     for batch in batches:
@@ -121,12 +137,21 @@ def _filled(template: str, random: Random) -> str:
 
 
 def _in_another_notation(kind: str, value: str, random: Random) -> str:
-    if kind == "ip" or random.random() < 0.4:
+    if random.random() < _SHOWN_AS_WRITTEN[kind]:
         return value
     if kind == "email":
         plain = random.choice([value, re.sub(r"\.?[0-9]", "", value) or value])
         return plain.replace("@", random.choice(_AT_SIGNS))
-    return _filled(random.choice(_NOTATIONS[kind]), random)
+    layout = _phone_layout(random) if kind == "phone" and random.random() < 0.6 else random.choice(_NOTATIONS[kind])
+    return _filled(layout, random)
+
+
+def _phone_layout(random: Random) -> str:
+    """Nine or more digits in groups of any size, so that the network learns the idea and not a list of forms."""
+    largest, groups = random.choice([2, 3, 4, 4, 8]), ["#" * random.randint(2, 4)]
+    while len("".join(groups)) < 9:
+        groups.append("#" * random.randint(max(largest - 1, 2), largest))
+    return random.choice(" -./").join(groups)
 
 
 def _with_harmless_number(text: str, random: Random) -> str:

@@ -25,6 +25,10 @@ _STATE = slice(_EMBEDDING, _EMBEDDING + _HIDDEN)
 _INPUT_GATE, _FORGET_GATE, _OUTPUT_GATE, _UPDATE = (slice(n * _HIDDEN, (n + 1) * _HIDDEN) for n in range(4))
 _IMPOSSIBLE = -1e4
 
+# A cell keeps at most this share per character. So it cannot drift over a long stretch of plain text, and has
+# forgotten the start of its window by the end of the overlap.
+_MAX_KEPT = 0.9
+
 # In training, this many short windows in a row hand their state on.
 _WINDOWS_PER_RUN = 8
 
@@ -42,10 +46,11 @@ class _Step(NamedTuple):
 
 
 class SequenceTagger:
-    """Before any training it tags nothing."""
+    """Before any training it tags nothing. Its ``unchecked_kinds`` were learned in forms that no pattern knows."""
 
     def __init__(self, n_kinds: int, seed: int = 0):
         random, self.n_tags = np.random.default_rng(seed), 2 * n_kinds + 1
+        self.unchecked_kinds: set[str] = set()
         # Digits start out alike, as do small letters and capitals, so that what is learned of one holds for the others.
         classes = [unicodedata.category(sign) if sign.isalnum() else sign for sign in map(chr, range(PADDING + 1))]
         weights = {
@@ -120,13 +125,14 @@ class SequenceTagger:
             cell_error = cell_error + state_error * gates[:, _OUTPUT_GATE] * (1 - squashed_cell**2)
             gate_errors = 2 * gates * (1 - gates)
             gate_errors[:, _INPUT_GATE] *= cell_error * gates[:, _UPDATE]
-            gate_errors[:, _FORGET_GATE] *= cell_error * old_cell
+            kept = gates[:, _FORGET_GATE]
+            gate_errors[:, _FORGET_GATE] = 2 * kept * (1 - kept / _MAX_KEPT) * cell_error * old_cell
             gate_errors[:, _OUTPUT_GATE] *= state_error * squashed_cell
             gate_errors[:, _UPDATE] = cell_error * gates[:, _INPUT_GATE] * (1 - gates[:, _UPDATE] ** 2)
             slopes["recurrent"] += gate_errors @ inputs.mT
             input_errors = self.weights["recurrent"].mT @ gate_errors
             embedding_errors[number], state_error = input_errors[:, :_EMBEDDING], input_errors[:, _STATE]
-            cell_error = cell_error * gates[:, _FORGET_GATE]
+            cell_error = cell_error * kept
         np.add.at(slopes["embedding"], windows, (embedding_errors[:, 0] + embedding_errors[::-1, 1]).mT)
         return loss / n_windows, {name: slope / n_windows for name, slope in slopes.items()}
 
@@ -141,6 +147,7 @@ class SequenceTagger:
             sigmoids = gates[:, : _UPDATE.start]
             sigmoids *= 0.5
             sigmoids += 0.5
+            gates[:, _FORGET_GATE] *= _MAX_KEPT
             old_cell, cell = cell, gates[:, _FORGET_GATE] * cell + gates[:, _INPUT_GATE] * gates[:, _UPDATE]
             squashed_cell = np.tanh(cell)
             state = gates[:, _OUTPUT_GATE] * squashed_cell

@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from closecast.llm import pii
 from closecast.llm.pii import OVERLAP, WINDOW, Proposal, find_personal_data, mask_personal_data, reconcile
 from closecast.llm.pii_rules import Span, rule_spans
 from closecast.llm.pii_training import fit_tagger
+from closecast.llm.queries import read_table
 from closecast.llm.sequence_tagger import SequenceTagger
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.support import SMALL
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -111,7 +114,7 @@ def test_reconciling_joins_cut_pieces_and_takes_the_best_set():
         assert reconcile(text, proposals, [Span("phone", 34, 42)]) == wanted
 
 
-def test_the_network_adds_unseen_notations_wherever_the_windows_are_cut(spark, tagger):
+def test_the_network_adds_trained_notations_wherever_the_windows_are_cut(spark, tagger):
     random, rows, wanted = Random(18), [], set()
     templates = {"(###) 555-####": "phone", "###-555-####": "phone"}
     templates |= {"####.####.####.####": "card", "~[at]example.com": "email"}
@@ -128,6 +131,45 @@ def test_the_network_adds_unseen_notations_wherever_the_windows_are_cut(spark, t
     assert not [span for span in found if span[0] == -1]
 
 
+def test_phones_in_notations_that_training_never_shows_are_found_in_real_prose(spark):
+    # Beyond the listed forms, a number in training has one kind of separator and no brackets.
+    trained, held_out = ["(###) ###-####", "###-###-####", "###.###.####"], ["###/###-####", "(0##) ## ## ####"]
+    random, docs, rows, wanted = Random(28), read_table(spark, SMALL, "documents"), [], {}
+    texts = [row.text.split(" ") for row in docs.sort("doc_id").where("n_chars > 600").collect()]
+    for number, template in enumerate((trained + held_out) * 100):
+        value, own = filled(template, random), random.choice(texts)
+        before = " ".join(own[: random.randint(1, 70)]) + " "
+        rows.append((number, f"{before}{value} {' '.join(own[70:90])}"))
+        wanted.setdefault(template, set()).add((number, "phone", len(before), len(before + value), False))
+    found = set(bag(find_personal_data(documents(spark, rows), fit_tagger(docs)).select("doc_id", F.inline("spans"))))
+    recalls = {template: len(spans & found) / 100 for template, spans in wanted.items()}
+    assert min(map(recalls.get, trained)) >= 0.9 and min(map(recalls.get, held_out)) >= 0.8, recalls
+
+
+def test_windows_give_the_spans_of_decoding_each_text_whole(tagger, monkeypatch):
+    random = Random(29)
+    values = ["(###) 555-####", "~.##@mail#.example.com", "1##.##.#.1##"]
+    parts = [f"{prose(random, random.randint(5, 60))} {filled(random.choice(values), random)}" for _ in range(200)]
+    texts = [" ".join([*parts[start : start + 10], "end"]) for start in range(0, 200, 10)]
+
+    def spans():
+        proposals = pii.propose(tagger, texts)
+        return {(row, span) for row in proposals for span in reconcile(texts[row], proposals[row], [])}
+
+    in_windows = spans()
+    monkeypatch.setattr(pii, "WINDOW", max(map(len, texts)))
+    assert in_windows == spans() and len(in_windows) > 180
+
+
+def test_labels_can_teach_a_form_that_the_pattern_of_its_kind_refuses(spark):
+    random = Random(30)
+    texts = [f"{prose(random, 20)[:19]} {filled('2001:db8::####', random)} {prose(random, 9)}" for _ in range(220)]
+    rows = [(number, text, [("ip", 20, 34)]) for number, text in enumerate(texts)]
+    docs = documents(spark, rows, "doc_id long, text string, marked array<struct<kind: string, start: int, end: int>>")
+    found = find_personal_data(docs.where("doc_id < 20"), fit_tagger(docs.where("doc_id >= 20"), "marked", n_steps=80))
+    assert bag(found.select("spans")) == bag([([("ip", 20, 34, False)],)] * 20)
+
+
 def test_numbers_with_a_wrong_checksum_are_left_alone(spark, tagger):
     random = Random(27)
     templates = ["4###############", "4### #### #### ####", "4###.####.####.####"] * 10
