@@ -64,7 +64,8 @@ def encode(docs: DataFrame, vocabulary: ByteLevelVocabulary, block_words: int =
 
     Spark splits the words, each distinct word of the corpus is encoded once, and its ids are joined back by position.
     Special tokens are recognised in the text but never added, and nothing is truncated or padded. Every row gives one
-    row, also if it is repeated or has no id; null and empty texts have no ids.
+    row, also if it is repeated or has no id; null and empty texts have no ids. An empty table gives no rows, and other
+    columns are ignored whatever their names.
     """
     source = vocabulary.source
     words = vocabulary.words(F.coalesce("text", F.lit("")))

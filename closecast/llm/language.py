@@ -159,7 +159,8 @@ class LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``family``, ``lang_pred`` and ``score`` of every row, also if it is repeated or has no id.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is any text if the model had no examples.
+    A text that is null or has no letter is ``und`` with score 0, and so is any text if the model had no examples. An
+    empty table gives no rows, and other columns are ignored whatever their names.
     """
     fields = pa.struct({"family": pa.string(), "lang_pred": pa.string(), "score": pa.float64()})
 

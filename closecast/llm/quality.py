@@ -125,7 +125,10 @@ class QualityModel:
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on) of every row, also repeated ones."""
+    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on) of every row, also repeated ones.
+
+    Null scores as the empty text, an empty table gives no rows, and other columns are ignored whatever their names.
+    """
     scored = in_small_batches(docs).select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

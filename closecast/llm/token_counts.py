@@ -51,7 +51,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, block_words: in
 
     The pre-tokens are the words between white space, each with the word-start mark before it. A pre-token has as many
     tokens as its most probable segmentation, or the shortest of several such. Every row gives one row, also if it is
-    repeated or has no id; null, empty and blank texts count 0.
+    repeated or has no id; null, empty and blank texts count 0. An empty table gives no rows, and other columns are
+    ignored whatever their names.
     """
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"(?U)\S+"), 0)
     counted = join_word_values(docs, words, lambda: _word_counter(vocabulary), block_words)

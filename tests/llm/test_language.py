@@ -3,7 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from closecast.llm.language import LanguageModel, identify_languages
+from closecast.llm.language import LanguageModel, Profile, Tournament, identify_languages
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 LABELLED = "doc_id long, text string, lang string"
@@ -49,6 +49,32 @@ def test_the_whole_of_a_very_long_text_counts(model):
     assert model.identify(text)[:2] == ("germanic", "sv")
 
 
+def round_robin(tournament: Tournament, profile: Profile) -> str:
+    """The winner by a full table of margins, from dense vectors."""
+    vector, margins = np.zeros(tournament.weights.shape[1]), np.diag([np.inf] * len(tournament.names))
+    vector[profile.features] = profile.values
+    for (first, second), weights in zip(tournament.duels, tournament.weights):
+        margins[first, second], margins[second, first] = weights @ vector, -weights @ vector
+    return min(zip(-(margins > 0).sum(axis=1), -margins.min(axis=1), tournament.names))[2]
+
+
+def test_mixed_and_very_long_texts_get_the_winners_of_a_plain_round_robin(spark, model):
+    random = Random(13)
+    mixtures = [sum(random.sample(list(SYLLABLES.values()), 3), ()) for _ in range(200)]
+    texts = [prose(random, 100_000 if number == 0 else 8, mixed) for number, mixed in enumerate(mixtures)]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        profile = Profile.of(texts[row.doc_id])
+        family = round_robin(model.families, profile)
+        assert (row.family, row.lang_pred) == (family, round_robin(model.languages[family], profile))
+
+
+@pytest.mark.parametrize(("margins", "winner"), [([1, -3, 2], "b"), ([1, -1, 1], "a")])
+def test_a_circle_of_wins_goes_to_the_closest_loser_and_then_to_the_first_name(margins, winner):
+    tournament = Tournament(dict.fromkeys("abc", []), seed=0)
+    tournament.weights[:, 0] = margins
+    assert tournament.winner(Profile(np.array([0]), np.ones(1)))[0] == winner
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     odd = [*ODD_ROWS, (1, "12 + 3 = 15 €"), (2, "ª")]
     found = identify_languages(documents(spark, odd), model).collect()

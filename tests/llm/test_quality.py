@@ -1,3 +1,4 @@
+import math
 from random import Random
 
 import numpy as np
@@ -73,6 +74,15 @@ def test_a_very_long_text_is_pooled_whole(model):
     assert model.vectors.pool(texts)[0] == pytest.approx(wanted, abs=1e-3)
 
 
+def test_scores_equal_the_network_worked_out_unit_by_unit(spark, rows, model, small_batches):
+    some, network = [*rows[:20], (20, prose(Random(9), 60_000))], model.network
+    for row in score_quality(documents(spark, some), model).collect():
+        inputs = (model.vectors.pool(pa.array([some[row.doc_id][1]]))[0] - network.centre) / network.scale
+        units = zip(network.weights["hidden"].T, network.weights["hidden_bias"], network.weights["output"])
+        logit = network.weights["output_bias"][0] + sum(out * math.tanh(sum(inputs * w) + b) for w, b, out in units)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit / model.temperature)), abs=1e-4)
+
+
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(10)
     logits = random.normal(0, 2, 20_000)

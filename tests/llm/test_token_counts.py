@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
-from closecast.llm.queries import PIECES_FILE, tokenizer_file
+from closecast.llm.queries import PIECES_FILE, read_table, tokenizer_file, unigram_token_counts
 from closecast.llm.token_counts import UNKNOWN_PENALTY, WORD_START, ForwardScorer, Trie, UnigramVocabulary, count_tokens
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words
+from tests.support import TINY
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,10 @@ def test_documents_sum_the_counts_of_their_words(spark, vocabulary, small_batche
 
 def test_an_empty_table_stays_empty(spark, vocabulary):
     assert not count_tokens(documents(spark, []), vocabulary).collect()
+
+
+def test_the_sample_documents_get_the_counts_of_exhaustive_search(spark, vocabulary):
+    count = exhaustive_counter(vocabulary)
+    split = [(row.doc_id, row.text.split()) for row in read_table(spark, TINY, "documents").collect()]
+    wanted = [(doc_id, len(own), sum(count(WORD_START + word) for word in own)) for doc_id, own in split]
+    assert bag(unigram_token_counts(spark, TINY)) == bag(wanted)
