@@ -7,6 +7,7 @@ So bars are never grouped by basket alone: only a basket's calendar, a list of d
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType
 
 from closecast.functions.sql import derive, named
 from closecast.operators.series import BAR_PLACE
@@ -59,16 +60,22 @@ def hand_out(numbered_members: DataFrame, basket_rows: DataFrame, **derived: str
     return parts.join(derive(copies, **derived).hint("shuffle_hash"), ["basket_id", "part"]).drop("part")
 
 
+def _is_of_days(rows: DataFrame) -> bool:
+    return rows.schema["calendar"].dataType.elementType == DateType()
+
+
 def schedule(numbered_members: DataFrame, basket_calendars: DataFrame) -> DataFrame:
     """Give each member its basket's ``calendar`` and ``n_tickers``; members of other baskets drop out.
 
     Entry k of ``steps_before`` counts the calendar's dates before the day that comes k days after its first, so
-    that a date's step can be looked up without a search.
+    that a date's step can be looked up without a search. A calendar of times is searched, and so has to be short.
     """
     steps_before = """
         flatten(transform(calendar, (day, step) ->
             array_repeat(step, coalesce(datediff(day, get(calendar, step - 1)), 1))))"""
     basket_rows = basket_calendars.select("basket_id", "n_tickers", "calendar")
+    if not _is_of_days(basket_rows):
+        return hand_out(numbered_members, basket_rows)
     return hand_out(numbered_members, basket_rows, steps_before=steps_before)
 
 
@@ -81,6 +88,8 @@ def align(member_bars: DataFrame) -> DataFrame:
     """
 
     def step_of(day: str) -> str:
+        if not _is_of_days(member_bars):
+            return f"size(filter(calendar, moment -> moment < {day}))"
         return f"coalesce(get(steps_before, greatest(datediff({day}, calendar[0]), 0)), size(calendar))"
 
     spans = derive(

@@ -56,6 +56,18 @@ def lineage(watchlist: DataFrame, versions: DataFrame, runs: DataFrame, datasets
     return trace(basket_ids(watchlist).join(live_versions(versions), "basket_id", "left"), runs, datasets)
 
 
+def lineage_at_interval(
+    watchlist: DataFrame, versions: DataFrame, runs: DataFrame, datasets: DataFrame, minutes: int
+) -> DataFrame:
+    """:func:`lineage` of each basket's highest version for bars of some minutes. The alias belongs to daily models."""
+    trained = runs.where(f"run_status = 'FINISHED' AND endswith(model_type, '@{minutes}min')")
+    own = numbered_versions(versions).join(trained, ["basket_id", "model_run_id"], "left_semi")
+    newest = top_rows(own, ["basket_id"], "version DESC")
+    chosen = newest.selectExpr("basket_id", "version AS live_version", "model_run_id")
+    traced = trace(basket_ids(watchlist).join(chosen, "basket_id", "left"), runs, datasets, no_version="no_version")
+    return derive(traced, model_type=ARCHITECTURE)
+
+
 def trace(chosen: DataFrame, runs: DataFrame, datasets: DataFrame, no_version: str = "no_alias") -> DataFrame:
     """Follow each row's ``live_version`` and ``model_run_id`` on to the run and its dataset."""
 

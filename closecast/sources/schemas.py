@@ -423,6 +423,42 @@ MONITORING_DECISIONS = TableSpec(
         "model_run_id": "string",
     },
 )
+_INTRADAY_MODEL = {"interval_minutes": "int", "basket_id": "bigint", "model_run_id": "string"}
+INTRADAY_FORECASTS = TableSpec(
+    "intraday_forecasts",
+    key=(*_INTRADAY_MODEL, "ticker", "last_start"),
+    columns={
+        **_INTRADAY_MODEL,
+        "ticker": "string",
+        "last_start": "timestamp_ntz",
+        "last_close": "double",
+        "predicted_price": "double",
+    },
+    dated_by="last_start",
+)
+INTRADAY_PERFORMANCE_LOG = TableSpec(
+    "intraday_performance_log",
+    key=INTRADAY_FORECASTS.key,
+    columns={
+        **INTRADAY_FORECASTS.columns,
+        "actual_start": "timestamp_ntz",
+        **dict.fromkeys(("actual_price", "mae", "mape", "direction_accuracy"), "double"),
+    },
+    dated_by="last_start",
+)
+INTRADAY_DECISIONS = TableSpec(
+    "intraday_decisions",
+    key=tuple(_INTRADAY_MODEL),
+    columns={
+        **_INTRADAY_MODEL,
+        "n_predicted": "bigint",
+        "n_scored": "bigint",
+        "worst_mape": "double",
+        "worst_direction_accuracy": "double",
+        "n_breaches": "bigint",
+        "retrain": "boolean",
+    },
+)
 RETRAIN_REQUESTS = TableSpec(
     "retrain_requests", key=("basket_id",), columns={"basket_id": "bigint", "n_breaches": "bigint"}
 )
