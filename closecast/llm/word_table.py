@@ -138,19 +138,34 @@ def _parcels(block: pa.Table, n_buckets: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(parcels, _PARCEL_FIELDS)
 
 
+def _gathered(
+    batches: Iterator[pa.RecordBatch], least_words: Callable[[], int]
+) -> Iterator[tuple[list[dict], list[pa.Array]]]:
+    """The requests and their words, from as many batches at a time as it takes to reach ``least_words``."""
+    requests, asked, n_words = [], [], 0
+    for batch in batches:
+        for request in batch.filter(batch["reply_to"].is_valid()).to_pylist():
+            lengths, data = request.pop("parts")
+            requests.append(request)
+            asked.append(from_bytes(np.frombuffer(zstandard.decompress(data), np.uint8), offsets_of(_unpack(lengths))))
+            n_words += len(asked[-1])
+        if requests and n_words >= least_words():
+            yield requests, asked
+            requests, asked, n_words = [], [], 0
+    if requests:
+        yield requests, asked
+
+
 def _answer(batches: Iterator[pa.RecordBatch], make_solver: Callable[[], Solver]) -> Iterator[pa.RecordBatch]:
-    """Join the words that blocks ask for to this task's part of the distinct-word table, which grows as needed."""
+    """Join the words that blocks ask for to this task's part of the distinct-word table, which grows as needed.
+
+    A search hashes the whole table. So it waits until as many words are asked for as the table holds, which keeps the
+    total cost in proportion to the requests, and the memory to the table.
+    """
     solve = None
     known_words, known_values = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.int32()))
-    for batch in batches:
-        requests = batch.filter(batch["reply_to"].is_valid()).to_pylist()
-        if not requests:
-            continue
+    for requests, asked in _gathered(batches, lambda: len(known_words)):
         solve = solve or make_solver()
-        asked = [
-            from_bytes(np.frombuffer(zstandard.decompress(data), np.uint8), offsets_of(_unpack(lengths)))
-            for lengths, data in (request["parts"] for request in requests)
-        ]
         distinct = pa.chunked_array(asked).unique()
         new = distinct.filter(pc.invert(pc.is_in(distinct, known_words)))
         if len(new):
