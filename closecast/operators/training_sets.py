@@ -29,6 +29,7 @@ SET_STEPS = Series(("basket_id", "set_name", "ticker"), "step_no")
 
 _STEP_COLUMNS = (*MEMBER_KEY, "ticker_idx", "step_no", "bar_date", "set_name")
 _TARGET_SCALE = ("target_price", "target_low", "target_span", "last_close")
+_BOUNDS = ("range_mins", "range_maxs")
 
 
 @dataclass(frozen=True)
@@ -155,7 +156,8 @@ def scale_steps(steps: DataFrame, split: Split, features: Sequence[str] = FEATUR
 
     A test set that is too short for a single sample is left out. So that models need no join with the scalers, a step
     also holds the unscaled ``target_price``, its ``target_low`` and ``target_span``, its close on that scale as
-    ``last_close``, and in bit ``n`` of ``varied`` whether feature ``n`` varied in training at all.
+    ``last_close``, and in bit ``n`` of ``varied`` whether feature ``n`` varied in training at all. A member's first
+    step carries the ranges that were used, for :func:`scalers_of`.
     """
     sampled = derive(steps.where(split.is_trainable), train_steps=split.train_steps).where(
         f"step_no < train_steps OR n_steps - train_steps >= {split.sample_steps}"
@@ -167,27 +169,46 @@ def scale_steps(steps: DataFrame, split: Split, features: Sequence[str] = FEATUR
         set_name="IF(step_no < train_steps, 'train', 'test')",
     ).select(*_STEP_COLUMNS, "is_input", "is_label", *features, TARGET)
     added = ", ".join(f"{name} double" for name in (*features, TARGET, *_TARGET_SCALE))
-    schema = f"{marked.select(*_STEP_COLUMNS).schema.toDDL()}, {added}, varied bigint"
+    bounds = ", ".join(f"{name} array<double>" for name in _BOUNDS)
+    schema = f"{marked.select(*_STEP_COLUMNS).schema.toDDL()}, {added}, varied bigint, {bounds}"
     return marked.mapInArrow(lambda batches: _scale_members(batches, features), schema)
 
 
+def scalers_of(scaled_steps: DataFrame) -> DataFrame:
+    """The rows of :func:`fit_scalers`, from stored :func:`scale_steps` and without reading any of their features."""
+    return scaled_steps.where("set_name = 'train' AND step_no = 0").select(
+        *MEMBER_KEY,
+        "ticker_idx",
+        *named(
+            n_features="size(range_mins) - 1",
+            feature_mins="slice(range_mins, 1, size(range_mins) - 1)",
+            feature_maxs="slice(range_maxs, 1, size(range_maxs) - 1)",
+            target_min="element_at(range_mins, -1)",
+            target_max="element_at(range_maxs, -1)",
+        ),
+    )
+
+
 def _scale_members(batches: Iterable[pa.RecordBatch], features: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """One pass over steps that are sorted by member. It costs half as much as 72 window aggregates would."""
     for batch, runs in whole_runs(batches, MEMBER_KEY):
         starts, lengths = [run.start for run in runs], [run.stop - run.start for run in runs]
         is_input, is_label = to_vector(batch, "is_input"), to_vector(batch, "is_label")
-        columns, varied = {}, np.zeros(len(runs), np.int64)
+        columns, ranges, varied = {}, [], np.zeros(len(runs), np.int64)
         for position, name in enumerate([*features, TARGET]):
             values = to_vector(batch, name)
             seen = np.where(is_label if name == TARGET else is_input, values, np.nan)
             lows, highs = np.fmin.reduceat(seen, starts), np.fmax.reduceat(seen, starts)
             low, width = np.repeat(lows, lengths), np.repeat(np.where(lows < highs, highs - lows, 1), lengths)
             columns[name] = (values - low) / width
+            ranges.append((lows, highs))
             varied |= (lows < highs) << position
         # The target came last, so these are its values and its scale.
         columns |= zip(_TARGET_SCALE, (values, low, width, (to_vector(batch, "close_price") - low) / width))
         kept = {name: batch[name] for name in _STEP_COLUMNS}
-        yield pa.record_batch(kept | columns | {"varied": np.repeat(varied, lengths)})
+        offsets = np.append(0, np.cumsum(to_vector(batch, "step_no") == 0)) * len(ranges)
+        bounds = (pa.ListArray.from_arrays(offsets, np.column_stack(side).ravel()) for side in zip(*ranges))
+        yield pa.record_batch(kept | columns | {"varied": np.repeat(varied, lengths)} | dict(zip(_BOUNDS, bounds)))
 
 
 def samples(scaled_steps: DataFrame, length: int, horizon: int = 1, **inputs: str) -> DataFrame:

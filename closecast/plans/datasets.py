@@ -59,12 +59,12 @@ class Dataset:
         """Write the scalers and the scaled sets, in place of any others of this dataset."""
         store, run_id, steps, origin = self.store, self.run_id, self.steps(), self._origin(split)
         too_short = steps.where(f"step_no = 0 AND ticker_idx = 0 AND NOT ({split.is_trainable})").select("basket_id")
-        scaled, *_ = in_parallel(
+        scaled, _ = in_parallel(
             store.spark,
             lambda: store.runs(SCALED_SETS).write(run_id, training_sets.scale_steps(steps, split), origin),
-            lambda: store.runs(SCALERS).write(run_id, training_sets.fit_scalers(steps, split), origin),
             lambda: store.report(f"training_sets-{run_id}", derive(too_short, finding="'too_short'")),
         )
+        store.runs(SCALERS).write(run_id, training_sets.scalers_of(scaled), origin)
         return scaled
 
     def ensure_sets(self, split: Split) -> None:

@@ -297,6 +297,7 @@ SCALED_SETS = TableSpec(
         **_FEATURES,
         **dict.fromkeys(("target", "target_price", "target_low", "target_span", "last_close"), "double"),
         "varied": "bigint",
+        **dict.fromkeys(("range_mins", "range_maxs"), "array<double>"),
         "set_name": "string",
     },
     partition_by=("set_name",),

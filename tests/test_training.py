@@ -18,7 +18,18 @@ from closecast.sources import schemas
 from closecast.sources.store import Store
 from closecast.sources.tables import MissingTableError
 from tests.brute_force import median_percentage_error, with_expected_samples
-from tests.support import SMALL, assert_same_rows, by_key, deliver, expected, frame, json_lines, random_walk, read_input
+from tests.support import (
+    SMALL,
+    assert_same_rows,
+    by_key,
+    deliver,
+    expected,
+    frame,
+    json_lines,
+    plan_of,
+    random_walk,
+    read_input,
+)
 
 RUN = DEFAULTS.run_id
 SAMPLE_KEY = ["basket_id", "sample_no", "ticker"]
@@ -54,6 +65,13 @@ def test_stored_steps_expand_to_full_samples(tuned, awkward):
         assert [inputs.mean(), inputs[-1, 3], sample["label_scaled"]] == pytest.approx(wanted)
 
 
+def test_the_scaling_pass_saves_the_ranges_of_a_separate_fit(tuned, as_if_large):
+    dataset, split = datasets.Dataset(tuned, RUN), Split.of(DEFAULTS)
+    scaled_steps, scalers = dataset.sets(split)
+    assert_same_rows(scalers, training_sets.fit_scalers(dataset.steps(), split), tolerance=0)
+    assert scalers.count() and "close_price" not in plan_of(training_sets.scalers_of(scaled_steps))
+
+
 def test_runs_are_replaced_one_by_one_and_small_sets_are_left_out(spark, inputs, store_dir):
     deliver(inputs, schemas.WATCHLIST, [{"basket_id": 1, "list_pos": 0, "ticker": "A"}])
     deliver(inputs, schemas.DAILY_BARS, random_walk("B", 210, 2))
