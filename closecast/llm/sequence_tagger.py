@@ -29,6 +29,9 @@ _IMPOSSIBLE = -1e4
 # forgotten the start of its window by the end of the overlap.
 _MAX_KEPT = 0.9
 
+# The width of each gate's range. That of the update runs from -1 to 1.
+_GATE_SPANS = np.repeat(np.float32([1, _MAX_KEPT, 1, 2]), _HIDDEN)[:, None]
+
 # In training, this many short windows in a row hand their state on.
 _WINDOWS_PER_RUN = 8
 
@@ -37,6 +40,14 @@ def symbols_of(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), BEYOND_ASCII).astype(np.uint8)
 
 
+def _squash(exponents: np.ndarray, span: ArrayLike) -> np.ndarray:
+    """``span * (1 + tanh(x)) / 2`` in place of ``exponents = -2x``. Numpy's own ``tanh`` is slow on some processors."""
+    with np.errstate(over="ignore"):
+        np.exp(exponents, out=exponents)
+    exponents += 1
+    return np.divide(span, exponents, out=exponents)
+
+
 class _Step(NamedTuple):
     inputs: np.ndarray
     gates: np.ndarray
@@ -138,18 +149,15 @@ class SequenceTagger:
 
     def _steps(self, windows: np.ndarray, state: ArrayLike = 0.0, cell: ArrayLike = 0.0) -> Iterator[_Step]:
         """Step ``n`` reads the ``n``-th symbol from the left and the ``n``-th from the right."""
+        exponents = -2 * self.weights["recurrent"]
         for symbols in np.stack([windows, windows[::-1]], axis=1):
             inputs = np.empty((2, _EMBEDDING + _HIDDEN + 1, windows.shape[1]), np.float32)
             inputs[:, :_EMBEDDING] = self.weights["embedding"].take(symbols, axis=0).mT
             inputs[:, _STATE], inputs[:, -1] = state, 1
-            gates = self.weights["recurrent"] @ inputs
-            np.tanh(gates, out=gates)
-            sigmoids = gates[:, : _UPDATE.start]
-            sigmoids *= 0.5
-            sigmoids += 0.5
-            gates[:, _FORGET_GATE] *= _MAX_KEPT
+            gates = _squash(exponents @ inputs, _GATE_SPANS)
+            gates[:, _UPDATE] -= 1
             old_cell, cell = cell, gates[:, _FORGET_GATE] * cell + gates[:, _INPUT_GATE] * gates[:, _UPDATE]
-            squashed_cell = np.tanh(cell)
+            squashed_cell = _squash(-2 * cell, 2) - 1
             state = gates[:, _OUTPUT_GATE] * squashed_cell
             yield _Step(inputs, gates, old_cell, squashed_cell, state)
 
