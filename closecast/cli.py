@@ -27,7 +27,7 @@ def _basket_and_version(text: str) -> tuple[int, int]:
 # The options that only some jobs take, by the name of the job's parameter.
 _JOB_OPTIONS = {
     "dataset_run_id": {"help": "the stored dataset to work on, such as 20250313_020000"},
-    "requested_by": {"help": "retrain only the baskets that the weekday run with this id asked for"},
+    "requested_by": {"help": "retrain only the baskets that the weekday or monitoring run with this id asked for"},
     "params": {"type": RidgeSettings.from_json, "help": "ridge settings for all baskets, as JSON"},
     "export_json": {"action": "store_true", "help": "also write the best settings as JSON files"},
     "model_type": {"help": "the kind of model to fit"},

@@ -34,6 +34,11 @@ def type_at_interval(minutes: int | None) -> str:
     return f"concat(model_type, '@{minutes}min')" if minutes else "model_type"
 
 
+def alias_at_interval(minutes: int) -> str:
+    """The alias of the live version for bars of that length. Plain Production belongs to daily models."""
+    return f"{PRODUCTION}@{minutes}min"
+
+
 def last_score(metric: str) -> str:
     """The score that a run last logged under ``metric``, or null."""
     return f"try_element_at(filter(metrics, entry -> entry.metric = {literal(metric)}), -1).score"
@@ -59,11 +64,11 @@ def lineage(watchlist: DataFrame, versions: DataFrame, runs: DataFrame, datasets
 def lineage_at_interval(
     watchlist: DataFrame, versions: DataFrame, runs: DataFrame, datasets: DataFrame, minutes: int
 ) -> DataFrame:
-    """:func:`lineage` of each basket's highest version for bars of some minutes. The alias belongs to daily models."""
+    """:func:`lineage` of each basket's version for bars of some minutes: that with their alias, else the highest."""
     trained = runs.where(f"run_status = 'FINISHED' AND endswith(model_type, '@{minutes}min')")
     own = numbered_versions(versions).join(trained, ["basket_id", "model_run_id"], "left_semi")
-    newest = top_rows(own, ["basket_id"], "version DESC")
-    chosen = newest.selectExpr("basket_id", "version AS live_version", "model_run_id")
+    live = top_rows(own, ["basket_id"], f"alias_name <=> '{alias_at_interval(minutes)}' DESC, version DESC")
+    chosen = live.selectExpr("basket_id", "version AS live_version", "model_run_id")
     traced = trace(basket_ids(watchlist).join(chosen, "basket_id", "left"), runs, datasets, no_version="no_version")
     return derive(traced, model_type=ARCHITECTURE)
 
@@ -211,12 +216,12 @@ def with_winning_version(decisions: DataFrame, versions: DataFrame) -> DataFrame
     return derive(joined, won_version="IF(promote, won_version, NULL)")
 
 
-def alias_changes(versions: DataFrame, targets: DataFrame) -> DataFrame:
-    """The version rows to rewrite so that only each target basket's ``new_version`` is in Production."""
+def alias_changes(versions: DataFrame, targets: DataFrame, alias: str = PRODUCTION) -> DataFrame:
+    """The version rows to rewrite so that only each target basket's ``new_version`` carries the alias."""
     is_target = "version_no = string(new_version)"
     affected = versions.join(targets.select("basket_id", "new_version").dropna(), "basket_id")
-    wrong = affected.where(f"({is_target}) != (alias_name <=> '{PRODUCTION}')")
-    return derive(wrong, alias_name=f"IF({is_target}, '{PRODUCTION}', NULL)").drop("new_version")
+    wrong = affected.where(f"({is_target}) != (alias_name <=> '{alias}')")
+    return derive(wrong, alias_name=f"IF({is_target}, '{alias}', NULL)").drop("new_version")
 
 
 def next_versions(new_runs: DataFrame, versions: DataFrame, created_at: datetime) -> DataFrame:

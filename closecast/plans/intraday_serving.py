@@ -35,7 +35,8 @@ from closecast.sources.tables import days_between
 LOOK_BACK_DAYS = 30
 
 
-def _first_day(settings: Settings, days: int) -> date:
+def first_day(settings: Settings, days: int) -> date:
+    """Where a look-back of so many days begins."""
     if days < 0:
         raise ValueError("days must not be negative")
     return settings.today - timedelta(days=days)
@@ -80,14 +81,14 @@ def intraday_prediction(
     intervals: Sequence[int] = (1, 5),
     days: int = LOOK_BACK_DAYS,
 ) -> DataFrame:
-    """Forecast with each basket's newest version for bars of some minutes, and add the prices to the stored forecasts.
+    """Forecast with each basket's live version for bars of some minutes, and add the prices to the stored forecasts.
 
     The job sees what was known at the settings' date and start time: the trades of the last ``days`` days that had
     arrived, in the bars that had ended. So any moment can be replayed, and repeating one adds nothing. A forecast is
     kept under ``last_start``, the start of its basket's newest bar. Baskets without such a version, or whose members
     have traded too little, are reported as findings. The daily predictions are not touched.
     """
-    return _publish(Store(spark, input_dir, store_dir), settings, _first_day(settings, days), intervals)
+    return _publish(Store(spark, input_dir, store_dir), settings, first_day(settings, days), intervals)
 
 
 def _errors(store: Store, settings: Settings, since: date, minutes: int) -> DataFrame:
@@ -123,4 +124,4 @@ def intraday_monitoring(
     again. A model should be retrained if any member's mean error or share of right directions breaks its limit. A store
     without intraday forecasts is refused.
     """
-    return _monitor(Store(spark, input_dir, store_dir), settings, _first_day(settings, days), intervals)
+    return _monitor(Store(spark, input_dir, store_dir), settings, first_day(settings, days), intervals)

@@ -460,6 +460,21 @@ INTRADAY_DECISIONS = TableSpec(
         "retrain": "boolean",
     },
 )
+INTRADAY_PROMOTIONS = TableSpec(
+    "intraday_promotions",
+    key=("interval_minutes", "basket_id"),
+    columns={
+        "interval_minutes": "int",
+        "basket_id": "bigint",
+        "trained": "boolean",
+        "n_compared": "bigint",
+        "candidate_mape": "double",
+        "incumbent_mape": "double",
+        "promoted": "boolean",
+        "old_version": "int",
+        "new_version": "int",
+    },
+)
 RETRAIN_REQUESTS = TableSpec(
     "retrain_requests", key=("basket_id",), columns={"basket_id": "bigint", "n_breaches": "bigint"}
 )
