@@ -1,7 +1,7 @@
 """Comparing a live model with its challenger on the very same samples.
 
 Logged test errors stem from different stretches of time, and within a day the market's own moves differ between
-stretches by far more than models do. So the live model is run again, with its own scalers, on the challenger's test set.
+stretches more than models do. So the live model is run again, with its own scalers, on the challenger's test set.
 """
 
 from __future__ import annotations

@@ -73,7 +73,7 @@ class _Cycle:
         return registry.lineage_at_interval(self.store.read(WATCHLIST), *registered, self.minutes)
 
     def _requests(self, requested_by: str | None) -> DataFrame:
-        """The baskets to retrain, with their live versions. Errors of a model that is no longer live ask for nothing."""
+        """The baskets to retrain, with their live versions. Errors of a replaced model ask for nothing."""
         baskets = derive(self._lineage(), live_score="double(NULL)")
         if not requested_by:
             return baskets
@@ -119,9 +119,9 @@ def intraday_retraining(
 ) -> DataFrame:
     """Train new models for bars of some minutes, and promote those that beat the live ones on the same samples.
 
-    The job sees the trades of the last ``days`` days that were known at the settings' date and start time. Each interval
-    has an alias of its own, such as ``Production@5min``, which moves only after the comparison. ``requested_by`` is the
-    id of an intraday monitoring run, and limits the job to the baskets whose live model that run wants retrained.
+    The job sees the trades of the last ``days`` days that were known at the settings' date and start time. Each
+    interval has its own alias, such as ``Production@5min``, which moves only after the comparison. ``requested_by`` is
+    the id of an intraday monitoring run, and limits the job to the baskets whose live model that run wants retrained.
 
     Returns one row per interval and such basket; one that cannot be trained keeps its version. A stopped run goes on
     where it was, and registers nothing twice.

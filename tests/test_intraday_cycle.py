@@ -44,8 +44,8 @@ def deliver(spark, folder) -> None:
         for minute, price in enumerate(prices.tolist()):
             for second, offset in enumerate((0.1, -0.1, 0.0)):
                 moment = datetime(2025, 3, 12) + timedelta(minutes=minute, seconds=second)
-                times = {"traded_at": moment, "received_at": moment}
-                trades.append({"tick_id": len(trades), "ticker": ticker, "price": price + offset, "quantity": 5} | times)
+                trade = {"tick_id": len(trades), "ticker": ticker, "price": price + offset, "quantity": 5}
+                trades.append(trade | {"traded_at": moment, "received_at": moment})
     listed = [
         {"basket_id": basket, "list_pos": position, "ticker": ticker}
         for basket, tickers in BASKETS.items()
@@ -125,15 +125,16 @@ def test_both_scores_equal_a_plain_run_on_the_new_test_steps(day):
     store = day.store
     steps = Dataset(store, f"{EVENING.run_id}-1min").steps().toArrow().to_pandas().sort_values("step_no")
     runs = store.read(schemas.MODEL_VERSIONS).join(store.read(schemas.MODEL_RUNS), ["basket_id", "model_run_id"])
-    models, tensors = by_key(runs, "basket_id", "version_no"), stored_tensors(store.read(schemas.MODEL_WEIGHTS).toArrow())
+    models = by_key(runs, "basket_id", "version_no")
+    tensors = stored_tensors(store.read(schemas.MODEL_WEIGHTS).toArrow())
     ranges = by_key(store.read(schemas.SCALER_RANGES), "dataset_run_id", "ticker", "feature")
 
     for basket, row in day.second.items():
         test = steps[(steps.basket_id == basket) & (steps.step_no >= steps.n_steps * 4 // 5)]
         values = np.array([test[test.ticker == ticker][[*FEATURES, TARGET]] for ticker in BASKETS[basket]])
         for score, version in (("incumbent_mape", row["old_version"]), ("candidate_mape", row["old_version"] + 1)):
-            model = models[basket, str(version)]
-            saved = [[ranges[model["dataset_run_id"], t, name] for name in (*FEATURES, TARGET)] for t in BASKETS[basket]]
+            model, tickers = models[basket, str(version)], BASKETS[basket]
+            saved = [[ranges[model["dataset_run_id"], t, name] for name in (*FEATURES, TARGET)] for t in tickers]
             low, high = (np.array([[one[side] for one in own] for own in saved]) for side in ("data_min", "data_max"))
             span = np.where(high > low, high - low, 1)
             inputs = ((values - low[:, None]) / span[:, None])[:, :-1, :-1]
@@ -150,7 +151,8 @@ def test_a_model_whose_ticker_is_gone_gives_no_forecasts(day):
 
 
 def test_a_tie_keeps_the_incumbent_and_a_gap_loses(spark):
-    rows = [(1, "A", 11.0, 11.0), (2, "A", 12.0, 10.0), (2, "NEW", 12.0, None), (3, "A", 10.0, 12.0), (3, "B", None, 9.0)]
+    rows = [(1, "A", 11.0, 11.0), (2, "A", 12.0, 10.0), (2, "NEW", 12.0, None)]
+    rows += [(3, "A", 10.0, 12.0), (3, "B", None, 9.0)]
     both = spark.createDataFrame(rows, "basket_id int, ticker string, candidate double, incumbent double")
     candidates, incumbents = (
         both.selectExpr("basket_id", "ticker", "0 AS step_no", "10D AS actual_price", f"{side} AS predicted_price")
