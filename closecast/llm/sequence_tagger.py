@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 from numpy.typing import ArrayLike
 
 from closecast.llm.learning import Weights, descend
@@ -35,6 +36,11 @@ _GATE_SPANS = np.repeat(np.float32([1, _MAX_KEPT, 1, 2]), _HIDDEN)[:, None]
 # In training, this many short windows in a row hand their state on.
 _WINDOWS_PER_RUN = 8
 
+# With 512-bit vectors numpy's ``tanh`` is faster than its ``exp``.
+_HAS_FAST_TANH = any(
+    kernel["current"].startswith(("AVX512", "X86_V4")) for kernel in opt_func_info("^tanh$").get("tanh", {}).values()
+)
+
 
 def symbols_of(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), BEYOND_ASCII).astype(np.uint8)
@@ -48,6 +54,12 @@ def _squash(exponents: np.ndarray, span: ArrayLike) -> np.ndarray:
     return np.divide(span, exponents, out=exponents)
 
 
+def _tanh(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    if _HAS_FAST_TANH:
+        return np.tanh(values, out=out)
+    return np.subtract(_squash(np.multiply(values, -2, out=out), 2), 1, out=out)
+
+
 class _Step(NamedTuple):
     inputs: np.ndarray
     gates: np.ndarray
@@ -80,10 +92,11 @@ class SequenceTagger:
     def decode(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Viterbi. For each window whose best path holds a span: its number, its tags, and their margins over tag 0."""
         transitions = self.weights["transitions"]
-        emissions = self._emissions(windows, self._steps(windows))
-        best = emissions.copy()
+        emissions = self._emissions(windows, self._states(windows))
+        best, moves = emissions.copy(), np.repeat(transitions[:, :, None], windows.shape[1], axis=2)
+        paths = np.empty_like(moves)
         for position in range(1, len(best)):
-            best[position] += (best[position - 1][:, None] + transitions[:, :, None]).max(axis=0)
+            best[position] += np.add(best[position - 1][:, None], moves, out=paths).max(axis=0)
         all_outside = emissions[0, 0].copy()
         for outside in emissions[1:, 0]:
             all_outside = outside + (all_outside + transitions[0, 0])
@@ -120,7 +133,7 @@ class SequenceTagger:
 
     def _backward(self, windows: np.ndarray, tags: np.ndarray, steps: list[_Step]) -> tuple[float, Weights]:
         n_windows = windows.shape[1]
-        loss, errors, transition_errors = self._crf_errors(self._emissions(windows, iter(steps)), tags)
+        loss, errors, transition_errors = self._crf_errors(self._emissions(windows, (step.state for step in steps)), tags)
         slopes = {name: np.zeros_like(values) for name, values in self.weights.items()}
         slopes["transitions"] += transition_errors
         slopes["bias"] += errors.sum(axis=(0, 2))[:, None]
@@ -161,10 +174,32 @@ class SequenceTagger:
             state = gates[:, _OUTPUT_GATE] * squashed_cell
             yield _Step(inputs, gates, old_cell, squashed_cell, state)
 
-    def _emissions(self, windows: np.ndarray, steps: Iterator[_Step]) -> np.ndarray:
-        emissions = np.tile(self.weights["bias"], (len(windows), 1, windows.shape[1]))
-        for number, step in enumerate(steps):
-            from_left, from_right = self.weights["output"] @ step.state
+    def _states(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+        """The states of :meth:`_steps` without what training needs. Each overwrites the one before."""
+        inputs = np.zeros((2, _EMBEDDING + _HIDDEN + 1, windows.shape[1]), np.float32)
+        inputs[:, -1] = 1
+        # Gate by gate, so that each is one contiguous block for both directions.
+        gates = np.empty((4, _HIDDEN, 2, windows.shape[1]), np.float32)
+        by_direction = gates.reshape(4 * _HIDDEN, 2, -1).swapaxes(0, 1)
+        (taken, kept, shown, update), cell = gates, np.zeros_like(gates[0])
+        for symbols in np.stack([windows, windows[::-1]], axis=1):
+            inputs[:, :_EMBEDDING] = self.weights["embedding"].take(symbols, axis=0).mT
+            np.matmul(self.weights["recurrent"], inputs, out=by_direction)
+            _tanh(gates, gates)
+            gates[:3] += 1
+            cell *= kept
+            cell *= _MAX_KEPT
+            cell += np.multiply(taken, update, out=taken)
+            cell *= 0.5
+            shown *= _tanh(cell, update)
+            shown *= 0.5
+            inputs[:, _STATE] = shown.swapaxes(0, 1)
+            yield inputs[:, _STATE]
+
+    def _emissions(self, windows: np.ndarray, states: Iterator[np.ndarray]) -> np.ndarray:
+        emissions = np.broadcast_to(self.weights["bias"], (len(windows), self.n_tags, windows.shape[1])).copy()
+        for number, state in enumerate(states):
+            from_left, from_right = self.weights["output"] @ state
             emissions[number] += from_left
             emissions[-1 - number] += from_right
         return emissions

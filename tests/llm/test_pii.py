@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from closecast.llm import pii
+from closecast.llm import pii, sequence_tagger
 from closecast.llm.pii import OVERLAP, WINDOW, Proposal, find_personal_data, mask_personal_data, reconcile
 from closecast.llm.pii_rules import Span, rule_spans
 from closecast.llm.pii_training import fit_tagger
@@ -93,6 +93,14 @@ def test_gradients_equal_finite_differences(random_tagger):
         assert (losses[0] - losses[1]) / 2 == pytest.approx((slopes[name] * direction).sum(), rel=0.01, abs=1e-6), name
 
 
+@pytest.mark.parametrize("has_fast_tanh", [True, False])
+def test_decoding_goes_through_the_states_of_training(monkeypatch, has_fast_tanh):
+    monkeypatch.setattr(sequence_tagger, "_HAS_FAST_TANH", has_fast_tanh)
+    network, windows = SequenceTagger(2), np.random.default_rng(19).integers(0, 130, (WINDOW, 5))
+    for state, step in zip(network._states(windows), network._steps(windows), strict=True):
+        np.testing.assert_allclose(state, step.state, atol=1e-5)
+
+
 def test_viterbi_finds_the_likeliest_of_all_paths(random_tagger):
     windows = np.random.default_rng(17).integers(0, 130, (4, 12))
     decoded = {number: tuple(tags) for number, tags, _ in random_tagger.decode(windows)}
