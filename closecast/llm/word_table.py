@@ -9,7 +9,8 @@ on pre-aggregated, compressed parcels:
    that are not in it yet, and answers each block. However frequent a word is, it arrives once per block.
 3. Each layout meets its answers, and puts them in place.
 
-There is one bucket per shuffle partition, and a task holds one block or one bucket's share of the vocabulary.
+The number of buckets grows with the corpus, and each has a shuffle partition to itself. So a task holds one block or one
+bucket's share of the vocabulary.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
@@ -39,11 +40,15 @@ from closecast.llm.batches import (
     serialize,
     spread,
 )
-from closecast.runtime import task_count
+from closecast.runtime import input_bytes, task_count, tasks_for
 
 BLOCK_WORDS = 2_000_000
 _WORDS_PER_STEP = 100_000
 
+# The stored text that one bucket serves. Each block sends a parcel to each bucket, so their number has a ceiling.
+BYTES_PER_BUCKET = 48 << 20
+_MAX_BUCKETS_PER_TASK = 64
+
 # Turns distinct words into one list of non-negative integers each.
 Solver = Callable[[list[str]], pa.ListArray]
 
@@ -61,12 +66,14 @@ def join_word_values(
 
     ``words`` is a non-null array of strings. ``make_solver`` runs once in each task that has words to solve.
     """
-    n_buckets = task_count(docs.sparkSession)
+    spark = docs.sparkSession
+    n_buckets = min(tasks_for(spark, input_bytes(docs), BYTES_PER_BUCKET), _MAX_BUCKETS_PER_TASK * task_count(spark))
+    addresses = _bucket_addresses(spark, n_buckets)
     schema = StructType(docs.select("doc_id").schema.fields).add("values", ArrayType(IntegerType()))
     fields = to_arrow_schema(schema)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parcels(block, n_buckets) for block in _blocks(batches, block_words))
+        return (_parcels(block, addresses) for block in _blocks(batches, block_words))
 
     def assemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
         documents = _assemble(layouts, answers, fields)
@@ -84,6 +91,13 @@ def join_word_values(
     return blocks.applyInArrow(assemble, schema)
 
 
+def _bucket_addresses(spark: SparkSession, n_partitions: int) -> list[str]:
+    """One address that hashes to each partition. Mere numbers would leave a third idle and give others several."""
+    candidates = spark.range(0, 32 * n_partitions, 1, 1).select(F.col("id").cast("string").alias("address"))
+    chosen = candidates.groupBy(F.pmod(F.hash("address"), n_partitions)).agg(F.min("address"))
+    return sorted(address for _, address in chosen.collect())
+
+
 def _pack(numbers: np.ndarray | pa.Array) -> bytes:
     """Compress 32-bit integers. Bytes of equal significance are put together, where the high ones all but vanish."""
     return zstandard.compress(np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
@@ -114,7 +128,7 @@ def _buckets(words: pa.Array, n_buckets: int) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, as_list(stems)), np.int64) % n_buckets
 
 
-def _parcels(block: pa.Table, n_buckets: int) -> pa.RecordBatch:
+def _parcels(block: pa.Table, addresses: list[str]) -> pa.RecordBatch:
     """The layout of a block, and its distinct words by bucket."""
     coded = pc.list_flatten(block["words"]).dictionary_encode().combine_chunks()
     codes = coded.indices.to_numpy()
@@ -122,7 +136,7 @@ def _parcels(block: pa.Table, n_buckets: int) -> pa.RecordBatch:
     by_frequency = np.argsort(-np.bincount(codes), kind="stable")
     positions = np.argsort(by_frequency).astype(np.int32)[codes]
     words = coded.dictionary.take(by_frequency).cast(pa.large_binary())
-    buckets = _buckets(words, n_buckets)
+    buckets = _buckets(words, len(addresses))
 
     ids = pa.record_batch({"doc_id": block["doc_id"].combine_chunks()})
     layout = [serialize(ids), _pack(pc.list_value_length(block["words"])), _pack(positions), _pack(buckets)]
@@ -134,7 +148,7 @@ def _parcels(block: pa.Table, n_buckets: int) -> pa.RecordBatch:
     for bucket, start, size in zip(used.tolist(), offsets_of(sizes), sizes):
         data, offsets = bytes_of(words.slice(start, size))
         parts = [_pack(np.diff(offsets)), zstandard.compress(data.tobytes())]
-        parcels.append({"address": str(bucket), "reply_to": address, "bucket": bucket, "parts": parts})
+        parcels.append({"address": addresses[bucket], "reply_to": address, "bucket": bucket, "parts": parts})
     return pa.RecordBatch.from_pylist(parcels, _PARCEL_FIELDS)
 
 

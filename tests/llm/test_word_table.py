@@ -2,8 +2,10 @@ from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from closecast.llm import word_table
 from closecast.llm.word_table import join_word_values
 
 
@@ -19,3 +21,15 @@ def test_each_word_is_solved_once_and_a_growing_table_is_searched_ever_less_ofte
     calls, solved = np.array(joined["values"].to_pylist()).reshape(1400, 21, 2).transpose(2, 0, 1)
     assert solved[:, :20].ravel().tolist() == list(range(1, 28_001)) and not solved[:, 20].any()
     assert len(set(calls[:, 20])) == 1 and 2 <= calls.max() <= 10
+
+
+def test_a_larger_corpus_gets_more_tasks_and_each_solves_an_even_share(spark, tmp_path, monkeypatch):
+    def make_solver():
+        return lambda words: pa.array([[TaskContext.get().partitionId()]] * len(words))
+
+    spark.range(0, 8000, 1, 1).selectExpr("id AS doc_id", "md5(string(id)) AS text").write.parquet(f"{tmp_path}/docs")
+    (file,) = tmp_path.glob("docs/*.parquet")
+    monkeypatch.setattr(word_table, "BYTES_PER_BUCKET", file.stat().st_size // 12)
+    joined = join_word_values(spark.read.parquet(str(file)), F.array("text"), make_solver)
+    shares = np.bincount(np.ravel(joined.toArrow()["values"].to_pylist()))
+    assert len(shares) == 16 and 400 < shares.min() <= shares.max() < 600
