@@ -4,7 +4,8 @@ from datetime import timedelta
 
 import pytest
 
-from closecast.operators import lots
+from closecast.columns import LOT
+from closecast.operators import lots, training_sets
 from closecast.operators.dataset import feature_completeness, feature_panel
 from closecast.operators.series import finite_bars
 from closecast.operators.training_sets import Split
@@ -60,3 +61,13 @@ def test_a_feature_that_first_shows_late_still_makes_its_ticker_complete(spark):
     never = [bar | {"volume": None} for bar in random_walk("NEVER", 300, 2)]
     judged = feature_completeness(finite_bars(frame(spark, schemas.DAILY_BARS, late + never)))
     assert dict(judged.collect()) == {"LATE": True, "NEVER": False}
+
+
+def test_stored_steps_are_scaled_in_place_however_small_the_file_splits(spark, dataset):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        scaled = training_sets.scale_steps(dataset.steps(), SPLIT)
+        assert "Exchange" not in plan_of(scaled) and "SelectedBucketsCount: 16 out of 16" in plan_of(scaled)
+        assert_same_rows(scaled, training_sets.scale_steps(dataset.steps().drop(LOT), SPLIT), tolerance=0)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
