@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from closecast.columns import LOT
-from closecast.operators import lots, training_sets
+from closecast.operators import lots, ridge, training_sets
 from closecast.operators.dataset import feature_completeness, feature_panel
 from closecast.operators.series import finite_bars
 from closecast.operators.training_sets import Split
@@ -71,3 +71,10 @@ def test_stored_steps_are_scaled_in_place_however_small_the_file_splits(spark, d
         assert_same_rows(scaled, training_sets.scale_steps(dataset.steps().drop(LOT), SPLIT), tolerance=0)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_moments_of_stored_sets_need_no_shuffle_and_keep_one_triangle(dataset):
+    scaled, _ = dataset.sets(SPLIT)
+    moments = ridge.sample_moments(scaled, 30)
+    assert "Exchange" not in plan_of(moments) and len(moments.first().products) == 65 * 66 // 2
+    assert_same_rows(moments, ridge.sample_moments(scaled.repartition(3), 30), tolerance=0)
