@@ -5,8 +5,9 @@ from datetime import timedelta
 import pytest
 
 from closecast.columns import LOT
-from closecast.operators import lots, ridge, training_sets
+from closecast.operators import lots, ridge, ticks, training_sets
 from closecast.operators.dataset import feature_completeness, feature_panel
+from closecast.operators.intraday import IntradayPanel
 from closecast.operators.series import finite_bars
 from closecast.operators.training_sets import Split
 from closecast.plans import datasets
@@ -78,3 +79,10 @@ def test_moments_of_stored_sets_need_no_shuffle_and_keep_one_triangle(dataset):
     moments = ridge.sample_moments(scaled, 30)
     assert "Exchange" not in plan_of(moments) and len(moments.first().products) == 65 * 66 // 2
     assert_same_rows(moments, ridge.sample_moments(scaled.repartition(3), 30), tolerance=0)
+
+
+def test_intraday_features_are_neither_copied_to_scratch_nor_shuffled(spark, as_if_large):
+    bars = ticks.resample(frame(spark, schemas.TRADE_TICKS, trades(420)), 1)
+    steps = IntradayPanel(frame(spark, schemas.WATCHLIST, WATCHLIST), bars).steps()
+    assert_features_come_after_the_last_shuffle(steps)
+    assert sorted(steps.select("basket_id", "step_no").collect()) == [(own, n) for own in (0, 1) for n in range(208)]
