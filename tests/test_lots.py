@@ -86,3 +86,10 @@ def test_intraday_features_are_neither_copied_to_scratch_nor_shuffled(spark, as_
     steps = IntradayPanel(frame(spark, schemas.WATCHLIST, WATCHLIST), bars).steps()
     assert_features_come_after_the_last_shuffle(steps)
     assert sorted(steps.select("basket_id", "step_no").collect()) == [(own, n) for own in (0, 1) for n in range(208)]
+
+
+def test_short_bars_take_one_shuffle_and_count_copies_once(spark):
+    twice = frame(spark, schemas.TRADE_TICKS, trades(25) * 2)
+    bars = ticks.resample(twice, 5)
+    assert plan_of(bars).count("Exchange") == 1
+    assert_same_rows(bars, ticks.as_bars(ticks.summarize(ticks.clean(twice), 5)), tolerance=0)
