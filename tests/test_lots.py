@@ -5,12 +5,13 @@ from datetime import timedelta
 import pytest
 
 from closecast.columns import LOT
-from closecast.operators import lots, ridge, ticks, training_sets
+from closecast.operators import lots, pooled, ridge, ticks, training_sets
 from closecast.operators.dataset import feature_completeness, feature_panel
 from closecast.operators.intraday import IntradayPanel
 from closecast.operators.series import finite_bars
 from closecast.operators.training_sets import Split
 from closecast.plans import datasets
+from closecast.runtime import materialize
 from closecast.settings import DEFAULTS
 from closecast.sources import schemas
 from closecast.sources.store import Store
@@ -93,3 +94,10 @@ def test_short_bars_take_one_shuffle_and_count_copies_once(spark):
     bars = ticks.resample(twice, 5)
     assert plan_of(bars).count("Exchange") == 1
     assert_same_rows(bars, ticks.as_bars(ticks.summarize(ticks.clean(twice), 5)), tolerance=0)
+
+
+def test_pooled_samples_are_cut_from_a_scratch_copy_without_a_shuffle(dataset):
+    scaled = materialize(dataset.sets(SPLIT)[0].where("basket_id = 1"))
+    examples = pooled.examples(scaled, 30, in_lots=True)
+    assert "Exchange" not in plan_of(examples)
+    assert sorted(examples.collect()) == sorted(pooled.examples(scaled, 30).collect())
