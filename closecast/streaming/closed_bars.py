@@ -15,7 +15,7 @@ from closecast.runtime import in_parallel
 from closecast.sources.schemas import TRADE_TICKS, closed_bars_table
 from closecast.sources.store import Store
 from closecast.sources.tables import load
-from closecast.streaming.sources import arrivals, catch_up
+from closecast.streaming.sources import arrivals, catch_up, state_options
 
 
 def closing_bars(trades: DataFrame, minutes: int) -> DataFrame:
@@ -41,7 +41,9 @@ def _publish(store: Store, minutes: int, max_files_per_batch: int | None) -> Dat
     spec, bars = closed_bars_table(minutes), closing_bars(arrivals(store, TRADE_TICKS, max_files_per_batch), minutes)
     folder = store.folder / spec.name
     writer = derive(bars, bar_date="date(bar_start)").writeStream.outputMode("append").partitionBy(*spec.partition_by)
-    catch_up(store, spec.name, writer.format("parquet").option("path", folder.path), emits_on_watermark=True)
+    sink = writer.format("parquet").option("path", folder.path)
+    options = state_options(store, TRADE_TICKS, ticks.TRADE_BYTES_PER_TASK)
+    catch_up(store, spec.name, sink, emits_on_watermark=True, options=options)
     return load(spec, folder).selectExpr(f"{minutes} AS interval_minutes", *bars.columns)
 
 
