@@ -15,7 +15,7 @@ from closecast.runtime import in_parallel
 from closecast.sources.schemas import BAR_DELIVERIES, BAR_FEED, DAILY_BARS, HOURLY_BARS, TRADE_TICKS
 from closecast.sources.store import Store
 from closecast.sources.tables import days_of
-from closecast.streaming.sources import arrivals, catch_up, persisted
+from closecast.streaming.sources import arrivals, catch_up, persisted, state_options
 
 
 def merge_deliveries(store: Store, batch: DataFrame, batch_id: int) -> None:
@@ -92,5 +92,6 @@ def stream_hourly_bars(
     """
     store = Store(spark, input_dir, store_dir)
     trades = timely_trades(arrivals(store, TRADE_TICKS, max_files_per_batch))
-    catch_up(store, "hourly_bars", trades.writeStream.foreachBatch(partial(merge_hours, store)))
+    options = state_options(store, TRADE_TICKS, ticks.TRADE_BYTES_PER_TASK)
+    catch_up(store, "hourly_bars", trades.writeStream.foreachBatch(partial(merge_hours, store)), options=options)
     return ticks.as_bars(store.table(HOURLY_BARS).read())

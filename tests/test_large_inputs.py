@@ -4,6 +4,7 @@ from pathlib import Path
 
 from closecast.sources import schemas
 from closecast.streaming import sources
+from closecast.streaming.bars import stream_hourly_bars
 from closecast.streaming.closed_bars import stream_closed_bars
 from tests.support import assert_same_rows, deliver, expected, pieces
 
@@ -20,3 +21,7 @@ def assert_state_is_on_disk_across_a_restart(job, spark, awkward, inputs, store_
 
 def test_closed_bars_keep_the_state_of_a_large_backlog_off_the_heap(spark, awkward, inputs, store_dir, monkeypatch):
     assert_state_is_on_disk_across_a_restart(stream_closed_bars, spark, awkward, inputs, store_dir, monkeypatch)
+
+
+def test_hourly_bars_keep_the_state_of_a_large_backlog_off_the_heap(spark, awkward, inputs, store_dir, monkeypatch):
+    assert_state_is_on_disk_across_a_restart(stream_hourly_bars, spark, awkward, inputs, store_dir, monkeypatch)
