@@ -53,12 +53,19 @@ def from_the_start(bars: DataFrame) -> DataFrame:
 
 
 def replay(bars: DataFrame, recent_bars: int = RECENT_BARS) -> DataFrame:
-    """The new state of every ticker, with the features of its newest bar. It needs no shuffle of its own."""
+    """The new state of every ticker, with the features of its newest bar.
+
+    The recursions take in every bar. The windows of the newest bar lie within the recent ones, and run over those only.
+    """
     if recent_bars < LONGEST_WINDOW:
         raise ValueError(f"a state must keep the {LONGEST_WINDOW} bars of the longest window")
-    schema = StructType.fromDDL(INDICATOR_STATES.ddl)
+    schema = StructType([field for field in StructType.fromDDL(INDICATOR_STATES.ddl) if field.name not in _ROLLING])
     replay_ticker = partial(_replay_ticker, recent_bars, to_arrow_schema(schema))
-    return with_indicators(bars, _ROLLING).groupBy("ticker").applyInArrow(lambda own: replay_ticker(own), schema)
+    states = by_ticker(bars.groupBy("ticker").applyInArrow(lambda own: replay_ticker(own), schema))
+    recent = states.selectExpr("ticker", "struct(*) AS state", "posexplode(recent) AS (place, bar)")
+    carrying = recent.selectExpr("ticker", "bar.*", "IF(place = size(state.recent) - 1, state, NULL) AS state")
+    newest = with_indicators(carrying, _ROLLING, keep=["state"]).where("state IS NOT NULL")
+    return newest.select("state.*", *_ROLLING).select(*INDICATOR_STATES.columns)
 
 
 def _replay_ticker(recent_bars: int, schema: pa.Schema, bars: pa.Table) -> pa.Table:

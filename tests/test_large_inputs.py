@@ -2,11 +2,12 @@
 
 from pathlib import Path
 
+from closecast.operators import rewind
 from closecast.sources import schemas
 from closecast.streaming import sources
 from closecast.streaming.bars import stream_hourly_bars
 from closecast.streaming.closed_bars import stream_closed_bars
-from tests.support import assert_same_rows, deliver, expected, pieces
+from tests.support import assert_same_rows, deliver, expected, frame, pieces, plan_of, random_walk
 
 
 def assert_state_is_on_disk_across_a_restart(job, spark, awkward, inputs, store_dir, monkeypatch):
@@ -25,3 +26,9 @@ def test_closed_bars_keep_the_state_of_a_large_backlog_off_the_heap(spark, awkwa
 
 def test_hourly_bars_keep_the_state_of_a_large_backlog_off_the_heap(spark, awkward, inputs, store_dir, monkeypatch):
     assert_state_is_on_disk_across_a_restart(stream_hourly_bars, spark, awkward, inputs, store_dir, monkeypatch)
+
+
+def test_a_replay_runs_its_windows_over_the_recent_bars_only(spark):
+    states = rewind.replay(rewind.from_the_start(frame(spark, schemas.DAILY_BARS, random_walk("A", 300, 1))))
+    over_states, _, over_histories = plan_of(states).partition("FlatMapGroupsInArrow")
+    assert "Window" in over_states and "Window" not in over_histories
