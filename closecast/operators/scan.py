@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from closecast.functions.sql import derive
 from closecast.operators.series import Series
 from closecast.operators.skew import number_rows, sorted_segments
-from closecast.runtime import materialize, task_count
+from closecast.runtime import task_count
 
 CHUNK_ROWS = 1024
 
@@ -115,12 +115,14 @@ class SpreadScan(Scan):
         return chunked.repartition(task_count(chunked.sparkSession), *self._chunks.key)
 
     def _with_carried(self, summed: DataFrame, averages: Mapping[str, Smoothing]) -> DataFrame:
-        stored, chunk, names = materialize(summed), list(self._chunks.key), [f"{name}_carried" for name in averages]
-        totals = stored.where(f"(position + 1) % {self.chunk_rows} = 0")
+        # The sums are taken twice where the chunks lie. Stored, they would be shuffled again to meet their totals.
+        chunk, names = list(self._chunks.key), [f"{name}_carried" for name in averages]
+        totals = summed.where(f"(position + 1) % {self.chunk_rows} = 0")
         chain, folds = Series(self.series.key, "chunk"), {}
         for name, own in averages.items():
             # Chunks further back have decayed to exactly 0 in double precision, which keeps the lists short.
             reach = math.ceil(_LOG_OF_NOTHING / math.log(1 - own.weight) / self.chunk_rows)
             folds[f"{name}_carried"] = self._folded(f"collect_list({name}) {chain.last(reach)}", own)
         handed_on = derive(derive(totals, **folds), chunk="chunk + 1").select(*chunk, *names)
-        return derive(stored.join(handed_on, chunk, "left"), **{name: f"coalesce({name}, 0)" for name in names})
+        joined = summed.join(handed_on.hint("shuffle_hash"), chunk, "left")
+        return derive(joined, **{name: f"coalesce({name}, 0)" for name in names})

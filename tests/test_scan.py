@@ -27,7 +27,8 @@ def test_one_long_series_is_spread_over_all_tasks_and_forgets_nothing(spark, wri
     rows = spark.range(60_000).selectExpr("'A' AS ticker", "id", "IF(id = 0, 1e100, 5 + sin(id)) AS value")
     scan = SpreadScan(Series(("ticker",), "id"))
     levels = scan.smooth(scan.number(rows), level=Smoothing("value", 0.01))
-    assert len(levels.inputFiles()) == 8
+    tasks = levels.selectExpr("spark_partition_id() AS task", "level").toArrow()["task"]
+    assert len(tasks.unique()) == 8 and not levels.inputFiles()
     assert not any(word in plan for plan in [*written, plan_of(levels)] for word in ("Python", "Arrow"))
     table = levels.toArrow().sort_by("id")
     wanted = table["value"].to_pandas().ewm(alpha=0.01, adjust=False).mean()
