@@ -10,9 +10,10 @@ from closecast.columns import FEATURES
 from closecast.functions.arrays import finite_array, to_vector
 from closecast.functions.sql import array_of, derive, literal, named, ordered_list, text_array
 from closecast.operators.baskets import members
-from closecast.operators.series import Series
+from closecast.operators.indicators import with_indicators
+from closecast.operators.series import BAR_BYTES_PER_TASK, Series, finite_bars
 from closecast.operators.skew import FanOut, fan_out
-from closecast.runtime import task_count
+from closecast.runtime import input_bytes, task_count, tasks_for
 
 # The feature that is forecast, and so never dropped.
 ALWAYS_KEPT = "close_price"
@@ -102,11 +103,16 @@ def kept_features(selection: DataFrame) -> DataFrame:
     return selection.where("kept").groupBy("basket_id").agg(*lists)
 
 
-def prune(features: DataFrame, watchlist: DataFrame, kept: DataFrame) -> DataFrame:
-    """Every member's rows with ``feature_values``, the values of its basket's kept features."""
+def prune(bars: DataFrame, watchlist: DataFrame, kept: DataFrame) -> DataFrame:
+    """Every member's bars with ``feature_values``, the values of its basket's kept features.
+
+    The features are computed once the bars are with their baskets, so that only bars are shuffled.
+    """
     readers = members(watchlist).join(kept, "basket_id").select("basket_id", "ticker", "positions")
-    packed = features.select("ticker", "bar_date", *named(all_values=array_of(FEATURES)))
-    copies = FanOut(watchlist).join(packed, readers)
-    return copies.selectExpr(
+    series = Series(("basket_id", "ticker"), "bar_date")
+    n_tasks = tasks_for(bars.sparkSession, input_bytes(bars), BAR_BYTES_PER_TASK)
+    copies = FanOut(watchlist).join(finite_bars(bars), readers).repartition(n_tasks, *series.key)
+    packed = derive(with_indicators(copies, series=series), all_values=array_of(FEATURES))
+    return packed.selectExpr(
         "basket_id", "ticker", "bar_date", "transform(positions, p -> all_values[p]) AS feature_values"
     )

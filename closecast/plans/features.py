@@ -94,10 +94,10 @@ def correlated_feature_pruning(
     per_ticker = correlation.select_features(correlations, settings.correlation_threshold)
     selection = materialize(correlation.for_baskets(per_ticker, leads))
     kept = correlation.kept_features(selection)
-    features = indicators.feature_table(only_listed(store.read(DAILY_BARS), watchlist))
+    pruned = correlation.prune(store.read(DAILY_BARS), watchlist, kept)
     in_parallel(
         spark,
         lambda: store.runs(KEPT_FEATURES).write(settings.run_id, kept),
-        lambda: store.runs(PRUNED_FEATURES).write(settings.run_id, correlation.prune(features, watchlist, kept)),
+        lambda: store.runs(PRUNED_FEATURES).write(settings.run_id, pruned),
     )
     return selection.select("basket_id", "feature", "correlated_with", "kept")

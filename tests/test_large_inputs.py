@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from closecast.operators import rewind
+from closecast.operators import correlation, indicators, rewind
 from closecast.sources import schemas
 from closecast.streaming import sources
 from closecast.streaming.bars import stream_hourly_bars
@@ -32,3 +32,14 @@ def test_a_replay_runs_its_windows_over_the_recent_bars_only(spark):
     states = rewind.replay(rewind.from_the_start(frame(spark, schemas.DAILY_BARS, random_walk("A", 300, 1))))
     over_states, _, over_histories = plan_of(states).partition("FlatMapGroupsInArrow")
     assert "Window" in over_states and "Window" not in over_histories
+
+
+def test_pruning_shuffles_bars_and_not_features(spark, as_if_large):
+    bars = frame(spark, schemas.DAILY_BARS, random_walk("A", 60, 1))
+    watchlist = frame(spark, schemas.WATCHLIST, [{"basket_id": own, "list_pos": 0, "ticker": "A"} for own in (0, 1)])
+    pruned = correlation.prune(bars, watchlist, spark.range(2).selectExpr("id AS basket_id", "array(3, 7) positions"))
+    assert "Exchange" not in plan_of(pruned).partition("MapInArrow")[0]
+    wanted = indicators.feature_table(bars).selectExpr(
+        "explode(array(0L, 1L)) AS basket_id", "ticker", "bar_date", "array(close_price, ema_50) AS feature_values"
+    )
+    assert_same_rows(pruned, wanted, tolerance=0)
