@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closecast.functions.sql import named
-from closecast.runtime import in_parallel
+from closecast.runtime import in_parallel, input_bytes
 from closecast.sources import schemas
 from closecast.sources.files import Location, TemporaryFolder
 from closecast.sources.published import Published
@@ -30,6 +30,9 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'
 _FINGERPRINT = {"n_lines": "count(*)", "checksum": "string(coalesce(sum(decimal(crc32(value))), 0))"}
 _SNAPSHOT_ATTEMPTS = 3
 
+# JSON lines are some twenty times the size of their table, so those of a table larger than this are gzipped.
+MAX_PLAIN_BYTES = 1 << 20
+
 
 class InvalidDumpError(ValueError):
     """A dump is absent, unfinished or damaged."""
@@ -52,7 +55,8 @@ def dump(store: Store, folder: Location) -> list[dict]:
     def write(number: int, part: _Part) -> dict:
         name, seen = f"{part.spec.name}-{number}", Observation()
         lines = part.rows.select(F.to_json(F.struct(*part.spec.columns), _JSON_OPTIONS).alias("value"))
-        lines.observe(seen, *named(**_FINGERPRINT)).write.text((folder / name).path)
+        compression = "gzip" if input_bytes(part.rows) > MAX_PLAIN_BYTES else "none"
+        lines.observe(seen, *named(**_FINGERPRINT)).write.text((folder / name).path, compression)
         return {"folder": name, "kind": part.kind, "table": asdict(part.spec), "run": part.run, "lines": seen.get}
 
     entries = in_parallel(store.spark, *(partial(write, *numbered) for numbered in enumerate(_snapshot(store))))

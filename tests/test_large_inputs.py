@@ -1,9 +1,13 @@
 """What changes when inputs are large: where state is kept, how many tasks there are, and what is shuffled."""
 
+import gzip
+import json
 from pathlib import Path
 
 from closecast.operators import correlation, indicators, rewind
-from closecast.sources import schemas
+from closecast.plans.backup import store_dump, store_restore
+from closecast.sources import dump, schemas
+from closecast.sources.store import Store
 from closecast.streaming import sources
 from closecast.streaming.bars import stream_hourly_bars
 from closecast.streaming.closed_bars import stream_closed_bars
@@ -43,3 +47,14 @@ def test_pruning_shuffles_bars_and_not_features(spark, as_if_large):
         "explode(array(0L, 1L)) AS basket_id", "ticker", "bar_date", "array(close_price, ema_50) AS feature_values"
     )
     assert_same_rows(pruned, wanted, tolerance=0)
+
+
+def test_a_large_table_is_dumped_as_gzipped_lines_and_restored(spark, inputs, store_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(dump, "MAX_PLAIN_BYTES", 0)
+    deliver(inputs, schemas.MODEL_VERSIONS, [{"basket_id": 1, "version_no": "7"}])
+    folder = tmp_path / "dump"
+    store_dump(spark, inputs, store_dir, str(folder))
+    (lines,) = folder.glob("*/part-*")
+    assert json.loads(gzip.decompress(lines.read_bytes()))["version_no"] == "7"
+    store_restore(spark, str(folder), store_dir)
+    assert Store(spark, folder, store_dir).read(schemas.MODEL_VERSIONS).first().version_no == "7"
