@@ -15,7 +15,10 @@ from closecast.columns import BAR_KEY, BAR_VALUES, TICKER_BUCKETS
 from closecast.functions.numeric import finite
 from closecast.functions.sql import all_present, count_true, derive, named
 from closecast.operators.skew import top_rows
-from closecast.runtime import task_count
+from closecast.runtime import input_bytes, tasks_for
+
+# The stored bars that one task sorts and runs windows over, about a quarter of a million.
+BAR_BYTES_PER_TASK = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -84,11 +87,11 @@ def by_ticker(rows: DataFrame) -> DataFrame:
     """Shuffle rows to where their ticker's windows will run.
 
     Windows would ask for the same shuffle, but bars compress so well that adaptive execution would then give a
-    lot of window work to very few tasks. Rows of an indexed table ask for the partitions that they have, and Spark
-    leaves that shuffle out.
+    lot of window work to very few tasks. Their number grows with the table, so that their memory does not. Rows of
+    an indexed table ask for the partitions that they have, and Spark leaves that shuffle out.
     """
     n_buckets = rows.schema["ticker"].metadata.get(TICKER_BUCKETS)
-    return rows.repartition(n_buckets or task_count(rows.sparkSession), "ticker")
+    return rows.repartition(n_buckets or tasks_for(rows.sparkSession, input_bytes(rows), BAR_BYTES_PER_TASK), "ticker")
 
 
 def histories(bars: DataFrame) -> DataFrame:

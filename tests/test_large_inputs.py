@@ -4,8 +4,9 @@ import gzip
 import json
 from pathlib import Path
 
-from closecast.operators import correlation, indicators, rewind
+from closecast.operators import correlation, indicators, rewind, series
 from closecast.plans.backup import store_dump, store_restore
+from closecast.plans.indicators import directional_movement
 from closecast.sources import dump, schemas
 from closecast.sources.store import Store
 from closecast.streaming import sources
@@ -58,3 +59,11 @@ def test_a_large_table_is_dumped_as_gzipped_lines_and_restored(spark, inputs, st
     assert json.loads(gzip.decompress(lines.read_bytes()))["version_no"] == "7"
     store_restore(spark, str(folder), store_dir)
     assert Store(spark, folder, store_dir).read(schemas.MODEL_VERSIONS).first().version_no == "7"
+
+
+def test_more_bars_get_more_window_tasks(spark, inputs, monkeypatch):
+    deliver(inputs, schemas.DAILY_BARS, random_walk("A", 60, 1))
+    monkeypatch.setattr(series, "BAR_BYTES_PER_TASK", next(inputs.glob("*/part-*")).stat().st_size // 7)
+    assert directional_movement(spark, inputs).rdd.getNumPartitions() == 8
+    deliver(inputs, schemas.DAILY_BARS, random_walk("B", 60, 2))
+    assert directional_movement(spark, inputs).rdd.getNumPartitions() == 16
