@@ -1,11 +1,13 @@
 """Features are computed where their lots lie, and go from dataset to sets to model without a shuffle."""
 
+import re
 from datetime import timedelta
 
 import pytest
 
-from closecast.columns import LOT
-from closecast.operators import lots, pooled, ridge, ticks, training_sets
+from closecast.columns import FEATURES, LOT
+from closecast.functions.sql import array_of, derive
+from closecast.operators import candidates, lots, pooled, ridge, scoring, ticks, training_sets
 from closecast.operators.dataset import feature_completeness, feature_panel
 from closecast.operators.intraday import IntradayPanel
 from closecast.operators.series import finite_bars
@@ -51,6 +53,16 @@ def assert_features_come_after_the_last_shuffle(steps):
     assert arrow_pass and "Exchange" not in above
 
 
+def shuffled_columns(rows) -> list[set[str]]:
+    """For each shuffle in the plan, the names of the columns that it moves."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", moved)) for moved in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
+def times_shuffled(rows, *names: str) -> int:
+    return sum(not moved.isdisjoint(names) for moved in shuffled_columns(rows))
+
+
 def test_daily_features_are_neither_copied_to_scratch_nor_shuffled(dataset, given, as_if_large):
     store, wanted = dataset.store, expected("feature_dataset_build", given)
     panel = feature_panel(store.read(schemas.WATCHLIST), store.read(schemas.DAILY_BARS))
@@ -101,3 +113,21 @@ def test_pooled_samples_are_cut_from_a_scratch_copy_without_a_shuffle(dataset):
     examples = pooled.examples(scaled, 30, in_lots=True)
     assert "Exchange" not in plan_of(examples)
     assert sorted(examples.collect()) == sorted(pooled.examples(scaled, 30).collect())
+
+
+@pytest.mark.parametrize("blocks_share_a_lot", [False, True])
+def test_stored_steps_are_scored_where_they_lie(spark, dataset, as_if_large, monkeypatch, blocks_share_a_lot):
+    scaled, scalers = dataset.sets(SPLIT)
+    chosen = spark.range(2).selectExpr("id basket_id", f"'{ridge.RidgeSettings(3, 'all', 1.0).to_json()}' params_json")
+    fits = ridge.fit(ridge.sample_moments(scaled, 30), chosen, scalers)
+    runs = materialize(candidates.as_runs(fits, candidates.dataset_identities(scalers, RUN), NOON))
+    if blocks_share_a_lot:
+        monkeypatch.setattr(lots, "SHARD", "0")
+        scaled = materialize(lots.deal(scaled, 3))
+    steps = derive(scaled.where(pooled.IS_TEST), inputs=array_of(FEATURES))
+    weights, notes = candidates.weight_rows(runs), [f"lead(target) {scoring.MEMBER_STEPS.ordered}"]
+    in_place, moved = (scoring.score(runs, weights, own, 30, notes) for own in (steps, steps.drop(LOT)))
+    assert (times_shuffled(in_place, "inputs"), times_shuffled(moved, "inputs")) == (0, 1)
+    scores = in_place.toArrow()
+    assert scores.num_rows == steps.count() - 29 * len(WATCHLIST)
+    assert_same_rows(scores, moved, tolerance=0)
