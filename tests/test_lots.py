@@ -7,7 +7,7 @@ import pytest
 
 from closecast.columns import FEATURES, LOT
 from closecast.functions.sql import array_of, derive
-from closecast.operators import candidates, lots, pooled, ridge, scoring, ticks, training_sets
+from closecast.operators import candidates, lots, pooled, ridge, scoring, skew, ticks, training_sets
 from closecast.operators.dataset import feature_completeness, feature_panel
 from closecast.operators.intraday import IntradayPanel
 from closecast.operators.series import finite_bars
@@ -131,3 +131,11 @@ def test_stored_steps_are_scored_where_they_lie(spark, dataset, as_if_large, mon
     scores = in_place.toArrow()
     assert scores.num_rows == steps.count() - 29 * len(WATCHLIST)
     assert_same_rows(scores, moved, tolerance=0)
+
+
+def test_the_newest_datasets_are_picked_without_shuffling_their_steps(spark, dataset, given, as_if_large, monkeypatch):
+    loaded = datasets.newest_dataset_load(spark, given, dataset.store.folder.path)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    of_many_baskets = datasets.newest_dataset_load(spark, given, dataset.store.folder.path)
+    assert (times_shuffled(loaded, "rsi"), times_shuffled(of_many_baskets, "rsi")) == (0, 1)
+    assert_same_rows(loaded, of_many_baskets, tolerance=0)
