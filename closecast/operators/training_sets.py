@@ -22,6 +22,7 @@ from closecast.operators.lots import by_lot, map_lots
 from closecast.operators.series import Series, sequences
 from closecast.operators.skew import fan_out
 from closecast.settings import Settings
+from closecast.sources.buckets import lot_partitions
 
 MEMBER_KEY = ("basket_id", "ticker")
 
@@ -212,6 +213,11 @@ def _scale_members(batches: Iterable[pa.RecordBatch], features: Sequence[str]) -
         yield pa.record_batch(kept | columns | {"varied": np.repeat(varied, lengths)} | dict(zip(_BOUNDS, bounds)))
 
 
+def _set_steps(scaled_steps: DataFrame) -> Series:
+    """Naming the lot lets windows run over stored lots without a shuffle."""
+    return Series((LOT, *SET_STEPS.key), SET_STEPS.order) if lot_partitions(scaled_steps) else SET_STEPS
+
+
 def samples(scaled_steps: DataFrame, length: int, horizon: int = 1, **inputs: str) -> DataFrame:
     """Cut scaled steps into samples with ``label_scaled``, ``label_price`` and a list for each of ``inputs``.
 
@@ -219,7 +225,7 @@ def samples(scaled_steps: DataFrame, length: int, horizon: int = 1, **inputs: st
     ``horizon`` above 1 it is a list of that many targets.
     """
     labels = {"label_scaled": TARGET, "label_price": "target_price"}
-    return sequences(scaled_steps, SET_STEPS, length, inputs, labels, horizon)
+    return sequences(scaled_steps, _set_steps(scaled_steps), length, inputs, labels, horizon)
 
 
 def sample_tensors(scaled_steps: DataFrame, length: int, horizon: int = 1) -> DataFrame:
@@ -233,7 +239,7 @@ def sample_tensors(scaled_steps: DataFrame, length: int, horizon: int = 1) -> Da
 def sample_summaries(scaled_steps: DataFrame, length: int, horizon: int = 1) -> DataFrame:
     """One narrow row per sample: its dates, the mean of its inputs, its last close and its label."""
     step_means = derive(scaled_steps, step_mean=f"({' + '.join(FEATURES)}) / {len(FEATURES)}")
-    window_means = derive(step_means, x_mean=f"avg(step_mean) {SET_STEPS.last(length)}")
+    window_means = derive(step_means, x_mean=f"avg(step_mean) {_set_steps(scaled_steps).last(length)}")
     return samples(window_means, length, horizon).selectExpr(
         "basket_id",
         "set_name",

@@ -155,6 +155,13 @@ def newest_dataset_load(
     return loaded.select("basket_id", *BAR_KEY, "dataset_run_id", "ticker_idx", "step_no", "features", TARGET)
 
 
+def _new_sets(store: Store, settings: Settings, dataset_run_id: str | None, split: Split) -> DataFrame:
+    """Build the sets of a dataset, and return their steps in the lots in which they were stored."""
+    dataset = Dataset(store, dataset_run_id or ensure_dataset(store, settings))
+    dataset.build_sets(split)
+    return dataset.sets(split)[0]
+
+
 def training_set_build(
     spark: SparkSession,
     input_dir: str,
@@ -167,8 +174,7 @@ def training_set_build(
     Without ``dataset_run_id`` the dataset of the settings' run is used, or else the newest; an empty store gets a new
     one. Returns one summary row per sample and ticker.
     """
-    store = Store(spark, input_dir, store_dir)
-    scaled = Dataset(store, dataset_run_id or ensure_dataset(store, settings)).build_sets(Split.of(settings))
+    scaled = _new_sets(Store(spark, input_dir, store_dir), settings, dataset_run_id, Split.of(settings))
     return training_sets.sample_summaries(scaled, settings.sequence_length)
 
 

@@ -139,3 +139,13 @@ def test_the_newest_datasets_are_picked_without_shuffling_their_steps(spark, dat
     of_many_baskets = datasets.newest_dataset_load(spark, given, dataset.store.folder.path)
     assert (times_shuffled(loaded, "rsi"), times_shuffled(of_many_baskets, "rsi")) == (0, 1)
     assert_same_rows(loaded, of_many_baskets, tolerance=0)
+
+
+def assert_samples_are_cut_without_a_shuffle(job, spark, given):
+    samples = job(spark, given)
+    assert not shuffled_columns(samples)
+    assert_same_rows(samples, expected(job.__name__, given))
+
+
+def test_samples_are_cut_where_their_sets_lie(spark, given):
+    assert_samples_are_cut_without_a_shuffle(datasets.training_set_build, spark, given)
