@@ -191,8 +191,7 @@ def multi_step_training_set(
     All labels of a member share one range, that of its training samples' first labels. The sets take the place of
     any others of the same dataset.
     """
-    store, split = Store(spark, input_dir, store_dir), Split.of(settings, horizon)
-    scaled = Dataset(store, dataset_run_id or ensure_dataset(store, settings)).build_sets(split)
+    scaled = _new_sets(Store(spark, input_dir, store_dir), settings, dataset_run_id, Split.of(settings, horizon))
     summaries = training_sets.sample_summaries(scaled, settings.sequence_length, horizon)
     if horizon == 1:
         summaries = derive(summaries, label_price="array(label_price)", label_scaled="array(label_scaled)")

@@ -149,3 +149,7 @@ def assert_samples_are_cut_without_a_shuffle(job, spark, given):
 
 def test_samples_are_cut_where_their_sets_lie(spark, given):
     assert_samples_are_cut_without_a_shuffle(datasets.training_set_build, spark, given)
+
+
+def test_samples_with_several_labels_are_cut_where_their_sets_lie(spark, given):
+    assert_samples_are_cut_without_a_shuffle(datasets.multi_step_training_set, spark, given)
