@@ -153,3 +153,18 @@ def test_samples_are_cut_where_their_sets_lie(spark, given):
 
 def test_samples_with_several_labels_are_cut_where_their_sets_lie(spark, given):
     assert_samples_are_cut_without_a_shuffle(datasets.multi_step_training_set, spark, given)
+
+
+def test_a_popular_ticker_does_not_have_the_bars_of_all_others_shuffled(dataset, given, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "READERS_PER_SALT", 1)
+    store, wanted = dataset.store, expected("feature_dataset_build", given)
+    panel, shuffled = feature_panel(store.read(schemas.WATCHLIST), store.read(schemas.DAILY_BARS)), set()
+    shuffled_join = skew.FanOut._shuffled_join
+
+    def noting_join(fan_out, rows, readers, key):
+        shuffled.update(row.ticker for row in rows.collect())
+        return shuffled_join(fan_out, rows, readers, key)
+
+    monkeypatch.setattr(skew.FanOut, "_shuffled_join", noting_join)
+    assert_same_rows(panel.steps().select(wanted.column_names), wanted)
+    assert shuffled == {"T0", "T1"}
