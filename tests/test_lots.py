@@ -168,3 +168,18 @@ def test_a_popular_ticker_does_not_have_the_bars_of_all_others_shuffled(dataset,
     monkeypatch.setattr(skew.FanOut, "_shuffled_join", noting_join)
     assert_same_rows(panel.steps().select(wanted.column_names), wanted)
     assert shuffled == {"T0", "T1"}
+
+
+def test_intraday_bars_go_straight_to_their_lots(spark, as_if_large):
+    bars = ticks.resample(frame(spark, schemas.TRADE_TICKS, trades(420)), 1)
+    assert times_shuffled(IntradayPanel(frame(spark, schemas.WATCHLIST, WATCHLIST), bars).steps(), "close_price") == 1
+
+
+def test_unlisted_trades_are_dropped_before_their_shuffle(spark, as_if_large, monkeypatch):
+    own, listed = frame(spark, schemas.TRADE_TICKS, trades(25)), frame(spark, schemas.WATCHLIST, WATCHLIST)
+    mixed = own.union(derive(own, ticker="'UNLISTED'", tick_id="tick_id + 100"))
+    bars = ticks.resample(mixed, 5, listed)
+    assert "LeftSemi" not in plan_of(bars).partition("Exchange")[0]
+    assert_same_rows(bars, ticks.resample(own, 5), tolerance=0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    assert_same_rows(bars, ticks.resample(mixed, 5, listed), tolerance=0)
