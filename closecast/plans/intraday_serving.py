@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from closecast.columns import BAR_KEY, BAR_VALUES
 from closecast.functions.sql import derive
 from closecast.operators import model_inputs, outcomes, registry, ticks
-from closecast.operators.baskets import only_listed
 from closecast.operators.intraday import with_bar_values
 from closecast.operators.monitoring import only_scored
 from closecast.operators.skew import top_rows
@@ -30,7 +29,7 @@ from closecast.sources.schemas import (
     WATCHLIST,
 )
 from closecast.sources.store import Store
-from closecast.sources.tables import days_between
+from closecast.sources.tables import days_between, days_of
 
 LOOK_BACK_DAYS = 30
 
@@ -49,7 +48,7 @@ def _at_each_interval(spark: SparkSession, intervals: Sequence[int], work: Calla
 
 def _known_bars(store: Store, settings: Settings, since: date, wanted: DataFrame, minutes: int) -> DataFrame:
     trades = ticks.of_finished_bars(store.read(TRADE_TICKS), minutes, since, settings.run_time)
-    return only_listed(ticks.resample(trades, minutes), wanted)
+    return ticks.resample(trades, minutes, wanted)
 
 
 def _forecasts(store: Store, settings: Settings, since: date, minutes: int) -> DataFrame:
@@ -94,7 +93,9 @@ def intraday_prediction(
 def _errors(store: Store, settings: Settings, since: date, minutes: int) -> DataFrame:
     recent = store.read(INTRADAY_FORECASTS, days_between(since, settings.today))
     forecasts = recent.where(f"interval_minutes = {minutes}")
-    bars = _known_bars(store, settings, since, forecasts, minutes)
+    # A bar from before every forecast is the outcome of none.
+    first_forecast_day = min(days_of(forecasts, "last_start"), default=settings.today)
+    bars = _known_bars(store, settings, first_forecast_day, forecasts.select("ticker").distinct(), minutes)
     return outcomes.with_errors(forecasts, materialize(bars.select("ticker", "bar_start", "close_price")))
 
 

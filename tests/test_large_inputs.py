@@ -2,17 +2,19 @@
 
 import gzip
 import json
+from datetime import timedelta
 from pathlib import Path
 
 from closecast.operators import correlation, indicators, rewind, series
 from closecast.plans.backup import store_dump, store_restore
 from closecast.plans.indicators import directional_movement
+from closecast.plans.intraday_serving import intraday_monitoring
 from closecast.sources import dump, schemas
 from closecast.sources.store import Store
 from closecast.streaming import sources
 from closecast.streaming.bars import stream_hourly_bars
 from closecast.streaming.closed_bars import stream_closed_bars
-from tests.support import assert_same_rows, deliver, expected, frame, pieces, plan_of, random_walk
+from tests.support import NOON, assert_same_rows, deliver, expected, frame, pieces, plan_of, random_walk
 
 
 def assert_state_is_on_disk_across_a_restart(job, spark, awkward, inputs, store_dir, monkeypatch):
@@ -67,3 +69,24 @@ def test_more_bars_get_more_window_tasks(spark, inputs, monkeypatch):
     assert directional_movement(spark, inputs).rdd.getNumPartitions() == 8
     deliver(inputs, schemas.DAILY_BARS, random_walk("B", 60, 2))
     assert directional_movement(spark, inputs).rdd.getNumPartitions() == 16
+
+
+def trades_of_days(ticker: str, n_days: int, per_day: int) -> list[dict]:
+    """Made-up trades, one every five minutes from noon on, whose price is their number within the day."""
+    moments = {(day, n): NOON + timedelta(days=-day, minutes=5 * n) for day in range(n_days) for n in range(per_day)}
+    return [
+        {"tick_id": ord(ticker) * 10_000 + day * 100 + number, "ticker": ticker, "price": number + 1.0, "quantity": 1}
+        | {"traded_at": moment, "received_at": moment}
+        for (day, number), moment in moments.items()
+    ]
+
+
+def test_monitoring_reads_no_trades_from_before_its_first_forecast(spark, inputs, store_dir, written):
+    deliver(inputs, schemas.TRADE_TICKS, trades_of_days("A", 4, 5))
+    model = {"interval_minutes": 5, "basket_id": 1, "model_run_id": "run", "ticker": "A"}
+    forecast, store = model | {"last_start": NOON, "predicted_price": 2.5}, Store(spark, inputs, store_dir)
+    store.table(schemas.INTRADAY_FORECASTS).upsert(frame(spark, schemas.INTRADAY_FORECASTS, [forecast]))
+    intraday_monitoring(spark, inputs, store_dir, intervals=[5])
+    (scan,) = (line for plan in written for line in plan.splitlines() if "trade_ticks" in line)
+    assert f"GreaterThanOrEqual(traded_at,{NOON.date()}T00:00)" in scan
+    assert store.read(schemas.INTRADAY_PERFORMANCE_LOG).first().actual_price == 3
