@@ -46,15 +46,18 @@ def _at_each_interval(spark: SparkSession, intervals: Sequence[int], work: Calla
     return reduce(DataFrame.unionByName, in_parallel(spark, *(partial(work, minutes) for minutes in lengths)))
 
 
-def _known_bars(store: Store, settings: Settings, since: date, wanted: DataFrame, minutes: int) -> DataFrame:
+def _known_bars(
+    store: Store, settings: Settings, since: date, wanted: DataFrame, minutes: int, n_bars: int | None = None
+) -> DataFrame:
     trades = ticks.of_finished_bars(store.read(TRADE_TICKS), minutes, since, settings.run_time)
-    return ticks.resample(trades, minutes, wanted)
+    return ticks.resample(trades, minutes, wanted, n_bars)
 
 
 def _forecasts(store: Store, settings: Settings, since: date, minutes: int) -> DataFrame:
     tables = map(store.read, (WATCHLIST, MODEL_VERSIONS, MODEL_RUNS, DATASET_RUNS))
     lineage = materialize(registry.lineage_at_interval(*tables, minutes))
-    bars = _known_bars(store, settings, since, model_inputs.model_tickers(model_inputs.live_models(lineage)), minutes)
+    tickers = model_inputs.model_tickers(model_inputs.live_models(lineage))
+    bars = _known_bars(store, settings, since, tickers, minutes, settings.serving_bars)
     as_stored = derive(with_bar_values(bars), bar_date="bar_start").select(*BAR_KEY, *BAR_VALUES)
     look_back = materialize(top_rows(as_stored, ["ticker"], "bar_date DESC", settings.serving_bars))
 

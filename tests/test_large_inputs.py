@@ -5,7 +5,7 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
-from closecast.operators import correlation, indicators, rewind, series
+from closecast.operators import correlation, indicators, rewind, series, ticks
 from closecast.plans.backup import store_dump, store_restore
 from closecast.plans.indicators import directional_movement
 from closecast.plans.intraday_serving import intraday_monitoring
@@ -90,3 +90,10 @@ def test_monitoring_reads_no_trades_from_before_its_first_forecast(spark, inputs
     (scan,) = (line for plan in written for line in plan.splitlines() if "trade_ticks" in line)
     assert f"GreaterThanOrEqual(traded_at,{NOON.date()}T00:00)" in scan
     assert store.read(schemas.INTRADAY_PERFORMANCE_LOG).first().actual_price == 3
+
+
+def test_only_the_days_of_each_tickers_newest_bars_are_resampled(spark):
+    twice = frame(spark, schemas.TRADE_TICKS, (trades_of_days("A", 5, 70) + trades_of_days("B", 5, 3)) * 2)
+    for n_bars, n_days in ((140, 2), (141, 3)):
+        wanted = ticks.resample(twice, 5).where(f"ticker = 'B' OR datediff('{NOON.date()}', bar_start) < {n_days}")
+        assert_same_rows(ticks.resample(twice, 5, twice, n_bars), wanted, tolerance=0)
