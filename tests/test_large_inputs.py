@@ -7,7 +7,7 @@ from pathlib import Path
 
 from closecast.operators import correlation, indicators, rewind, series, ticks
 from closecast.plans.backup import store_dump, store_restore
-from closecast.plans.indicators import directional_movement
+from closecast.plans.indicators import directional_movement, indicator_refresh
 from closecast.plans.intraday_serving import intraday_monitoring
 from closecast.sources import dump, schemas
 from closecast.sources.store import Store
@@ -97,3 +97,12 @@ def test_only_the_days_of_each_tickers_newest_bars_are_resampled(spark):
     for n_bars, n_days in ((140, 2), (141, 3)):
         wanted = ticks.resample(twice, 5).where(f"ticker = 'B' OR datediff('{NOON.date()}', bar_start) < {n_days}")
         assert_same_rows(ticks.resample(twice, 5, twice, n_bars), wanted, tolerance=0)
+
+
+def test_the_indicator_table_is_written_by_month_without_shuffling_its_features(spark, inputs, store_dir, written):
+    deliver(inputs, schemas.DAILY_BARS, random_walk("A", 60, 1))
+    deliver(inputs, schemas.BAR_FEED, [])
+    indicator_refresh(spark, inputs, store_dir)
+    above_features = [plan.partition("MapInArrow")[0] for plan in written if "MapInArrow" in plan]
+    assert len(above_features) == 2 and not any("Exchange" in plan for plan in above_features)
+    assert len(list(Path(store_dir).glob("indicators/*-full/month=*/*.zstd.parquet"))) == 3
