@@ -183,3 +183,12 @@ def test_unlisted_trades_are_dropped_before_their_shuffle(spark, as_if_large, mo
     assert_same_rows(bars, ticks.resample(own, 5), tolerance=0)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
     assert_same_rows(bars, ticks.resample(mixed, 5, listed), tolerance=0)
+
+
+def test_daily_bars_go_straight_to_their_lots_unless_the_members_are_many(dataset, given, as_if_large, monkeypatch):
+    store, wanted = dataset.store, expected("feature_dataset_build", given)
+    panel = feature_panel(store.read(schemas.WATCHLIST), store.read(schemas.DAILY_BARS))
+    assert times_shuffled(panel.steps(), "close_price") == 1
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    assert "Broadcast" not in plan_of(panel.steps())
+    assert_same_rows(panel.steps().select(wanted.column_names), wanted)
