@@ -192,3 +192,8 @@ def test_daily_bars_go_straight_to_their_lots_unless_the_members_are_many(datase
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
     assert "Broadcast" not in plan_of(panel.steps())
     assert_same_rows(panel.steps().select(wanted.column_names), wanted)
+
+
+def test_fitting_scalers_shuffles_bars_once_and_features_never(spark, given, as_if_large):
+    ranges = datasets.scaler_fit(spark, given)
+    assert (times_shuffled(ranges, "close_price"), times_shuffled(ranges, "rsi")) == (1, 0)
