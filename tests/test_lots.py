@@ -1,7 +1,7 @@
 """Features are computed where their lots lie, and go from dataset to sets to model without a shuffle."""
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -197,3 +197,30 @@ def test_daily_bars_go_straight_to_their_lots_unless_the_members_are_many(datase
 def test_fitting_scalers_shuffles_bars_once_and_features_never(spark, given, as_if_large):
     ranges = datasets.scaler_fit(spark, given)
     assert (times_shuffled(ranges, "close_price"), times_shuffled(ranges, "rsi")) == (1, 0)
+
+
+@pytest.fixture
+def scratch_tables(monkeypatch, as_if_large) -> list:
+    """Everything that a panel stores during the test."""
+    tables = []
+
+    def noting_materialize(rows):
+        tables.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("closecast.operators.dataset.materialize", noting_materialize)
+    return tables
+
+
+def test_calendars_are_merged_without_copying_every_date_to_its_baskets(spark, scratch_tables):
+    # The histories have different gaps and ends, and lie on both sides of day 0 of the epoch.
+    walks = [random_walk(f"T{n}", 220, n, date(1970, 3, 1 + n), step=n + 2) for n in range(3)]
+    bars = frame(spark, schemas.DAILY_BARS, [bar for walk in walks for bar in walk])
+    members = feature_panel(frame(spark, schemas.WATCHLIST, WATCHLIST), bars).members
+    assert {row.basket_id: (row.n_tickers, row.calendar) for row in members.collect()} == {
+        own: (n_tickers, sorted({bar["bar_date"] for walk in walks[:n_tickers] for bar in walk[:-2]}))
+        for own, n_tickers in ((0, 3), (1, 2))
+    }
+    (calendars,) = (rows for rows in scratch_tables if "ticker" not in rows.columns)
+    assert times_shuffled(calendars, "bar_date") == 1
+    assert "bar_date" not in plan_of(calendars).partition("ShuffledHashJoin")[0]
