@@ -10,8 +10,17 @@ from closecast.columns import BAR_KEY, BAR_VALUES, FEATURES, INDICATORS, LOT, TA
 from closecast.functions.sql import derive, named, ordered_list, text_array
 from closecast.operators import baskets, lots
 from closecast.operators.indicators import with_indicators
-from closecast.operators.series import DAILY, Series, by_ticker, fill_gaps, finite_bars, number_bars, place_in
-from closecast.operators.skew import FanOut, broadcast_if_few, top_rows
+from closecast.operators.series import (
+    DAILY,
+    Series,
+    by_ticker,
+    fill_gaps,
+    finite_bars,
+    number_bars,
+    oldest_bars,
+    place_in,
+)
+from closecast.operators.skew import FanOut, broadcast_if_few
 from closecast.runtime import in_parallel, materialize, tasks_for
 from closecast.settings import SPARE_BARS, WARM_UP_BARS
 
@@ -100,7 +109,7 @@ def feature_completeness(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     No feature looks ahead, so the first bars settle that for most tickers. The others are computed to their end.
     """
     n_first = WARM_UP_BARS + SPARE_BARS
-    first_bars = top_rows(by_ticker(bars), series.key, series.order, n_first)
+    first_bars = oldest_bars(bars, n_first, series)
     judged = _completeness(with_indicators(first_bars, series=series), FEATURES)
     is_settled = f"(is_complete OR n_bars < {n_first})"
     unsettled = judged.where(f"NOT {is_settled}")

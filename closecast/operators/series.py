@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from closecast.columns import BAR_KEY, BAR_VALUES, TICKER_BUCKETS
 from closecast.functions.numeric import finite
 from closecast.functions.sql import all_present, count_true, derive, named
-from closecast.operators.skew import top_rows
-from closecast.runtime import input_bytes, tasks_for
+from closecast.operators.skew import are_few, top_rows
+from closecast.runtime import input_bytes, materialize, tasks_for
 
 # The stored bars that one task sorts and runs windows over, about a quarter of a million.
 BAR_BYTES_PER_TASK = 3 << 20
@@ -119,6 +121,29 @@ def newest_bars(bars: DataFrame, n_bars: int) -> DataFrame:
     return number_bars(top_rows(bars, DAILY.key, f"{DAILY.order} DESC", n_bars))
 
 
+def oldest_bars(bars: DataFrame, n_bars: int, series: Series = DAILY) -> DataFrame:
+    """Each series' first ``n_bars`` bars, by ticker. Most later ones are dropped before the shuffle, without a sort.
+
+    That takes a broadcast of one row per series. If there are too many for it, all bars are shuffled and then cut.
+    """
+    if TICKER_BUCKETS not in bars.schema["ticker"].metadata:
+        ends = materialize(_reached_by(bars, n_bars, series))
+        if are_few(ends):
+            marked = bars.join(F.broadcast(ends), list(series.key), "left")
+            bars = marked.where(f"({series.order} > reached_by) IS NOT TRUE").select(bars.columns)
+    return top_rows(by_ticker(bars), series.key, series.order, n_bars)
+
+
+def _reached_by(bars: DataFrame, n_bars: int, series: Series) -> DataFrame:
+    """Per series with ``n_bars`` bars or more: a time by which it has that many, from counts per month or hour."""
+    unit = "MONTH" if bars.schema[series.order].dataType == DateType() else "HOUR"
+    periods = bars.groupBy(*series.key, *named(period=f"date_trunc('{unit}', {series.order})")).agg(
+        *named(n_in_period="count(*)", period_end=f"max({series.order})")
+    )
+    counted = derive(periods, n_so_far=f"sum(n_in_period) {Series(series.key, 'period_end').so_far}")
+    return counted.where(f"n_so_far >= {n_bars}").groupBy(*series.key).agg(*named(reached_by="min(period_end)"))
+
+
 def filled(column: str, series: Series = DAILY) -> str:
     """The column with each null replaced by the nearest earlier value, else the nearest later one."""
     return f"coalesce(last({column}, true) {series.so_far}, first({column}, true) {series.whole})"

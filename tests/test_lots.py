@@ -9,8 +9,8 @@ from closecast.columns import FEATURES, LOT
 from closecast.functions.sql import array_of, derive
 from closecast.operators import candidates, lots, pooled, ridge, scoring, skew, ticks, training_sets
 from closecast.operators.dataset import feature_completeness, feature_panel
-from closecast.operators.intraday import IntradayPanel
-from closecast.operators.series import finite_bars
+from closecast.operators.intraday import INTRADAY, IntradayPanel
+from closecast.operators.series import DAILY, by_ticker, finite_bars, oldest_bars
 from closecast.operators.training_sets import Split
 from closecast.plans import datasets
 from closecast.runtime import materialize
@@ -224,3 +224,28 @@ def test_calendars_are_merged_without_copying_every_date_to_its_baskets(spark, s
     (calendars,) = (rows for rows in scratch_tables if "ticker" not in rows.columns)
     assert times_shuffled(calendars, "bar_date") == 1
     assert "bar_date" not in plan_of(calendars).partition("ShuffledHashJoin")[0]
+
+
+def test_only_the_first_months_of_a_complete_history_are_shuffled_to_judge_it(spark, as_if_large, monkeypatch):
+    walk, shuffled = random_walk("LONG", 700, 1), []
+
+    def noting_shuffle(rows):
+        assert not shuffled_columns(rows)
+        shuffled.extend(row.bar_date for row in rows.collect())
+        return by_ticker(rows)
+
+    for module in ("dataset", "series"):
+        monkeypatch.setattr(f"closecast.operators.{module}.by_ticker", noting_shuffle)
+    assert dict(feature_completeness(finite_bars(frame(spark, schemas.DAILY_BARS, walk))).collect()) == {"LONG": True}
+    assert sorted(shuffled) == [bar["bar_date"] for bar in walk if bar["bar_date"] < date(2023, 12, 1)]
+
+
+@pytest.mark.parametrize("most_keys", [0, skew.MAX_BROADCAST_KEYS])
+def test_the_oldest_bars_are_exact_with_repeated_and_null_keys(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", most_keys)
+    walks = random_walk("SHORT", 20, 1) + random_walk("TWICE", 90, 2) * 2 + random_walk(None, 90, 3, step=9)
+    daily = frame(spark, schemas.DAILY_BARS, walks + [{"ticker": "TWICE"}] * 3)
+    intraday = ticks.resample(frame(spark, schemas.TRADE_TICKS, trades(420)), 1)
+    for bars, series in ((daily, DAILY), (intraday, INTRADAY)):
+        wanted = skew.top_rows(bars, series.key, series.order, 45)
+        assert_same_rows(oldest_bars(bars, 45, series), wanted, tolerance=0)
